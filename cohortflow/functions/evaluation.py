@@ -1,0 +1,14 @@
+"""Control over how often Spark evaluates an expression."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def computed_once(costly: Column) -> Column:
+    """Return the same value, but keep the optimizer from copying it into later expressions.
+
+    Spark moves a filter below a projection by pasting the projected expression into each place
+    that the filter mentions it, which would parse a line many times over. It never does so with
+    the output of a generator. Use this as a whole column of ``select`` or ``withColumn``.
+    """
+    return F.explode(F.array(costly))
