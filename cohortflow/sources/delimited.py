@@ -6,6 +6,7 @@ spaces are kept, an empty field is null and ``""`` is an empty string.
 
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
+from itertools import starmap
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -73,20 +74,17 @@ def read_feature_map(spark: SparkSession, path: str) -> DataFrame:
     return read_delimited(spark, path, schemas.FEATURE_MAP, header=True)
 
 
+def _typed(column: str, kind: str) -> str:
+    value = column if kind == "string" else f"CAST(nullif(string({column}), '') AS {kind})"
+    return f"{value} AS {column}"
+
+
 def _read_visit_file(spark: SparkSession, folder: str, split: str, name: str) -> DataFrame:
-    columns = VISIT_FILES[name]
-    text = spark.read.csv(
-        f"{folder}/{split}/{name}", header=True, enforceSchema=False, **_READ_DIALECT
-    )
+    path, columns = f"{folder}/{split}/{name}", VISIT_FILES[name]
+    text = spark.read.csv(path, header=True, enforceSchema=False, **_READ_DIALECT)
     if "row_id" in columns and "row_id" not in map(str.lower, text.columns):
         text = number_in_file_order(text, "row_id")
-    typed = [
-        f"{column} AS {column}"
-        if kind == "string"
-        else f"CAST(nullif({column}, '') AS {kind}) AS {column}"
-        for column, kind in columns.items()
-    ]
-    return text.selectExpr(*typed, f"'{split}' AS data_split")
+    return text.selectExpr(*starmap(_typed, columns.items()), f"'{split}' AS data_split")
 
 
 def read_visit_tables(spark: SparkSession, folder: str) -> VisitTables:
@@ -112,14 +110,16 @@ def read_signals(
     """Read headed ``[segment_id,]X1,...,X178,y`` files as ``segment_id, readings, y``.
 
     Without ids, segments are numbered in file order. A row with too few or too many fields, or
-    with text in place of a number, has null readings.
+    with text in place of a number, has neither readings nor a class.
     """
     readings = [f"X{n}" for n in range(1, length + 1)]
     fields = [*(f"{name} float" for name in readings), "y int", "_corrupt_record string"]
     ids = ["segment_id"] if with_ids else []
     schema = ", ".join([*(f"{name} bigint" for name in ids), *fields])
     segments = spark.read.csv(path, schema, header=True, enforceSchema=False).selectExpr(
-        *ids, f"if(_corrupt_record IS NULL, array({', '.join(readings)}), NULL) AS readings", "y"
+        *ids,
+        f"if(_corrupt_record IS NULL, array({', '.join(readings)}), NULL) AS readings",
+        "if(_corrupt_record IS NULL, y, NULL) AS y",
     )
     # Spark counts a row's fields only while it parses all of them, so the result is stored whole.
     if with_ids:
