@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortflow.jobs import classifiers, networks, reports, risk, samples, sequences, sgd
+from cohortflow.jobs import classifiers, networks, reports, risk, samples, sequences, sgd, streams
 from cohortflow.plans.catalogue import all_plans
 from cohortflow.session import build_session
 
@@ -18,6 +18,7 @@ JOBS = (
     samples.typed_samples,
     sequences.sequence_dataset,
     classifiers.compare_classifiers,
+    classifiers.predict_mortality,
     classifiers.kfold_cv,
     classifiers.shuffle_cv,
     sgd.sgd_train,
@@ -28,6 +29,14 @@ JOBS = (
     networks.visit_gru_train,
     risk.events_to_risk_model,
     risk.events_to_ensemble,
+    streams.stream_ingest_events,
+    streams.stream_patient_summary,
+    streams.stream_index_dates,
+    streams.stream_visit_sequences,
+    streams.stream_score,
+    streams.stream_score_signals,
+    streams.stream_model_metrics,
+    streams.stream_train,
 )
 
 _OPTION_KINDS = {
@@ -55,7 +64,7 @@ def _add_command(commands, function: Callable[..., DataFrame]) -> None:
                 help="default: %(default)s",
                 **_OPTION_KINDS[parameter.annotation],
             )
-    command.add_argument("--save", metavar="FOLDER", help="write the result to a new Parquet folder")
+    command.add_argument("--save", metavar="FOLDER", help="save the result as new Parquet files")
     command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
     command.set_defaults(function=function)
 

@@ -1,12 +1,14 @@
-"""Comparing and cross-validating classifiers on SVMLight files. Malformed lines are skipped."""
+"""Fitting, comparing and validating classifiers on SVMLight files, skipping malformed lines."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.learning import validation
+from cohortflow.learning.classifiers import fit_classifier
 from cohortflow.operators.sampling import FOLDS, TEST_SHARE
 from cohortflow.schemas import FEATURE_WIDTH
+from cohortflow.sources.exports import write_predictions
 from cohortflow.sources.svmlight import load_samples
-from cohortflow.workspace import run_together
+from cohortflow.workspace import materialize, run_together
 
 
 def compare_classifiers(
@@ -28,6 +30,29 @@ def compare_classifiers(
     return validation.compare_classifiers(fitted_on, validated_on, num_features)
 
 
+def predict_mortality(
+    spark: SparkSession,
+    training: str,
+    samples_with_ids: str,
+    output: str,
+    *,
+    classifier: str = "logistic_regression",
+    with_ids: bool = False,
+    num_features: int = FEATURE_WIDTH,
+) -> DataFrame:
+    """Fit one classifier, save it to ``model`` and write other patients' classes as CSV.
+
+    ``with_ids`` describes the training files; those to predict always lead with the patient id.
+    """
+    fitted_on = load_samples(spark, training, with_ids, num_features)
+    fitted = fit_classifier(classifier, fitted_on, num_features)
+    fitted.save(spark, f"{output}/model")
+    predicted = fitted.predict(load_samples(spark, samples_with_ids, True, num_features))
+    classes = materialize(predicted.selectExpr("patient_id", "prediction AS label"))
+    write_predictions(classes, f"{output}/predictions")
+    return classes
+
+
 def kfold_cv(
     spark: SparkSession,
     samples: str,

@@ -21,6 +21,7 @@ from cohortflow.workspace import materialize, run_together
 
 # A file counts as the same delivery if its name and arrival time are the same.
 DELIVERY = ["file_name", "arrived_at"]
+LINE_KEY = [*DELIVERY, "line_id"]
 FEATURE_KEY = ["patient_id", "event_id"]
 
 
@@ -66,14 +67,16 @@ def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
 def upsert_mortality(deaths: DataFrame, lines: DataFrame, path: str) -> KeyedTable:
     """Start a registry of earliest death dates from ``deaths``, then merge notices day by day.
 
-    A version holds only the patients that its day added or moved earlier. The malformed lines
-    among ``lines`` go to ``<path>/quarantine``.
+    A version holds only the patients that its day added or moved earlier. Malformed lines collect
+    in the keyed table ``<path>/quarantine``.
     """
     spark = deaths.sparkSession
     registry = KeyedTable(spark, f"{path}/registry", ["patient_id"])
     if registry.next_version() == 0:
         registry.upsert(death_registry(deaths))
-    notices = materialize(parse_feed(lines, "mortality").quarantine(f"{path}/quarantine"))
+    accepted, rejected = parse_feed(lines, "mortality")
+    KeyedTable(spark, f"{path}/quarantine", LINE_KEY).upsert(rejected)
+    notices = materialize(accepted)
     is_news = "known IS NULL OR NOT least(death_date, known.death_date) <=> known.death_date"
     for day in map(_arrived_on, _arrival_days(notices)):
         known = registry.read().selectExpr("patient_id", "struct(death_date) AS known")

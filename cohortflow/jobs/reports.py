@@ -5,7 +5,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cohorts import COHORTS, cohort_statistics, patient_summary, top_events
+from cohortflow.operators.cohorts import (
+    COHORTS,
+    cohort_statistics,
+    patient_summary,
+    top_events,
+    with_cohort,
+)
 from cohortflow.sources.catalog import register_tables
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.extracts import open_event_log
@@ -46,7 +52,7 @@ def cohort_report(spark: SparkSession, events: str, deaths: str, output: str) ->
         spark,
         [
             lambda: materialize(cohort_statistics(patient_summary(timeline, notices))),
-            lambda: materialize(top_events(timeline, notices)),
+            lambda: materialize(top_events(with_cohort(timeline, notices))),
         ],
     )
     run_together(

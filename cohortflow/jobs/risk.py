@@ -52,7 +52,7 @@ def events_to_risk_model(
     run_together(
         spark,
         [
-            partial(model.save, f"{output}/model"),
+            partial(model.save, spark, f"{output}/model"),
             partial(write_delimited, metrics, f"{output}/metrics", header=True),
             partial(exports.write_predictions, classes, f"{output}/predictions"),
         ],

@@ -34,44 +34,33 @@ def count_samples(
     folder per stage. Returns ``patient_id, label, line_text, data_split``.
     """
     event_log = materialize(project_events(read_events(spark, events)))
-    labelled = timeline.label_events(event_log, read_mortality(spark, deaths), gap_days)
+    notices = read_mortality(spark, deaths)
+    labelled = timeline.label_events(event_log, notices, gap_days, reused=True)
     observed = usable_events(timeline.observation_window(labelled, window_days))
     counts = materialize(features.count_events(observed))
+    vocabulary = materialize(features.build_vocabulary(counts))
+    scaled = features.count_features(counts, vocabulary)
+    samples = features.sparse_vectors(scaled)
+    lines = materialize(train_test_split(to_lines(samples), test_share, seed))
 
-    def write_stages(**stages: DataFrame) -> None:
-        writes = [partial(write_delimited, rows, f"{output}/{name}") for name, rows in stages.items()]
-        run_together(spark, writes)
-
-    def build_samples() -> DataFrame:
-        vocabulary = materialize(features.build_vocabulary(counts))
-        scaled = features.count_features(counts, vocabulary)
-        lines = materialize(
-            train_test_split(to_lines(features.sparse_vectors(scaled)), test_share, seed)
-        )
-        write_features = partial(
-            write_stages,
-            indexed_features=scaled.select("patient_id", "idx", "event_count"),
-            scaled_features=scaled.select("patient_id", "idx", "feature_value"),
-        )
-        run_together(
-            spark,
-            [
-                write_features,
-                partial(exports.write_vocabulary, vocabulary, f"{output}/vocabulary"),
-                partial(write_svmlight, lines, f"{output}/samples"),
-                partial(exports.write_train_and_test, lines, output),
-            ],
-        )
-        return lines
-
-    write_events = partial(
-        write_stages,
-        alive_events=filter_cohort(labelled, "alive"),
-        dead_events=filter_cohort(labelled, "dead"),
-        filtered_events=observed,
-        counted_features=counts.drop("label"),
+    stages = {
+        "alive_events": filter_cohort(labelled, "alive"),
+        "dead_events": filter_cohort(labelled, "dead"),
+        "filtered_events": observed,
+        "counted_features": counts.drop("label"),
+        "indexed_features": scaled.select("patient_id", "idx", "event_count"),
+        "scaled_features": scaled.select("patient_id", "idx", "feature_value"),
+    }
+    run_together(
+        spark,
+        [
+            partial(exports.write_train_and_test, lines, output),
+            partial(write_svmlight, lines, f"{output}/samples"),
+            partial(exports.write_vocabulary, vocabulary, f"{output}/vocabulary"),
+            *(partial(write_delimited, rows, f"{output}/{name}") for name, rows in stages.items()),
+        ],
     )
-    return run_together(spark, [build_samples, write_events])[0]
+    return lines
 
 
 def typed_samples(
@@ -92,23 +81,18 @@ def typed_samples(
     check_feature_map(feature_map)
     events = materialize(project_events(raw_events))
     index = materialize(timeline.index_dates(events, deaths, gap_days))
-    windowed = timeline.observation_window(timeline.attach_index_date(events, index), window_days)
-
-    def build_samples() -> DataFrame:
-        scaled = features.typed_features(usable_events(windowed), feature_map)
-        lines = materialize(to_lines(features.sparse_vectors(scaled)))
-        run_together(
-            spark,
-            [
-                partial(exports.write_typed_features, scaled, f"{output}/features"),
-                partial(write_svmlight, lines, f"{output}/samples"),
-                partial(write_svmlight, lines, f"{output}/samples_with_ids", with_ids=True),
-            ],
-        )
-        return lines
-
-    stages = [
-        partial(exports.write_index_dates, index, f"{output}/index_dates"),
-        partial(exports.write_windowed_events, windowed, f"{output}/filtered_events"),
-    ]
-    return run_together(spark, [build_samples, *stages])[0]
+    attached = timeline.attach_index_date(events, index, reused=True)
+    windowed = timeline.observation_window(attached, window_days)
+    scaled = features.typed_features(usable_events(windowed), feature_map)
+    lines = materialize(to_lines(features.sparse_vectors(scaled)))
+    run_together(
+        spark,
+        [
+            partial(exports.write_index_dates, index, f"{output}/index_dates"),
+            partial(exports.write_windowed_events, windowed, f"{output}/filtered_events"),
+            partial(exports.write_typed_features, scaled, f"{output}/features"),
+            partial(write_svmlight, lines, f"{output}/samples"),
+            partial(write_svmlight, lines, f"{output}/samples_with_ids", with_ids=True),
+        ],
+    )
+    return lines

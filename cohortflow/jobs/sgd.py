@@ -11,7 +11,7 @@ from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.sampling import BAG_RATIO, MEMBERS, SEED, bag_samples, explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources import exports
-from cohortflow.sources.models import load_models, save_models
+from cohortflow.sources.models import LinearModels, load_model, load_models, save_models
 from cohortflow.sources.svmlight import load_samples, read_svmlight
 from cohortflow.sources.tables import from_arrays
 from cohortflow.workspace import materialize, run_together
@@ -76,13 +76,10 @@ def sgd_ensemble(
     return weights.join(sizes, "model_id", "left").fillna({"bag_size": 0})
 
 
-def ensemble_roc(
-    spark: SparkSession, model: str, samples: str, output: str, *, with_ids: bool = False
-) -> DataFrame:
-    """Write the ROC curve and area of a saved ensemble's mean probability on test samples."""
-    members = load_models(spark, model)
-    tested = read_svmlight(spark, samples, with_ids=with_ids, num_features=members.width).accepted
-    curve = materialize(roc_curve(linear.score_ensemble(tested, members)))
+def _test_models(models: LinearModels, samples: str, output: str, with_ids: bool) -> DataFrame:
+    spark = models.weights.sparkSession
+    tested = read_svmlight(spark, samples, with_ids=with_ids, num_features=models.width).accepted
+    curve = materialize(roc_curve(linear.score_ensemble(tested, models)))
     exports.write_roc(curve, output)
     return curve
 
@@ -91,6 +88,11 @@ def model_roc(
     spark: SparkSession, model: str, samples: str, output: str, *, with_ids: bool = False
 ) -> DataFrame:
     """Write the ROC curve and area of one saved model on test samples."""
-    if len(load_models(spark, model).model_ids) != 1:
-        raise ValueError(f"{model} does not hold exactly one model")
-    return ensemble_roc(spark, model, samples, output, with_ids=with_ids)
+    return _test_models(load_model(spark, model), samples, output, with_ids)
+
+
+def ensemble_roc(
+    spark: SparkSession, model: str, samples: str, output: str, *, with_ids: bool = False
+) -> DataFrame:
+    """Write the ROC curve and area of a saved ensemble's mean probability on test samples."""
+    return _test_models(load_models(spark, model), samples, output, with_ids)

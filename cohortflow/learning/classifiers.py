@@ -6,18 +6,13 @@
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cohortflow.functions.vectors import to_ml_vector
 from cohortflow.learning.linear import score_models
 from cohortflow.learning.regularised import LOG_LOSS, SQUARED_HINGE, Loss, fit_linear
+from cohortflow.learning.tree import DecisionTree
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels, load_models, save_models
-from cohortflow.workspace import materialize
-
-TREE_DEPTH = 5
 
 
 @dataclass(frozen=True)
@@ -37,7 +32,7 @@ class LinearClassifier:
         """Load a saved classifier."""
         return cls(load_models(spark, path))
 
-    def save(self, path: str) -> None:
+    def save(self, spark: SparkSession, path: str) -> None:
         """Replace the classifier saved at ``path``."""
         save_models(self.model, path)
 
@@ -46,51 +41,17 @@ class LinearClassifier:
         return score_models(samples, self.model).drop("model_id")
 
 
-def _with_vectors(samples: DataFrame, width: int) -> DataFrame:
-    vector = to_ml_vector(F.col("idxs"), F.col("vals"), width)
-    return samples.withColumn("vector", vector).drop("idxs", "vals")
-
-
-@dataclass(frozen=True)
-class TreeClassifier:
-    """An MLlib decision tree."""
-
-    model: DecisionTreeClassificationModel
-
-    @classmethod
-    def fit(cls, training: DataFrame, width: int, depth: int = TREE_DEPTH) -> "TreeClassifier":
-        """Grow a tree by Gini impurity; a leaf predicts its commoner label, and 0 on a tie."""
-        tree = DecisionTreeClassifier(featuresCol="vector", leafCol="leaf", maxDepth=depth, seed=0)
-        return cls(tree.fit(materialize(_with_vectors(training, width).select("label", "vector"))))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "TreeClassifier":
-        """Load a saved tree."""
-        return cls(DecisionTreeClassificationModel.read().session(spark).load(path))
-
-    def save(self, path: str) -> None:
-        """Replace the tree saved at ``path``."""
-        self.model.write().overwrite().save(path)
-
-    def predict(self, samples: DataFrame) -> DataFrame:
-        """Give the ``leaf`` that each sample reaches, and ``prediction``."""
-        vectors = _with_vectors(samples, self.model.numFeatures)
-        return self.model.transform(vectors).selectExpr(
-            *vectors.columns[:-1], "int(leaf) AS leaf", "int(prediction) AS prediction"
-        )
-
-
 CLASSIFIERS = {
     "logistic_regression": partial(LinearClassifier.fit, loss=LOG_LOSS),
     "linear_svm": partial(LinearClassifier.fit, loss=SQUARED_HINGE),
-    "decision_tree": TreeClassifier.fit,
+    "decision_tree": lambda training, width: DecisionTree.fit(training),
 }
 
 
 def fit_classifier(
     name: str, training: DataFrame, width: int = FEATURE_WIDTH
-) -> LinearClassifier | TreeClassifier:
-    """Fit one of :data:`CLASSIFIERS`. The samples are read twice, so should be cheap to scan."""
+) -> LinearClassifier | DecisionTree:
+    """Fit one of :data:`CLASSIFIERS`. The samples are scanned more than once."""
     if name not in CLASSIFIERS:
         raise ValueError(f"unknown classifier {name!r}; choose from {list(CLASSIFIERS)}")
     return CLASSIFIERS[name](training, width)

@@ -17,14 +17,13 @@ from cohortflow.functions.probability import log_loss
 from cohortflow.learning.arrays import SparseRows, logistic
 from cohortflow.learning.linear import models_from_matrix, score_models
 from cohortflow.learning.progress import Progress
-from cohortflow.learning.shards import Shards, shard_count
+from cohortflow.learning.shards import Shards
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
 from cohortflow.sources.tables import from_arrays
 from cohortflow.workspace import materialize, scratch_folder
 
 STEPS = 20
-SHARD_SAMPLES = 100_000
 
 
 def _summed_gradients(weights: np.ndarray, shard: int, samples: pa.Table) -> np.ndarray:
@@ -44,18 +43,16 @@ def gradient_descent(
 
     Weights are saved after every step, and a rerun with the same folder takes only the steps left.
     """
-    spark, count = samples.sparkSession, samples.count()
-    described = {"settings": settings, "samples": count, "width": width}
-    progress = Progress(spark, progress_folder, described)
-    done = min(progress.finished(), steps)
-    weights = progress.load(done - 1)["weights"] if done else np.zeros((len(settings), width))
+    spark, weights = samples.sparkSession, np.zeros((len(settings), width))
     step_sizes, penalties = np.hsplit(np.array(settings, np.float64), 2)
-
-    rows = samples.select("patient_id", "label", "idxs", "vals")
-    with Shards(rows, ["patient_id"], shard_count(count, SHARD_SAMPLES)) as shards:
+    with Shards.of_samples(samples) as shards:
+        described = {"settings": settings, "samples": shards.rows, "width": width}
+        progress = Progress(spark, progress_folder, described)
+        if done := min(progress.finished(), steps):
+            weights = progress.load(done - 1)["weights"]
         for step in range(done, steps):
             gradients = shards.total(partial(_summed_gradients, weights), weights.shape)
-            weights = weights + step_sizes * (gradients / max(count, 1) - penalties * weights)
+            weights = weights + step_sizes * (gradients / max(shards.rows, 1) - penalties * weights)
             progress.save(step, weights=weights)
     return models_from_matrix(spark, weights)
 

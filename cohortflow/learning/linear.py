@@ -31,6 +31,21 @@ def models_from_matrix(spark: SparkSession, matrix: np.ndarray) -> LinearModels:
     return LinearModels(weights, list(range(len(matrix))), matrix.shape[1])
 
 
+def stack_models(first: LinearModels, rest: LinearModels) -> LinearModels:
+    """List ``rest`` after ``first``, under new ids, so that one pass can score them all."""
+    shift = max(first.model_ids) + 1 - min(rest.model_ids, default=0)
+    return LinearModels(
+        first.weights.unionByName(rest.weights.withColumn("model_id", F.col("model_id") + shift)),
+        [*first.model_ids, *(model_id + shift for model_id in rest.model_ids)],
+        max(first.width, rest.width),
+        [*_intercepts(first), *_intercepts(rest)],
+    )
+
+
+def _intercepts(models: LinearModels) -> list[float]:
+    return models.intercepts or [0.0] * len(models.model_ids)
+
+
 def with_margins(samples: DataFrame, models: LinearModels) -> DataFrame:
     """Replace each sample's features by ``margins``: per model, its weighted sum of them.
 
@@ -38,13 +53,12 @@ def with_margins(samples: DataFrame, models: LinearModels) -> DataFrame:
     are added up before the shuffle, which therefore carries one short row per sample.
     """
     identity = [column for column in samples.columns if column not in ("idxs", "vals")]
-    intercepts = models.intercepts or [0.0] * len(models.model_ids)
     weights = ", ".join(
         f"sum(if(model_id = {model_id}, weight, 0)) / {_HEADROOM}D" for model_id in models.model_ids
     )
     sums = ", ".join(
         f"coalesce(sum(_weights[{n}] * _value), 0) * {_HEADROOM}D + {intercept}D"
-        for n, intercept in enumerate(intercepts)
+        for n, intercept in enumerate(_intercepts(models))
     )
     by_feature = models.weights.groupBy(F.expr("idx AS _idx")).agg(
         F.expr(f"array({weights}) AS _weights")

@@ -19,11 +19,10 @@ from pyspark.sql import DataFrame
 
 from cohortflow.learning.arrays import SparseRows, logistic
 from cohortflow.learning.linear import models_from_matrix
-from cohortflow.learning.shards import Shards, shard_count
+from cohortflow.learning.shards import Shards
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
 
-SHARD_SAMPLES = 100_000
 MAX_PASSES = 2000
 REMEMBERED_STEPS = 50
 SUFFICIENT_DECREASE = 1e-4
@@ -133,16 +132,14 @@ def fit_linear(
     samples: DataFrame, loss: Loss, models: int = 1, width: int = FEATURE_WIDTH
 ) -> LinearModels:
     """Fit ``models`` classifiers, each on the samples whose ``held_out`` array does not name it."""
-    rows = samples.select("patient_id", "label", "idxs", "vals", "held_out")
     fitted_on = (f"FILTER (WHERE NOT array_contains(held_out, {m}))" for m in range(models))
     has_both = " AND ".join(f"min(label) {these} < max(label) {these}" for these in fitted_on)
-    count, learnable = rows.selectExpr("count(*)", has_both).first()
-    if not learnable:
+    if not samples.selectExpr(has_both).first()[0]:
         raise ValueError("training needs samples of both labels")
 
     searches = [_search(width + 1, loss.tolerance) for _ in range(models)]
     points, fitted = dict(enumerate(map(next, searches))), np.empty((models, width + 1))
-    with Shards(rows, ["patient_id"], shard_count(count, SHARD_SAMPLES)) as shards:
+    with Shards.of_samples(samples, "held_out") as shards:
         for _ in range(MAX_PASSES):
             totals = shards.total(partial(_shard_sums, loss, points), (len(points), -1))
             for (model, point), sums in zip(list(points.items()), totals):

@@ -18,14 +18,13 @@ from pyspark.sql import functions as F
 
 from cohortflow.learning.arrays import SparseRows, nest
 from cohortflow.learning.linear import models_from_matrix
-from cohortflow.learning.shards import Shards, shard_count
+from cohortflow.learning.shards import SAMPLE_SIZE_SQL, Shards
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
 from cohortflow.workspace import run_together, scratch_folder
 
-SHARD_SAMPLES = 100_000
-LEG_SAMPLES = 500_000
+LEG_VALUES = 10_000_000
 
 # "l2" shrinks a weight towards zero. "abs" always lowers it, and is there to reproduce models
 # that were trained that way.
@@ -84,9 +83,7 @@ def averaged_pass(samples: DataFrame, rule: UpdateRule, model: SgdModel) -> SgdM
     A weight moves by the mean of the shards' changes to it, each counted by the samples behind it,
     so a rare feature is not diluted by the shards that never saw it.
     """
-    rows = samples.select("patient_id", "label", "idxs", "vals")
-    shards = Shards(rows, ["patient_id"], shard_count(rows.count(), SHARD_SAMPLES))
-    changes, listed, positives = shards.total(
+    changes, listed, positives = Shards.of_samples(samples).total(
         partial(_shard_update, rule, model.weight), (3, len(model.weight))
     )
     return SgdModel(
@@ -129,15 +126,16 @@ def ordered_ensemble(
     members: int,
     rule: UpdateRule,
     width: int = FEATURE_WIDTH,
-    leg_samples: int = LEG_SAMPLES,
+    leg_values: int = LEG_VALUES,
 ) -> LinearModels:
     """Train each member from zero on its bag by ascending patient, exactly as a replay would.
 
-    No task holds more than one member's part of one leg of about ``leg_samples`` samples.
+    No task holds more than one member's part of one leg of about ``leg_values`` feature values.
     """
     spark = bagged.sparkSession
     rows = bagged.select("patient_id", "label", "idxs", "vals", "model_ids")
-    legs, folder = max(1, math.ceil(rows.count() / leg_samples)), scratch_folder(spark)
+    values = rows.selectExpr(f"coalesce(sum({SAMPLE_SIZE_SQL}), 1)").first()[0]
+    legs, folder = math.ceil(values / leg_values), scratch_folder(spark)
     ranged = rows.repartitionByRange(legs, "patient_id").withColumn("leg", F.spark_partition_id())
     ranged.write.mode("append").partitionBy("leg").parquet(folder)
     stored = spark.read.schema(ranged.schema).parquet(folder)

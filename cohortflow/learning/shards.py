@@ -5,26 +5,27 @@ a fixed order. So a trained model is the same on any cluster and for any layout
 a shard that is lost with its executor is rebuilt exactly.
 """
 
+import gc
 import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A shard holds about this many input values at most, which is some tens of megabytes.
+SHARD_VALUES = 3_000_000
 # Small inputs are still dealt into a few shards, as long as each gets enough rows to learn from.
 SMALL_INPUT_SHARDS = 8
 MIN_SHARD_ROWS = 128
 # At most this many shard results meet in one place.
 FAN_IN = 64
 
-_BLOCK_SCHEMA = "shard bigint, content binary"
-
+SAMPLE_SIZE_SQL = "size(idxs) + 1"
 
-def shard_count(rows: int, max_rows: int) -> int:
-    """Choose how many shards keep each to about ``max_rows`` at most."""
-    return max(1, math.ceil(rows / max_rows), min(SMALL_INPUT_SHARDS, rows // MIN_SHARD_ROWS))
+_BLOCK_SCHEMA = "shard bigint, content binary"
 
 
 def _block(shard: int, content: bytes) -> pa.RecordBatch:
@@ -41,6 +42,16 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _block(rows["_shard"][0].as_py(), sink.getvalue().to_pybytes())
 
 
+def _settle_worker() -> None:
+    """Exempt a Python worker's loaded modules from garbage collection.
+
+    Spark collects garbage after every task, and walking pandas and Arrow takes longer than a short
+    pass does.
+    """
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _add_in_order(results: Sequence[tuple[int, bytes]]) -> np.ndarray:
     return sum(np.frombuffer(content) for _, content in sorted(results))
 
@@ -52,18 +63,29 @@ def _add_group(results: pa.Table) -> pa.Table:
 
 
 class Shards:
-    """Rows in ``count`` pseudo-randomly ordered shards, cached while used in a ``with`` block."""
+    """Rows in pseudo-randomly ordered shards, which stay cached inside a ``with`` block.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], count: int):
+    ``keys`` must identify a row, and ``size_sql`` gives the number of input values that it holds.
+    """
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], size_sql: str):
+        self.rows, values = rows.selectExpr("count(*)", f"coalesce(sum({size_sql}), 0)").first()
+        at_least = min(SMALL_INPUT_SHARDS, self.rows // MIN_SHARD_ROWS)
+        self._count = max(1, at_least, math.ceil(values / SHARD_VALUES))
         scramble = f"xxhash64({', '.join(keys)})"
-        self._count = count
         self._blocks = (
-            rows.selectExpr("*", f"int(pmod({scramble}, {count})) AS _shard")
-            .repartitionById(count, "_shard")
+            rows.selectExpr("*", f"int(pmod({scramble}, {self._count})) AS _shard")
+            .repartitionById(self._count, "_shard")
             .sortWithinPartitions(F.expr(scramble), *keys)
             .mapInArrow(_pack, _BLOCK_SCHEMA)
         )
 
+    @classmethod
+    def of_samples(cls, samples: DataFrame, *extra_columns: str) -> "Shards":
+        """Deal out labelled sparse samples."""
+        rows = samples.select("patient_id", "label", "idxs", "vals", *extra_columns)
+        return cls(rows, ["patient_id"], SAMPLE_SIZE_SQL)
+
     def __enter__(self) -> "Shards":
         self._blocks.persist()
         return self
@@ -71,10 +93,13 @@ class Shards:
     def __exit__(self, *failure) -> None:
         self._blocks.unpersist()
 
-    def total(self, task: Callable[[int, pa.Table], np.ndarray], shape: Sequence[int]) -> np.ndarray:
-        """Run ``task(shard, rows)`` on every shard, and add up the model-sized arrays it returns."""
+    def total(
+        self, task: Callable[[int, pa.Table], ArrayLike], shape: Sequence[int]
+    ) -> np.ndarray:
+        """Run ``task(shard, rows)`` on every shard, and add up its model-sized results."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _settle_worker()
             for batch in batches:
                 for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
                     result = task(shard, pa.ipc.open_stream(content.as_buffer()).read_all())

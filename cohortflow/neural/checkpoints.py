@@ -5,13 +5,12 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.neural.networks import Network
-from cohortflow.sources.tables import from_arrays
+from cohortflow.sources.tables import from_records
 
 # The most weights that are loaded at once and sent along with a task.
 MAX_LOADED_WEIGHTS = 20_000_000
@@ -43,9 +42,10 @@ def _assemble(network: Network, epoch_no: int, rows: list[Row]) -> Checkpoint:
 def _newest_rows(weights: DataFrame, network: Network, checkpoints: int) -> list[Row]:
     """Fetch the tensors of the newest checkpoints, in a size that the architecture bounds."""
     largest = max(math.prod(spec.shape) for spec in network.specs.values())
+    cells = f"if(size(cells) <= {largest}, cells, NULL) AS cells"
     return (
         weights.where(f"network = '{network.name}' AND tensor IN {tuple(network.specs)}")
-        .selectExpr("epoch_no", "tensor", "dims", f"if(size(cells) <= {largest}, cells, NULL) cells")
+        .selectExpr("epoch_no", "tensor", "dims", cells)
         .orderBy(F.desc("epoch_no"))
         .take(checkpoints * len(network.specs))
     )
@@ -73,16 +73,12 @@ def all_checkpoints(weights: DataFrame, network: Network) -> list[Checkpoint]:
 def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> None:
     """Replace the folder of a model to serve."""
     network, epoch_no, parameters = checkpoint
-    tensors = network.tensors(parameters.astype(np.float32))
-    table = from_arrays(
-        spark,
-        network=[network.name] * len(tensors),
-        epoch_no=np.full(len(tensors), epoch_no, np.int32),
-        tensor=list(tensors),
-        dims=pa.array([tensor.shape for tensor in tensors.values()], pa.list_(pa.int32())),
-        cells=[tensor.ravel() for tensor in tensors.values()],
-    )
-    table.coalesce(1).write.mode("overwrite").parquet(path)
+    records = [
+        (network.name, epoch_no, name, tensor.shape, tensor.ravel())
+        for name, tensor in network.tensors(parameters).items()
+    ]
+    table = from_records(spark, records, schemas.NETWORK_WEIGHTS)
+    table.coalesce(1).write.parquet(path, mode="overwrite")
 
 
 def load_checkpoint(spark: SparkSession, path: str, network: Network) -> Checkpoint:

@@ -1,6 +1,6 @@
-"""Applying saved networks to rows, in double precision. There is no shuffle, so streams work too."""
+"""Applying saved networks to rows, in double precision and without a shuffle."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,31 +14,36 @@ from cohortflow.neural.layers import Pass
 from cohortflow.neural.networks import Network
 from cohortflow.operators.metrics import loss_and_accuracy
 
-SCORING_BATCH = 128
+SCORING_BATCH = 256
 
 
-def network_output(network: Network, parameters: np.ndarray, *columns: str) -> Column:
-    """Return the network's last layer for each row, reading the named columns."""
+def scoring_batches(rows: pa.Table) -> Iterator[pa.Table]:
+    """Cut rows into batches whose activations stay small."""
+    return (rows.slice(start, SCORING_BATCH) for start in range(0, len(rows), SCORING_BATCH))
+
+
+def network_output(network: Network, parameters: np.ndarray) -> Column:
+    """Return the output of the network's last layer for each row."""
 
     @F.arrow_udf("array<double>")
     def forward(inputs: pa.Array) -> pa.Array:
-        rows, run = pa.Table.from_struct_array(inputs), Pass(network.tensors(parameters.astype(float)))
-        batches = (rows.slice(start, SCORING_BATCH) for start in range(0, len(rows), SCORING_BATCH))
+        run = Pass(network.tensors(parameters.astype(np.float64)))
+        batches = scoring_batches(pa.Table.from_struct_array(inputs))
         return nest(np.concatenate([network.forward(batch, run)[0] for batch in batches]))
 
-    return forward(F.struct(*columns))
+    return forward(F.struct(*network.input.columns))
 
 
-def signal_logits(checkpoint: Checkpoint) -> Column:
-    """Return an EEG network's logits for each row's complete ``readings``."""
-    return network_output(checkpoint.network, checkpoint.parameters, "readings")
+def logits_of(checkpoint: Checkpoint) -> Column:
+    """Return a saved network's logits for each row."""
+    return network_output(checkpoint.network, checkpoint.parameters)
 
 
 def score_signals(segments: DataFrame, checkpoint: Checkpoint) -> DataFrame:
     """Replace complete ``readings`` by ``logits``, ``predicted_class`` and ``probabilities``."""
     logits = F.col("logits")
     return (
-        segments.withColumn("logits", signal_logits(checkpoint))
+        segments.withColumn("logits", logits_of(checkpoint))
         .withColumns({"predicted_class": argmax(logits), "probabilities": softmax(logits)})
         .drop("readings")
     )
@@ -47,7 +52,7 @@ def score_signals(segments: DataFrame, checkpoint: Checkpoint) -> DataFrame:
 def learning_curves(labelled: DataFrame, checkpoints: Sequence[Checkpoint]) -> DataFrame:
     """Give every checkpoint's loss and accuracy on every split, in one pass over the segments."""
     epochs = ", ".join(str(checkpoint.epoch_no) for checkpoint in checkpoints)
-    by_epoch = labelled.withColumn("outputs", F.array(*map(signal_logits, checkpoints))).selectExpr(
+    by_epoch = labelled.withColumn("outputs", F.array(*map(logits_of, checkpoints))).selectExpr(
         "data_split", "label", f"inline(arrays_zip(array({epochs}), outputs)) AS (epoch_no, logits)"
     )
     return loss_and_accuracy(by_epoch, ["epoch_no", "data_split"])

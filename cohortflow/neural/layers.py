@@ -19,6 +19,8 @@ Tensors = dict[str, np.ndarray]
 
 NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
+# Keeps gradients that fade along a signal out of the subnormal range, where arithmetic is slow.
+GRADIENT_FLOOR = 1e-20
 
 
 class TensorSpec(NamedTuple):
@@ -213,37 +215,41 @@ def lstm(name: str, inputs: int, units: int, unit: float = 1.0) -> Layer:
         # Step t reads the previous output, its own input and a constant 1.
         reads = np.ones((steps + 1, units + inputs + 1, examples), x.dtype)
         reads[0, :units], reads[:-1, units:-1] = 0, x
-        outputs = reads[1:, :units]
-        cells = np.zeros((steps + 1, units, examples), x.dtype)
-        gates = np.empty((steps, 4 * units, examples), x.dtype)
-        i, f, g, o = np.split(gates, 4, axis=1)
-        for t, now in enumerate(gates):
-            np.tanh(halved_weight @ reads[t], out=now)
-            now *= slope
-            now += shift
-            cells[t + 1] = cell = f[t] * cells[t] + i[t] * g[t]
-            outputs[t] = o[t] * np.tanh(cell)
+        outputs, cell, trail = reads[1:, :units], np.zeros((units, examples), x.dtype), []
+        for read, output in zip(reads, outputs):
+            gates = np.tanh(halved_weight @ read)
+            gates *= slope
+            gates += shift
+            i, f, g, o = gates = gates.reshape(4, units, examples)
+            written, kept = i * g, f * cell
+            cell = written + kept
+            squashed = np.tanh(cell)
+            np.multiply(o, squashed, out=output)
+            if run.gradients is not None:
+                trail.append((gates, written, kept, squashed))
 
         def backward(dy):
-            squashed = np.tanh(cells[1:])
-            cell_to_output = o * (1 - squashed * squashed)
-            d_gates = np.stack(
-                [g * i * (1 - i), cells[:-1] * f * (1 - f), i * (1 - g * g), outputs * (1 - o)], 1
-            )
-            d_stacked, recurrent = d_gates.reshape(gates.shape), np.ascontiguousarray(w_hh.T)
+            dy, dx, d_weight = dy + GRADIENT_FLOOR, np.empty_like(x), np.zeros_like(weight)
             d_output, d_cell = np.zeros((2, units, examples), x.dtype)
+            transposed = np.ascontiguousarray(weight.T[:-1])
             for t in reversed(range(steps)):
+                gates, written, kept, squashed = trail[t]
+                (i, f, _, o), d_gates = gates, 1 - gates
                 d_output += dy[t]
-                d_cell += d_output * cell_to_output[t]
-                d_gates[t, :3] *= d_cell
-                d_gates[t, 3] *= d_output
-                d_cell *= f[t]
-                d_output = recurrent @ d_stacked[t]
-            d_weight = (d_stacked @ reads[:-1].mT).sum(axis=0)
+                d_cell += d_output * (o - outputs[t] * squashed)
+                d_gates[0] *= d_cell * written
+                d_gates[1] *= d_cell * kept
+                d_gates[2] *= d_cell * (i + written)
+                d_gates[3] *= d_output * outputs[t]
+                d_cell *= f
+                d_gates = d_gates.reshape(-1, examples)
+                d_weight += d_gates @ reads[t].T
+                d_read = transposed @ d_gates
+                d_output, dx[t] = d_read[:units], d_read[units:]
             parts = d_weight[:, units:-1], d_weight[:, :units], d_weight[:, -1], d_weight[:, -1]
             for tensor, part in zip(tensors, parts):
                 run.gradients[tensor][:] = part
-            return w_ih.T @ d_stacked
+            return dx
 
         return outputs, backward
 
@@ -299,7 +305,8 @@ def gru(name: str, inputs: int, units: int) -> Layer:
                 d_after = d_state[active]
                 d_n = d_after * (1 - z) * (1 - n * n)
                 d_r, d_z = d_n * b_n * r * (1 - r), d_after * (before - n) * z * (1 - z)
-                d_a[visits], d_b[visits] = np.hstack([d_r, d_z, d_n]), np.hstack([d_r, d_z, d_n * r])
+                d_a[visits] = np.hstack([d_r, d_z, d_n])
+                d_b[visits] = np.hstack([d_r, d_z, d_n * r])
                 d_state[active] = d_after * z + d_b[visits] @ w_hh
                 previous[visits] = before
             parts = d_a.T @ x, d_b.T @ previous, d_a.sum(axis=0), d_b.sum(axis=0)

@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,20 @@ READING_UNIT = 1 / 64
 VISIT_STATE_UNITS = 16
 
 
+class Input(NamedTuple):
+    """The columns that a network takes, how many values a row of them is, and how to read them."""
+
+    columns: tuple[str, ...]
+    size_sql: str
+    read: Callable[[pa.Table, np.dtype], np.ndarray | Histories]
+
+
 @dataclass(frozen=True)
 class Network:
-    """An architecture, how it reads a batch of rows, and the optimizer settings that suit it."""
+    """An architecture, its input, and the optimizer settings that suit it."""
 
     name: str
-    read: Callable[[pa.Table, np.dtype], np.ndarray | Histories]
+    input: Input
     layers: tuple[Layer, ...]
     step_size: float
     batch_size: int
@@ -54,7 +63,7 @@ class Network:
     def forward(self, rows: pa.Table, run: Pass) -> tuple[np.ndarray, list[Callable]]:
         """Return the output for a batch of rows, and each layer's backward function."""
         precision = next(iter(run.weights.values())).dtype
-        values, backwards = self.read(rows, precision), []
+        values, backwards = self.input.read(rows, precision), []
         for layer in self.layers:
             values, backward = layer.apply(values, run)
             backwards.append(backward)
@@ -92,13 +101,21 @@ def _read_histories(rows: pa.Table, precision: np.dtype) -> Histories:
     return Histories(visit_offsets, code_offsets, codes.to_numpy(), start_state)
 
 
+SIGNALS = Input(("readings",), str(SIGNAL_LENGTH), _read_signals)
+HISTORIES = Input(
+    ("visits", "start_state"),
+    f"size(flatten(visits)) + {VISIT_STATE_UNITS} * size(visits)",
+    _read_histories,
+)
+
+
 def _baseline() -> Network:
     stack = (
         layers.dense("fc1", SIGNAL_LENGTH, 16, READING_UNIT),
         layers.sigmoid(),
         layers.dense("out", 16, len(SIGNAL_CLASSES)),
     )
-    return Network("baseline", _read_signals, stack, step_size=0.01, batch_size=32)
+    return Network("baseline", SIGNALS, stack, step_size=0.01, batch_size=32)
 
 
 def _mlp() -> Network:
@@ -108,7 +125,7 @@ def _mlp() -> Network:
         *(layers.dense("fc2", 89, 16), layers.dropout(0.3), layers.relu()),
         layers.dense("out", 16, len(SIGNAL_CLASSES)),
     )
-    return Network("mlp", _read_signals, stack, step_size=0.005, batch_size=64)
+    return Network("mlp", SIGNALS, stack, step_size=0.005, batch_size=64)
 
 
 def _cnn() -> Network:
@@ -121,7 +138,7 @@ def _cnn() -> Network:
         *(layers.dense("fc1", 32 * 18, 128), layers.dropout(0.3), layers.relu()),
         layers.dense("out", 128, len(SIGNAL_CLASSES)),
     )
-    return Network("cnn", _read_signals, stack, step_size=0.002, batch_size=64)
+    return Network("cnn", SIGNALS, stack, step_size=0.002, batch_size=64)
 
 
 def _lstm() -> Network:
@@ -131,7 +148,7 @@ def _lstm() -> Network:
         *(layers.lstm("lstm2", 16, 16), layers.last_step(), layers.relu()),
         layers.dense("out", 16, len(SIGNAL_CLASSES)),
     )
-    return Network("lstm", _read_signals, stack, step_size=0.02, batch_size=128)
+    return Network("lstm", SIGNALS, stack, step_size=0.02, batch_size=128)
 
 
 SIGNAL_NETWORKS = {"baseline": _baseline, "mlp": _mlp, "cnn": _cnn, "lstm": _lstm}
@@ -151,4 +168,4 @@ def visit_network(width: int) -> Network:
         layers.gru("gru", 32, VISIT_STATE_UNITS),
         layers.dense("out", VISIT_STATE_UNITS, 2),
     )
-    return Network("gru", _read_histories, stack, step_size=0.005, batch_size=32)
+    return Network("gru", HISTORIES, stack, step_size=0.005, batch_size=32)

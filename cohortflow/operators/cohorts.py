@@ -117,13 +117,13 @@ def cohort_statistics(summary: DataFrame, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def top_events(events: DataFrame, deaths: DataFrame, k: int = TOP_CODES) -> DataFrame:
-    """List the ``k`` commonest codes per cohort and category; ties go to the lower code."""
+def top_events(cohort_events: DataFrame, k: int = TOP_CODES) -> DataFrame:
+    """List the ``k`` commonest codes per ``cohort`` and category; ties go to the lower code."""
     by_frequency = Window.partitionBy("cohort", "category").orderBy(
         F.desc("event_rows"), "event_id"
     )
     return (
-        with_cohort(filter_category(events, *CATEGORIES), deaths)
+        filter_category(cohort_events, *CATEGORIES)
         .groupBy("cohort", "event_id")
         .agg(F.expr("count(*) AS event_rows"))
         .withColumn("category", event_category(F.col("event_id")))

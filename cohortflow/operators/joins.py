@@ -5,26 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.workspace import materialize
+
 BROADCAST_ROWS_SETTING = "spark.cohortflow.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 HOT_KEYS = 1000
 PROBE_FRACTION = 0.01
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    *,
+    reused: bool = False,
 ) -> DataFrame:
     """Join ``rows`` to a narrow table with one row per key (inner, left, semi or anti).
 
     The lookup is counted first, so it should be cheap to scan. It is broadcast if it has at most
-    ``spark.cohortflow.broadcastRows`` rows; a larger one goes through :func:`salted_join`.
+    ``spark.cohortflow.broadcastRows`` rows; a larger one goes through :func:`salted_join`. In that
+    case a result that will be ``reused`` is stored, so that the rows are shuffled only once.
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
     if lookup.count() <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    joined = salted_join(rows, lookup, keys, how)
+    return materialize(joined) if reused else joined
 
 
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -16,13 +16,17 @@ LAYOUTS = {
 
 def _defect(labelled: bool, length: int) -> Column:
     # NaN is the largest float, and a search that finds nothing gives null if it met a null.
-    return F.expr(f"""
-        CASE WHEN readings IS NULL THEN 'unreadable'
-             WHEN size(readings) <> {length} THEN 'wrong_length'
-             WHEN array_max(readings) >= float('inf')
-               OR array_contains(readings, float('-inf')) IS NOT FALSE THEN 'bad_reading'
-             WHEN {f"(y BETWEEN 1 AND {len(SIGNAL_CLASSES)}) IS NOT TRUE" if labelled else "false"}
-               THEN 'bad_class' END""")
+    not_finite = """array_max(readings) >= float('inf')
+                    OR array_contains(readings, float('-inf')) IS NOT FALSE"""
+    tests = {
+        "unreadable": "readings IS NULL",
+        "wrong_length": f"size(readings) <> {length}",
+        "bad_reading": not_finite,
+    }
+    if labelled:
+        tests["bad_class"] = f"(y BETWEEN 1 AND {len(SIGNAL_CLASSES)}) IS NOT TRUE"
+    cases = " ".join(f"WHEN {test} THEN '{reason}'" for reason, test in tests.items())
+    return F.expr(f"CASE {cases} END")
 
 
 def complete_segments(segments: DataFrame, length: int = SIGNAL_LENGTH) -> DataFrame:

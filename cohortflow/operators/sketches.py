@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.codes import CATEGORIES, event_category
-from cohortflow.operators.cohorts import TOP_CODES, patient_metrics
+from cohortflow.operators.cohorts import TOP_CODES, patient_metrics, top_events
 from cohortflow.operators.events import filter_category
+from cohortflow.workspace import materialize
 
 # A quantile's rank is off by at most 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 1000
@@ -56,21 +57,37 @@ def approx_encounter_counts(cohort_events: DataFrame) -> DataFrame:
     )
 
 
-def approx_top_events(cohort_events: DataFrame, k: int = TOP_CODES) -> DataFrame:
-    """Estimate the ``k`` commonest codes per ``cohort`` and category; ties go to the lower code."""
-    tracked = f"approx_top_k(event_id, {TRACKED_CODES}, {TRACKED_CODES})"
+def approx_top_events(
+    cohort_events: DataFrame, k: int = TOP_CODES, tracked_codes: int = TRACKED_CODES
+) -> DataFrame:
+    """Estimate the ``k`` commonest codes per ``cohort`` and category; ties go to the lower code.
+
+    A sketch names only the codes that stand out from its error. A group in which fewer than ``k``
+    do is counted exactly instead.
+    """
+    group = ["cohort", "category"]
+    tracked = f"approx_top_k(event_id, {tracked_codes}, {tracked_codes})"
     ranked = f"sort_array(transform({tracked}, code -> struct(-code.count AS negated, code.item)))"
-    return (
+    listed_rows = "aggregate(leaders, 0L, (total, code) -> total - code.negated)"
+    sketched = materialize(
         filter_category(cohort_events, *CATEGORIES)
         .groupBy("cohort", event_category(F.col("event_id")).alias("category"))
         .agg(F.expr("count(*) AS group_rows"), F.expr(f"slice({ranked}, 1, {k}) AS leaders"))
+        .withColumn("settled", F.expr(f"size(leaders) = {k} OR {listed_rows} = group_rows"))
+    )
+    estimates = (
+        sketched.where("settled")
         .selectExpr("*", "posexplode(leaders) AS (place, leader)")
         .selectExpr(
-            "cohort",
-            "category",
+            *group,
             "place + 1 AS code_rank",
             "group_rows",
             "leader.item AS event_id",
             "-leader.negated AS estimate",
         )
     )
+    unsettled = sketched.where("NOT settled").select(*group, "group_rows")
+    if unsettled.isEmpty():
+        return estimates
+    exact = top_events(cohort_events, k).withColumnRenamed("event_rows", "estimate")
+    return estimates.unionByName(exact.join(unsettled, group))

@@ -35,17 +35,23 @@ def window_bounds(index: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame
     return index.withColumn("window_start", F.date_sub("index_date", window_days))
 
 
-def attach_index_date(events: DataFrame, index: DataFrame) -> DataFrame:
+def attach_index_date(events: DataFrame, index: DataFrame, *, reused: bool = False) -> DataFrame:
     """Add ``label``, ``index_date`` and ``time_difference``, the days before the index date."""
-    return lookup_join(events, index, "patient_id").withColumn(
+    return lookup_join(events, index, "patient_id", reused=reused).withColumn(
         "time_difference", F.expr("datediff(index_date, event_date)")
     )
 
 
-def label_events(events: DataFrame, deaths: DataFrame, gap_days: int = GAP_DAYS) -> DataFrame:
-    """Give ``patient_id, event_id, event_value, label, time_difference`` for each event."""
+def label_events(
+    events: DataFrame, deaths: DataFrame, gap_days: int = GAP_DAYS, *, reused: bool = False
+) -> DataFrame:
+    """Give ``patient_id, event_id, event_value, label, time_difference`` for each event.
+
+    Say that the result is ``reused`` if it will feed several actions.
+    """
     index = materialize(index_dates(events, deaths, gap_days))
-    return attach_index_date(project_events(events), index).drop("event_date", "index_date")
+    attached = attach_index_date(project_events(events), index, reused=reused)
+    return attached.drop("event_date", "index_date")
 
 
 def observation_window(labelled: DataFrame, window_days: int = WINDOW_DAYS) -> DataFrame:

@@ -84,7 +84,7 @@ def record_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest diagnosis, drug and lab codes of each cohort."""
-    return cohorts.top_events(*load_event_log(spark, data_dir))
+    return cohorts.top_events(cohorts.with_cohort(*load_event_log(spark, data_dir)))
 
 
 def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,6 +104,4 @@ def approx_encounter_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest codes per cohort and category, from a sketch of fixed size."""
-    event_log, deaths = load_event_log(spark, data_dir)
-    categorised = events.filter_category(event_log, *CATEGORIES)
-    return sketches.approx_top_events(cohorts.with_cohort(categorised, deaths))
+    return sketches.approx_top_events(cohorts.with_cohort(*load_event_log(spark, data_dir)))

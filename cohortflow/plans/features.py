@@ -60,7 +60,7 @@ def attach_index_date(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_events(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each event's label and days before the index date; also written to a folder per cohort."""
     output = output or run_folder(spark, "label_events")
-    labelled = timeline.label_events(*load_event_log(spark, data_dir))
+    labelled = timeline.label_events(*load_event_log(spark, data_dir), reused=True)
 
     def write(cohort: str) -> None:
         events = cohorts.filter_cohort(labelled, cohort)
@@ -78,7 +78,7 @@ def observation_window(
     window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
     """The events in each patient's observation window; also written as CSV."""
-    labelled = timeline.label_events(*load_event_log(spark, data_dir), gap_days)
+    labelled = timeline.label_events(*load_event_log(spark, data_dir), gap_days, reused=True)
     windowed = timeline.observation_window(labelled, window_days).drop("label")
     exports.write_windowed_events(windowed, output or run_folder(spark, "observation_window"))
     return windowed

@@ -7,12 +7,12 @@ from cohortflow.functions.dates import parse_date
 from cohortflow.jobs import maintenance
 from cohortflow.operators import quality
 from cohortflow.sources.deliveries import FEEDS, line_verdicts, parse_feed
-from cohortflow.sources.tables import load_event_log, load_stays, load_table
+from cohortflow.sources.tables import load_event_log, load_stays, load_table, use_all_cores
 from cohortflow.workspace import run_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_table(spark, data_dir, "landing_lines")
+    return use_all_cores(load_table(spark, data_dir, "landing_lines"))
 
 
 def _read_feed(lines: DataFrame, feed: str, output: str | None, strict: bool) -> DataFrame:

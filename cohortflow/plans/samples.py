@@ -3,10 +3,9 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortflow.operators import sampling
-from cohortflow.schemas import FEATURE_WIDTH, SPLITS
+from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources import exports, svmlight
 from cohortflow.sources.tables import load_table, use_all_cores
 from cohortflow.workspace import materialize, run_folder, run_together
@@ -51,18 +50,17 @@ def write_svmlight(spark: SparkSession, data_dir: str, output: str | None = None
     """Canonical lines written per split, with and without ids; those with ids are read back."""
     output = output or run_folder(spark, "samples")
     lines = materialize(format_svmlight(spark, data_dir))
-
-    def write(split: str, folder: str, with_ids: bool) -> None:
-        chosen = lines.where(f"data_split = '{split}'")
-        svmlight.write_svmlight(chosen, f"{output}/{folder}/{split}", with_ids=with_ids)
-
-    forms = {"with_ids": True, "without_ids": False}
-    run_together(spark, [partial(write, split, *form) for split in SPLITS for form in forms.items()])
-    text = spark.read.text([f"{output}/with_ids/{split}" for split in SPLITS])
-    return text.select(
-        F.expr("bigint(substring_index(value, ' ', 1)) AS patient_id"),
-        svmlight.split_from_folder(),
-        F.expr("value AS line_text"),
+    write = partial(svmlight.write_svmlight, lines, by=["data_split"])
+    run_together(
+        spark,
+        [
+            partial(write, f"{output}/with_ids", with_ids=True),
+            partial(write, f"{output}/without_ids"),
+        ],
+    )
+    text = spark.read.schema("line_text string, data_split string").text(f"{output}/with_ids")
+    return text.selectExpr(
+        "bigint(substring_index(line_text, ' ', 1)) AS patient_id", "data_split", "line_text"
     )
 
 

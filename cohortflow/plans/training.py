@@ -18,7 +18,7 @@ def _fit_and_predict(samples: DataFrame, name: str, output: str | None, of: str)
     spark, stored = samples.sparkSession, materialize(samples)
     output = output or run_folder(spark, name)
     classifier = fit_classifier(name, stored.where("data_split = 'train'"))
-    classifier.save(output)
+    classifier.save(spark, output)
     return classifier.load(spark, output).predict(stored.where(of))
 
 

@@ -7,8 +7,6 @@ FEATURE_WIDTH = 3190
 SIGNAL_LENGTH = 178
 SIGNAL_CLASSES = ("Seizure", "TumorArea", "HealthyArea", "EyesClosed", "EyesOpen")
 
-SPLITS = ("train", "validation", "test")
-
 EVENTS = (
     "patient_id bigint, event_id string, event_description string, event_date date, "
     "event_value double"

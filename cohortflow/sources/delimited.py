@@ -84,18 +84,22 @@ def _read_visit_file(spark: SparkSession, folder: str, split: str, name: str) ->
     text = spark.read.csv(path, header=True, enforceSchema=False, **_READ_DIALECT)
     if "row_id" in columns and "row_id" not in map(str.lower, text.columns):
         text = number_in_file_order(text, "row_id")
-    return text.selectExpr(*starmap(_typed, columns.items()), f"'{split}' AS data_split")
+    return text.selectExpr(*starmap(_typed, columns.items())).withColumn("data_split", F.lit(split))
 
 
 def read_visit_tables(spark: SparkSession, folder: str) -> VisitTables:
-    """Read the ``train``, ``validation`` and ``test`` subfolders that exist, by header name.
+    """Read the three visit files of each split's subfolder, such as ``train``, by header name.
 
     Extra columns are ignored and codes stay text. Where a file has no ``ROW_ID``, its rows are
     numbered in file order.
     """
-    splits = [split for split in files.list_names(spark, folder) if split in schemas.SPLITS]
+    splits = [
+        split
+        for split in files.list_names(spark, folder)
+        if any(files.exists(spark, f"{folder}/{split}/{name}") for name in VISIT_FILES)
+    ]
     if not splits:
-        raise FileNotFoundError(f"{folder} has none of the subfolders {schemas.SPLITS}")
+        raise FileNotFoundError(f"no subfolder of {folder} holds {', '.join(VISIT_FILES)}")
 
     def all_splits(name: str) -> DataFrame:
         parts = [_read_visit_file(spark, folder, split, name) for split in splits]
@@ -130,7 +134,7 @@ def read_signals(
 def read_signal_splits(
     spark: SparkSession, paths: Mapping[str, str], *, with_ids: bool = False
 ) -> DataFrame:
-    """Read the signal files of several splits, given by name, into one table with ``data_split``."""
+    """Read the signal files of several named splits into one table with ``data_split``."""
 
     def read(split: str) -> DataFrame:
         segments = read_signals(spark, paths[split], with_ids=with_ids)

@@ -7,11 +7,16 @@ import json
 import uuid
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+def _java_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
+def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -30,6 +35,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def count_entries(spark: SparkSession, folder: str) -> int:
+    """Count the visible entries of a folder, without fetching each name from the JVM."""
+    system, pattern = _resolve(spark, f"{folder}/[^._]*")
+    return len(system.globStatus(pattern))
+
+
 def make_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that goes when the application ends. An existing one is refused."""
     system, location = _resolve(spark, folder)

@@ -65,3 +65,11 @@ def load_models(spark: SparkSession, path: str) -> LinearModels:
         raise FileNotFoundError(f"the weight files in {path} are not the ones that were saved")
     weights = spark.read.schema(schemas.LINEAR_WEIGHTS).parquet(path)
     return LinearModels(weights, manifest["model_ids"], manifest["width"], manifest["intercepts"])
+
+
+def load_model(spark: SparkSession, path: str) -> LinearModels:
+    """Load a folder that must hold a single model."""
+    models = load_models(spark, path)
+    if len(models.model_ids) != 1:
+        raise ValueError(f"{path} does not hold exactly one model")
+    return models

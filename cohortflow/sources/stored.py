@@ -19,19 +19,15 @@ SNAPSHOT_EVERY = 16
 
 
 class BatchLog:
-    """Append-only tables under one folder that gain their rows together."""
+    """Append-only tables under one folder that gain their rows together, in batches from 0."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def batches(self) -> list[int]:
-        """List the committed batch numbers, ascending."""
-        return sorted(map(int, files.list_names(self.spark, f"{self.path}/_commits")))
-
     def next_batch(self) -> int:
-        """Return the number after that of the last committed batch."""
-        return max(self.batches(), default=-1) + 1
+        """Return the number of batches committed so far."""
+        return files.count_entries(self.spark, f"{self.path}/_commits")
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch is committed."""
@@ -51,7 +47,7 @@ class BatchLog:
 
     def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Scan a table's committed rows, or those of some batches, with their ``batch``."""
-        batches = self.batches() if batches is None else batches
+        batches = range(self.next_batch()) if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
         schema = StructType.fromJson(files.read_json(self.spark, self._marker(batches[-1]))[table])
@@ -61,6 +57,10 @@ class BatchLog:
             .parquet(*(self._folder(table, batch) for batch in batches))
         )
 
+    def read_latest(self, table: str) -> DataFrame:
+        """Scan the rows that the newest batch added to a table."""
+        return self.read(table, range(self.next_batch())[-1:]).drop("batch")
+
     def _folder(self, table: str, batch: int) -> str:
         return f"{self.path}/{table}/batch={batch}"
 

@@ -5,8 +5,9 @@ and stops at the first unsorted or malformed line.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.evaluation import computed_once
@@ -15,6 +16,7 @@ from cohortflow.functions.vectors import format_svmlight
 from cohortflow.operators.ordering import number_in_file_order
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.screening import Screened
+from cohortflow.sources.tables import replacing
 from cohortflow.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -32,12 +34,15 @@ _TOKENS = rf"""
 
 
 def _canonical(tokens: DataFrame) -> DataFrame:
-    """Add sorted, distinct ``idxs`` and summed ``vals``. Most lines are so already and skip this."""
+    """Add sorted, distinct ``idxs`` and summed ``vals``; lines that are so already skip this."""
     sorted_pairs = "if(idxs = _idxs, NULL, sort_array(arrays_zip(_idxs, _vals)))"
-    run_ends = """filter(sequence(0, size(_pairs)),
-                         n -> NOT get(_pairs, n - 1)._idxs <=> get(_pairs, n)._idxs)"""
-    run_sums = """transform(idxs, (idx, n) -> aggregate(
-        slice(_pairs, _ends[n] + 1, _ends[n + 1] - _ends[n]), 0D, (sum, pair) -> sum + pair._vals))"""
+    run_ends = """
+        filter(sequence(0, size(_pairs)),
+               n -> NOT get(_pairs, n - 1)._idxs <=> get(_pairs, n)._idxs)"""
+    run_sums = """
+        transform(idxs, (idx, n) -> aggregate(
+            slice(_pairs, _ends[n] + 1, _ends[n + 1] - _ends[n]),
+            0D, (total, pair) -> total + pair._vals))"""
     return (
         tokens.withColumn("idxs", computed_once(F.expr("array_distinct(sort_array(_idxs))")))
         .withColumn("_pairs", F.expr(sorted_pairs))
@@ -82,11 +87,6 @@ def split_off_ids(text: DataFrame) -> DataFrame:
     )
 
 
-def split_from_folder() -> Column:
-    """Return ``data_split`` for a file scan: the name of the folder that holds the row's file."""
-    return F.expr("element_at(split(_metadata.file_path, '/'), -2) AS data_split")
-
-
 def read_svmlight(
     spark: SparkSession, path: str, *, with_ids: bool = False, num_features: int = FEATURE_WIDTH
 ) -> Screened:
@@ -113,7 +113,12 @@ def to_lines(samples: DataFrame) -> DataFrame:
     return samples.withColumn("line_text", format_svmlight()).drop("idxs", "vals")
 
 
-def write_svmlight(lines: DataFrame, path: str, *, with_ids: bool = False) -> None:
-    """Replace a folder of sample files; patients ascend through the files in name order."""
+def write_svmlight(
+    lines: DataFrame, path: str, *, with_ids: bool = False, by: Sequence[str] = ()
+) -> None:
+    """Replace a folder of sample files, with a subfolder per value of the ``by`` columns.
+
+    Patients ascend through each folder's files in name order.
+    """
     text = "concat_ws(' ', patient_id, line_text)" if with_ids else "line_text"
-    lines.orderBy("patient_id").selectExpr(text).write.mode("overwrite").text(path)
+    replacing(lines.orderBy(*by, "patient_id").selectExpr(*by, text), *by).text(path)

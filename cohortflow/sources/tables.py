@@ -1,8 +1,12 @@
 """The clinical tables in their Parquet form."""
 
+from collections.abc import Iterable
+
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from cohortflow import schemas
 
@@ -25,12 +29,28 @@ def load_stays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return load_table(spark, data_dir, "admissions"), load_table(spark, data_dir, "diagnoses_icd")
 
 
+def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+    """Return a writer that replaces a whole folder, so that no stale partition stays behind."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    return writer.partitionBy(*partition_by)
+
+
 def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Repartition a scan with fewer splits than there are cores, ahead of costly per-row work."""
+    """Spread a small scan evenly ahead of costly per-row work; a large one is left alone.
+
+    A scan with at most one split per core may have all its rows in a few Parquet row groups.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def from_arrays(spark: SparkSession, **columns: ArrayLike) -> DataFrame:
-    """Make a DataFrame of model-sized arrays, such as weights or a training history."""
+    """Make a DataFrame of model-sized arrays, such as weights."""
     return spark.createDataFrame(pa.table(columns))
+
+
+def from_records(spark: SparkSession, records: Iterable[tuple], schema: str) -> DataFrame:
+    """Make a DataFrame of a model's few rows. Going through Arrow starts no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    rows = [dict(zip(arrow_schema.names, record)) for record in records]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, arrow_schema))

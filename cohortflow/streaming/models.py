@@ -4,7 +4,7 @@ Malformed input never stops a stream: it is quarantined or counted.
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,20 +20,22 @@ from cohortflow.sources.stored import BatchLog
 from cohortflow.sources.svmlight import parse_svmlight
 from cohortflow.sources.tables import from_arrays
 from cohortflow.streaming.sinks import append_batches, start_batches
-from cohortflow.workspace import materialize
 
 ONLINE_RULE = sgd.UpdateRule(step_size=0.1, penalty=0.01)
 
 
 def score_samples(
-    lines: DataFrame, weights: DataFrame, output: str, every: str | None = None
+    lines: DataFrame,
+    model: LinearModels,
+    ensemble: LinearModels,
+    output: str,
+    every: str | None = None,
 ) -> StreamingQuery:
-    """Append each sample's score under model 0 and under the ensemble to the table ``scores``.
+    """Append each sample's score under one model and under an ensemble to the table ``scores``.
 
-    Malformed lines go to ``quarantine``.
+    An ensemble without members gives null. Malformed lines go to ``quarantine``.
     """
-    members = linear.ensemble_members(weights).model_ids
-    models = LinearModels(weights, [0, *members])
+    models, members = linear.stack_models(model, ensemble), ensemble.model_ids
     votes = F.transform(F.slice("margins", 2, len(members)), sigmoid)
     columns = [
         sigmoid(F.expr("margins[0]")).alias("probability"),
@@ -42,7 +44,7 @@ def score_samples(
     ]
 
     def route(batch: DataFrame) -> dict[str, DataFrame]:
-        samples, rejected = parse_svmlight(batch)
+        samples, rejected = parse_svmlight(batch, models.width)
         scores = linear.with_margins(samples, models).select("patient_id", *columns)
         return {"scores": scores, "quarantine": rejected}
 
@@ -117,17 +119,15 @@ def train_online(
         store = BatchLog(spark, output)
         if store.has(number):
             return
-        samples = materialize(parse_svmlight(batch.where("data_split = 'train'"), width).accepted)
         start = _stored_model(store, number - 1) if number else sgd.SgdModel.untrained(width)
-        model = sgd.averaged_pass(samples, rule, start)
-        save_models(linear.models_from_matrix(spark, model.weight[None]), f"{output}/models/{number}")
+        samples = parse_svmlight(batch.where("data_split = 'train'"), width).accepted.persist()
+        try:
+            model = sgd.averaged_pass(samples, rule, start)
+        finally:
+            samples.unpersist()
+        version = linear.models_from_matrix(spark, model.weight[None])
+        save_models(version, f"{output}/models/{number}")
         state = from_arrays(spark, idx=np.arange(width), **model._asdict())
         store.commit(number, state=state.select("idx", "samples", "positives", "weight"))
 
     return start_batches(lines, output, learn, every)
-
-
-def latest_report(spark: SparkSession, output: str, table: str) -> DataFrame:
-    """Scan the newest batch of ``metrics`` or ``state``."""
-    store = BatchLog(spark, output)
-    return store.read(table, store.batches()[-1:]).drop("batch")

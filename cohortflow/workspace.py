@@ -24,14 +24,16 @@ _choosing_folder = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder; only a local session may do without one."""
+    """Return the cluster's checkpoint folder. A local session without one gets a temporary one."""
     context = spark.sparkContext
     with _choosing_folder:
         folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
         if not folder:
             if not context.master.startswith("local"):
                 raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder all executors can reach")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="cohortflow-"))
+            own = f"file:{tempfile.gettempdir()}/cohortflow-{uuid.uuid4().hex}"
+            files.make_temporary_folder(spark, own)
+            context.setCheckpointDir(own)
             folder = context.getCheckpointDir()
     return folder.rstrip("/")
 

@@ -120,6 +120,7 @@ ADMISSIONS = [
     (20, 1, datetime(2020, 3, 1), None, "test"),
     (21, BIG, datetime(2020, 3, 1), None, "test"),
     (30, 4, datetime(2020, 3, 1), None, "validation"),
+    (40, 5, datetime(2020, 3, 1), None, "other site"),
 ]
 _CODES = [
     (10, "train", ["4019", "E8790", "4011"]),
@@ -201,7 +202,8 @@ def _segments(random):
 
 
 def _network_weights():
-    for network, epoch_no in [("mlp", 0), ("mlp", 3), ("mlp", 4), ("cnn", 7), ("lstm", 2), ("gru", 1)]:
+    saved = [("mlp", 0), ("mlp", 3), ("mlp", 4), ("cnn", 7), ("lstm", 2), ("gru", 1)]
+    for network, epoch_no in saved:
         random = np.random.default_rng(min(epoch_no, 3))
         for tensor, shape in NETWORK_SHAPES[network].items():
             cells = random.normal(0, 0.3, shape).ravel()
@@ -221,7 +223,7 @@ def write_awkward_tables(folder):
     lines = [(*file, text) for *file, texts in DELIVERIES for text in texts]
     diagnoses = [(stay, None, code, split) for stay, split, codes in _CODES for code in codes]
     samples = [(split, text) for split in ("train", "test") for text in SAMPLE_LINES]
-    samples += [("validation", "1 0:1"), ("validation", "oops")]
+    samples += [("validation", "1 0:1"), ("validation", "oops"), ("zone b+/2%", "0 5:1")]
     contents = {
         "patient_events": [(*row, datetime(2024, 1, 1 + n % 9)) for n, row in enumerate(EVENTS)],
         "mortality_events": DEATHS,

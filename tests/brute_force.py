@@ -33,8 +33,8 @@ def made_up_samples(count, width, seed=0):
 
 def as_text(samples, with_ids=True):
     return [
-        " ".join(map(str, [*[patient] * with_ids, label, *(f"{i}:{v}" for i, v in zip(idxs, vals))]))
-        for patient, label, idxs, vals in samples
+        " ".join([f"{patient} {label}" if with_ids else str(label), *map("{}:{}".format, *pairs)])
+        for patient, label, *pairs in samples
     ]
 
 

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from cohortflow.operators import metrics, roc
+from cohortflow.operators import metrics, roc, sketches
 from cohortflow.plans import cohorts, cohorts_sql, scoring, scoring_sql
 from tests.brute_force import pairwise_auc
 from tests.support import rows_of, run_sql
@@ -46,7 +46,7 @@ def test_confusion_shares_tie_to_even_and_fill_empty_cells(spark):
 
 
 def test_the_best_checkpoint_is_the_earliest_and_must_beat_zero(spark):
-    rows = [(0, "validation", 0.0), (0, "test", 99.0), (2, "validation", 5.0), (1, "validation", 5.0)]
+    rows = [(0, "test", 99.0), *((n, "validation", 5.0 if n else 0.0) for n in (0, 2, 1))]
     curves = spark.createDataFrame(rows, "epoch_no int, data_split string, accuracy double")
     assert rows_of(metrics.best_checkpoint(curves)) == [(1, 5.0, None)]
     assert metrics.best_checkpoint(curves.where("epoch_no = 0")).isEmpty()
@@ -65,7 +65,8 @@ def assert_near_the_exact_curve(curve, labels, scores):
 
 def test_sketched_curves_of_the_saved_models(spark, data_dir):
     curves = scoring.approx_roc_curve(spark, data_dir).toPandas()
-    for model_id, exact in run_sql(data_dir, scoring_sql.MODEL_SCORES).to_pandas().groupby("model_id"):
+    scores = run_sql(data_dir, scoring_sql.MODEL_SCORES).to_pandas()
+    for model_id, exact in scores.groupby("model_id"):
         curve = curves[curves.model_id == model_id]
         assert_near_the_exact_curve(curve, exact.label.to_numpy(), exact.probability.to_numpy())
 
@@ -109,3 +110,12 @@ def test_distinct_counts_are_within_three_percent(spark, tables):
 def test_top_codes_are_exact_while_the_sketch_holds_every_code(spark, tables):
     estimates = cohorts.approx_top_events(spark, tables).drop("group_rows")
     assert rows_of(estimates) == rows_of(run_sql(tables, cohorts_sql.TOP_EVENTS))
+
+
+def test_top_codes_are_complete_where_no_code_stands_out(spark):
+    events = spark.range(5000).selectExpr(
+        "'alive' AS cohort", "if(id < 1000, 'LAB' || id % 2, 'DIAG' || id) AS event_id"
+    )
+    leaders = rows_of(sketches.approx_top_events(events, tracked_codes=5))
+    assert [row[1] for row in leaders] == ["DIAG"] * 5 + ["LAB"] * 2
+    assert leaders[-1] == ("alive", "LAB", 2, 1000, "LAB1", 500)

@@ -25,6 +25,7 @@ EVENTS = [
     "4,DIAG1,follows the index date,2012-02-01,1.0",
 ]
 DEATHS = ["1,2015-07-24,1", "4,2012-02-10,1", "5,2011-01-31,1"]
+RANKING_HEADER = "patient_id,label,probability,risk_rank"
 
 
 @pytest.fixture
@@ -106,14 +107,19 @@ def test_typed_samples_and_their_stages(spark, extract, tmp_path):
     lines = ["1 1:0.500000 2:1.000000 3:0.500000", "0 1:1.000000 2:0.333333", "0 3:1.000000"]
     assert lines_in(out / "samples") == lines
     assert lines_in(out / "samples_with_ids") == [f"{n} {line}" for n, line in enumerate(lines, 1)]
-    assert lines_in(out / "index_dates", "patient_id,index_date")[3:] == ["4,2012-01-11", "5,2011-01-01"]
+    dates = lines_in(out / "index_dates", "patient_id,index_date")
+    assert dates[3:] == ["4,2012-01-11", "5,2011-01-01"]
     assert "2,LAB1," in lines_in(out / "filtered_events", "patient_id,event_id,value")
-    assert lines_in(out / "features", "patient_id,feature_id,feature_value")[:2] == ["1,1,0.5", "1,2,1.0"]
+    cells = lines_in(out / "features", "patient_id,feature_id,feature_value")
+    assert cells[:2] == ["1,1,0.5", "1,2,1.0"]
 
 
 def test_sequence_dataset_fits_on_train_and_replaces_earlier_splits(spark, awkward_dir, tmp_path):
     contents = {
-        "train": (["1,10,2020-02-01", "1,11,2020-01-01"], "10,4019 10,E8790 10,4011 11,V3001 11, 11,0389"),
+        "train": (
+            ["1,10,2020-02-01", "1,11,2020-01-01"],
+            "10,4019 10,E8790 10,4011 11,V3001 11, 11,0389",
+        ),
         "test": (["2,20,2020-03-01"], "20,25000"),
     }
     for split, (stays, codes) in contents.items():
@@ -136,7 +142,7 @@ def test_a_code_map_can_use_another_roll_up(spark, awkward_dir):
 
 def test_dense_visit_vectors_are_written(spark, awkward_dir, tmp_path):
     sparse = visits.multi_hot_visits(spark, awkward_dir, str(tmp_path))
-    expected = [(*ids, [int(n in hot) for n in range(width)]) for *ids, width, hot in rows_of(sparse)]
+    expected = [(*ids, [int(n in hot) for n in range(5)]) for *ids, _, hot in rows_of(sparse)]
     assert rows_of(spark.read.parquet(str(tmp_path))) == expected
 
 
@@ -145,11 +151,11 @@ def test_dense_visit_vectors_are_written(spark, awkward_dir, tmp_path):
     [
         (features.label_events, "dead_events", None, lambda row: (int(row[0]), row[1].encode())),
         (features.count_features, "", None, lambda row: (int(row[0]), int(row[1]))),
-        (scoring.score_patients, "", "patient_id,label,probability,risk_rank", lambda row: int(row[3])),
+        (scoring.score_patients, "", RANKING_HEADER, lambda row: int(row[3])),
         (scoring.write_predictions, "", "patient_id,label", lambda row: int(row[0])),
     ],
 )
-def test_exports_are_ordered_through_their_files(spark, data_dir, tmp_path, plan, folder, header, key):
+def test_exports_ascend_through_their_files(spark, data_dir, tmp_path, plan, folder, header, key):
     plan(spark, data_dir, str(tmp_path))
     keys = [key(line.split(",")) for line in lines_in(tmp_path / folder, header)]
     assert keys and keys == sorted(keys)
@@ -169,7 +175,8 @@ def test_train_fitted_features_learn_nothing_from_test_patients(spark, data_dir,
 def test_feature_map_coverage(spark, awkward_dir):
     events = load_table(spark, awkward_dir, "patient_events")
     feature_map = load_table(spark, awkward_dir, "event_feature_map")
-    coverage = {code: rest for code, *rest in rows_of(quality.feature_map_coverage(events, feature_map))}
+    report = quality.feature_map_coverage(events, feature_map)
+    coverage = {code: rest for code, *rest in rows_of(report)}
     assert coverage["DIAG1"] == [1, "mapped", 134, 5]
     assert coverage["diag1"] == [None, "unmapped", 1, 1]
     assert coverage["LAB9"] == [7, "unused", 0, 0]

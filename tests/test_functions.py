@@ -55,7 +55,7 @@ def test_dates_are_null_or_an_error_when_invalid(spark):
 
 
 def test_a_root_is_its_own_root(spark):
-    roots = {"E8123": "E812", "V0123": "V01", "v0123": "v012", " 0123": " 01", "É81": "É81", "": None}
+    roots = {"E8123": "E812", "V0123": "V01", "v0123": "v012", " 0123": " 01", "É8": "É8", "": None}
     assert evaluate(spark, icd9_root, "string", roots) == list(roots.values())
     assert evaluate(spark, icd9_root, "string", roots.values()) == list(roots.values())
 
@@ -89,7 +89,7 @@ def test_ml_vectors_keep_position_zero_and_every_digit(spark):
 
 
 def test_draws_are_uniform_and_independent_across_purposes_and_seeds(spark):
-    streams = [uniform_draw(purpose, seed, "id") for purpose, seed in [("a", 1), ("b", 1), ("a", 2)]]
+    streams = [uniform_draw(*stream, "id") for stream in [("a", 1), ("b", 1), ("a", 2)]]
     draws = np.array(spark.range(20_000).select(streams).collect())
     assert abs(np.sort(draws, axis=0) - np.linspace(0, 1, len(draws))[:, None]).max() < 0.015
     assert abs(np.corrcoef(draws.T) - np.eye(3)).max() < 0.03

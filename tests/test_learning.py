@@ -1,5 +1,7 @@
 """Linear models and trees against plain NumPy solvers and replays."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 
@@ -14,7 +16,15 @@ from cohortflow.plans import features_sql, training
 from cohortflow.sources.models import load_models
 from cohortflow.sources.svmlight import read_svmlight
 from tests import brute_force
-from tests.brute_force import SAMPLE_SCHEMA, as_text, dense, newton_logistic, pairwise_auc, sigmoid
+from tests.brute_force import (
+    SAMPLE_SCHEMA,
+    as_text,
+    dense,
+    newton_logistic,
+    pairwise_auc,
+    replay,
+    sigmoid,
+)
 from tests.support import Stopped, lines_in, rows_of, run_sql, stop_before_publishing, write_lines
 
 WIDTH = 12
@@ -45,7 +55,8 @@ def held_out_rates(held_out):
 
 def test_shard_totals_pass_through_a_tree_of_sums(spark, monkeypatch):
     monkeypatch.setattr(shards, "FAN_IN", 3)
-    with shards.Shards(spark.range(1000), ["id"], 11) as dealt:
+    monkeypatch.setattr(shards, "SHARD_VALUES", 1000)
+    with shards.Shards(spark.range(1000), ["id"], size_sql="11") as dealt:
         total = dealt.total(lambda shard, rows: [1, shard, rows["id"].to_numpy().sum()], [3])
     assert total.tolist() == [11, sum(range(11)), sum(range(1000))]
 
@@ -63,16 +74,17 @@ def test_logistic_regression_reaches_the_unique_minimiser(spark, data_dir):
 def test_logistic_regression_copes_with_features_of_very_different_size(spark):
     scales = 10.0 ** (np.arange(WIDTH) % 7 - 2)
     scaled = [(*rest, idxs, (scales[idxs] * vals).tolist()) for *rest, idxs, vals in SAMPLES]
-    fitted = fit_classifier("logistic_regression", spark.createDataFrame(scaled, SAMPLE_SCHEMA), WIDTH)
+    samples = spark.createDataFrame(scaled, SAMPLE_SCHEMA)
+    fitted = fit_classifier("logistic_regression", samples, WIDTH)
     weights, intercept = newton_logistic(MATRIX * scales, LABELS)
     np.testing.assert_allclose(weights_of(fitted.model)[0] * scales, weights * scales, atol=1e-5)
     assert fitted.model.intercepts == pytest.approx([intercept], abs=1e-5)
 
 
 def test_the_svm_sits_where_its_objective_is_flat(spark, samples, tmp_path):
-    fit_classifier("linear_svm", samples, WIDTH).save(str(tmp_path))
+    fit_classifier("linear_svm", samples, WIDTH).save(spark, str(tmp_path))
     svm = LinearClassifier.load(spark, str(tmp_path))
-    margins = np.array([row[0] for row in svm.predict(samples).orderBy("patient_id").select("margin").collect()])
+    margins = svm.predict(samples).toPandas().sort_values("patient_id").margin.to_numpy()
     signs = 2 * LABELS - 1
     slopes = -2 * signs * np.maximum(1 - signs * margins, 0)
     assert abs(slopes @ MATRIX + weights_of(svm.model)[0]).max() < 0.01
@@ -93,11 +105,40 @@ def test_each_leaf_predicts_its_commoner_training_label(spark, data_dir):
     assert (result.prediction == result.leaf.map(majority)).all()
 
 
+def impurity(labels, beyond):
+    return sum(len(side) * side.var() for side in (labels[beyond], labels[~beyond]) if len(side))
+
+
+def test_every_split_is_the_best_of_all_thresholds(spark):
+    coarse = [(*rest, np.round(vals, 1).tolist()) for *rest, vals in SAMPLES]
+    matrix, _ = dense(coarse, WIDTH)
+    tree = fit_classifier("decision_tree", spark.createDataFrame(coarse, SAMPLE_SCHEMA))
+    assert 32 <= max(tree.nodes) < 64
+    reached = {1: np.arange(len(matrix))}
+    for number, node in sorted(tree.nodes.items()):
+        rows, labels = matrix[reached[number]], LABELS[reached[number]]
+        assert (node.samples, node.positives) == (len(labels), labels.sum())
+        if number < 32:
+            best = min(impurity(labels, column > cut) for column in rows.T for cut in set(column))
+            beyond = labels < 0 if node.idx is None else rows[:, node.idx] / node.threshold >= 1
+            assert impurity(labels, beyond) == pytest.approx(best)
+            reached[2 * number] = reached[number][~beyond]
+            reached[2 * number + 1] = reached[number][beyond]
+
+
+def test_a_tree_splits_below_zero_and_predicts_zero_on_a_tie(spark):
+    rows = [(1, 1, [0], [-2.0]), (2, 1, [], []), (3, 0, [0], [0.0])]
+    samples = spark.createDataFrame(rows, SAMPLE_SCHEMA)
+    predicted = fit_classifier("decision_tree", samples).predict(samples)
+    assert rows_of(predicted) == [(1, 1, 3, 1), (2, 1, 2, 0), (3, 0, 2, 0)]
+
+
 def test_classifiers_beat_chance_on_held_out_patients(spark, data_root, tmp_path, caplog):
     paths = []
     for split in ("train", "validation"):
         sql = f"SELECT line_text FROM svmlight_lines WHERE data_split = '{split}'"
-        paths.append(write_lines(tmp_path / split, run_sql(data_root / "sf0.1", sql)[0].to_pylist()))
+        lines = run_sql(data_root / "sf0.1", sql)["line_text"].to_pylist()
+        paths.append(write_lines(tmp_path / split, lines))
     report = classifier_jobs.compare_classifiers(spark, *paths).toPandas().set_index("model")
     assert report.auc_hard[["logistic_regression", "linear_svm"]].min() > 0.7
     assert report.auc_hard["decision_tree"] > 0.6
@@ -105,8 +146,16 @@ def test_classifiers_beat_chance_on_held_out_patients(spark, data_root, tmp_path
     assert f"skipped {skipped} lines" in caplog.text
 
 
+def test_predictions_are_written_with_their_patient_ids(spark, sample_file, tmp_path):
+    classifier_jobs.predict_mortality(spark, sample_file, sample_file, str(tmp_path), with_ids=True)
+    weights, intercept = newton_logistic(MATRIX, LABELS)
+    classes = (MATRIX @ weights + intercept > 0).astype(int)
+    expected = [f"{sample[0]},{label}" for sample, label in zip(SAMPLES, classes)]
+    assert lines_in(tmp_path / "predictions", "patient_id,label") == expected
+
+
 def test_kfold_cv_equals_five_separate_fits(spark, sample_file):
-    result = rows_of(classifier_jobs.kfold_cv(spark, sample_file, with_ids=True, num_features=WIDTH))
+    result = rows_of(classifier_jobs.kfold_cv(spark, sample_file, with_ids=True))
     folds = [np.isin(np.arange(603), part) for part in np.array_split(np.arange(603), 5)]
     rates = [held_out_rates(fold) for fold in folds]
     expected = [
@@ -126,7 +175,8 @@ def test_shuffle_cv_equals_separate_fits(spark, samples, sample_file):
 
 def test_gradient_steps_resume_exactly_and_ignore_layout(spark, samples, tmp_path):
     def fit(rows, folder, **options):
-        return gradient.gradient_descent(rows, f"{tmp_path}/{folder}", steps=6, width=WIDTH, **options)
+        path = f"{tmp_path}/{folder}"
+        return gradient.gradient_descent(rows, path, steps=6, width=WIDTH, **options)
 
     with stop_before_publishing("step-000003.npz"), pytest.raises(Stopped):
         fit(samples, "stopped")
@@ -144,12 +194,14 @@ def test_gradient_model_and_sweep_on_the_sample_table(spark, data_dir):
         for split in ("train", "validation")
     ]
     fitted = [weight for _, weight in rows_of(training.gradient_logistic(spark, data_dir))]
-    np.testing.assert_allclose(fitted, brute_force.gradient_steps(*splits[0], 0.1, 0.01), atol=1e-14)
+    expected = brute_force.gradient_steps(*splits[0], 0.1, 0.01)
+    np.testing.assert_allclose(fitted, expected, atol=1e-14)
     sweep = rows_of(training.gradient_parameter_sweep(spark, data_dir))
     assert [row[1:3] for row in sweep] == [(eta, mu) for eta in (0.01, 0.1, 1) for mu in (0, 0.01)]
     for _, eta, mu, *losses, is_best in sweep:
         weights = brute_force.gradient_steps(*splits[0], eta, mu)
-        assert losses == pytest.approx([np.logaddexp(0, (1 - 2 * y) * (x @ weights)).mean() for x, y in splits])
+        expected = [np.logaddexp(0, (1 - 2 * y) * (x @ weights)).mean() for x, y in splits]
+        assert losses == pytest.approx(expected)
         assert is_best == (losses[1] == min(row[4] for row in sweep))
 
 
@@ -163,24 +215,25 @@ def test_the_penalty_is_shared_among_a_samples_features(spark, form, weight):
 
 def test_members_handed_across_legs_equal_a_replay(samples):
     bagged = sampling.bag_samples(samples.repartition(5), members=3)
-    trained = sgd.ordered_ensemble(bagged, 3, sgd.UpdateRule(0.01), WIDTH, leg_samples=150)
+    trained = sgd.ordered_ensemble(bagged, 3, sgd.UpdateRule(0.01), WIDTH, leg_values=500)
     bags = [[row[:-1] for row in rows_of(bagged) if member in row[-1]] for member in range(3)]
-    np.testing.assert_allclose(weights_of(trained), [brute_force.replay(bag, WIDTH) for bag in bags])
+    np.testing.assert_allclose(weights_of(trained), [replay(bag, WIDTH) for bag in bags])
 
 
 def test_a_saved_ensemble_equals_its_written_bags(spark, sample_file, tmp_path):
     options = {"with_ids": True, "num_features": WIDTH}
     out = tmp_path / "out"
-    averaged = sgd_jobs.sgd_ensemble(spark, sample_file, str(out), members=7, ordered=False, **options)
+    train = partial(sgd_jobs.sgd_ensemble, spark, sample_file, str(out), **options)
+    averaged = train(members=7, ordered=False)
     for weights in np.reshape([row[2] for row in rows_of(averaged)], (7, WIDTH)):
         assert pairwise_auc(LABELS, MATRIX @ weights) > 0.7
 
-    result = np.reshape(rows_of(sgd_jobs.sgd_ensemble(spark, sample_file, str(out), **options)), (5, WIDTH, 4))
+    result = np.reshape(rows_of(train()), (5, WIDTH, 4))
     assert len(list(out.glob("bags/model_id=*"))) == 5
     for member, rows in enumerate(result):
         bag = set(map(int, lines_in(out / f"bags/model_id={member}")))
         assert (rows[:, 3] == len(bag)).all()
-        np.testing.assert_allclose(rows[:, 2], brute_force.replay([s for s in SAMPLES if s[0] in bag], WIDTH))
+        np.testing.assert_allclose(rows[:, 2], replay([s for s in SAMPLES if s[0] in bag], WIDTH))
 
     curve = sgd_jobs.ensemble_roc(spark, f"{out}/model", sample_file, str(out), with_ids=True)
     area = pairwise_auc(LABELS, sigmoid(MATRIX @ result[:, :, 2].T).mean(axis=1).round(9))
@@ -197,7 +250,8 @@ def test_one_averaged_pass_learns_and_uses_every_sample_once(spark, data_root, t
     )
     path = write_lines(tmp_path / "train", as_text(fitted_on, with_ids=False))
     _, listed, weights = np.transpose(rows_of(sgd_jobs.sgd_train(spark, path, f"{tmp_path}/model")))
-    assert (listed == np.bincount([i for s in fitted_on for i in s[2]], minlength=len(listed))).all()
+    every_idx = [idx for _, _, idxs, _ in fitted_on for idx in idxs]
+    assert (listed == np.bincount(every_idx, minlength=len(listed))).all()
     assert not weights[listed == 0].any()
     losses = [np.logaddexp(0, (1 - 2 * y) * (weights[i] @ v)) for _, y, i, v in fitted_on]
     assert np.mean(losses) < 0.62
@@ -214,17 +268,21 @@ def test_huge_terms_give_a_probability_and_an_empty_ensemble_fails(spark):
 
 
 def test_the_risk_model_equals_a_direct_fit_on_typed_features(spark, data_dir, tmp_path):
-    result = risk.events_to_risk_model(spark, data_dir, str(tmp_path)).toPandas().sort_values("patient_id")
+    scored = risk.events_to_risk_model(spark, data_dir, str(tmp_path))
+    result = scored.toPandas().sort_values("patient_id")
     vectors = rows_of(run_sql(data_dir, features_sql.SPARSE_VECTORS))
     matrix, labels = dense(vectors, schemas.FEATURE_WIDTH)
     fitted_on = (result.data_split == "train").to_numpy()
     weights, intercept = newton_logistic(matrix[fitted_on], labels[fitted_on])
     np.testing.assert_allclose(result.probability, sigmoid(matrix @ weights + intercept), atol=1e-6)
     assert result.features.tolist() == [len(idxs) for _, _, idxs, _ in vectors]
-    classes = [f"{r.patient_id},{int(r.probability > 0.5)}" for r in result[~fitted_on].itertuples()]
+    tested = result[~fitted_on].itertuples()
+    classes = [f"{row.patient_id},{int(row.probability > 0.5)}" for row in tested]
     assert lines_in(tmp_path / "predictions", "patient_id,label") == classes
-    assert len(lines_in(tmp_path / "metrics", "tp,fp,fn,tn,accuracy,auc_hard,precision,recall,f1")) == 1
-    assert load_models(spark, f"{tmp_path}/model").intercepts == pytest.approx([intercept], abs=1e-5)
+    header = "tp,fp,fn,tn,accuracy,auc_hard,precision,recall,f1"
+    assert len(lines_in(tmp_path / "metrics", header)) == 1
+    saved = load_models(spark, f"{tmp_path}/model")
+    assert saved.intercepts == pytest.approx([intercept], abs=1e-5)
 
 
 def test_the_ensemble_job_resumes_and_equals_a_replay_of_its_files(spark, data_dir, tmp_path):
@@ -235,9 +293,10 @@ def test_the_ensemble_job_resumes_and_equals_a_replay_of_its_files(spark, data_d
     assert sorted(tmp_path.glob("training/part-*")) == first_stage
 
     width = len(lines_in(tmp_path / "vocabulary"))
-    written = rows_of(read_svmlight(spark, f"{tmp_path}/t*ing", with_ids=True, num_features=width).strict())
+    both_sides = read_svmlight(spark, f"{tmp_path}/t*ing", with_ids=True, num_features=width)
+    written = rows_of(both_sides.strict())
     bags = [set(map(int, lines_in(tmp_path / f"bags/model_id={member}"))) for member in range(5)]
     assert set.union(*bags) <= {row[0] for row in result if row[3] == "train"}
-    members = np.array([brute_force.replay([s for s in written if s[0] in bag], width) for bag in bags])
+    members = np.array([replay([s for s in written if s[0] in bag], width) for bag in bags])
     expected = sigmoid(dense(written, width)[0] @ members.T).mean(axis=1)
     np.testing.assert_allclose([row[-1] for row in result], expected)

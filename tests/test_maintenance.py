@@ -2,7 +2,7 @@
 
 import pytest
 
-from cohortflow.jobs.maintenance import FEATURE_KEY
+from cohortflow.jobs.maintenance import FEATURE_KEY, LINE_KEY
 from cohortflow.plans import features_sql, intake, intake_sql
 from cohortflow.sources.stored import BatchLog, KeyedTable
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_publishing
@@ -40,6 +40,8 @@ def test_a_stopped_merge_leaves_the_previous_registry(spark, awkward_dir, tmp_pa
         intake.upsert_mortality(spark, awkward_dir, str(tmp_path))
     registry = KeyedTable(spark, f"{tmp_path}/registry", ["patient_id"])
     assert_same_rows(registry.read(), run_sql(awkward_dir, intake_sql.DEATH_REGISTRY))
+    intake.upsert_mortality(spark, awkward_dir, str(tmp_path))
+    assert KeyedTable(spark, f"{tmp_path}/quarantine", LINE_KEY).read().count() == 4
 
 
 def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):

@@ -88,7 +88,7 @@ def test_learning_curves_and_the_checkpoint_to_serve(spark, tables, tmp_path):
                 for segment in usable
                 if segment["data_split"] == split
             ]
-            loss = np.mean([np.logaddexp.reduce(logits) - logits[label] for logits, label in scored])
+            loss = np.mean([np.logaddexp.reduce(logits) - logits[y] for logits, y in scored])
             accuracy = 100 * np.mean([logits.argmax() == label for logits, label in scored])
             expected[epoch, split] = (len(scored), loss, accuracy)
     curves = rows_of(networks.learning_curves(spark, tables))
@@ -99,8 +99,10 @@ def test_learning_curves_and_the_checkpoint_to_serve(spark, tables, tmp_path):
 
     best = max(saved_tensors(tables, "mlp"), key=lambda epoch: expected[epoch, "validation"][2])
     [chosen] = rows_of(networks.best_checkpoint(spark, tables, str(tmp_path)))
-    assert chosen == pytest.approx((best, expected[best, "validation"][2], expected[best, "test"][2]))
-    network, epoch_no, parameters = checkpoints.load_checkpoint(spark, str(tmp_path), signal_network("mlp"))
+    accuracies = [expected[best, split][2] for split in ("validation", "test")]
+    assert chosen == pytest.approx((best, *accuracies))
+    network = signal_network("mlp")
+    _, epoch_no, parameters = checkpoints.load_checkpoint(spark, str(tmp_path), network)
     assert epoch_no == best
     np.testing.assert_equal(network.tensors(parameters), saved_tensors(tables, "mlp")[best])
 
@@ -109,7 +111,8 @@ def test_confusion_matrix_of_the_saved_perceptron(spark, tables):
     tensors, expected = latest(tables, "mlp"), np.zeros((5, 5))
     for segment in complete_recordings(tables):
         if segment["data_split"] == "test" and segment["y"] in range(1, 6):
-            expected[segment["y"] - 1, brute_force.mlp_logits(tensors, segment["readings"]).argmax()] += 1
+            predicted = brute_force.mlp_logits(tensors, segment["readings"]).argmax()
+            expected[segment["y"] - 1, predicted] += 1
     cells = rows_of(networks.confusion_matrix(spark, tables))
     assert [cell[3] for cell in cells] == expected.ravel().tolist()
     assert (cells[0][2], cells[-1][2]) == ("Seizure", "EyesOpen")
@@ -138,7 +141,8 @@ def test_saved_visit_network(spark, tables, tmp_path):
     ]
     assert rows_of(networks.score_visits(spark, tables, str(tmp_path))) == expected
     written = [line.split(",") for line in lines_in(tmp_path, "SUBJECT_ID,MORTALITY")]
-    assert [(int(s), float(p)) for s, p in written] == [(r[1], r[3]) for r in expected if r[0] == "test"]
+    tested = [(subject, p) for split, subject, _, p in expected if split == "test"]
+    assert [(int(subject), float(p)) for subject, p in written] == tested
 
 
 @pytest.fixture
@@ -157,7 +161,8 @@ def test_cutting_a_history_into_pieces_changes_no_score(spark, awkward_dir, long
     weights = load_table(spark, awkward_dir, "network_weights")
     pieces = histories.cut_histories(long_histories, piece_visits=32)
     assert pieces.selectExpr("max(size(visits))", "max(piece)").first() == (32, 6)
-    scored = histories.score_visits(pieces, checkpoints.latest_checkpoint(weights, visit_network(5)))
+    saved = checkpoints.latest_checkpoint(weights, visit_network(5))
+    scored = histories.score_visits(pieces, saved)
     whole = [row[-1] for row in rows_of(long_histories.where("subject_id = 0"))]
     expected = softmax(brute_force.gru_logits(latest(awkward_dir, "gru"), whole))[1]
     assert ("train", 0, len(whole), pytest.approx(expected, abs=1e-11)) in rows_of(scored)
@@ -168,7 +173,9 @@ def test_training_reads_long_histories_in_pieces(long_histories, tmp_path):
         "hadm_id AS row_id", "subject_id", "data_split", "int(subject_id % 2) AS mortality"
     )
     pieces = histories.cut_histories(long_histories, piece_visits=128)
-    trained = histories.train_on_histories(visit_network(5), pieces, outcomes, str(tmp_path), epochs=5, seed=1)
+    trained = histories.train_on_histories(
+        visit_network(5), pieces, outcomes, str(tmp_path), epochs=5, seed=1
+    )
     assert rows_of(trained.history)[-1][1:3] == ("validation", 17)
     assert rows_of(trained.history)[-1][-1] > 90
 
@@ -180,7 +187,8 @@ def segments(spark, data_dir):
 
 def test_training_resumes_exactly_and_ignores_layout_and_test_rows(segments, tmp_path):
     def train(rows, folder):
-        return train_network(signal_network("mlp"), rows, ["segment_id"], f"{tmp_path}/{folder}", epochs=4, seed=1)
+        network, path = signal_network("mlp"), f"{tmp_path}/{folder}"
+        return train_network(network, rows, ["segment_id"], path, epochs=4, seed=1)
 
     with stop_before_publishing("step-000002.npz"), pytest.raises(Stopped):
         train(segments, "stopped")
@@ -201,21 +209,27 @@ def test_training_fails_when_the_loss_stops_being_a_number(segments, tmp_path):
 
 @pytest.fixture(scope="module")
 def signal_files(data_root, tmp_path_factory):
-    folder, recordings = tmp_path_factory.mktemp("signals"), complete_recordings(data_root / "sf0.1")
+    folder = tmp_path_factory.mktemp("signals")
+    recordings = [r for r in complete_recordings(data_root / "sf0.1") if r["y"] in range(1, 6)]
     header = ",".join([*(f"X{n}" for n in range(1, 179)), "y"])
 
     def lines(split):
-        chosen = (row for row in recordings if row["data_split"] == split and row["y"] in range(1, 6))
+        chosen = ([*row["readings"], row["y"]] for row in recordings if row["data_split"] == split)
         # The short line at the end is corrupted on purpose.
-        return [header, *(",".join(map(str, [*row["readings"], row["y"]])) for row in chosen), "1,2"]
+        return [header, *(",".join(map(str, fields)) for fields in chosen), "1,2"]
 
     return [write_lines(folder / split, lines(split)) for split in ("train", "validation", "test")]
 
 
-@pytest.mark.parametrize(("name", "epochs", "least"), [("mlp", 8, 0.8), ("cnn", 4, 0.8), ("lstm", 20, 0.5)])
+@pytest.mark.parametrize(
+    ("name", "epochs", "least"), [("mlp", 8, 0.8), ("cnn", 4, 0.8), ("lstm", 20, 0.5)]
+)
 def test_signal_networks_learn(spark, signal_files, tmp_path, name, epochs, least):
-    matrix = jobs.seizure_train(spark, *signal_files, str(tmp_path), network_type=name, epochs=epochs).toPandas()
-    assert matrix.segments[matrix.true_class == matrix.predicted_class].sum() > least * matrix.segments.sum()
+    matrix = jobs.seizure_train(
+        spark, *signal_files, str(tmp_path), network_type=name, epochs=epochs
+    ).toPandas()
+    right = matrix.segments[matrix.true_class == matrix.predicted_class]
+    assert right.sum() > least * matrix.segments.sum()
     assert len(lines_in(tmp_path / "history", HISTORY_HEADER)) == 2 * epochs
     assert "test,unreadable,1" in lines_in(tmp_path / "unusable")
 
@@ -227,7 +241,8 @@ def test_an_unknown_network_type_is_refused(spark, tmp_path):
 
 def test_the_baseline_perceptron_learns(spark, data_root):
     result = networks.mlp_classifier(spark, str(data_root / "sf0.1")).toPandas()
-    assert set(result.data_split) == {"validation", "test"} and result.confidence.between(0.2, 1).all()
+    assert set(result.data_split) == {"validation", "test"}
+    assert result.confidence.between(0.2, 1).all()
     assert (result.true_class == result.predicted_class).mean() > 0.8
 
 

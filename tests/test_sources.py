@@ -36,7 +36,8 @@ def test_a_bad_date_fails_a_strict_read_and_is_null_in_a_lenient_one(spark, tmp_
 
 def test_visit_files_are_read_by_header_name(spark, tmp_path):
     split = tmp_path / "train"
-    write_lines(split / "ADMISSIONS.csv", ["NOTE,ADMITTIME,SUBJECT_ID,HADM_ID", "x,2020-01-02 03:04:05,1,10"])
+    stays = ["NOTE,ADMITTIME,SUBJECT_ID,HADM_ID", "x,2020-01-02 03:04:05,1,10"]
+    write_lines(split / "ADMISSIONS.csv", stays)
     write_lines(split / "DIAGNOSES_ICD.csv", ['"ICD9_CODE","HADM_ID"', "0389,10", "0010,10"])
     write_lines(split / "MORTALITY.csv", ["ROW_ID,MORTALITY,SUBJECT_ID", "8,1,1"])
     admissions, diagnoses, outcomes = delimited.read_visit_tables(spark, str(tmp_path))
@@ -72,14 +73,20 @@ def test_sample_folders_ascend_and_are_replaced(spark, data_dir, awkward_dir, tm
     samples.write_svmlight(spark, awkward_dir, str(tmp_path))
     written = samples.write_svmlight(spark, data_dir, str(tmp_path))
     expected = [text for _, split, text in rows_of(written) if split == "train"]
-    assert lines_in(tmp_path / "with_ids/train") == expected
-    assert lines_in(tmp_path / "without_ids/train") == [line.split(" ", 1)[1] for line in expected]
+    assert lines_in(tmp_path / "with_ids/data_split=train") == expected
+    anonymous = [line.split(" ", 1)[1] for line in expected]
+    assert lines_in(tmp_path / "without_ids/data_split=train") == anonymous
 
 
 def test_malformed_samples_are_quarantined_with_reasons(spark, awkward_dir, tmp_path):
     accepted = samples.read_svmlight(spark, awkward_dir, str(tmp_path))
     reasons = dict(rows_of(spark.read.parquet(str(tmp_path)).select("line_text", "reason")))
-    examples = {"": "bad_label", "1 1:": "bad_pair", "1 3190:1": "bad_index", "1 1:1e999": "bad_value"}
+    examples = {
+        "": "bad_label",
+        "1 1:": "bad_pair",
+        "1 3190:1": "bad_index",
+        "1 1:1e999": "bad_value",
+    }
     assert examples.items() <= reasons.items()
     lines = spark.read.parquet(f"{awkward_dir}/svmlight_lines.parquet").count()
     assert accepted.count() + spark.read.parquet(str(tmp_path)).count() == lines

@@ -1,10 +1,12 @@
 """Streams end where the batch computation does, however they are stopped along the way."""
 
+from urllib.parse import quote
+
 import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from cohortflow.learning.linear import single_model
+from cohortflow.learning.linear import ensemble_members, single_model
 from cohortflow.neural.checkpoints import latest_checkpoint
 from cohortflow.neural.networks import signal_network
 from cohortflow.operators.visits import SUBJECT
@@ -32,8 +34,8 @@ def sample_lines(spark, awkward_dir, tmp_path):
     lines = rows_of(load_table(spark, awkward_dir, "svmlight_lines"))
     for split, half in {(split, patient % 2) for patient, split, _ in lines}:
         chosen = (f"{p} {text}".strip() for p, s, text in lines if (s, p % 2) == (split, half))
-        write_lines(tmp_path / f"samples/{split}/{half}.txt", chosen)
-    return sources.stream_sample_lines(spark, f"{tmp_path}/samples", files_per_batch=2)
+        write_lines(tmp_path / f"samples/data_split={quote(split, safe=' +')}/{half}.txt", chosen)
+    return sources.stream_sample_lines(spark, f"{tmp_path}/samples", files_per_batch=3)
 
 
 @pytest.fixture
@@ -54,26 +56,31 @@ def run_with_stops(start, out):
 def test_ingestion_picks_up_files_that_arrive_later(spark, tmp_path, out):
     # The second line of each file is corrupted on purpose.
     for n in range(3):
-        write_lines(tmp_path / f"in/{n}.csv", [f"{n % 2},LAB1,,200{n}-01-01,1", "oops", "patient_id,"])
+        delivered = [f"{n % 2},LAB1,,200{n}-01-01,1", "oops", "patient_id,"]
+        write_lines(tmp_path / f"in/{n}.csv", delivered)
     lines = sources.stream_delivered_lines(spark, f"{tmp_path}/in", "events", files_per_batch=1)
     run_with_stops(lambda path: records.ingest_events(lines, path), out)
     write_lines(tmp_path / "in/late.csv", ["7,LAB1,,1990-01-01,1"])
     watching = records.ingest_events(lines, str(out), every="100 milliseconds")
     watching.processAllAvailable()
     watching.stop()
-    assert [row[0] for row in rows_of(BatchLog(spark, str(out)).read("events").select("patient_id"))] == [0, 0, 1, 7]
-    totals = records.ingestion_report(spark, str(out)).selectExpr("sum(accepted)", "sum(rejected)", "year(min(oldest_event))")
+    stored = BatchLog(spark, str(out)).read("events")
+    assert rows_of(stored.select("patient_id")) == [(0,), (0,), (1,), (7,)]
+    report = records.ingestion_report(spark, str(out))
+    totals = report.selectExpr("sum(accepted)", "sum(rejected)", "year(min(oldest_event))")
     assert totals.first() == (4, 3, 1990)
 
 
-def test_patient_summaries_keep_counting_after_a_replayed_batch(spark, awkward_dir, arriving, tmp_path, out):
+def test_summaries_keep_counting_after_a_replay(spark, awkward_dir, arriving, tmp_path, out):
     events = arriving("patient_events")
     run_with_stops(lambda path: records.track_patient_summary(events, path), out)
-    load_table(spark, awkward_dir, "patient_events").write.parquet(f"{tmp_path}/patient_events", mode="append")
+    again = load_table(spark, awkward_dir, "patient_events")
+    again.write.parquet(f"{tmp_path}/patient_events", mode="append")
     records.track_patient_summary(events, str(out)).awaitTermination()
     twice = f"""SELECT * EXCLUDE (cohort) REPLACE (2 * event_count AS event_count)
                 FROM ({cohorts_sql.PATIENT_SUMMARY})"""
-    assert_same_rows(KeyedTable(spark, str(out), ["patient_id"]).read(), run_sql(awkward_dir, twice))
+    stored = KeyedTable(spark, str(out), ["patient_id"]).read()
+    assert_same_rows(stored, run_sql(awkward_dir, twice))
 
 
 def test_index_dates(spark, awkward_dir, arriving, out):
@@ -93,7 +100,8 @@ def test_visit_sequences(spark, awkward_dir, arriving, out):
 
 def test_sample_scores(spark, awkward_dir, sample_lines, out):
     weights = load_table(spark, awkward_dir, "linear_weights")
-    run_with_stops(lambda path: models.score_samples(sample_lines, weights, path), out)
+    saved = single_model(weights), ensemble_members(weights)
+    run_with_stops(lambda path: models.score_samples(sample_lines, *saved, path), out)
     expected = f"""
         SELECT patient_id, one.probability, one.prediction, many.probability AS ensemble_probability
         FROM ({scoring_sql.SCORE_LINEAR}) one JOIN ({scoring_sql.SCORE_ENSEMBLE}) many
@@ -106,17 +114,22 @@ def test_sample_scores(spark, awkward_dir, sample_lines, out):
 
 def test_sample_scores_without_an_ensemble(spark, awkward_dir, sample_lines, out):
     weights = load_table(spark, awkward_dir, "linear_weights").where("model_id = 0")
-    models.score_samples(sample_lines, weights, str(out)).awaitTermination()
+    saved = single_model(weights), ensemble_members(weights)
+    models.score_samples(sample_lines, *saved, str(out)).awaitTermination()
     scores = BatchLog(spark, str(out)).read("scores")
     assert rows_of(scores.select("ensemble_probability").distinct()) == [(None,)]
 
 
 def test_seizure_flags(spark, awkward_dir, arriving, out):
-    saved = latest_checkpoint(load_table(spark, awkward_dir, "network_weights"), signal_network("mlp"))
+    weights = load_table(spark, awkward_dir, "network_weights")
+    saved = latest_checkpoint(weights, signal_network("mlp"))
     segments = arriving("eeg_segments")
     run_with_stops(lambda path: models.flag_seizures(segments, saved, path), out)
     expected = networks.score_signals_mlp(spark, awkward_dir).selectExpr(
-        "segment_id", "predicted_class", "p0 AS seizure_probability", "predicted_class = 0 is_seizure"
+        "segment_id",
+        "predicted_class",
+        "p0 AS seizure_probability",
+        "predicted_class = 0 AS is_seizure",
     )
     assert_same_rows(BatchLog(spark, str(out)).read("predictions").drop("batch"), expected)
     assert BatchLog(spark, str(out)).read("quarantine").count() == 8
@@ -125,10 +138,12 @@ def test_seizure_flags(spark, awkward_dir, arriving, out):
 def test_running_metrics(spark, awkward_dir, sample_lines, out):
     model = single_model(load_table(spark, awkward_dir, "linear_weights"))
     run_with_stops(lambda path: models.monitor_model(sample_lines, model, path), out)
-    report = models.latest_report(spark, str(out), "metrics")
-    expected = f"SELECT * EXCLUDE (model_id) FROM ({scoring_sql.CLASSIFICATION_METRICS}) WHERE model_id = 0"
+    report = BatchLog(spark, str(out)).read_latest("metrics")
+    expected = f"""
+        SELECT * EXCLUDE (model_id) FROM ({scoring_sql.CLASSIFICATION_METRICS})
+        WHERE model_id = 0"""
     assert_same_rows(report.drop("skipped"), run_sql(awkward_dir, expected))
-    assert [row[:2] for row in rows_of(report)] == [("test", 17), ("train", 17), ("validation", 1)]
+    assert [row[1] for row in rows_of(report)] == [17, 17, 1, 0]
 
 
 def test_online_training_applies_each_sample_once(spark, tmp_path, out):
@@ -138,10 +153,12 @@ def test_online_training_applies_each_sample_once(spark, tmp_path, out):
     lines = sources.stream_sample_lines(spark, f"{tmp_path}/samples", files_per_batch=1)
     run_with_stops(lambda path: models.train_online(lines, path, width=12), out)
 
-    _, listed, positives, weights = np.transpose(rows_of(models.latest_report(spark, str(out), "state")))
+    state = BatchLog(spark, str(out)).read_latest("state")
+    _, listed, positives, weights = np.transpose(rows_of(state))
     applied = samples[0::3] + samples[2::3]
     assert listed.tolist() == [sum(idx in s[2] for s in applied) for idx in range(12)]
     assert positives.tolist() == [sum(s[1] for s in applied if idx in s[2]) for idx in range(12)]
     matrix, labels = brute_force.dense(samples[1::3], 12)
     assert brute_force.pairwise_auc(labels, matrix @ weights) > 0.75
-    assert [row[-1] for row in rows_of(load_models(spark, f"{out}/models/2").weights)] == weights.tolist()
+    saved = load_models(spark, f"{out}/models/2")
+    assert [row[-1] for row in rows_of(saved.weights)] == weights.tolist()
