@@ -6,6 +6,7 @@ lines, as :func:`cohortflow.sources.deliveries.read_delivered_lines` gives them.
 """
 
 import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -53,7 +54,8 @@ def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
     )
 
     pending = materialize(offered.join(store.read("files"), DELIVERY, "left_anti"))
-    accepted, rejected = parse_feed(lookup_join(delivered, pending, DELIVERY, "semi"), "events")
+    unloaded = lookup_join(delivered, pending, DELIVERY, "semi", reused=True)
+    accepted, rejected = parse_feed(unloaded, "events")
     for day in map(_arrived_on, _arrival_days(pending)):
         store.commit(
             store.next_batch(),
@@ -105,21 +107,22 @@ def refresh_count_features(
             table.upsert(_windowed_counts(events, deaths))
 
     def delivered(feed: str) -> DataFrame:
-        return materialize(parse_feed(lines, feed).accepted.select(*FEEDS[feed]))
+        fields = parse_feed(lines, feed).accepted.select(*FEEDS[feed])
+        return materialize(fields.drop("event_description"))
 
     new_events, new_deaths, _ = run_together(
-        spark, [lambda: delivered("events"), lambda: delivered("mortality"), start_table]
+        spark, [partial(delivered, "events"), partial(delivered, "mortality"), start_table]
     )
     affected = materialize(
         new_events.select("patient_id").union(new_deaths.select("patient_id")).distinct()
     )
 
     def of_affected(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, affected, "patient_id", "semi")
+        return lookup_join(rows, affected, "patient_id", "semi", reused=True)
 
     recounted = _windowed_counts(
-        of_affected(events).select(new_events.columns).union(new_events),
-        of_affected(deaths).select(new_deaths.columns).union(new_deaths),
+        of_affected(events.select(new_events.columns)).union(new_events),
+        of_affected(deaths.select(new_deaths.columns)).union(new_deaths),
     )
     before = of_affected(table.read()).withColumnRenamed("event_count", "old_count")
     changes = materialize(

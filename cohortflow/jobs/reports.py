@@ -5,13 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cohorts import (
-    COHORTS,
-    cohort_statistics,
-    patient_summary,
-    top_events,
-    with_cohort,
-)
+from cohortflow.operators.cohorts import COHORTS, cohort_statistics, patient_summary, top_events
 from cohortflow.sources.catalog import register_tables
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.extracts import open_event_log
@@ -46,15 +40,9 @@ def cohort_report(spark: SparkSession, events: str, deaths: str, output: str) ->
     There are twelve comma-delimited folders, ``<report>_<cohort>``. The same figures are returned
     as ``report, cohort, item, amount``, and the inputs stay registered for further SQL.
     """
-    event_log, notices = register_tables(spark, events, deaths)
-    timeline = materialize(event_log.select("patient_id", "event_id", "event_date"))
-    statistics, codes = run_together(
-        spark,
-        [
-            lambda: materialize(cohort_statistics(patient_summary(timeline, notices))),
-            lambda: materialize(top_events(with_cohort(timeline, notices))),
-        ],
-    )
+    event_log, notices, cohort_events = register_tables(spark, events, deaths)
+    summaries = cohort_statistics(patient_summary(event_log, notices)), top_events(cohort_events)
+    statistics, codes = run_together(spark, [partial(materialize, rows) for rows in summaries])
     run_together(
         spark,
         [

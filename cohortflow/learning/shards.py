@@ -26,6 +26,8 @@ FAN_IN = 64
 SAMPLE_SIZE_SQL = "size(idxs) + 1"
 
 _BLOCK_SCHEMA = "shard bigint, content binary"
+# The JVM copies a cell several times per pass, and small copies are cheap to collect.
+_BLOCK_BYTES = 256 * 1024
 
 
 def _block(shard: int, content: bytes) -> pa.RecordBatch:
@@ -33,13 +35,20 @@ def _block(shard: int, content: bytes) -> pa.RecordBatch:
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Serialise a partition into one cell, so later passes skip the row-to-Arrow conversion."""
+    """Serialise a partition, so that later passes skip the conversion from rows to Arrow."""
     if received := list(batches):
         rows = pa.Table.from_batches(received).combine_chunks()
         sink = pa.BufferOutputStream()
         with pa.ipc.new_stream(sink, rows.schema) as writer:
             writer.write_table(rows)
-        yield _block(rows["_shard"][0].as_py(), sink.getvalue().to_pybytes())
+        shard, content = rows["_shard"][0].as_py(), sink.getvalue()
+        for start in range(0, len(content), _BLOCK_BYTES):
+            yield _block(shard, content[start : start + _BLOCK_BYTES].to_pybytes())
+
+
+def _unpack(blocks: pa.Table) -> tuple[int, pa.Table]:
+    content = b"".join(block.as_buffer() for block in blocks["content"])
+    return blocks["shard"][0].as_py(), pa.ipc.open_stream(content).read_all()
 
 
 def _settle_worker() -> None:
@@ -100,10 +109,9 @@ class Shards:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _settle_worker()
-            for batch in batches:
-                for shard, content in zip(batch["shard"].to_pylist(), batch["content"]):
-                    result = task(shard, pa.ipc.open_stream(content.as_buffer()).read_all())
-                    yield _block(shard, np.asarray(result, np.float64).tobytes())
+            if blocks := list(batches):
+                shard, rows = _unpack(pa.Table.from_batches(blocks))
+                yield _block(shard, np.asarray(task(shard, rows), np.float64).tobytes())
 
         results, remaining = self._blocks.mapInArrow(run, self._blocks.schema), self._count
         while remaining > FAN_IN:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.workspace import materialize
@@ -10,7 +10,8 @@ from cohortflow.workspace import materialize
 BROADCAST_ROWS_SETTING = "spark.cohortflow.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 1_000_000
 
-HOT_KEYS = 1000
+HOT_KEYS = 10_000
+SALTS_PER_PARTITION = 16
 PROBE_FRACTION = 0.01
 
 
@@ -36,6 +37,23 @@ def lookup_join(
     return materialize(joined) if reused else joined
 
 
+def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
+    """Give at most ``HOT_KEYS`` keys a number of salts in proportion to their share of the rows."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The roll-up's grand total is the largest count, and has no key.
+    salts = f"int(ceil({SALTS_PER_PARTITION * partitions} * (count / max(count) OVER ())))"
+    return materialize(
+        rows.select(fingerprint.alias("_key"))
+        .sample(PROBE_FRACTION, seed=0)
+        .rollup("_key")
+        .count()
+        .orderBy(F.desc("count"))
+        .limit(HOT_KEYS)
+        .selectExpr("_key", f"{salts} AS _salts")
+        .where("_key IS NOT NULL AND _salts > 1")
+    )
+
+
 def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Shuffle-join, spreading each of the commonest keys of ``rows`` over many tasks.
 
@@ -44,17 +62,12 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     retry, and their lookup rows are repeated once per salt.
     """
     fingerprint = F.xxhash64(*keys)
-    commonest = (
-        rows.select(fingerprint.alias("key"))
-        .sample(PROBE_FRACTION, seed=0)
-        .groupBy("key")
-        .count()
-        .where("count > 1")
-        .orderBy(F.desc("count"), "key")
-        .take(HOT_KEYS)
-    )
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(fingerprint.isin([row.key for row in commonest]), partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    hot = F.broadcast(_hot_keys(rows, fingerprint))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        marked = side.withColumn("_key", fingerprint).join(hot, "_key", "left")
+        return marked.selectExpr("* EXCEPT (_key, _salts)", f"{salt} AS _salt")
+
+    salted = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
+    repeated = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
     return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")

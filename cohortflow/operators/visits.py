@@ -72,32 +72,21 @@ def _index_diagnoses(diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp)
     return lookup_join(rooted, codemap.select("icd_root", "idx"), "icd_root", "left")
 
 
-def encode_stays(
-    diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
+def encode_visits(
+    admissions: DataFrame, diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
 ) -> DataFrame:
-    """Give each stay's ``codes`` in file order with repeats, and how many were ``dropped``."""
+    """Add each admission's ``codes`` in file order with repeats, and how many were ``dropped``."""
     in_file_order = "sort_array(collect_list(if(idx IS NULL, NULL, struct(row_id, idx))))"
-    return (
+    stays = (
         _index_diagnoses(diagnoses, codemap, roll_up)
         .groupBy(STAY)
         .agg(F.expr(f"{in_file_order}.idx AS codes"), F.expr("count_if(idx IS NULL) AS dropped"))
     )
-
-
-def attach_codes(admissions: DataFrame, stays: DataFrame) -> DataFrame:
-    """Join encoded stays to admissions, which may be a stream. Undiagnosed ones get no codes."""
     return admissions.join(stays, STAY, "left").withColumns(
         {"codes": F.expr("coalesce(codes, array())"), "dropped": F.expr("coalesce(dropped, 0)")}
     )
 
 
-def encode_visits(
-    admissions: DataFrame, diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
-) -> DataFrame:
-    """Add each admission's ``codes`` and the number of diagnoses ``dropped`` as unknown."""
-    return attach_codes(admissions, encode_stays(diagnoses, codemap, roll_up))
-
-
 def multi_hot_visits(
     admissions: DataFrame, diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
 ) -> DataFrame:

@@ -1,8 +1,10 @@
 """Event and death files as named relations for ad hoc SQL."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortflow.operators.cohorts import alive_events, dead_events
+from cohortflow.operators.cohorts import COHORTS, with_cohort
 from cohortflow.sources.delimited import read_events, read_mortality
 
 # Each registered relation, with its date column.
@@ -14,22 +16,30 @@ RELATIONS = {
 }
 
 
+class Registered(NamedTuple):
+    """The two tables, and the events with their ``cohort``, from which both views select."""
+
+    events: DataFrame
+    deaths: DataFrame
+    cohort_events: DataFrame
+
+
 def register_tables(
     spark: SparkSession, events_path: str, deaths_path: str, *, header: bool = False
-) -> tuple[DataFrame, DataFrame]:
+) -> Registered:
     """Define ``all_events`` and ``deaths`` over CSV folders, and a view of each cohort's events.
 
     The definitions last for the session and replace earlier ones; the files are only read.
-    Returns the events and the deaths.
     """
     events = read_events(spark, events_path, header=header)
     deaths = read_mortality(spark, deaths_path, header=header)
     events.createOrReplaceTempView("all_events")
     deaths.createOrReplaceTempView("deaths")
-    timeline = events.select("patient_id", "event_id", "event_date")
-    dead_events(timeline, deaths).createOrReplaceTempView("dead_events")
-    alive_events(timeline, deaths).createOrReplaceTempView("alive_events")
-    return events, deaths
+    cohort_events = with_cohort(events.select("patient_id", "event_id", "event_date"), deaths)
+    for cohort in COHORTS:
+        view = cohort_events.where(f"cohort = '{cohort}'").drop("cohort")
+        view.createOrReplaceTempView(f"{cohort}_events")
+    return Registered(events, deaths, cohort_events)
 
 
 def describe_relations(spark: SparkSession) -> DataFrame:

@@ -20,6 +20,7 @@ from cohortflow.sources.stored import BatchLog
 from cohortflow.sources.svmlight import parse_svmlight
 from cohortflow.sources.tables import from_arrays
 from cohortflow.streaming.sinks import append_batches, start_batches
+from cohortflow.workspace import cached
 
 ONLINE_RULE = sgd.UpdateRule(step_size=0.1, penalty=0.01)
 
@@ -120,11 +121,8 @@ def train_online(
         if store.has(number):
             return
         start = _stored_model(store, number - 1) if number else sgd.SgdModel.untrained(width)
-        samples = parse_svmlight(batch.where("data_split = 'train'"), width).accepted.persist()
-        try:
+        with cached(parse_svmlight(batch.where("data_split = 'train'"), width).accepted) as samples:
             model = sgd.averaged_pass(samples, rule, start)
-        finally:
-            samples.unpersist()
         version = linear.models_from_matrix(spark, model.weight[None])
         save_models(version, f"{output}/models/{number}")
         state = from_arrays(spark, idx=np.arange(width), **model._asdict())

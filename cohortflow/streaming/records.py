@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.operators import timeline, visits
+from cohortflow.operators.joins import lookup_join
 from cohortflow.sources.deliveries import parse_feed
 from cohortflow.sources.stored import BatchLog
 from cohortflow.streaming.sinks import append_batches, upsert_changes
-from cohortflow.workspace import materialize
 
 
 def ingest_events(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -82,8 +82,16 @@ def track_visit_sequences(
 ) -> StreamingQuery:
     """Keep each subject's encoded visits in time order, keyed by split and subject.
 
-    The diagnoses are at rest, and are encoded once rather than in every batch.
+    The state lists only each subject's stays. A batch picks the changed subjects' diagnoses out of
+    the table at rest, which is therefore scanned but not shuffled.
     """
-    stays = materialize(visits.encode_stays(diagnoses, codemap))
-    sequences = visits.visit_sequences(visits.attach_codes(admissions, stays))
-    return upsert_changes(sequences, output, visits.SUBJECT, every)
+
+    def encode(changed: DataFrame) -> DataFrame:
+        stays = changed.selectExpr(*visits.SUBJECT, "inline(stays)")
+        theirs = lookup_join(diagnoses, stays, visits.STAY, "semi")
+        return visits.visit_sequences(visits.encode_visits(stays, theirs, codemap))
+
+    admitted = admissions.groupBy(visits.SUBJECT).agg(
+        F.expr("collect_list(struct(hadm_id, admittime)) AS stays")
+    )
+    return upsert_changes(admitted, output, visits.SUBJECT, every, encode)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.sources.stored import BatchLog, KeyedTable
+from cohortflow.workspace import cached
 
 
 def start_batches(
@@ -45,16 +46,26 @@ def append_batches(
 
 
 def upsert_changes(
-    aggregate: DataFrame, output: str, keys: Sequence[str], every: str | None
+    aggregate: DataFrame,
+    output: str,
+    keys: Sequence[str],
+    every: str | None,
+    complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Store the rows of an aggregate that each batch changes in a :class:`KeyedTable`."""
+    """Store the rows of an aggregate that each batch changes in a :class:`KeyedTable`.
+
+    ``complete`` may first fill those rows in from tables at rest.
+    """
 
     def upsert(changed: DataFrame, number: int) -> None:
         table = KeyedTable(changed.sparkSession, output, keys)
-        if table.next_version() <= number:
-            table.upsert(changed)
-        else:
+        if table.next_version() > number:
             # The rows are stored already, but Spark saves its own state only by computing them.
             changed.write.format("noop").mode("append").save()
+        elif complete is None:
+            table.upsert(changed)
+        else:
+            with cached(changed):
+                table.upsert(complete(changed))
 
     return start_batches(aggregate, output, upsert, every)

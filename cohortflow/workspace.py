@@ -7,8 +7,9 @@ loses one.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -62,6 +63,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Streams use this, as their application may never end."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -1,5 +1,6 @@
 """What keeps the work spread out: salted joins, distributed numbering, pruning and storage."""
 
+import re
 from collections import Counter
 from types import SimpleNamespace
 
@@ -51,11 +52,15 @@ def test_salted_join_splits_a_hot_key(spark, skewed, without_broadcasts, without
     assert largest_share(lookup_join(skewed, lookup, "key")) < 0.25
 
 
-def test_only_a_counted_lookup_is_broadcast(spark, skewed, capsys, request):
-    lookup = spark.range(10).toDF("key")
-    assert "BroadcastHashJoin" in plan_of(lookup_join(skewed, lookup, "key"), capsys)
+def test_a_lookup_is_broadcast_only_within_the_row_limit(spark, skewed, capsys, request):
+    def lookup_is_broadcast():
+        lookup = spark.range(10).selectExpr("id AS key", "id AS payload")
+        plan = plan_of(lookup_join(skewed, lookup, "key"), capsys)
+        return bool(re.search(r"\) BroadcastExchange\nInput .*payload", plan))
+
+    assert lookup_is_broadcast()
     request.getfixturevalue("without_broadcasts")
-    assert "Broadcast" not in plan_of(lookup_join(skewed, lookup, "key"), capsys)
+    assert not lookup_is_broadcast()
 
 
 def test_sorting_splits_equal_keys(skewed, without_coalescing):
