@@ -17,7 +17,7 @@ def format_svmlight(
 
 
 def to_ml_vector(idxs: Column, vals: Column, width: int) -> Column:
-    """Build an MLlib sparse vector.
+    """Build an MLlib sparse vector, so that any MLlib estimator can be fitted on samples.
 
     Spark has no SQL constructor for one, but its JSON reader accepts the vector's storage form,
     which keeps the rows out of Python.

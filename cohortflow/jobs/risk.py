@@ -17,6 +17,7 @@ from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.extracts import open_event_log, open_feature_map
 from cohortflow.sources.models import load_models, save_models
 from cohortflow.sources.svmlight import parse_svmlight, to_lines
+from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import materialize, run_together
 
 RESULT_COLUMNS = ["patient_id", "label", "features", "data_split", "probability"]
@@ -38,7 +39,7 @@ def events_to_risk_model(
     feature_map = open_feature_map(spark, input_folder)
     observed = observed_events(*open_event_log(spark, input_folder))
     values = materialize(features.typed_values(observed, feature_map))
-    features.feature_maxima(values).write.parquet(f"{output}/feature_maxima", mode="overwrite")
+    write_folder(features.feature_maxima(values), f"{output}/feature_maxima")
     scaled = features.max_normalize(values, spark.read.parquet(f"{output}/feature_maxima"))
 
     samples = materialize(train_test_split(features.sparse_vectors(scaled), seed=seed))
@@ -71,8 +72,8 @@ def _build_samples(spark: SparkSession, input_folder: str, output: str, seed: in
     run_together(
         spark,
         [
-            partial(as_written.write.parquet, f"{output}/samples", mode="overwrite"),
-            partial(vocabulary.write.parquet, f"{output}/feature_maxima", mode="overwrite"),
+            partial(write_folder, as_written, f"{output}/samples"),
+            partial(write_folder, vocabulary, f"{output}/feature_maxima"),
             partial(exports.write_vocabulary, vocabulary, f"{output}/vocabulary"),
             partial(exports.write_train_and_test, lines, output, with_ids=True),
         ],
@@ -90,7 +91,7 @@ def _train_members(spark: SparkSession, output: str, seed: int) -> None:
 def _score_patients(spark: SparkSession, output: str) -> None:
     samples = _with_feature_count(spark.read.parquet(f"{output}/samples"))
     scored = linear.score_ensemble(samples, load_models(spark, f"{output}/model"))
-    scored.select(RESULT_COLUMNS).write.parquet(f"{output}/scores", mode="overwrite")
+    write_folder(scored.select(RESULT_COLUMNS), f"{output}/scores")
     tested = spark.read.parquet(f"{output}/scores").where("data_split = 'test'")
     exports.write_roc(roc_curve(tested), output)
 

@@ -4,7 +4,6 @@
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +13,9 @@ from cohortflow.learning.tree import DecisionTree
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels, load_models, save_models
 
+LINEAR_LOSSES = {"logistic_regression": LOG_LOSS, "linear_svm": SQUARED_HINGE}
+CLASSIFIERS = (*LINEAR_LOSSES, "decision_tree")
+
 
 @dataclass(frozen=True)
 class LinearClassifier:
@@ -24,8 +26,7 @@ class LinearClassifier:
     @classmethod
     def fit(cls, training: DataFrame, width: int, loss: Loss) -> "LinearClassifier":
         """Minimise the summed loss plus half the squared weight norm."""
-        nothing_held_out = training.selectExpr("*", "CAST(array() AS array<int>) AS held_out")
-        return cls(fit_linear(nothing_held_out, loss, width=width))
+        return cls(fit_linear(training, [loss], width))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "LinearClassifier":
@@ -41,17 +42,12 @@ class LinearClassifier:
         return score_models(samples, self.model).drop("model_id")
 
 
-CLASSIFIERS = {
-    "logistic_regression": partial(LinearClassifier.fit, loss=LOG_LOSS),
-    "linear_svm": partial(LinearClassifier.fit, loss=SQUARED_HINGE),
-    "decision_tree": lambda training, width: DecisionTree.fit(training),
-}
-
-
 def fit_classifier(
     name: str, training: DataFrame, width: int = FEATURE_WIDTH
 ) -> LinearClassifier | DecisionTree:
     """Fit one of :data:`CLASSIFIERS`. The samples are scanned more than once."""
     if name not in CLASSIFIERS:
-        raise ValueError(f"unknown classifier {name!r}; choose from {list(CLASSIFIERS)}")
-    return CLASSIFIERS[name](training, width)
+        raise ValueError(f"unknown classifier {name!r}; choose from {CLASSIFIERS}")
+    if name in LINEAR_LOSSES:
+        return LinearClassifier.fit(training, width, LINEAR_LOSSES[name])
+    return DecisionTree.fit(training)

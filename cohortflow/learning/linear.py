@@ -49,25 +49,35 @@ def _intercepts(models: LinearModels) -> list[float]:
 def with_margins(samples: DataFrame, models: LinearModels) -> DataFrame:
     """Replace each sample's features by ``margins``: per model, its weighted sum of them.
 
-    The remaining columns must identify the sample. All models share one join, and a sample's terms
-    are added up before the shuffle, which therefore carries one short row per sample.
+    All models share one join, and a sample's terms are added up before the shuffle, which
+    therefore carries one short row per sample. Identical samples share a sum and part again after.
     """
-    identity = [column for column in samples.columns if column not in ("idxs", "vals")]
+    carried = [column for column in samples.columns if column not in ("idxs", "vals")]
     weights = ", ".join(
         f"sum(if(model_id = {model_id}, weight, 0)) / {_HEADROOM}D" for model_id in models.model_ids
     )
-    sums = ", ".join(
-        f"coalesce(sum(_weights[{n}] * _value), 0) * {_HEADROOM}D + {intercept}D"
-        for n, intercept in enumerate(_intercepts(models))
-    )
     by_feature = models.weights.groupBy(F.expr("idx AS _idx")).agg(
         F.expr(f"array({weights}) AS _weights")
     )
-    terms = samples.selectExpr(*identity, "inline_outer(arrays_zip(idxs, vals)) AS (_idx, _value)")
+    terms = (
+        samples.selectExpr("*", "xxhash64(idxs, vals) AS _content")
+        .selectExpr("*", "posexplode_outer(arrays_zip(idxs, vals)) AS (_place, _pair)")
+        .selectExpr(*carried, "_content", "_place", "_pair.idxs AS _idx", "_pair.vals AS _value")
+    )
+    copies = "count_if(coalesce(_place, 0) = 0)"
+    sums = ", ".join(
+        f"coalesce(sum(_weights[{n}] * _value), 0) / {copies} * {_HEADROOM}D + {intercept}D"
+        for n, intercept in enumerate(_intercepts(models))
+    )
     return (
         lookup_join(terms, by_feature, "_idx", "left")
-        .groupBy(identity)
-        .agg(F.expr(f"CAST(array({sums}) AS array<double>) AS margins"))
+        .groupBy(*carried, "_content")
+        .agg(
+            F.expr(f"CAST(array({sums}) AS array<double>) AS margins"),
+            F.expr(f"{copies} AS _copies"),
+        )
+        .selectExpr("*", "explode(sequence(1, _copies)) AS _copy")
+        .select(*carried, "margins")
     )
 
 

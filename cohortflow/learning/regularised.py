@@ -8,7 +8,7 @@ rare clinical codes under this penalty takes hundreds of passes for each model.
 """
 
 from collections import deque
-from collections.abc import Callable, Generator
+from collections.abc import Callable, Generator, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -109,39 +109,48 @@ def _search(size: int, tolerance: float) -> Generator[np.ndarray, _Objective, np
     return point + step
 
 
-def _shard_sums(loss: Loss, points: dict[int, np.ndarray], shard: int, samples: pa.Table) -> list:
+def _shard_sums(
+    losses: Sequence[Loss], points: dict[int, np.ndarray], shard: int, samples: pa.Table
+) -> list[np.ndarray]:
+    """Per model, sum the loss, then per feature the gradient and two moments of the curvature."""
     rows = SparseRows.of(samples)
     squares, signs = rows._replace(vals=rows.vals**2), 2 * rows.labels - 1
     held_rows = pc.list_parent_indices(samples["held_out"]).to_numpy()
     held_from = pc.list_flatten(samples["held_out"]).to_numpy()
 
     def sums(model: int, point: np.ndarray) -> np.ndarray:
-        terms = np.stack(loss.terms(signs * (rows.margins(point) + point[-1])))
+        terms = np.stack(losses[model].terms(signs * (rows.margins(point) + point[-1])))
         terms[:, held_rows[held_from == model]] = 0
-        losses, slopes, bends = terms
+        costs, slopes, bends = terms
         totals = [
             np.append(matrix.feature_totals(per_sample, len(point) - 1), per_sample.sum())
             for matrix, per_sample in ((rows, signs * slopes), (rows, bends), (squares, bends))
         ]
-        return np.concatenate([[losses.sum()], *totals])
+        return np.concatenate([[costs.sum()], *totals])
 
     return [sums(model, point) for model, point in points.items()]
 
 
 def fit_linear(
-    samples: DataFrame, loss: Loss, models: int = 1, width: int = FEATURE_WIDTH
+    samples: DataFrame, losses: Sequence[Loss], width: int = FEATURE_WIDTH
 ) -> LinearModels:
-    """Fit ``models`` classifiers, each on the samples whose ``held_out`` array does not name it."""
+    """Fit a model per loss, each on the samples whose ``held_out`` array lacks its number.
+
+    Without that column, every model is fitted on all samples.
+    """
+    models = len(losses)
+    if "held_out" not in samples.columns:
+        samples = samples.selectExpr("*", "CAST(array() AS array<int>) AS held_out")
     fitted_on = (f"FILTER (WHERE NOT array_contains(held_out, {m}))" for m in range(models))
     has_both = " AND ".join(f"min(label) {these} < max(label) {these}" for these in fitted_on)
     if not samples.selectExpr(has_both).first()[0]:
         raise ValueError("training needs samples of both labels")
 
-    searches = [_search(width + 1, loss.tolerance) for _ in range(models)]
+    searches = [_search(width + 1, loss.tolerance) for loss in losses]
     points, fitted = dict(enumerate(map(next, searches))), np.empty((models, width + 1))
     with Shards.of_samples(samples, "held_out") as shards:
         for _ in range(MAX_PASSES):
-            totals = shards.total(partial(_shard_sums, loss, points), (len(points), -1))
+            totals = shards.total(partial(_shard_sums, losses, points), (len(points), -1))
             for (model, point), sums in zip(list(points.items()), totals):
                 try:
                     points[model] = searches[model].send(_Objective.at(point, sums))

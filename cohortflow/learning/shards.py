@@ -6,8 +6,11 @@ a shard that is lost with its executor is rebuilt exactly.
 """
 
 import gc
+import io
 import math
+import operator
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -61,14 +64,21 @@ def _settle_worker() -> None:
         gc.freeze()
 
 
-def _add_in_order(results: Sequence[tuple[int, bytes]]) -> np.ndarray:
-    return sum(np.frombuffer(content) for _, content in sorted(results))
+def _result_block(shard: int, result: ArrayLike) -> pa.RecordBatch:
+    content = io.BytesIO()
+    np.save(content, result)
+    return _block(shard, content.getvalue())
+
+
+def _add_in_order(results: pa.Table) -> np.ndarray:
+    contents = (results["content"][int(n)] for n in np.argsort(results["shard"]))
+    arrays = (np.load(pa.BufferReader(content.as_buffer())) for content in contents)
+    return reduce(operator.iadd, arrays, next(arrays).astype(np.float64))
 
 
 def _add_group(results: pa.Table) -> pa.Table:
-    shards, contents = results["shard"].to_pylist(), results["content"].to_pylist()
-    total = _add_in_order(list(zip(shards, contents)))
-    return pa.Table.from_batches([_block(shards[0] // FAN_IN, total.tobytes())])
+    group = results["shard"][0].as_py() // FAN_IN
+    return pa.Table.from_batches([_result_block(group, _add_in_order(results))])
 
 
 class Shards:
@@ -111,7 +121,7 @@ class Shards:
             _settle_worker()
             if blocks := list(batches):
                 shard, rows = _unpack(pa.Table.from_batches(blocks))
-                yield _block(shard, np.asarray(task(shard, rows), np.float64).tobytes())
+                yield _result_block(shard, task(shard, rows))
 
         results, remaining = self._blocks.mapInArrow(run, self._blocks.schema), self._count
         while remaining > FAN_IN:
@@ -119,5 +129,5 @@ class Shards:
                 _add_group, _BLOCK_SCHEMA
             )
             remaining = math.ceil(remaining / FAN_IN)
-        last_few = results.collect()
+        last_few = results.toArrow()
         return _add_in_order(last_few).reshape(shape) if last_few else np.zeros(shape)

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.sources.tables import from_records
+from cohortflow.sources.tables import from_records, write_folder
 
 DEPTH = 5
 # Values that differ by less than about 0.3% share a bin, and no threshold falls between them.
@@ -118,7 +118,7 @@ class DecisionTree:
     def save(self, spark: SparkSession, path: str) -> None:
         """Replace the tree saved at ``path`` by a table of this one's nodes."""
         records = [(number, *node) for number, node in self.nodes.items()]
-        from_records(spark, records, _NODE_SCHEMA).coalesce(1).write.parquet(path, mode="overwrite")
+        write_folder(from_records(spark, records, _NODE_SCHEMA).coalesce(1), path)
 
     def predict(self, samples: DataFrame) -> DataFrame:
         """Give each sample's ``leaf`` and its commoner training label, 0 on a tie."""

@@ -5,9 +5,10 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.learning.classifiers import CLASSIFIERS, fit_classifier
+from cohortflow.learning.classifiers import LINEAR_LOSSES
 from cohortflow.learning.linear import score_models
 from cohortflow.learning.regularised import LOG_LOSS, fit_linear
+from cohortflow.learning.tree import DecisionTree
 from cohortflow.operators.metrics import classification_metrics
 from cohortflow.operators.sampling import FOLDS, TEST_SHARE, kfold_assign, shuffle_split_assign
 from cohortflow.schemas import FEATURE_WIDTH
@@ -18,25 +19,33 @@ def compare_classifiers(
     training: DataFrame, validation: DataFrame, width: int = FEATURE_WIDTH
 ) -> DataFrame:
     """Fit every classifier, side by side, and give its counts and rates on the validation set."""
-    n_train = training.count()
-
-    def rate(name: str) -> DataFrame:
-        predictions = fit_classifier(name, training, width).predict(validation)
-        return classification_metrics(predictions).selectExpr(
+    linear, tree, n_train = run_together(
+        training.sparkSession,
+        [
+            partial(fit_linear, training, list(LINEAR_LOSSES.values()), width),
+            partial(DecisionTree.fit, training),
+            training.count,
+        ],
+    )
+    scored = score_models(validation, linear)
+    predictions = {name: scored.where(f"model_id = {n}") for n, name in enumerate(LINEAR_LOSSES)}
+    predictions["decision_tree"] = tree.predict(validation)
+    rated = (
+        classification_metrics(rows).selectExpr(
             f"'{name}' AS model",
             f"{n_train}L AS n_train",
             "tp + fp + fn + tn AS n_validation",
             "tp + fn AS positives",
             "*",
         )
-
-    rated = run_together(training.sparkSession, [partial(rate, name) for name in CLASSIFIERS])
+        for name, rows in predictions.items()
+    )
     return reduce(DataFrame.unionByName, rated)
 
 
 def _cross_validate(assigned: DataFrame, key: str, trials: int, width: int) -> DataFrame:
     """Per trial, fit on the samples that are not ``held_out`` from it, and test on the others."""
-    models = fit_linear(assigned, LOG_LOSS, trials, width)
+    models = fit_linear(assigned, [LOG_LOSS] * trials, width)
     tested = score_models(assigned, models).where("array_contains(held_out, model_id)")
     return classification_metrics(tested, ["model_id"]).selectExpr(
         f"int(model_id) AS {key}",

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.neural.networks import Network
-from cohortflow.sources.tables import from_records
+from cohortflow.sources.tables import from_records, write_folder
 
 # The most weights that are loaded at once and sent along with a task.
 MAX_LOADED_WEIGHTS = 20_000_000
@@ -77,8 +77,7 @@ def save_checkpoint(spark: SparkSession, checkpoint: Checkpoint, path: str) -> N
         (network.name, epoch_no, name, tensor.shape, tensor.ravel())
         for name, tensor in network.tensors(parameters).items()
     ]
-    table = from_records(spark, records, schemas.NETWORK_WEIGHTS)
-    table.coalesce(1).write.parquet(path, mode="overwrite")
+    write_folder(from_records(spark, records, schemas.NETWORK_WEIGHTS).coalesce(1), path)
 
 
 def load_checkpoint(spark: SparkSession, path: str, network: Network) -> Checkpoint:

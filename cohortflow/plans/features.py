@@ -10,7 +10,7 @@ from cohortflow.operators.sampling import train_test_split
 from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 from cohortflow.sources import exports
 from cohortflow.sources.delimited import write_delimited
-from cohortflow.sources.tables import load_event_log, load_table
+from cohortflow.sources.tables import load_event_log, load_table, write_folder
 from cohortflow.workspace import materialize, run_folder, run_together
 
 
@@ -118,7 +118,7 @@ def train_fitted_features(
     output = output or run_folder(spark, "fitted_vocabulary")
     counts = train_test_split(_counts(spark, data_dir))
     fitted = features.build_vocabulary(counts.where("data_split = 'train'"))
-    fitted.write.mode("overwrite").parquet(output)
+    write_folder(fitted, output)
     return features.count_features(counts, spark.read.schema(fitted.schema).parquet(output)).select(
         "patient_id", "event_id", "label", "event_count", "data_split", "idx", "feature_value"
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortflow.operators import sampling
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources import exports, svmlight
+from cohortflow.sources.delimited import read_delimited
 from cohortflow.sources.tables import load_table, use_all_cores
 from cohortflow.workspace import materialize, run_folder, run_together
 
@@ -58,7 +59,7 @@ def write_svmlight(spark: SparkSession, data_dir: str, output: str | None = None
             partial(write, f"{output}/without_ids"),
         ],
     )
-    text = spark.read.schema("line_text string, data_split string").text(f"{output}/with_ids")
+    text = read_delimited(spark, f"{output}/with_ids", "line_text string, data_split string")
     return text.selectExpr(
         "bigint(substring_index(line_text, ' ', 1)) AS patient_id", "data_split", "line_text"
     )

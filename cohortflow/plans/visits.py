@@ -7,7 +7,7 @@ from cohortflow.functions.codes import icd9_root
 from cohortflow.functions.vectors import dense_multi_hot
 from cohortflow.jobs import sequences
 from cohortflow.operators import visits
-from cohortflow.sources.tables import load_stays, load_table, use_all_cores
+from cohortflow.sources.tables import load_stays, load_table, use_all_cores, write_folder
 from cohortflow.workspace import materialize, run_folder
 
 
@@ -82,7 +82,7 @@ def multi_hot_visits(spark: SparkSession, data_dir: str, output: str | None = No
     )
     vector = dense_multi_hot(F.col("hot_idxs"), width).alias("vector")
     dense = use_all_cores(sparse).select("hadm_id", "subject_id", vector)
-    dense.write.mode("overwrite").parquet(output or run_folder(spark, "multi_hot_visits"))
+    write_folder(dense, output or run_folder(spark, "multi_hot_visits"))
     return sparse
 
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cohortflow import schemas
 from cohortflow.operators.ordering import number_in_file_order, sort_rows
 from cohortflow.sources import files
+from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import materialize, run_together
 
 # Warehouse exports write null as \N. Naming that marker also stops Spark reading "" as null.
@@ -153,4 +154,4 @@ def write_delimited(
 ) -> None:
     """Replace a folder of delimited files. An order holds through the files in name order."""
     ordered = sort_rows(rows, *order_by) if order_by else rows
-    ordered.write.csv(path, mode="overwrite", sep=sep, header=header, **_WRITE_DIALECT)
+    write_folder(ordered, path, "csv", sep=sep, header=header, **_WRITE_DIALECT)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.svmlight import write_svmlight
-from cohortflow.sources.tables import replacing
+from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import run_together
 
 
@@ -52,7 +52,7 @@ def write_train_and_test(lines: DataFrame, output: str, *, with_ids: bool = Fals
 def write_bags(bagged: DataFrame, path: str, content: str = "patient_id") -> None:
     """Write one text folder per member, ``model_id=<n>``, with a line of ``content`` per sample."""
     lines = explode_bags(bagged).selectExpr("model_id", f"string({content})")
-    replacing(lines, "model_id").text(path)
+    write_folder(lines, path, "text", by=["model_id"])
 
 
 def write_roc(curve: DataFrame, output: str) -> None:

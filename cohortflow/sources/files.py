@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Tell whether a path names a plain file."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """List the visible entries of a folder in name order; a missing folder has none."""
     system, location = _resolve(spark, folder)
@@ -35,9 +41,9 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """Count the visible entries of a folder, without fetching each name from the JVM."""
-    system, pattern = _resolve(spark, f"{folder}/[^._]*")
+def count_entries(spark: SparkSession, folder: str, glob: str = "[^._]*") -> int:
+    """Count a folder's visible entries, or those matching a glob, without fetching each name."""
+    system, pattern = _resolve(spark, f"{folder}/{glob}")
     return len(system.globStatus(pattern))
 
 

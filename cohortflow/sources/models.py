@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.sources import files
+from cohortflow.sources.tables import write_folder
 
 MAX_MODELS = 1000
 _MANIFEST = "_model.json"
@@ -45,7 +46,7 @@ class LinearModels(NamedTuple):
 
 def save_models(models: LinearModels, path: str) -> None:
     """Replace a model folder. The manifest goes in last and marks the folder complete."""
-    models.weights.select("model_id", "idx", "weight").write.mode("overwrite").parquet(path)
+    write_folder(models.weights.select("model_id", "idx", "weight"), path)
     spark = models.weights.sparkSession
     manifest = {
         "width": models.width,

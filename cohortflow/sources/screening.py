@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from cohortflow.sources.tables import write_folder
+
 
 class RejectedInputError(ValueError):
     """Input that had to be clean holds a malformed row."""
@@ -17,7 +19,7 @@ class Screened(NamedTuple):
 
     def quarantine(self, path: str) -> DataFrame:
         """Write the rejected rows as Parquet, replacing earlier ones, and return the accepted."""
-        self.rejected.write.mode("overwrite").parquet(path)
+        write_folder(self.rejected, path)
         return self.accepted
 
     def strict(self) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow.sources import files
+from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import run_together
 
 SNAPSHOT_EVERY = 16
@@ -38,8 +39,7 @@ class BatchLog:
         if self.has(batch):
             return
         writes = [
-            partial(rows.write.parquet, self._folder(name, batch), mode="overwrite")
-            for name, rows in tables.items()
+            partial(write_folder, rows, self._folder(name, batch)) for name, rows in tables.items()
         ]
         run_together(self.spark, writes)
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}

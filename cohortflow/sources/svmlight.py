@@ -16,7 +16,7 @@ from cohortflow.functions.vectors import format_svmlight
 from cohortflow.operators.ordering import number_in_file_order
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.screening import Screened
-from cohortflow.sources.tables import replacing
+from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -121,4 +121,4 @@ def write_svmlight(
     Patients ascend through each folder's files in name order.
     """
     text = "concat_ws(' ', patient_id, line_text)" if with_ids else "line_text"
-    replacing(lines.orderBy(*by, "patient_id").selectExpr(*by, text), *by).text(path)
+    write_folder(lines.orderBy(*by, "patient_id").selectExpr(*by, text), path, "text", by=by)

@@ -1,14 +1,18 @@
 """The clinical tables in their Parquet form."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cohortflow import schemas
+from cohortflow.sources import files
+
+# The names in a folder that Spark wrote: data files, partitions, markers and leftovers.
+_SPARK_OUTPUT = "{part-*,*=*,_*,.*.crc,.spark-staging-*}"
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -29,10 +33,25 @@ def load_stays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
     return load_table(spark, data_dir, "admissions"), load_table(spark, data_dir, "diagnoses_icd")
 
 
-def replacing(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """Return a writer that replaces a whole folder, so that no stale partition stays behind."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    return writer.partitionBy(*partition_by)
+def write_folder(
+    rows: DataFrame,
+    path: str,
+    file_format: str = "parquet",
+    *,
+    by: Sequence[str] = (),
+    **options: str | bool,
+) -> None:
+    """Write a result in place of an earlier one, with a subfolder per value of the ``by`` columns.
+
+    A path that holds anything other than earlier Spark output is refused, so that a mistyped
+    argument cannot destroy data.
+    """
+    spark = rows.sparkSession
+    if files.is_file(spark, path) or (
+        files.count_entries(spark, path, "*") > files.count_entries(spark, path, _SPARK_OUTPUT)
+    ):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
+    rows.write.save(path, file_format, "overwrite", by, partitionOverwriteMode="static", **options)
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:

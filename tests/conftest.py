@@ -3,7 +3,6 @@ from pathlib import Path
 
 import pytest
 
-from cohortflow.operators.joins import BROADCAST_ROWS_SETTING
 from cohortflow.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -40,14 +39,3 @@ def data_dir(data_root):
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
-
-
-@pytest.fixture
-def without_broadcasts(spark):
-    """Make every join take the path that it takes when its lookup is too large to broadcast."""
-    settings = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)

@@ -1,15 +1,32 @@
 """Comparing results and reading written folders."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 
+from cohortflow.operators.joins import BROADCAST_ROWS_SETTING
 from cohortflow.schemas import TABLES
 from cohortflow.sources import files
 
+# Every join takes the path that it takes when its lookup is too large to broadcast.
+NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
+
+@contextmanager
+def settings(spark, values):
+    """Change session settings for the length of a block."""
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in values:
+            spark.conf.unset(name)
+
 
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables of a folder."""

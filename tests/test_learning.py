@@ -4,8 +4,10 @@ from functools import partial
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import LogisticRegression
 
 from cohortflow import schemas
+from cohortflow.functions.vectors import to_ml_vector
 from cohortflow.jobs import classifiers as classifier_jobs
 from cohortflow.jobs import risk
 from cohortflow.jobs import sgd as sgd_jobs
@@ -81,6 +83,13 @@ def test_logistic_regression_copes_with_features_of_very_different_size(spark):
     assert fitted.model.intercepts == pytest.approx([intercept], abs=1e-5)
 
 
+def test_logistic_regression_agrees_with_mllib(samples):
+    vectors = samples.withColumn("features", to_ml_vector(samples.idxs, samples.vals, WIDTH))
+    expected = LogisticRegression(regParam=1 / 603, standardization=False, tol=1e-12).fit(vectors)
+    fitted = fit_classifier("logistic_regression", samples, WIDTH).model
+    np.testing.assert_allclose(weights_of(fitted)[0], expected.coefficients.toArray(), atol=1e-5)
+
+
 def test_the_svm_sits_where_its_objective_is_flat(spark, samples, tmp_path):
     fit_classifier("linear_svm", samples, WIDTH).save(spark, str(tmp_path))
     svm = LinearClassifier.load(spark, str(tmp_path))
@@ -259,6 +268,13 @@ def test_one_averaged_pass_learns_and_uses_every_sample_once(spark, data_root, t
     assert sgd_jobs.model_roc(spark, f"{tmp_path}/model", path, str(tmp_path)).first().auc > 0.7
 
 
+def test_a_patient_who_is_listed_again_is_scored_again(spark):
+    model = linear.single_model(spark.createDataFrame([(0, 0, 2.0)], schemas.LINEAR_WEIGHTS))
+    rows = [(1, 1, [0, 1], [1.0, 1.0])] * 2 + [(1, 1, [0], [3.0])] + [(1, 1, [], [])] * 2
+    scored = linear.score_models(spark.createDataFrame(rows, SAMPLE_SCHEMA), model)
+    assert [margin for (margin,) in rows_of(scored.select("margin"))] == [0, 0, 2, 2, 6]
+
+
 def test_huge_terms_give_a_probability_and_an_empty_ensemble_fails(spark):
     weights = spark.createDataFrame([(0, 0, 4.0), (0, 1, -8.0)], schemas.LINEAR_WEIGHTS)
     huge = spark.createDataFrame([(1, 1, [0, 1], [1e308, 1e308])], SAMPLE_SCHEMA)

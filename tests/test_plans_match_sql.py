@@ -1,5 +1,7 @@
 """Each analysis that SQL can state gives the same rows as DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from cohortflow.plans import (
@@ -16,7 +18,7 @@ from cohortflow.plans import (
     visits,
     visits_sql,
 )
-from tests.support import assert_same_rows, run_sql
+from tests.support import NO_BROADCASTS, assert_same_rows, run_sql, settings
 
 _NAMED_ALIKE = {
     getattr(plans, name.lower()): sql
@@ -39,11 +41,32 @@ STATEMENTS = _NAMED_ALIKE | {
 }
 
 
+def run_all(spark, tables):
+    """Run the plans a few at a time, which is much quicker, and keep each one's rows or error."""
+
+    def run(plan):
+        return plan(spark, tables).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {plan: pool.submit(run, plan) for plan in STATEMENTS}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(spark, data_dir):
+    return run_all(spark, data_dir)
+
+
+@pytest.fixture(scope="module")
+def on_awkward_tables(spark, awkward_dir):
+    with settings(spark, NO_BROADCASTS):
+        return run_all(spark, awkward_dir)
+
+
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_on_sample_tables(spark, data_dir, plan):
-    assert_same_rows(plan(spark, data_dir), run_sql(data_dir, STATEMENTS[plan]))
+def test_on_sample_tables(on_sample_tables, data_dir, plan):
+    assert_same_rows(on_sample_tables[plan].result(), run_sql(data_dir, STATEMENTS[plan]))
 
 
 @pytest.mark.parametrize("plan", STATEMENTS)
-def test_on_awkward_tables_with_shuffle_joins(spark, awkward_dir, without_broadcasts, plan):
-    assert_same_rows(plan(spark, awkward_dir), run_sql(awkward_dir, STATEMENTS[plan]))
+def test_on_awkward_tables_with_shuffle_joins(on_awkward_tables, awkward_dir, plan):
+    assert_same_rows(on_awkward_tables[plan].result(), run_sql(awkward_dir, STATEMENTS[plan]))

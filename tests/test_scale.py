@@ -13,7 +13,7 @@ from cohortflow.operators.ordering import number_in_file_order, number_rows, sor
 from cohortflow.plans import cohorts, features, samples, scoring
 from cohortflow.sources import files
 from cohortflow.workspace import materialize, run_together, shared_folder
-from tests.support import assert_same_rows, rows_of, write_lines
+from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings, write_lines
 
 
 @pytest.fixture
@@ -25,9 +25,14 @@ def skewed(spark):
 
 @pytest.fixture
 def without_coalescing(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    with settings(spark, NO_BROADCASTS):
+        yield
 
 
 def largest_share(rows):
@@ -52,15 +57,15 @@ def test_salted_join_splits_a_hot_key(spark, skewed, without_broadcasts, without
     assert largest_share(lookup_join(skewed, lookup, "key")) < 0.25
 
 
-def test_a_lookup_is_broadcast_only_within_the_row_limit(spark, skewed, capsys, request):
+def test_a_lookup_is_broadcast_only_within_the_row_limit(spark, skewed, capsys):
     def lookup_is_broadcast():
         lookup = spark.range(10).selectExpr("id AS key", "id AS payload")
         plan = plan_of(lookup_join(skewed, lookup, "key"), capsys)
         return bool(re.search(r"\) BroadcastExchange\nInput .*payload", plan))
 
     assert lookup_is_broadcast()
-    request.getfixturevalue("without_broadcasts")
-    assert not lookup_is_broadcast()
+    with settings(spark, NO_BROADCASTS):
+        assert not lookup_is_broadcast()
 
 
 def test_sorting_splits_equal_keys(skewed, without_coalescing):
@@ -82,11 +87,8 @@ def test_numbering_equals_a_window(spark, without_coalescing, within):
 def test_file_order_holds_across_files_and_their_splits(spark, tmp_path):
     for name, numbers in {"b": range(10, 3000), "a": range(10), "c": range(3000, 3500)}.items():
         write_lines(tmp_path / name, numbers)
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         numbered = number_in_file_order(spark.read.text(str(tmp_path)), "n")
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert rows_of(numbered.selectExpr("n", "int(value)")) == [(n, n) for n in range(3500)]
 
 

@@ -129,6 +129,14 @@ def test_predictions_must_be_one_per_id(spark, tmp_path, rows):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_result_never_replaces_other_files(spark, tmp_path):
+    notes = write_lines(tmp_path / "notes.txt", ["keep me"])
+    for path in (str(tmp_path), notes):
+        with pytest.raises(FileExistsError):
+            delimited.write_delimited(spark.range(1), path)
+    assert (tmp_path / "notes.txt").read_text() == "keep me\n"
+
+
 def ensemble_of(spark, members):
     rows = [(member, 1, 0.1 * member) for member in range(members)]
     return LinearModels.found_in(spark.createDataFrame(rows, schemas.LINEAR_WEIGHTS), width=2)
