@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.learning import linear, sgd
 from cohortflow.learning.classifiers import fit_classifier
+from cohortflow.learning.ordered_sgd import ordered_ensemble
 from cohortflow.operators import features
 from cohortflow.operators.metrics import classification_metrics
 from cohortflow.operators.roc import roc_curve
@@ -64,7 +65,7 @@ def events_to_risk_model(
 def _build_samples(spark: SparkSession, input_folder: str, output: str, seed: int) -> None:
     observed = observed_events(*open_event_log(spark, input_folder))
     counts = materialize(features.count_events(observed))
-    vocabulary = materialize(features.build_vocabulary(counts))
+    vocabulary = features.build_vocabulary(counts)
     samples = features.sparse_vectors(features.count_features(counts, vocabulary))
     lines = materialize(train_test_split(to_lines(samples), seed=seed).drop("label"))
     # Training uses the values as written, to six decimals, so that the text files reproduce it.
@@ -85,7 +86,7 @@ def _train_members(spark: SparkSession, output: str, seed: int) -> None:
     training = spark.read.parquet(f"{output}/samples").where("data_split = 'train'")
     bagged = bag_samples(training, seed=seed)
     exports.write_bags(bagged, f"{output}/bags")
-    save_models(sgd.ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width), f"{output}/model")
+    save_models(ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width), f"{output}/model")
 
 
 def _score_patients(spark: SparkSession, output: str) -> None:

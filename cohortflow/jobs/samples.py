@@ -1,4 +1,8 @@
-"""From event and death files to labelled SVMLight samples, keeping each stage for inspection."""
+"""From event and death files to labelled SVMLight samples, keeping each stage for inspection.
+
+Samples always ascend by patient. The stage folders do so only with ``sort_stages``, because that
+costs further shuffles of the whole event log.
+"""
 
 from functools import partial
 
@@ -27,18 +31,19 @@ def count_samples(
     window_days: int = WINDOW_DAYS,
     test_share: float = TEST_SHARE,
     seed: int = SEED,
+    sort_stages: bool = False,
 ) -> DataFrame:
     """Build count-profile samples from headerless CSV and split them for training and testing.
 
-    ``output`` receives ``samples``, ``training``, ``testing`` and ``vocabulary``, and one unordered
-    folder per stage. Returns ``patient_id, label, line_text, data_split``.
+    ``output`` receives ``samples``, ``training``, ``testing`` and ``vocabulary``, and one folder
+    per stage. Returns ``patient_id, label, line_text, data_split``.
     """
     event_log = materialize(project_events(read_events(spark, events)))
     notices = read_mortality(spark, deaths)
     labelled = timeline.label_events(event_log, notices, gap_days, reused=True)
     observed = usable_events(timeline.observation_window(labelled, window_days))
     counts = materialize(features.count_events(observed))
-    vocabulary = materialize(features.build_vocabulary(counts))
+    vocabulary = features.build_vocabulary(counts)
     scaled = features.count_features(counts, vocabulary)
     samples = features.sparse_vectors(scaled)
     lines = materialize(train_test_split(to_lines(samples), test_share, seed))
@@ -51,13 +56,18 @@ def count_samples(
         "indexed_features": scaled.select("patient_id", "idx", "event_count"),
         "scaled_features": scaled.select("patient_id", "idx", "feature_value"),
     }
+
+    def write_stage(name: str) -> None:
+        order = stages[name].columns[:2] if sort_stages else ()
+        write_delimited(stages[name], f"{output}/{name}", order_by=order)
+
     run_together(
         spark,
         [
             partial(exports.write_train_and_test, lines, output),
             partial(write_svmlight, lines, f"{output}/samples"),
             partial(exports.write_vocabulary, vocabulary, f"{output}/vocabulary"),
-            *(partial(write_delimited, rows, f"{output}/{name}") for name, rows in stages.items()),
+            *(partial(write_stage, name) for name in stages),
         ],
     )
     return lines
@@ -70,6 +80,7 @@ def typed_samples(
     *,
     gap_days: int = GAP_DAYS,
     window_days: int = WINDOW_DAYS,
+    sort_stages: bool = False,
 ) -> DataFrame:
     """Build typed-profile samples under a supplied feature map.
 
@@ -85,14 +96,20 @@ def typed_samples(
     windowed = timeline.observation_window(attached, window_days)
     scaled = features.typed_features(usable_events(windowed), feature_map)
     lines = materialize(to_lines(features.sparse_vectors(scaled)))
+    stages = {
+        "index_dates": partial(exports.write_index_dates, index),
+        "filtered_events": partial(exports.write_windowed_events, windowed),
+        "features": partial(exports.write_typed_features, scaled),
+    }
     run_together(
         spark,
         [
-            partial(exports.write_index_dates, index, f"{output}/index_dates"),
-            partial(exports.write_windowed_events, windowed, f"{output}/filtered_events"),
-            partial(exports.write_typed_features, scaled, f"{output}/features"),
             partial(write_svmlight, lines, f"{output}/samples"),
             partial(write_svmlight, lines, f"{output}/samples_with_ids", with_ids=True),
+            *(
+                partial(write, f"{output}/{name}", ordered=sort_stages)
+                for name, write in stages.items()
+            ),
         ],
     )
     return lines

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.learning import linear, sgd
+from cohortflow.learning.ordered_sgd import ordered_ensemble
 from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.sampling import BAG_RATIO, MEMBERS, SEED, bag_samples, explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
@@ -57,13 +58,13 @@ def sgd_ensemble(
 ) -> DataFrame:
     """Train a bagged ensemble, saving it to ``model`` and its members' patients to ``bags``.
 
-    An ``ordered`` member equals a replay of its bag by ascending patient, which keeps one core per
-    member busy. Otherwise each bag is trained in averaged shards on the whole cluster.
+    An ``ordered`` member equals a replay of its bag by ascending patient. Otherwise each bag is
+    trained in averaged shards, which on a large cluster takes far less work.
     Returns ``model_id, idx, weight, bag_size``.
     """
     rule = sgd.UpdateRule(step_size, penalty, penalty_form)
     bagged = bag_samples(load_samples(spark, samples, with_ids, num_features), members, ratio, seed)
-    train = sgd.ordered_ensemble if ordered else sgd.averaged_ensemble
+    train = ordered_ensemble if ordered else sgd.averaged_ensemble
     run_together(
         spark,
         [

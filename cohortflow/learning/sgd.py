@@ -1,9 +1,7 @@
 """Logistic models fitted by one pass of stochastic gradient descent, one sample at a time.
 
-Each update depends on the one before, so there are two ways to spread the work.
-:func:`averaged_pass` runs shards side by side and averages their weights; it scales with the
-cluster. :func:`ordered_ensemble` keeps the exact order of updates; it runs members side by side
-and hands each one's weights from one bounded range of patients to the next.
+Here shards learn side by side and their weights are averaged, so the data is read once.
+:mod:`cohortflow.learning.ordered_sgd` keeps the exact order of updates instead.
 """
 
 import math
@@ -14,17 +12,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortflow.learning.arrays import SparseRows, nest
+from cohortflow.learning.arrays import SparseRows, logistic
 from cohortflow.learning.linear import models_from_matrix
-from cohortflow.learning.shards import SAMPLE_SIZE_SQL, Shards
-from cohortflow.operators.sampling import explode_bags
+from cohortflow.learning.shards import Shards
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
-from cohortflow.workspace import run_together, scratch_folder
-
-LEG_VALUES = 10_000_000
+from cohortflow.workspace import run_together
 
 # "l2" shrinks a weight towards zero. "abs" always lowers it, and is there to reproduce models
 # that were trained that way.
@@ -56,6 +50,21 @@ class UpdateRule:
             weights[idxs] = touched + self.step_size * error * vals
         return weights
 
+    def carry_over(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:
+        """Estimate the matrix that takes a small change in starting weights to the final ones.
+
+        Near ``weights``, such a change decays at the rate of the summed curvature of the updates.
+        """
+        probabilities = logistic(rows.margins(weights))
+        bends, bounds = self.step_size * probabilities * (1 - probabilities), rows.offsets.tolist()
+        curvature = np.zeros((len(weights), len(weights)))
+        for bend, start, end in zip(bends, bounds, bounds[1:]):
+            idxs, vals = rows.idxs[start:end], rows.vals[start:end]
+            curvature[np.ix_(idxs, idxs)] += bend * np.outer(vals, vals)
+            curvature[idxs, idxs] += self.penalty / max(len(idxs), 1)
+        rates, directions = np.linalg.eigh(curvature)
+        return (directions * np.exp(-rates) @ directions.T).astype(np.float32)
+
 
 class SgdModel(NamedTuple):
     """Per feature: its weight, and how many samples and label-1 samples have listed it."""
@@ -105,42 +114,3 @@ def averaged_ensemble(
     spark = bagged.sparkSession
     trained = run_together(spark, [partial(train, member) for member in range(members)])
     return models_from_matrix(spark, np.stack(trained))
-
-
-def _run_leg(leg: DataFrame, weights: np.ndarray, rule: UpdateRule) -> np.ndarray:
-    def advance(bag: pa.Table) -> pa.Table:
-        member = bag["model_id"][0].as_py()
-        learned = rule.apply(weights[member], SparseRows.of(bag.sort_by("patient_id")))
-        return pa.table({"model_id": [member], "weights": nest(learned[None])})
-
-    bags = explode_bags(leg).withColumn("model_id", F.expr("int(model_id)"))
-    by_member = bags.repartitionById(len(weights), "model_id").groupBy("model_id")
-    advanced = weights.copy()
-    for row in by_member.applyInArrow(advance, "model_id bigint, weights array<double>").collect():
-        advanced[row.model_id] = row.weights
-    return advanced
-
-
-def ordered_ensemble(
-    bagged: DataFrame,
-    members: int,
-    rule: UpdateRule,
-    width: int = FEATURE_WIDTH,
-    leg_values: int = LEG_VALUES,
-) -> LinearModels:
-    """Train each member from zero on its bag by ascending patient, exactly as a replay would.
-
-    No task holds more than one member's part of one leg of about ``leg_values`` feature values.
-    """
-    spark = bagged.sparkSession
-    rows = bagged.select("patient_id", "label", "idxs", "vals", "model_ids")
-    values = rows.selectExpr(f"coalesce(sum({SAMPLE_SIZE_SQL}), 1)").first()[0]
-    legs, folder = math.ceil(values / leg_values), scratch_folder(spark)
-    ranged = rows.repartitionByRange(legs, "patient_id").withColumn("leg", F.spark_partition_id())
-    ranged.write.mode("append").partitionBy("leg").parquet(folder)
-    stored = spark.read.schema(ranged.schema).parquet(folder)
-
-    weights = np.zeros((members, width))
-    for leg in range(legs):
-        weights = _run_leg(stored.where(f"leg = {leg}"), weights, rule)
-    return models_from_matrix(spark, weights)

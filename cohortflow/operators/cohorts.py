@@ -84,13 +84,17 @@ def patient_activity(events: DataFrame) -> DataFrame:
     )
 
 
+def _summarised_with_cohort(summaries: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Add ``cohort`` to rows that are already aggregated, so that no patient needs salting."""
+    joined = summaries.join(_dead_cohort(deaths), "patient_id", "left")
+    return joined.where("patient_id IS NOT NULL").fillna({"cohort": "alive"})
+
+
 def patient_summary(events: DataFrame, deaths: DataFrame) -> DataFrame:
     """Give the cohort and the activity of each patient with an event."""
     activity = patient_activity(events)
-    joined = activity.join(_dead_cohort(deaths), "patient_id", "left")
-    return joined.selectExpr(
-        "patient_id", "coalesce(cohort, 'alive') AS cohort", *activity.columns[1:]
-    )
+    summary = _summarised_with_cohort(activity, deaths)
+    return summary.select("patient_id", "cohort", *activity.columns[1:])
 
 
 def patient_metrics(summary: DataFrame, metrics: Sequence[str] = METRICS) -> DataFrame:
@@ -135,10 +139,11 @@ def top_events(cohort_events: DataFrame, k: int = TOP_CODES) -> DataFrame:
 
 def code_frequencies(events: DataFrame, deaths: DataFrame) -> DataFrame:
     """Rank every diagnosis, drug and lab code per cohort, with the share of patients having it."""
+    per_patient = filter_category(events, *CATEGORIES).groupBy("patient_id", "event_id").count()
     frequencies = (
-        with_cohort(filter_category(events, *CATEGORIES), deaths)
+        _summarised_with_cohort(per_patient, deaths)
         .groupBy("cohort", "event_id")
-        .agg(F.expr("count(*) AS event_rows"), F.expr("count(DISTINCT patient_id) AS patients"))
+        .agg(F.expr("sum(count) AS event_rows"), F.expr("count(*) AS patients"))
         .withColumn("category", event_category(F.col("event_id")))
     )
     ranked = number_rows(
@@ -148,10 +153,9 @@ def code_frequencies(events: DataFrame, deaths: DataFrame) -> DataFrame:
         within=["cohort", "category"],
         start=1,
     )
-    patients = events.where("patient_id IS NOT NULL").select("patient_id").distinct()
     two_cohort_sizes = (
-        patients.join(_dead_cohort(deaths), "patient_id", "left")
-        .groupBy(F.expr("coalesce(cohort, 'alive') AS cohort"))
+        _summarised_with_cohort(events.select("patient_id").distinct(), deaths)
+        .groupBy("cohort")
         .agg(F.expr("count(*) AS cohort_size"))
     )
     return ranked.join(F.broadcast(two_cohort_sizes), "cohort").selectExpr(

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,8 +47,13 @@ def _close_gaps(placed: DataFrame, name: str, within: Sequence[str], start: int)
     """Turn serials that are consecutive in each run into numbers that are so across runs."""
     keys = [*within, "_run"]
     runs = placed.groupBy(keys).agg(F.expr("count(*) AS _rows"), F.expr("max(_serial) AS _last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_run"))
-    shifts = runs.select(*keys, (rows_so_far - F.expr(f"_last + 1 - {start}")).alias("_shift"))
-    # Without groups there is one shift per partition. With them, no join key outgrows a partition.
-    joined = placed.join(shifts if within else F.broadcast(shifts), keys)
-    return joined.select(*placed.columns[:-2], F.expr("_serial + _shift").alias(name))
+    if within:
+        # There may be any number of groups, but no join key outgrows a partition.
+        in_group = Window.partitionBy(*within).orderBy("_run")
+        totals = runs.withColumn("_so_far", F.sum("_rows").over(in_group))
+    else:
+        per_partition = runs.toArrow().sort_by("_run")
+        summed = per_partition.append_column("_so_far", pc.cumulative_sum(per_partition["_rows"]))
+        totals = F.broadcast(placed.sparkSession.createDataFrame(summed))
+    number = f"{start} + _so_far - 1 - (_last - _serial) AS {name}"
+    return placed.join(totals, keys).select(*placed.columns[:-2], F.expr(number))

@@ -14,9 +14,14 @@ from cohortflow.workspace import materialize
 
 
 def event_quality_report(events: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Count, per event category, the rows that are incomplete, posthumous or repeated."""
+    """Count, per event category, the rows that are incomplete, posthumous or repeated.
+
+    Rows that agree in everything else have their descriptions compared by a 64-bit hash, which
+    keeps long texts out of the shuffle.
+    """
+    digested = events.withColumn("event_description", F.xxhash64("event_description"))
     distinct_rows = (
-        lookup_join(events, death_registry(deaths), "patient_id", "left")
+        lookup_join(digested, death_registry(deaths), "patient_id", "left")
         .groupBy("patient_id", "event_id", "event_description", "event_date", "event_value")
         .agg(F.expr("count(*) AS copies"), F.expr("count_if(event_date > death_date) AS late"))
     )

@@ -1,7 +1,5 @@
 """The stages of feature building, from index dates to sparse samples."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators import cohorts, features, study_design, timeline
@@ -11,7 +9,7 @@ from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 from cohortflow.sources import exports
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.tables import load_event_log, load_table, write_folder
-from cohortflow.workspace import materialize, run_folder, run_together
+from cohortflow.workspace import materialize, run_folder
 
 
 def _observed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,12 +59,8 @@ def label_events(spark: SparkSession, data_dir: str, output: str | None = None)
     """Each event's label and days before the index date; also written to a folder per cohort."""
     output = output or run_folder(spark, "label_events")
     labelled = timeline.label_events(*load_event_log(spark, data_dir), reused=True)
-
-    def write(cohort: str) -> None:
-        events = cohorts.filter_cohort(labelled, cohort)
-        write_delimited(events, f"{output}/{cohort}_events", order_by=["patient_id", "event_id"])
-
-    run_together(spark, [partial(write, cohort) for cohort in cohorts.COHORTS])
+    named = labelled.selectExpr("*", f"array{cohorts.COHORTS}[label] AS cohort")
+    write_delimited(named, output, by=["cohort"], order_by=["patient_id", "event_id"])
     return labelled
 
 

@@ -26,6 +26,9 @@ _WRITE_DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# How common tools spell a missing number, in lower case.
+_MISSING_VALUES = ("", "na", "n/a", "none", "null")
+
 # The files of one split of visit data, and the columns read from each.
 VISIT_FILES = {
     "ADMISSIONS.csv": {"hadm_id": "bigint", "subject_id": "bigint", "admittime": "timestamp_ntz"},
@@ -59,8 +62,17 @@ def read_delimited(
 def read_events(
     spark: SparkSession, path: str, *, header: bool = False, strict: bool = True
 ) -> DataFrame:
-    """Scan ``patient_id,event_id,event_description,timestamp,value`` files."""
-    return read_delimited(spark, path, schemas.EVENTS, header=header, strict=strict)
+    """Scan ``patient_id,event_id,event_description,timestamp,value`` files.
+
+    The value is cast from text, because the CSV reader knows only one spelling each of NaN and
+    infinity, and other tools write ``nan``, ``inf`` or ``NA``.
+    """
+    as_text = schemas.EVENTS.replace("event_value double", "event_value string")
+    refuse = "raise_error('not a number: ' || event_value)" if strict else "NULL"
+    value = f"""coalesce(try_cast(event_value AS double),
+                         if(lower(event_value) NOT IN {_MISSING_VALUES}, {refuse}, NULL))"""
+    text = read_delimited(spark, path, as_text, header=header, strict=strict)
+    return text.withColumn("event_value", F.expr(value))
 
 
 def read_mortality(
@@ -151,7 +163,11 @@ def write_delimited(
     header: bool = False,
     sep: str = ",",
     order_by: Sequence[Column | str] = (),
+    by: Sequence[str] = (),
 ) -> None:
-    """Replace a folder of delimited files. An order holds through the files in name order."""
-    ordered = sort_rows(rows, *order_by) if order_by else rows
-    write_folder(ordered, path, "csv", sep=sep, header=header, **_WRITE_DIALECT)
+    """Replace a folder of delimited files, with a subfolder per value of the ``by`` columns.
+
+    An order holds through each folder's files in name order.
+    """
+    ordered = sort_rows(rows, *by, *order_by) if order_by else rows
+    write_folder(ordered, path, "csv", by=by, sep=sep, header=header, **_WRITE_DIALECT)

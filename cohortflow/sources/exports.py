@@ -12,16 +12,25 @@ from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import run_together
 
 
-def write_index_dates(index: DataFrame, path: str) -> None:
-    """Write ``patient_id,index_date`` by ascending patient."""
-    dates = index.select("patient_id", "index_date")
-    write_delimited(dates, path, header=True, order_by=["patient_id"])
+def _write_stage(rows: DataFrame, path: str, keys: int, ordered: bool) -> None:
+    write_delimited(rows, path, header=True, order_by=rows.columns[:keys] if ordered else ())
 
 
-def write_windowed_events(windowed: DataFrame, path: str) -> None:
-    """Write ``patient_id,event_id,value`` by patient and code."""
+def write_index_dates(index: DataFrame, path: str, *, ordered: bool = True) -> None:
+    """Write ``patient_id,index_date``, by patient if ``ordered``."""
+    _write_stage(index.select("patient_id", "index_date"), path, 1, ordered)
+
+
+def write_windowed_events(windowed: DataFrame, path: str, *, ordered: bool = True) -> None:
+    """Write ``patient_id,event_id,value``, by patient and code if ``ordered``."""
     events = windowed.selectExpr("patient_id", "event_id", "event_value AS value")
-    write_delimited(events, path, header=True, order_by=["patient_id", "event_id"])
+    _write_stage(events, path, 2, ordered)
+
+
+def write_typed_features(features: DataFrame, path: str, *, ordered: bool = True) -> None:
+    """Write ``patient_id,feature_id,feature_value``, by patient and feature if ``ordered``."""
+    cells = features.selectExpr("patient_id", "idx AS feature_id", "feature_value")
+    _write_stage(cells, path, 2, ordered)
 
 
 def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
@@ -29,12 +38,6 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     write_delimited(vocabulary.select("idx", "event_id"), path, sep=" ", order_by=["idx"])
 
 
-def write_typed_features(features: DataFrame, path: str) -> None:
-    """Write ``patient_id,feature_id,feature_value`` by patient and feature."""
-    cells = features.selectExpr("patient_id", "idx AS feature_id", "feature_value")
-    write_delimited(cells, path, header=True, order_by=["patient_id", "feature_id"])
-
-
 def write_train_and_test(lines: DataFrame, output: str, *, with_ids: bool = False) -> None:
     """Write sample lines to the folders ``training`` and ``testing``, by their ``data_split``."""
     writes = [

@@ -18,6 +18,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            # Thousands of tiny queries run faster on small memory pages and a short history.
+            "spark.buffer.pageSize": "1m",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

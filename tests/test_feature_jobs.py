@@ -84,7 +84,7 @@ def test_count_samples_and_their_stages(spark, headerless, tmp_path):
     out = tmp_path / "out"
     samples.count_samples(spark, *headerless, str(out), window_days=0, test_share=1.0)
     assert len(lines_in(out / "testing")) == 2
-    result = samples.count_samples(spark, *headerless, str(out), test_share=0.5)
+    result = samples.count_samples(spark, *headerless, str(out), test_share=0.5, sort_stages=True)
     assert lines_in(out / "samples") == [
         "1 0:0.500000 1:1.000000 2:0.500000",
         "0 0:1.000000 1:1.000000",
@@ -97,13 +97,13 @@ def test_count_samples_and_their_stages(spark, headerless, tmp_path):
     assert "2,LAB1,,0,0" in lines_in(out / "alive_events")
     assert len(lines_in(out / "filtered_events")) == 9
     assert "2,DIAG1,2" in lines_in(out / "counted_features")
-    assert "2,0,2" in lines_in(out / "indexed_features")
+    assert lines_in(out / "indexed_features")[:4] == ["1,0,1", "1,1,1", "1,2,1", "2,0,2"]
     assert "1,0,0.5" in lines_in(out / "scaled_features")
 
 
 def test_typed_samples_and_their_stages(spark, extract, tmp_path):
     out = tmp_path / "out"
-    samples.typed_samples(spark, extract, str(out))
+    samples.typed_samples(spark, extract, str(out), sort_stages=True)
     lines = ["1 1:0.500000 2:1.000000 3:0.500000", "0 1:1.000000 2:0.333333", "0 3:1.000000"]
     assert lines_in(out / "samples") == lines
     assert lines_in(out / "samples_with_ids") == [f"{n} {line}" for n, line in enumerate(lines, 1)]
@@ -149,7 +149,7 @@ def test_dense_visit_vectors_are_written(spark, awkward_dir, tmp_path):
 @pytest.mark.parametrize(
     ("plan", "folder", "header", "key"),
     [
-        (features.label_events, "dead_events", None, lambda row: (int(row[0]), row[1].encode())),
+        (features.label_events, "cohort=dead", None, lambda row: (int(row[0]), row[1].encode())),
         (features.count_features, "", None, lambda row: (int(row[0]), int(row[1]))),
         (scoring.score_patients, "", RANKING_HEADER, lambda row: int(row[3])),
         (scoring.write_predictions, "", "patient_id,label", lambda row: int(row[0])),

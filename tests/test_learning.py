@@ -1,6 +1,7 @@
 """Linear models and trees against plain NumPy solvers and replays."""
 
 from functools import partial
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from cohortflow.functions.vectors import to_ml_vector
 from cohortflow.jobs import classifiers as classifier_jobs
 from cohortflow.jobs import risk
 from cohortflow.jobs import sgd as sgd_jobs
-from cohortflow.learning import gradient, linear, sgd, shards
+from cohortflow.learning import gradient, linear, ordered_sgd, sgd, shards
 from cohortflow.learning.classifiers import LinearClassifier, fit_classifier
 from cohortflow.operators import sampling
 from cohortflow.plans import features_sql, training
@@ -218,17 +219,30 @@ def test_gradient_model_and_sweep_on_the_sample_table(spark, data_dir):
 def test_the_penalty_is_shared_among_a_samples_features(spark, form, weight):
     rows = [(1, 0, [0, 1], [1.0, 0.5]), (2, 1, [], []), (3, 1, [0], [1.0])]
     bagged = sampling.bag_samples(spark.createDataFrame(rows, SAMPLE_SCHEMA), members=1, ratio=1)
-    trained = sgd.ordered_ensemble(bagged, 1, sgd.UpdateRule(0.1, 0.01, form), width=2)
+    trained = ordered_sgd.ordered_ensemble(bagged, 1, sgd.UpdateRule(0.1, 0.01, form), width=2)
     np.testing.assert_allclose(weights_of(trained), [[weight, -0.025]], atol=1e-8)
 
 
 def test_members_handed_across_legs_equal_a_replay(samples):
     bagged = sampling.bag_samples(samples.repartition(5), members=3)
-    trained = sgd.ordered_ensemble(bagged, 3, sgd.UpdateRule(0.01), WIDTH, leg_values=500)
+    trained = ordered_sgd.ordered_ensemble(bagged, 3, sgd.UpdateRule(0.01), WIDTH, leg_values=500)
     bags = [[row[:-1] for row in rows_of(bagged) if member in row[-1]] for member in range(3)]
     np.testing.assert_allclose(weights_of(trained), [replay(bag, WIDTH) for bag in bags])
 
 
+def test_legs_run_from_guesses_equal_a_replay_in_fewer_sweeps(spark):
+    # So few samples per leg leave some members' bags empty in some legs.
+    bagged = sampling.bag_samples(spark.createDataFrame(SAMPLES[:150], SAMPLE_SCHEMA), members=2)
+    with patch.object(ordered_sgd, "_run_legs", wraps=ordered_sgd._run_legs) as sweeps:
+        trained = ordered_sgd.ordered_ensemble(
+            bagged, 2, sgd.UpdateRule(0.01), WIDTH, leg_values=20, legs_in_flight=20
+        )
+    bags = [[row[:-1] for row in rows_of(bagged) if member in row[-1]] for member in range(2)]
+    expected = [replay(bag, WIDTH) for bag in bags]
+    np.testing.assert_allclose(weights_of(trained), expected, rtol=0, atol=1e-11)
+    assert sweeps.call_count < 20
+
+
 def test_a_saved_ensemble_equals_its_written_bags(spark, sample_file, tmp_path):
     options = {"with_ids": True, "num_features": WIDTH}
     out = tmp_path / "out"

@@ -34,6 +34,19 @@ def test_a_bad_date_fails_a_strict_read_and_is_null_in_a_lenient_one(spark, tmp_
         delimited.read_mortality(spark, path).collect()
 
 
+def test_missing_values_are_read_in_their_common_spellings(spark, tmp_path):
+    def read(*values, strict=True):
+        path = write_lines(tmp_path / "events.csv", [f"1,LAB1,,,{value}" for value in values])
+        events = delimited.read_events(spark, path, strict=strict)
+        return [str(row.event_value) for row in events.collect()]
+
+    assert read("2.5", "nan", "NaN", "-inf", "Infinity") == ["2.5", "nan", "nan", "-inf", "inf"]
+    assert read("", '""', "NA", "NULL", r"\N") == ["None"] * 5
+    assert read("high", strict=False) == ["None"]
+    with pytest.raises(SPARK_FAILURE, match="not a number: high"):
+        read("high")
+
+
 def test_visit_files_are_read_by_header_name(spark, tmp_path):
     split = tmp_path / "train"
     stays = ["NOTE,ADMITTIME,SUBJECT_ID,HADM_ID", "x,2020-01-02 03:04:05,1,10"]
