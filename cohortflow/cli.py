@@ -14,6 +14,7 @@ from cohortflow.session import build_session
 JOBS = (
     reports.cohort_report,
     reports.event_statistics,
+    reports.cohort_sql,
     samples.count_samples,
     samples.typed_samples,
     sequences.sequence_dataset,

@@ -68,3 +68,11 @@ def event_statistics(spark: SparkSession, input_folder: str) -> DataFrame:
     """Give each cohort's least, greatest and mean event count, encounters and record length."""
     summary = patient_summary(*open_event_log(spark, input_folder))
     return cohort_statistics(summary).drop("median_value")
+
+
+def cohort_sql(
+    spark: SparkSession, events: str, deaths: str, statement: str, *, header: bool = False
+) -> DataFrame:
+    """Run SQL over ``all_events``, ``deaths``, ``dead_events`` and ``alive_events`` from CSV."""
+    register_tables(spark, events, deaths, header=header)
+    return spark.sql(statement)

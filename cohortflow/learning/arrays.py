@@ -1,10 +1,19 @@
-"""NumPy views of the Arrow rows that a task receives."""
+"""The arrays that a task works on: NumPy views of its Arrow rows, and a model of bounded size."""
 
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
+# Models travel with every task, so this is the most weights that one job may hold.
+MAX_WEIGHTS = 10_000_000
+
+
+def check_model_size(weights: int) -> None:
+    """Refuse a model too large to send to every task, as a runaway vocabulary would make it."""
+    if weights > MAX_WEIGHTS:
+        raise ValueError(f"{weights} weights are more than the {MAX_WEIGHTS} that a job may hold")
+
 
 def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """Return a list column's elements end to end, after the offsets at which its rows start."""

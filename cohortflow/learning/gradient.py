@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.probability import log_loss
-from cohortflow.learning.arrays import SparseRows, logistic
+from cohortflow.learning.arrays import SparseRows, check_model_size, logistic
 from cohortflow.learning.linear import models_from_matrix, score_models
 from cohortflow.learning.progress import Progress
 from cohortflow.learning.shards import Shards
@@ -43,6 +43,7 @@ def gradient_descent(
 
     Weights are saved after every step, and a rerun with the same folder takes only the steps left.
     """
+    check_model_size(len(settings) * width)
     spark, weights = samples.sparkSession, np.zeros((len(settings), width))
     step_sizes, penalties = np.hsplit(np.array(settings, np.float64), 2)
     with Shards.of_samples(samples) as shards:

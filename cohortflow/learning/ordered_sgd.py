@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.learning.arrays import SparseRows, nest, unnest
+from cohortflow.learning.arrays import SparseRows, check_model_size, nest, unnest
 from cohortflow.learning.linear import models_from_matrix
 from cohortflow.learning.sgd import UpdateRule
 from cohortflow.learning.shards import SAMPLE_SIZE_SQL
@@ -107,6 +107,7 @@ def ordered_ensemble(
     legs_in_flight: int | None = None,
 ) -> LinearModels:
     """Train each member from zero on its bag. By default the cluster's size sets the lookahead."""
+    check_model_size(members * width)
     spark = bagged.sparkSession
     bags, legs = _store_legs(bagged, leg_values)
     lookahead = legs_in_flight or _affordable_legs(spark, legs, members, width)

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from cohortflow.learning.arrays import SparseRows, logistic
+from cohortflow.learning.arrays import SparseRows, check_model_size, logistic
 from cohortflow.learning.linear import models_from_matrix
 from cohortflow.learning.shards import Shards
 from cohortflow.schemas import FEATURE_WIDTH
@@ -139,6 +139,7 @@ def fit_linear(
     Without that column, every model is fitted on all samples.
     """
     models = len(losses)
+    check_model_size(models * width)
     if "held_out" not in samples.columns:
         samples = samples.selectExpr("*", "CAST(array() AS array<int>) AS held_out")
     fitted_on = (f"FILTER (WHERE NOT array_contains(held_out, {m}))" for m in range(models))
@@ -150,7 +151,8 @@ def fit_linear(
     points, fitted = dict(enumerate(map(next, searches))), np.empty((models, width + 1))
     with Shards.of_samples(samples, "held_out") as shards:
         for _ in range(MAX_PASSES):
-            totals = shards.total(partial(_shard_sums, losses, points), (len(points), -1))
+            shape = len(points), 1 + 3 * (width + 1)
+            totals = shards.total(partial(_shard_sums, losses, points), shape)
             for (model, point), sums in zip(list(points.items()), totals):
                 try:
                     points[model] = searches[model].send(_Objective.at(point, sums))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortflow.learning.arrays import SparseRows, logistic
+from cohortflow.learning.arrays import SparseRows, check_model_size, logistic
 from cohortflow.learning.linear import models_from_matrix
 from cohortflow.learning.shards import Shards
 from cohortflow.schemas import FEATURE_WIDTH
@@ -76,6 +76,7 @@ class SgdModel(NamedTuple):
     @classmethod
     def untrained(cls, width: int = FEATURE_WIDTH) -> "SgdModel":
         """Return the all-zero model."""
+        check_model_size(width)
         return cls(np.zeros(width), np.zeros(width, np.int64), np.zeros(width, np.int64))
 
 

@@ -23,8 +23,9 @@ SHARD_VALUES = 3_000_000
 # Small inputs are still dealt into a few shards, as long as each gets enough rows to learn from.
 SMALL_INPUT_SHARDS = 8
 MIN_SHARD_ROWS = 128
-# At most this many shard results meet in one place.
+# At most this many shard results meet in one place, and fewer if they hold more values than this.
 FAN_IN = 64
+FAN_IN_VALUES = 2**24
 
 SAMPLE_SIZE_SQL = "size(idxs) + 1"
 
@@ -76,8 +77,8 @@ def _add_in_order(results: pa.Table) -> np.ndarray:
     return reduce(operator.iadd, arrays, next(arrays).astype(np.float64))
 
 
-def _add_group(results: pa.Table) -> pa.Table:
-    group = results["shard"][0].as_py() // FAN_IN
+def _add_group(key: tuple[pa.Scalar], results: pa.Table) -> pa.Table:
+    group = key[0].as_py()
     return pa.Table.from_batches([_result_block(group, _add_in_order(results))])
 
 
@@ -124,10 +125,10 @@ class Shards:
                 yield _result_block(shard, task(shard, rows))
 
         results, remaining = self._blocks.mapInArrow(run, self._blocks.schema), self._count
-        while remaining > FAN_IN:
-            results = results.groupBy(F.expr(f"shard DIV {FAN_IN}")).applyInArrow(
-                _add_group, _BLOCK_SCHEMA
-            )
-            remaining = math.ceil(remaining / FAN_IN)
+        fan_in = max(2, min(FAN_IN, FAN_IN_VALUES // max(math.prod(shape), 1)))
+        while remaining > fan_in:
+            groups = results.groupBy(F.expr(f"shard DIV {fan_in}"))
+            results = groups.applyInArrow(_add_group, _BLOCK_SCHEMA)
+            remaining = math.ceil(remaining / fan_in)
         last_few = results.toArrow()
         return _add_in_order(last_few).reshape(shape) if last_few else np.zeros(shape)

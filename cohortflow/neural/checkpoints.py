@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
+from cohortflow.learning.arrays import MAX_WEIGHTS
 from cohortflow.neural.networks import Network
 from cohortflow.sources.tables import from_records, write_folder
 
-# The most weights that are loaded at once and sent along with a task.
-MAX_LOADED_WEIGHTS = 20_000_000
-
 
 class Checkpoint(NamedTuple):
     """A network's flat parameter vector after an epoch."""
@@ -62,7 +60,7 @@ def latest_checkpoint(weights: DataFrame, network: Network) -> Checkpoint:
 
 def all_checkpoints(weights: DataFrame, network: Network) -> list[Checkpoint]:
     """Load every epoch of a network; a missing or misshapen tensor is an error."""
-    most = MAX_LOADED_WEIGHTS // len(network.per_parameter("unit"))
+    most = MAX_WEIGHTS // network.size
     rows = _newest_rows(weights, network, most + 1)
     if not 0 < len(rows) <= most * len(network.specs):
         raise ValueError(f"between 1 and {most} epochs of {network.name} must be saved")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from cohortflow.learning.arrays import unnest
+from cohortflow.learning.arrays import check_model_size, unnest
 from cohortflow.neural import layers
 from cohortflow.neural.layers import Histories, Layer, Pass, Tensors, TensorSpec
 from cohortflow.schemas import SIGNAL_CLASSES, SIGNAL_LENGTH
@@ -37,6 +37,14 @@ class Network:
     step_size: float
     batch_size: int
 
+    def __post_init__(self):
+        check_model_size(self.size)
+
+    @property
+    def size(self) -> int:
+        """Count the weights."""
+        return sum(math.prod(spec.shape) for spec in self.specs.values())
+
     @cached_property
     def specs(self) -> dict[str, TensorSpec]:
         """Describe every tensor, in the order in which a flat parameter vector holds them."""

@@ -9,8 +9,8 @@ accepts looser numbers and dates, where a delivery must be refused with a reason
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.dates import parse_date
-from cohortflow.functions.evaluation import computed_once
 from cohortflow.functions.numbers import parse_number
 from cohortflow.operators.ordering import number_in_file_order
 from cohortflow.sources.screening import Screened

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.functions.evaluation import computed_once
+from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.numbers import NUMBER_PATTERN
 from cohortflow.functions.vectors import format_svmlight
 from cohortflow.operators.ordering import number_in_file_order

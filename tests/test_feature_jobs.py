@@ -73,6 +73,11 @@ def test_event_statistics_from_the_command_line(spark, extract, tmp_path):
     ]
 
 
+def test_ad_hoc_sql_sees_the_cohorts(spark, headerless):
+    statement = "SELECT patient_id, count(*) FROM dead_events GROUP BY ALL"
+    assert rows_of(reports.cohort_sql(spark, *headerless, statement)) == [(1, 5), (4, 1)]
+
+
 def test_a_plan_takes_options_from_the_command_line(spark, awkward_dir, tmp_path, capsys):
     cli.main(["plan", "index_dates", awkward_dir, "--gap-days", "1", "--output", str(tmp_path)])
     assert "2015-07-23" in capsys.readouterr().out

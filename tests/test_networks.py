@@ -239,6 +239,11 @@ def test_an_unknown_network_type_is_refused(spark, tmp_path):
         jobs.seizure_train(spark, "a", "b", "c", str(tmp_path), network_type="transformer")
 
 
+def test_a_network_too_large_to_ship_is_refused():
+    with pytest.raises(ValueError, match="weights are more than"):
+        visit_network(1_000_000)
+
+
 def test_the_baseline_perceptron_learns(spark, data_root):
     result = networks.mlp_classifier(spark, str(data_root / "sf0.1")).toPandas()
     assert set(result.data_split) == {"validation", "test"}

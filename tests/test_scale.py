@@ -97,6 +97,11 @@ def test_event_scans_skip_unused_columns(spark, data_dir, capsys, plan):
     assert "event_description" not in plan_of(plan(spark, data_dir), capsys)
 
 
+def test_a_salted_join_shuffles_no_unused_column(spark, data_dir, without_broadcasts, capsys):
+    plan = plan_of(features.distinct_labels(spark, data_dir), capsys)
+    assert "_salt" in plan and "event_description" not in plan
+
+
 def test_missing_values_are_filtered_by_the_scan(spark, data_dir, capsys):
     assert "LessThanOrEqual(event_value" in plan_of(features.map_features(spark, data_dir), capsys)
 
