@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.session import SHUFFLE_PARTITIONS
 from cohortflow.workspace import materialize
 
 BROADCAST_ROWS_SETTING = "spark.cohortflow.broadcastRows"
@@ -31,17 +32,24 @@ def lookup_join(
     """
     keys = [on] if isinstance(on, str) else list(on)
     limit = int(rows.sparkSession.conf.get(BROADCAST_ROWS_SETTING, str(DEFAULT_BROADCAST_ROWS)))
-    if lookup.count() <= limit:
+    size = lookup.count()
+    if size <= limit:
         return rows.join(F.broadcast(lookup), keys, how)
-    joined = salted_join(rows, lookup, keys, how)
+    # Where one partition of the lookup fits in memory, the large side need not be sorted.
+    method = "shuffle_hash" if size <= limit * _shuffle_partitions(rows) else "merge"
+    joined = salted_join(rows, lookup, keys, how, method)
     return materialize(joined) if reused else joined
 
 
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
 def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
     """Give at most ``HOT_KEYS`` keys a number of salts in proportion to their share of the rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    all_salts = SALTS_PER_PARTITION * _shuffle_partitions(rows)
     # The roll-up's grand total is the largest count, and has no key.
-    salts = f"int(ceil({SALTS_PER_PARTITION * partitions} * (count / max(count) OVER ())))"
+    salts = f"int(ceil({all_salts} * (count / max(count) OVER ())))"
     return materialize(
         rows.select(fingerprint.alias("_key"))
         .sample(PROBE_FRACTION, seed=0)
@@ -54,7 +62,9 @@ def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
     )
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, method: str = "merge"
+) -> DataFrame:
     """Shuffle-join, spreading each of the commonest keys of ``rows`` over many tasks.
 
     A small probe finds those keys; it decides where rows are joined and never which. Their rows
@@ -70,4 +80,4 @@ def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
 
     salted = with_salt(rows, "spark_partition_id() % coalesce(_salts, 1)")
     repeated = with_salt(lookup, "explode(sequence(0, coalesce(_salts, 1) - 1))")
-    return salted.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return salted.join(repeated.hint(method), [*keys, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators.joins import lookup_join
+from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
 from cohortflow.plans import cohorts, features, samples, scoring
 from cohortflow.sources import files
@@ -46,9 +46,13 @@ def plan_of(rows, capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_salted_join_equals_a_plain_join(spark, skewed, without_broadcasts, how):
+@pytest.mark.parametrize(("limit", "method"), [(100, "ShuffledHashJoin"), (10, "SortMergeJoin")])
+def test_salted_join_equals_a_plain_join(spark, skewed, capsys, how, limit, method):
     lookup = spark.range(1, 1200, 2).selectExpr("id AS key", "id * 10 AS payload")
-    assert_same_rows(lookup_join(skewed, lookup, "key", how), skewed.join(lookup, "key", how))
+    with settings(spark, {BROADCAST_ROWS_SETTING: limit}):
+        joined = lookup_join(skewed, lookup, "key", how)
+    assert method in plan_of(joined, capsys)
+    assert_same_rows(joined, skewed.join(lookup, "key", how))
 
 
 def test_salted_join_splits_a_hot_key(spark, skewed, without_broadcasts, without_coalescing):
