@@ -13,7 +13,7 @@ from cohortflow.operators.sampling import BAG_RATIO, MEMBERS, SEED, bag_samples,
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources import exports
 from cohortflow.sources.models import LinearModels, load_model, load_models, save_models
-from cohortflow.sources.svmlight import load_samples, read_svmlight
+from cohortflow.sources.svmlight import load_samples
 from cohortflow.sources.tables import from_arrays
 from cohortflow.workspace import materialize, run_together
 
@@ -79,7 +79,7 @@ def sgd_ensemble(
 
 def _test_models(models: LinearModels, samples: str, output: str, with_ids: bool) -> DataFrame:
     spark = models.weights.sparkSession
-    tested = read_svmlight(spark, samples, with_ids=with_ids, num_features=models.width).accepted
+    tested = load_samples(spark, samples, with_ids, models.width)
     curve = materialize(roc_curve(linear.score_ensemble(tested, models)))
     exports.write_roc(curve, output)
     return curve

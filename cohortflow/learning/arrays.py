@@ -50,7 +50,7 @@ class SparseRows(NamedTuple):
     vals: np.ndarray
 
     @classmethod
-    def of(cls, samples: pa.Table) -> "SparseRows":
+    def of(cls, samples: pa.Table | pa.RecordBatch) -> "SparseRows":
         """View the ``label``, ``idxs`` and ``vals`` columns."""
         offsets, idxs = unnest(samples["idxs"])
         _, vals = unnest(samples["vals"])

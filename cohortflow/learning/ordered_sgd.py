@@ -12,7 +12,8 @@ decides only how fast that happens, not the result.
 """
 
 import math
-from itertools import count
+from collections.abc import Iterator
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -63,23 +64,30 @@ def _run_legs(bags: DataFrame, first: int, starts: np.ndarray, rule: UpdateRule)
     legs, members, width = starts.shape
     tasks = legs * members
 
-    def advance(bag: pa.Table, start: pa.Table) -> pa.Table:
-        weights = start["weights"][0].values.to_numpy()
-        learned = rule.apply(weights, SparseRows.of(bag.sort_by("patient_id")))
-        return pa.table({"task": start["task"], "weights": nest(learned[None])})
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The row of starting weights has no patient, so it sorts before the task's samples.
+        head = next(batches)
+        weights = head["vals"][0].values.to_numpy()
+        for batch in chain([head[1:]], batches):
+            weights = rule.apply(weights, SparseRows.of(batch))
+        yield pa.record_batch({"task": head["task"][:1], "vals": nest(weights[None])})
 
-    samples = bags.where(f"leg >= {first} AND leg < {first + legs}").withColumn(
-        "task", F.expr(f"int((leg - {first}) * {members} + model_id)")
+    samples = bags.where(f"leg >= {first} AND leg < {first + legs}").selectExpr(
+        f"int((leg - {first}) * {members} + model_id) AS task", "* EXCEPT (leg, model_id)"
     )
     started = from_arrays(
         bags.sparkSession,
         task=np.arange(tasks, dtype=np.int32),
-        weights=nest(starts.reshape(tasks, width)),
+        vals=nest(starts.reshape(tasks, width)),
     )
-    left = samples.repartitionById(tasks, "task").groupBy("task")
-    right = started.repartitionById(tasks, "task").groupBy("task")
-    ends = left.cogroup(right).applyInArrow(advance, started.schema).toArrow().sort_by("task")
-    return unnest(ends["weights"])[1].to_numpy().reshape(starts.shape)
+    ends = (
+        samples.unionByName(started, allowMissingColumns=True)
+        .repartitionById(tasks, "task")
+        .sortWithinPartitions("patient_id")
+        .mapInArrow(advance, started.schema)
+        .toArrow()
+    )
+    return unnest(ends.sort_by("task")["vals"])[1].to_numpy().reshape(starts.shape)
 
 
 def _estimate_carry_over(

@@ -44,7 +44,7 @@ def write_folder(
     """Write a result in place of an earlier one, with a subfolder per value of the ``by`` columns.
 
     A path that holds anything other than earlier Spark output is refused, so that a mistyped
-    argument cannot destroy data.
+    argument cannot wipe unrelated files.
     """
     spark = rows.sparkSession
     if files.is_file(spark, path) or (
