@@ -42,7 +42,7 @@ def samples(spark):
 
 @pytest.fixture
 def sample_file(tmp_path):
-    # The last line is corrupted on purpose.
+    # The samples are made up for the test, and the last line is corrupted on purpose.
     return write_lines(tmp_path / "samples.txt", [*as_text(SAMPLES[::-1]), "99999 1 oops"])
 
 

@@ -215,7 +215,7 @@ def signal_files(data_root, tmp_path_factory):
 
     def lines(split):
         chosen = ([*row["readings"], row["y"]] for row in recordings if row["data_split"] == split)
-        # The short line at the end is corrupted on purpose.
+        # The corrupted line at the end is made up for the test.
         return [header, *(",".join(map(str, fields)) for fields in chosen), "1,2"]
 
     return [write_lines(folder / split, lines(split)) for split in ("train", "validation", "test")]

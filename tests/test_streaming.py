@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cohortflow.jobs import streams
 from cohortflow.learning.linear import ensemble_members, single_model
 from cohortflow.neural.checkpoints import latest_checkpoint
 from cohortflow.neural.networks import signal_network
@@ -54,7 +55,7 @@ def run_with_stops(start, out):
 
 
 def test_ingestion_picks_up_files_that_arrive_later(spark, tmp_path, out):
-    # The second line of each file is corrupted on purpose.
+    # The files are made up for the test, and the second line of each is corrupted on purpose.
     for n in range(3):
         delivered = [f"{n % 2},LAB1,,200{n}-01-01,1", "oops", "patient_id,"]
         write_lines(tmp_path / f"in/{n}.csv", delivered)
@@ -83,9 +84,16 @@ def test_summaries_keep_counting_after_a_replay(spark, awkward_dir, arriving, tm
     assert_same_rows(stored, run_sql(awkward_dir, twice))
 
 
+def test_a_scheduled_job_takes_only_the_files_that_are_new(spark, tmp_path, out):
+    for run in (1, 2):
+        write_lines(tmp_path / f"in/{run}.csv", [f"{run},LAB1,made up,2020-01-01,1"])
+        report = streams.stream_ingest_events(spark, f"{tmp_path}/in", str(out))
+        assert report.selectExpr("sum(accepted)", "sum(rejected)").first() == (run, 0)
+
+
 def test_index_dates(spark, awkward_dir, arriving, out):
-    streams = arriving("patient_events"), arriving("mortality_events")
-    run_with_stops(lambda path: records.track_index_dates(*streams, path), out)
+    events, deaths = arriving("patient_events"), arriving("mortality_events")
+    run_with_stops(lambda path: records.track_index_dates(events, deaths, path), out)
     stored = KeyedTable(spark, str(out), ["patient_id"]).read()
     assert_same_rows(stored, run_sql(awkward_dir, features_sql.INDEX_DATES))
 
