@@ -10,6 +10,8 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_temporary_folders: set[str] = set()
+
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
     return getattr(spark._jvm, name)
@@ -20,6 +22,12 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """Return the absolute form of a path, with its scheme, which means the same on any machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Tell whether a file or folder is there."""
     system, location = _resolve(spark, path)
@@ -54,6 +62,17 @@ def make_temporary_folder(spark: SparkSession, folder: str) -> None:
         raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    _temporary_folders.add(folder)
+
+
+def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that :func:`make_temporary_folder` made in this run; refuse any other."""
+    system, location = _resolve(spark, folder)
+    if folder not in _temporary_folders:
+        raise ValueError(f"{folder} is not a temporary folder of this run")
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+    _temporary_folders.remove(folder)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

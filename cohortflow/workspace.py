@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,7 @@ MAX_CONCURRENT_ACTIONS = 8
 
 Result = TypeVar("Result")
 _choosing_folder = threading.Lock()
+_open_scope: ContextVar["ScratchScope | None"] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,10 +46,52 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def _scanned_folders(rows: DataFrame) -> set[str]:
+    return {name for path in rows.inputFiles() for name in path.split("/")[:-1]}
+
+
+class ScratchScope:
+    """A ``with`` block that frees, as it ends, the scratch folders that were made inside it."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.folders: list[str] = []
+        self._kept: set[str] = set()
+
+    def keep(self, result: DataFrame) -> DataFrame:
+        """Spare the tables that ``result`` scans; they pass to the enclosing scope, if any."""
+        self._kept |= _scanned_folders(result)
+        return result
+
+    def free_all_but(self, *needed: DataFrame) -> None:
+        """Free now the folders that are neither kept nor scanned by one of ``needed``."""
+        spared = self._kept.union(*map(_scanned_folders, needed))
+        for folder in list(self.folders):
+            if folder.rpartition("/")[2] not in spared:
+                self.folders.remove(folder)
+                files.remove_temporary_folder(self.spark, folder)
+
+    def __enter__(self) -> "ScratchScope":
+        self._token = _open_scope.set(self)
+        return self
+
+    def __exit__(self, *_) -> None:
+        _open_scope.reset(self._token)
+        self.free_all_but()
+        for folder in self.folders:
+            _enter_in_scope(folder)
+
+
+def _enter_in_scope(folder: str) -> None:
+    if scope := _open_scope.get():
+        scope.folders.append(folder)
+
+
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder that is removed when the application ends."""
+    """Make a new folder that lasts as long as the open scope, or else the application."""
     folder = run_folder(spark, "scratch")
     files.make_temporary_folder(spark, folder)
+    _enter_in_scope(folder)
     return folder
 
 
@@ -75,5 +119,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]]) -> list[Result]:
     """Run independent Spark actions at once, so that none leaves the cluster half idle."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
         return [future.result() for future in running]

@@ -9,7 +9,6 @@ import duckdb
 import pyarrow as pa
 
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING
-from cohortflow.schemas import TABLES
 from cohortflow.sources import files
 
 # Every join takes the path that it takes when its lookup is too large to broadcast.
@@ -31,8 +30,8 @@ def settings(spark, values):
 def run_sql(data_dir, sql):
     """Run DuckDB SQL over the tables of a folder."""
     with duckdb.connect() as connection:
-        for table in TABLES:
-            connection.sql(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {table.stem} AS FROM '{table}'")
         return connection.sql(sql).to_arrow_table()
 
 
