@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Columns, as_lists, expand_rows, map_groups, offsets_of, ranges
+from cohortflow.llm.batches import Columns, expand_rows, map_groups, offsets_of, ranges
 from cohortflow.llm.frames import shuffle_partitions
 from cohortflow.llm.text import GOLDEN, mix, run_hashes, utf8_bytes
 
@@ -28,6 +28,8 @@ PASSAGES = "words array<long>, digest binary, first int, copies long"
 GROUP_SIZE = 250_000
 MIN_GROUP_SIZE = 4096
 MAX_GROUPS = 1 << 20
+# A group of this size is represented by so many suffixes in the sample that plans the groups.
+SAMPLED_GROUP_SIZE = 16_384
 SAMPLES_PER_GROUP = 32
 WORDS_AT_ONCE = 1 << 16
 _SUFFIXES = "prefix long, path binary, digest binary, start int, twin boolean"
@@ -76,7 +78,8 @@ def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.n
     """
     total = passages.agg(F.sum(F.size("words") - window + 1)).first()[0] or 0
     for_all_tasks = max(total // (4 * shuffle_partitions(passages.sparkSession)), MIN_GROUP_SIZE)
-    one_in = max(min(group_size, for_all_tasks), total // MAX_GROUPS) // SAMPLES_PER_GROUP + 1
+    limit = max(min(group_size, for_all_tasks), total // MAX_GROUPS)
+    one_in = max(min(group_size, SAMPLED_GROUP_SIZE), total // MAX_GROUPS) // SAMPLES_PER_GROUP + 1
 
     def sample(words: pa.Array, digests: pa.Array, firsts: pa.Array) -> Columns:
         suffixes = _Suffixes.of(words, digests, firsts, window)
@@ -87,7 +90,7 @@ def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.n
         return {"prefix": np.concatenate(prefixes[1:]).view(np.int64)}
 
     sampled = expand_rows(passages.drop("copies"), sample, "prefix long", WORDS_AT_ONCE)
-    crowded = sampled.groupBy("prefix").count().where(F.col("count") > SAMPLES_PER_GROUP)
+    crowded = sampled.groupBy("prefix").count().where(F.col("count") > max(limit // one_in, 1))
     return np.sort(crowded.select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64))
 
 
@@ -132,16 +135,13 @@ def build_subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _below_deep_nodes(suffixes: pa.RecordBatch) -> Iterator[Columns]:
-    """List by text the leaves that hang below an internal node of full depth."""
+    """List the leaves that hang below an internal node of full depth."""
     paths = utf8_bytes(suffixes["path"])[0].reshape(len(suffixes), -1)
     order, depths = build_subtree(paths)
     nodes = np.cumsum(depths < paths.shape[1])
     leaves = np.bincount(nodes, 1 + suffixes["twin"].to_numpy(zero_copy_only=False)[order])
     repeated = order[leaves[nodes] > 1]
-    texts = suffixes["digest"].take(repeated).dictionary_encode()
-    owners = texts.indices.to_numpy()
-    starts = suffixes["start"].take(repeated[np.argsort(owners)])
-    yield {"digest": texts.dictionary, "starts": as_lists(offsets_of(np.bincount(owners)), starts)}
+    yield {name: suffixes[name].take(repeated) for name in ("digest", "start")}
 
 
 def maximal_repeats(passages: DataFrame, window: int, group_size: int = GROUP_SIZE) -> DataFrame:
@@ -152,13 +152,12 @@ def maximal_repeats(passages: DataFrame, window: int, group_size: int = GROUP_SI
     """
     deal = partial(_deal, window=window, crowded=_crowded_prefixes(passages, window, group_size))
     suffixes = expand_rows(passages, deal, _SUFFIXES, WORDS_AT_ONCE)
-    leaves = map_groups(suffixes, "prefix", _below_deep_nodes, "digest binary, starts array<int>")
+    leaves = map_groups(suffixes, "prefix", _below_deep_nodes, "digest binary, start int")
     opening = f"filter(starts, (at, i) -> coalesce(at - get(starts, i - 1) > {window}, true))"
     closing = f"filter(starts, (at, i) -> coalesce(get(starts, i + 1) - at > {window}, true))"
     span = f"(a, b) -> named_struct('start', a, 'stop', b + {window})"
     return (
         leaves.groupBy("digest")
-        .agg(F.collect_list("starts").alias("parts"))
-        .selectExpr("digest", "sort_array(flatten(parts)) AS starts")
+        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
         .selectExpr("digest", f"zip_with({opening}, {closing}, {span}) AS spans")
     )
