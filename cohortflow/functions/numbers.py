@@ -12,6 +12,9 @@ NUMBER_PATTERN = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+"
 # format_number starts from, no longer fixes six decimals.
 _SPARSE_DOUBLES = 2.0**33
 _LARGEST_BIGINT = 2.0**63 - 1024
+# Larger doubles are spelled out in groups of decimal digits; this many hold the largest.
+_GROUP_DIGITS = 15
+_GROUPS = 21
 
 
 def is_finite(value: Column) -> Column:
@@ -33,14 +36,35 @@ def parse_number(text: Column) -> Column:
     return F.when(text.rlike(rf"\A{NUMBER_PATTERN}\z") & is_finite(value), value)
 
 
-def six_decimals(value: Column) -> Column:
-    """Print a double as C's ``%f`` does: its exact value to six decimals, ties to even.
+def _all_digits(magnitude: Column) -> Column:
+    """Spell out a double of 2**63 or more, as a 64-bit integer times a power of 256."""
+    base = F.lit(10**_GROUP_DIGITS)
+    steps = F.ceil((F.log2(magnitude) - 62) / 8).cast("int")
+    start = (magnitude / F.pow(256.0, steps)).cast("bigint")
+    lowest = F.array(F.call_function("div", start, base), start % base)
 
-    Beyond 2**63 the digits after the seventeenth are zeros, and still read back as the same double.
-    """
-    pattern = F.lit("0.000000")
-    fraction = F.call_function("format_number", F.abs(value) % 1, pattern)
+    def times_256(groups: Column, _: Column) -> Column:
+        # The base is a multiple of 256, so a carry never causes another.
+        def multiplied(group: Column, at: Column) -> Column:
+            carry = F.call_function("div", F.coalesce(F.get(groups, at + 1), F.lit(0)) * 256, base)
+            return group * 256 % base + carry
+
+        return F.transform(groups, multiplied)
+
+    groups = F.concat(F.expr(f"array_repeat(0L, {_GROUPS - 2})"), lowest)
+    groups = F.aggregate(F.array_repeat(F.lit(0), steps), groups, times_256)
+    padded = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
+    return F.ltrim(F.array_join(padded, ""), F.lit("0"))
+
+
+def six_decimals(value: Column) -> Column:
+    """Print any finite double as C's ``%f`` does: its exact value to six decimals, ties to even."""
+    pattern, magnitude = F.lit("0.000000"), F.abs(value)
+    fraction = F.call_function("format_number", magnitude % 1, pattern)
     in_two_parts = F.concat(value.try_cast("bigint").cast("string"), F.substring(fraction, 2, 7))
-    return F.when(F.abs(value).between(_SPARSE_DOUBLES, _LARGEST_BIGINT), in_two_parts).otherwise(
-        F.call_function("format_number", value, pattern)
+    spelled_out = F.concat_ws("", F.when(value < 0, "-"), _all_digits(magnitude), F.lit(".000000"))
+    return (
+        F.when(magnitude.between(_SPARSE_DOUBLES, _LARGEST_BIGINT), in_two_parts)
+        .when(magnitude.between(_LARGEST_BIGINT, sys.float_info.max), spelled_out)
+        .otherwise(F.call_function("format_number", value, pattern))
     )

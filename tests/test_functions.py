@@ -30,9 +30,9 @@ def test_six_decimals_prints_the_exact_value(spark):
     assert evaluate(spark, six_decimals, "double", values) == [f"{value:f}" for value in values]
 
 
-def test_six_decimals_of_huge_values_read_back(spark):
-    values = [2.0**63, -1e23, 1.7e308]
-    assert [float(text) for text in evaluate(spark, six_decimals, "double", values)] == values
+def test_six_decimals_of_huge_values_are_exact(spark):
+    values = [2.0**63, -1e23, 1.7e308, *(f * 2.0**n for n in range(62, 1023, 3) for f in (1, -1.7))]
+    assert evaluate(spark, six_decimals, "double", values) == [f"{value:f}" for value in values]
 
 
 def test_only_plain_finite_decimals_are_numbers(spark):
