@@ -6,9 +6,12 @@ from cohortflow.learning import validation
 from cohortflow.learning.classifiers import fit_classifier
 from cohortflow.operators.sampling import FOLDS, TEST_SHARE
 from cohortflow.schemas import FEATURE_WIDTH
+from cohortflow.sources.delimited import read_delimited
 from cohortflow.sources.exports import write_predictions
 from cohortflow.sources.svmlight import load_samples
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import frees_scratch, materialize, run_together
+
+PREDICTIONS = "patient_id bigint, label int"
 
 
 def compare_classifiers(
@@ -30,6 +33,7 @@ def compare_classifiers(
     return validation.compare_classifiers(fitted_on, validated_on, num_features)
 
 
+@frees_scratch
 def predict_mortality(
     spark: SparkSession,
     training: str,
@@ -43,6 +47,7 @@ def predict_mortality(
     """Fit one classifier, save it to ``model`` and write other patients' classes as CSV.
 
     ``with_ids`` describes the training files; those to predict always lead with the patient id.
+    Returns the classes as they read back from ``predictions``.
     """
     fitted_on = load_samples(spark, training, with_ids, num_features)
     fitted = fit_classifier(classifier, fitted_on, num_features)
@@ -50,7 +55,7 @@ def predict_mortality(
     predicted = fitted.predict(load_samples(spark, samples_with_ids, True, num_features))
     classes = materialize(predicted.selectExpr("patient_id", "prediction AS label"))
     write_predictions(classes, f"{output}/predictions")
-    return classes
+    return read_delimited(spark, f"{output}/predictions", PREDICTIONS, header=True)
 
 
 def kfold_cv(

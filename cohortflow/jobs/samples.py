@@ -18,9 +18,10 @@ from cohortflow.sources import exports
 from cohortflow.sources.delimited import read_events, read_mortality, write_delimited
 from cohortflow.sources.extracts import open_event_log, open_feature_map
 from cohortflow.sources.svmlight import to_lines, write_svmlight
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import frees_scratch, materialize, run_together
 
 
+@frees_scratch
 def count_samples(
     spark: SparkSession,
     events: str,
@@ -73,6 +74,7 @@ def count_samples(
     return lines
 
 
+@frees_scratch
 def typed_samples(
     spark: SparkSession,
     input_folder: str,

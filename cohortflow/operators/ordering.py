@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.workspace import materialize
 
+# The most partitions whose offsets are gathered and broadcast.
+MAX_RUNS = 2_000_000
+
 
 def sort_rows(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Sort globally. Ties follow the input partition, so that a hot key can span tasks."""
@@ -52,7 +55,9 @@ def _close_gaps(placed: DataFrame, name: str, within: Sequence[str], start: int)
         in_group = Window.partitionBy(*within).orderBy("_run")
         totals = runs.withColumn("_so_far", F.sum("_rows").over(in_group))
     else:
-        per_partition = runs.toArrow().sort_by("_run")
+        per_partition = runs.limit(MAX_RUNS + 1).toArrow().sort_by("_run")
+        if len(per_partition) > MAX_RUNS:
+            raise ValueError(f"rows in more than {MAX_RUNS} partitions or files cannot be numbered")
         summed = per_partition.append_column("_so_far", pc.cumulative_sum(per_partition["_rows"]))
         totals = F.broadcast(placed.sparkSession.createDataFrame(summed))
     number = f"{start} + _so_far - 1 - (_last - _serial) AS {name}"

@@ -10,7 +10,8 @@ from typing import Any
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
-_temporary_folders: set[str] = set()
+# The folders that this process has made, which are the only ones that it may remove.
+_own_folders: set[str] = set()
 
 
 def _java_class(spark: SparkSession, name: str) -> JavaClass:
@@ -55,24 +56,33 @@ def count_entries(spark: SparkSession, folder: str, glob: str = "[^._]*") -> int
     return len(system.globStatus(pattern))
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Create a folder that goes when the application ends. An existing one is refused."""
+def make_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Create a folder that this run may later remove, and tell whether it was new."""
     system, location = _resolve(spark, folder)
     if system.exists(location):
-        raise FileExistsError(folder)
+        return False
     system.mkdirs(location)
+    _own_folders.add(folder)
+    return True
+
+
+def make_temporary_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder that goes when the application ends. An existing one is refused."""
+    if not make_own_folder(spark, folder):
+        raise FileExistsError(folder)
+    system, location = _resolve(spark, folder)
     system.deleteOnExit(location)
-    _temporary_folders.add(folder)
 
 
-def remove_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Remove a folder that :func:`make_temporary_folder` made in this run; refuse any other."""
+def remove_own_folder(spark: SparkSession, folder: str) -> bool:
+    """Remove a folder if this run made it, and tell whether it did. Any other is left alone."""
+    if folder not in _own_folders:
+        return False
     system, location = _resolve(spark, folder)
-    if folder not in _temporary_folders:
-        raise ValueError(f"{folder} is not a temporary folder of this run")
     system.delete(location, True)
     system.cancelDeleteOnExit(location)
-    _temporary_folders.remove(folder)
+    _own_folders.remove(folder)
+    return True
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.sources.stored import BatchLog, KeyedTable
-from cohortflow.workspace import cached
+from cohortflow.workspace import ScratchScope, cached
 
 
 def start_batches(
@@ -19,14 +19,19 @@ def start_batches(
     """Hand each batch of new or changed rows to ``handle``, tracking progress under ``output``.
 
     With ``every`` (such as ``"1 minute"``) the query keeps watching for files. Without, it works
-    through those that are there and stops.
+    through those that are there and stops. A batch frees the scratch tables that it made.
     """
+
+    def handle_in_scope(batch: DataFrame, number: int) -> None:
+        with ScratchScope(batch.sparkSession):
+            handle(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", f"{output}/_checkpoint")
         .trigger(**trigger)
-        .foreachBatch(handle)
+        .foreachBatch(handle_in_scope)
         .start()
     )
 
@@ -52,7 +57,7 @@ def upsert_changes(
     every: str | None,
     complete: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Store the rows of an aggregate that each batch changes in a :class:`KeyedTable`.
+    """Store the rows that each batch brings or changes in a :class:`KeyedTable`.
 
     ``complete`` may first fill those rows in from tables at rest.
     """

@@ -7,10 +7,11 @@ loses one.
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -69,7 +70,7 @@ class ScratchScope:
         for folder in list(self.folders):
             if folder.rpartition("/")[2] not in spared:
                 self.folders.remove(folder)
-                files.remove_temporary_folder(self.spark, folder)
+                files.remove_own_folder(self.spark, folder)
 
     def __enter__(self) -> "ScratchScope":
         self._token = _open_scope.set(self)
@@ -95,15 +96,26 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job free, as it ends, every scratch table that its result does not scan."""
+
+    @wraps(job)
+    def scoped(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with ScratchScope(spark) as scratch:
+            return scratch.keep(job(spark, *arguments, **options))
+
+    return scoped
+
+
+def materialize(rows: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
     Unlike a cache, the table holds no executor memory, outlives any executor, and tells the
-    optimizer its true size.
+    optimizer its true size. A filter on the ``by`` columns reads only its own part of the table.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
-    rows.write.mode("append").parquet(folder)
+    rows.write.mode("append").partitionBy(*by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
