@@ -5,9 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.fingerprints import content_fingerprint
 from cohortflow.learning import linear, sgd
 from cohortflow.learning.classifiers import fit_classifier
-from cohortflow.learning.ordered_sgd import ordered_ensemble
+from cohortflow.learning.ordered_sgd import LEGS_IN_FLIGHT, ordered_ensemble
 from cohortflow.operators import features
 from cohortflow.operators.metrics import classification_metrics
 from cohortflow.operators.roc import roc_curve
@@ -19,7 +20,7 @@ from cohortflow.sources.extracts import open_event_log, open_feature_map
 from cohortflow.sources.models import load_models, save_models
 from cohortflow.sources.svmlight import parse_svmlight, to_lines
 from cohortflow.sources.tables import write_folder
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import frees_scratch, materialize, run_together
 
 RESULT_COLUMNS = ["patient_id", "label", "features", "data_split", "probability"]
 MEMBER_RULE = sgd.UpdateRule(step_size=0.01)
@@ -29,6 +30,7 @@ def _with_feature_count(samples: DataFrame) -> DataFrame:
     return samples.withColumn("features", F.expr("bigint(size(idxs))"))
 
 
+@frees_scratch
 def events_to_risk_model(
     spark: SparkSession, input_folder: str, output: str, *, seed: int = SEED
 ) -> DataFrame:
@@ -81,12 +83,13 @@ def _build_samples(spark: SparkSession, input_folder: str, output: str, seed: in
     )
 
 
-def _train_members(spark: SparkSession, output: str, seed: int) -> None:
+def _train_members(spark: SparkSession, output: str, seed: int, legs_in_flight: int) -> None:
     width = spark.read.parquet(f"{output}/feature_maxima").count()
     training = spark.read.parquet(f"{output}/samples").where("data_split = 'train'")
     bagged = bag_samples(training, seed=seed)
     exports.write_bags(bagged, f"{output}/bags")
-    save_models(ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width), f"{output}/model")
+    members = ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width, legs_in_flight=legs_in_flight)
+    save_models(members, f"{output}/model")
 
 
 def _score_patients(spark: SparkSession, output: str) -> None:
@@ -97,19 +100,28 @@ def _score_patients(spark: SparkSession, output: str) -> None:
     exports.write_roc(roc_curve(tested), output)
 
 
+@frees_scratch
 def events_to_ensemble(
-    spark: SparkSession, input_folder: str, output: str, *, seed: int = SEED
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    seed: int = SEED,
+    legs_in_flight: int = LEGS_IN_FLIGHT,
 ) -> DataFrame:
     """Build count features, train a bagged ensemble on a random 80%, and score every patient.
 
     ``output`` receives ``vocabulary``, ``training``, ``testing``, ``bags``, ``model``, ``scores``,
-    ``roc_curve`` and ``roc_auc``. A rerun with the same output skips the stages that finished.
+    ``roc_curve`` and ``roc_auc``. A rerun with the same output skips the stages that finished,
+    and is refused if the events or deaths have changed.
     """
     markers = f"{output}/_stages"
-    files.claim_folder(spark, markers, {"input": input_folder, "seed": seed})
+    tables = open_event_log(spark, input_folder)
+    content = [table.agg(content_fingerprint(*table.columns)).first()[0] for table in tables]
+    files.claim_folder(spark, markers, {"input": content, "seed": seed})
     stages = {
         "samples": partial(_build_samples, spark, input_folder, output, seed),
-        "training": partial(_train_members, spark, output, seed),
+        "training": partial(_train_members, spark, output, seed, legs_in_flight),
         "scoring": partial(_score_patients, spark, output),
     }
     for name, stage in stages.items():

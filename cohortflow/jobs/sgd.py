@@ -1,5 +1,6 @@
 """Training and testing intercept-free logistic models on SVMLight files."""
 
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -7,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.learning import linear, sgd
-from cohortflow.learning.ordered_sgd import ordered_ensemble
+from cohortflow.learning.ordered_sgd import LEG_VALUES, LEGS_IN_FLIGHT, ordered_ensemble
 from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.sampling import BAG_RATIO, MEMBERS, SEED, bag_samples, explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
@@ -15,9 +16,10 @@ from cohortflow.sources import exports
 from cohortflow.sources.models import LinearModels, load_model, load_models, save_models
 from cohortflow.sources.svmlight import load_samples
 from cohortflow.sources.tables import from_arrays
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import frees_scratch, materialize, run_together
 
 
+@frees_scratch
 def sgd_train(
     spark: SparkSession,
     samples: str,
@@ -41,6 +43,21 @@ def sgd_train(
     return from_arrays(spark, idx=idx, samples=trained.samples, weight=trained.weight)
 
 
+def _save_ensemble(bagged: DataFrame, train: Callable[[], LinearModels], output: str) -> DataFrame:
+    """Write the members and their bags, and return ``model_id, idx, weight, bag_size``."""
+    spark = bagged.sparkSession
+    run_together(
+        spark,
+        [
+            lambda: save_models(train(), f"{output}/model"),
+            partial(exports.write_bags, bagged, f"{output}/bags"),
+        ],
+    )
+    sizes = explode_bags(bagged).groupBy("model_id").agg(F.expr("count(*) AS bag_size"))
+    weights = load_models(spark, f"{output}/model").weights
+    return weights.join(sizes, "model_id", "left").fillna({"bag_size": 0})
+
+
 def sgd_ensemble(
     spark: SparkSession,
     samples: str,
@@ -51,30 +68,55 @@ def sgd_ensemble(
     step_size: float = 0.01,
     penalty: float = 0.0,
     penalty_form: str = "l2",
-    ordered: bool = True,
+    legs_in_flight: int = LEGS_IN_FLIGHT,
+    leg_values: int = LEG_VALUES,
     seed: int = SEED,
     with_ids: bool = False,
     num_features: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """Train a bagged ensemble, saving it to ``model`` and its members' patients to ``bags``.
 
-    An ``ordered`` member equals a replay of its bag by ascending patient. Otherwise each bag is
-    trained in averaged shards, which on a large cluster takes far less work.
-    Returns ``model_id, idx, weight, bag_size``.
+    A member equals a replay of its bag by ascending patient. Patients are taken in ranges of
+    ``leg_values`` feature values, ``legs_in_flight`` of them at a time, which changes only the
+    speed. Returns ``model_id, idx, weight, bag_size``.
     """
     rule = sgd.UpdateRule(step_size, penalty, penalty_form)
     bagged = bag_samples(load_samples(spark, samples, with_ids, num_features), members, ratio, seed)
-    train = ordered_ensemble if ordered else sgd.averaged_ensemble
-    run_together(
-        spark,
-        [
-            lambda: save_models(train(bagged, members, rule, num_features), f"{output}/model"),
-            partial(exports.write_bags, bagged, f"{output}/bags"),
-        ],
+    pace = {"leg_values": leg_values, "legs_in_flight": legs_in_flight}
+    train = partial(ordered_ensemble, bagged, members, rule, num_features, **pace)
+    return _save_ensemble(bagged, train, output)
+
+
+def averaged_sgd_ensemble(
+    spark: SparkSession,
+    training: str,
+    test: str,
+    output: str,
+    *,
+    members: int = MEMBERS,
+    ratio: float = BAG_RATIO,
+    step_size: float = 0.01,
+    penalty: float = 0.0,
+    seed: int = SEED,
+    with_ids: bool = False,
+    num_features: int = FEATURE_WIDTH,
+) -> DataFrame:
+    """Train a bagged ensemble in averaged shards, one parallel pass per member, and test it.
+
+    ``output`` receives ``model``, ``bags``, ``roc_curve`` and ``roc_auc``. Returns ``model_id, idx,
+    weight, bag_size, n_train, test_auc``.
+    """
+    samples = load_samples(spark, training, with_ids, num_features)
+    bagged, rule = bag_samples(samples, members, ratio, seed), sgd.UpdateRule(step_size, penalty)
+    train = partial(sgd.averaged_ensemble, bagged, members, rule, num_features)
+    weights = _save_ensemble(bagged, train, output)
+    curve = ensemble_roc(spark, f"{output}/model", test, output, with_ids=with_ids)
+    return weights.withColumns(
+        {
+            "n_train": F.lit(samples.count()).cast("bigint"),
+            "test_auc": F.lit(curve.agg(F.max("auc")).first()[0]).cast("double"),
+        }
     )
-    sizes = explode_bags(bagged).groupBy("model_id").agg(F.expr("count(*) AS bag_size"))
-    weights = load_models(spark, f"{output}/model").weights
-    return weights.join(sizes, "model_id", "left").fillna({"bag_size": 0})
 
 
 def _test_models(models: LinearModels, samples: str, output: str, with_ids: bool) -> DataFrame:
@@ -85,6 +127,7 @@ def _test_models(models: LinearModels, samples: str, output: str, with_ids: bool
     return curve
 
 
+@frees_scratch
 def model_roc(
     spark: SparkSession, model: str, samples: str, output: str, *, with_ids: bool = False
 ) -> DataFrame:
@@ -92,6 +135,7 @@ def model_roc(
     return _test_models(load_model(spark, model), samples, output, with_ids)
 
 
+@frees_scratch
 def ensemble_roc(
     spark: SparkSession, model: str, samples: str, output: str, *, with_ids: bool = False
 ) -> DataFrame:

@@ -56,6 +56,14 @@ class SparseRows(NamedTuple):
         _, vals = unnest(samples["vals"])
         return cls(samples["label"].to_numpy(), offsets, idxs.to_numpy(), vals.to_numpy())
 
+    def slice(self, start: int, stop: int) -> "SparseRows":
+        """View a range of the samples."""
+        offsets = self.offsets[start : stop + 1]
+        cells = slice(offsets[0], offsets[-1])
+        return SparseRows(
+            self.labels[start:stop], offsets - offsets[0], self.idxs[cells], self.vals[cells]
+        )
+
     def margins(self, weights: np.ndarray) -> np.ndarray:
         """Return each sample's sum of weight times value."""
         return segment_sums(weights[self.idxs] * self.vals, self.offsets)

@@ -47,7 +47,7 @@ def gradient_descent(
     spark, weights = samples.sparkSession, np.zeros((len(settings), width))
     step_sizes, penalties = np.hsplit(np.array(settings, np.float64), 2)
     with Shards.of_samples(samples) as shards:
-        described = {"settings": settings, "samples": shards.rows, "width": width}
+        described = {"settings": settings, "samples": shards.fingerprint, "width": width}
         progress = Progress(spark, progress_folder, described)
         if done := min(progress.finished(), steps):
             weights = progress.load(done - 1)["weights"]

@@ -4,8 +4,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.probability import array_sum, sigmoid
-from cohortflow.operators.joins import lookup_join
+from cohortflow.learning.arrays import MAX_WEIGHTS, check_model_size
 from cohortflow.sources.models import LinearModels
 from cohortflow.sources.tables import from_arrays
 
@@ -46,39 +47,32 @@ def _intercepts(models: LinearModels) -> list[float]:
     return models.intercepts or [0.0] * len(models.model_ids)
 
 
+def _weight_matrix(models: LinearModels) -> np.ndarray:
+    """Fetch the weights as one dense row per model; too many of them are an error."""
+    listed = models.weights.where(F.col("model_id").isin(models.model_ids) & (F.col("idx") >= 0))
+    table = listed.select("model_id", "idx", "weight").dropna().limit(MAX_WEIGHTS + 1).toArrow()
+    model_ids, idxs, weights = (column.to_numpy() for column in table.columns)
+    width = int(idxs.max(initial=0)) + 1
+    check_model_size(max(len(table), len(models.model_ids) * width))
+    owned = (model_ids == model_id for model_id in models.model_ids)
+    return np.array([np.bincount(idxs[own], weights[own], width) for own in owned])
+
+
 def with_margins(samples: DataFrame, models: LinearModels) -> DataFrame:
     """Replace each sample's features by ``margins``: per model, its weighted sum of them.
 
-    All models share one join, and a sample's terms are added up before the shuffle, which
-    therefore carries one short row per sample. Identical samples share a sum and part again after.
+    The weights are constant arrays in the plan, so each row is scored where it lies, in the JVM.
     """
-    carried = [column for column in samples.columns if column not in ("idxs", "vals")]
-    weights = ", ".join(
-        f"sum(if(model_id = {model_id}, weight, 0)) / {_HEADROOM}D" for model_id in models.model_ids
-    )
-    by_feature = models.weights.groupBy(F.expr("idx AS _idx")).agg(
-        F.expr(f"array({weights}) AS _weights")
-    )
-    terms = (
-        samples.selectExpr("*", "xxhash64(idxs, vals) AS _content")
-        .selectExpr("*", "posexplode_outer(arrays_zip(idxs, vals)) AS (_place, _pair)")
-        .selectExpr(*carried, "_content", "_place", "_pair.idxs AS _idx", "_pair.vals AS _value")
-    )
-    copies = "count_if(coalesce(_place, 0) = 0)"
-    sums = ", ".join(
-        f"coalesce(sum(_weights[{n}] * _value), 0) / {copies} * {_HEADROOM}D + {intercept}D"
-        for n, intercept in enumerate(_intercepts(models))
-    )
-    return (
-        lookup_join(terms, by_feature, "_idx", "left")
-        .groupBy(*carried, "_content")
-        .agg(
-            F.expr(f"CAST(array({sums}) AS array<double>) AS margins"),
-            F.expr(f"{copies} AS _copies"),
-        )
-        .selectExpr("*", "explode(sequence(1, _copies)) AS _copy")
-        .select(*carried, "margins")
-    )
+
+    def margin(weights: np.ndarray, intercept: float) -> str:
+        listed = ",".join(map(repr, (weights / _HEADROOM).tolist()))
+        weight = f"get(CAST(split('{listed}', ',') AS array<double>), try_cast(idx AS int))"
+        terms = f"zip_with(idxs, vals, (idx, value) -> coalesce({weight} * value, 0))"
+        return f"aggregate({terms}, 0D, (sum, term) -> sum + term) * {_HEADROOM}D + {intercept}D"
+
+    sums = ", ".join(map(margin, _weight_matrix(models), _intercepts(models)))
+    margins = computed_once(F.expr(f"CAST(array({sums}) AS array<double>)"))
+    return samples.withColumn("margins", margins).drop("idxs", "vals")
 
 
 def score_models(samples: DataFrame, models: LinearModels) -> DataFrame:

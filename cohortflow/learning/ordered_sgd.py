@@ -1,24 +1,20 @@
 """Ensemble members that equal a one-by-one pass over their bags by ascending patient.
 
 The samples are cut into *legs*, bounded ranges of patients, and a task takes one member through
-one leg. A leg must start from the weights on which the leg before it ends, so on a few cores the
-legs simply follow one another.
-
-A large cluster runs hundreds of legs at once from guessed starting weights. Each sweep corrects
-the guesses with a linear estimate of how much of an error survives a leg, and a leg is settled
-once its start stops moving (the parareal method of Lions, Maday and Turinici, 2001). A sweep
-always settles at least one leg, and a few dozen usually settle all in flight. The estimate
-decides only how fast that happens, not the result.
+one leg. A leg must start from the weights on which the leg before it ends, yet many legs run at
+once, from guessed starting weights. Each sweep corrects the guesses with an estimate, per weight,
+of how much of an error survives a leg, and a leg is settled once its start stops moving (the
+parareal method of Lions, Maday and Turinici, 2001). A sweep always settles at least one leg. The
+estimate and the number of legs in flight decide only how fast that happens, not the result.
 """
 
 import math
 from collections.abc import Iterator
-from itertools import chain, count
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from cohortflow.learning.arrays import SparseRows, check_model_size, nest, unnest
 from cohortflow.learning.linear import models_from_matrix
@@ -27,82 +23,64 @@ from cohortflow.learning.shards import SAMPLE_SIZE_SQL
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
-from cohortflow.sources.tables import from_arrays
-from cohortflow.workspace import scratch_folder
+from cohortflow.workspace import ScratchScope, scratch_folder
 
 # Feature values in a leg, before bagging.
 LEG_VALUES = 10_000_000
+LEGS_IN_FLIGHT = 32
 SETTLED = 1e-11
 
-# Guessing pays only with more legs in flight than the sweeps that it needs.
-MIN_LEGS_IN_FLIGHT = 64
-# The most numbers in the guessed weights, and in the square matrix that corrects them.
-MAX_VALUES_HELD = 2**24
+# A file of a single row group is never split, so one task reads it, in order.
+_ONE_ROW_GROUP = {"parquet.block.size": str(2**31 - 1), "maxRecordsPerFile": "0"}
 
 
-def _store_legs(bagged: DataFrame, leg_values: int) -> tuple[DataFrame, int]:
-    """Return the bags as a table partitioned by ``leg``, and the number of legs."""
+def _store_legs(bagged: DataFrame, members: int, leg_values: int) -> tuple[DataFrame, int]:
+    """Store a sorted file per ``task``, a member's part of a leg; also count the legs."""
     spark = bagged.sparkSession
     rows = bagged.select("patient_id", "label", "idxs", "vals", "model_ids")
     values = rows.selectExpr(f"coalesce(sum({SAMPLE_SIZE_SQL}), 1)").first()[0]
     legs, folder = math.ceil(values / leg_values), scratch_folder(spark)
-    ranged = rows.repartitionByRange(legs, "patient_id").withColumn("leg", F.spark_partition_id())
-    ranged.write.mode("append").partitionBy("leg").parquet(folder)
-    return explode_bags(spark.read.schema(ranged.schema).parquet(folder)), legs
+    task = f"int(spark_partition_id() * {members} + model_id) AS task"
+    bags = (
+        explode_bags(rows.repartitionByRange(legs, "patient_id"))
+        .selectExpr("* EXCEPT (model_id)", task)
+        .sortWithinPartitions("task", "patient_id")
+    )
+    bags.write.mode("append").options(**_ONE_ROW_GROUP).partitionBy("task").parquet(folder)
+    return spark.read.schema(bags.schema).parquet(folder).drop("patient_id"), legs
+
 
+def _cut_between_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        firsts = np.flatnonzero(np.diff(batch["task"].to_numpy(), prepend=-1))
+        yield from map(batch.slice, firsts, np.diff(firsts, append=len(batch)))
 
-def _affordable_legs(spark: SparkSession, legs: int, members: int, width: int) -> int:
-    if not 0 < width * width <= MAX_VALUES_HELD:
-        return 1
-    cores = spark.sparkContext.defaultParallelism
-    in_flight = min(legs, cores // members, MAX_VALUES_HELD // (members * width))
-    return in_flight if in_flight >= MIN_LEGS_IN_FLIGHT else 1
 
+def _run_legs(
+    bags: DataFrame, first: int, starts: np.ndarray, rule: UpdateRule
+) -> tuple[np.ndarray, np.ndarray]:
+    """Run the legs from ``first`` on, each from its (member, feature) matrix in ``starts``.
 
-def _run_legs(bags: DataFrame, first: int, starts: np.ndarray, rule: UpdateRule) -> np.ndarray:
-    """Run the legs from ``first`` on, each from its (member, feature) matrix in ``starts``."""
+    Returns the final weights, and the share of an error in each start that would reach them.
+    """
     legs, members, width = starts.shape
-    tasks = legs * members
+    by_task, lowest = starts.reshape(legs * members, width), first * members
 
     def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The row of starting weights has no patient, so it sorts before the task's samples.
-        head = next(batches)
-        weights = head["vals"][0].values.to_numpy()
-        for batch in chain([head[1:]], batches):
-            weights = rule.apply(weights, SparseRows.of(batch))
-        yield pa.record_batch({"task": head["task"][:1], "vals": nest(weights[None])})
-
-    samples = bags.where(f"leg >= {first} AND leg < {first + legs}").selectExpr(
-        f"int((leg - {first}) * {members} + model_id) AS task", "* EXCEPT (leg, model_id)"
-    )
-    started = from_arrays(
-        bags.sparkSession,
-        task=np.arange(tasks, dtype=np.int32),
-        vals=nest(starts.reshape(tasks, width)),
-    )
-    ends = (
-        samples.unionByName(started, allowMissingColumns=True)
-        .repartitionById(tasks, "task")
-        .sortWithinPartitions("patient_id")
-        .mapInArrow(advance, started.schema)
-        .toArrow()
-    )
-    return unnest(ends.sort_by("task")["vals"])[1].to_numpy().reshape(starts.shape)
-
-
-def _estimate_carry_over(
-    bags: DataFrame, leg: int, weights: np.ndarray, rule: UpdateRule
-) -> np.ndarray:
-    """Measure :meth:`UpdateRule.carry_over` on the first member's part of one leg."""
-
-    def measure(bag: pa.Table) -> pa.Table:
-        return pa.table({"row": nest(rule.carry_over(weights, SparseRows.of(bag)))})
-
-    bag = bags.where(f"leg = {leg} AND model_id = 0")
-    matrix = bag.groupBy("leg").applyInArrow(measure, "row array<float>").toArrow()
-    if not matrix:
-        return np.eye(len(weights), dtype=np.float32)
-    return unnest(matrix["row"])[1].to_numpy().reshape(len(weights), -1)
+        for task, parts in groupby(_cut_between_tasks(batches), lambda b: b["task"][0].as_py()):
+            weights, decay = by_task[task - lowest], np.zeros(width)
+            for rows in map(SparseRows.of, parts):
+                weights = rule.apply(weights, rows)
+                decay += rule.decay(weights, rows)
+            yield pa.record_batch({"task": [task], "end": nest(np.append(weights, decay)[None])})
+
+    samples = bags.where(f"task >= {lowest} AND task < {lowest + len(by_task)}")
+    found = samples.mapInArrow(advance, "task bigint, end array<double>").toArrow()
+    results = np.hstack([by_task, np.zeros_like(by_task)])
+    reported = unnest(found["end"])[1].to_numpy().reshape(len(found), 2 * width)
+    results[found["task"].to_numpy() - lowest] = reported
+    ends, decays = results[:, :width], results[:, width:]
+    return ends.reshape(starts.shape), np.exp(-decays).reshape(starts.shape)
 
 
 def ordered_ensemble(
@@ -112,28 +90,27 @@ def ordered_ensemble(
     width: int = FEATURE_WIDTH,
     *,
     leg_values: int = LEG_VALUES,
-    legs_in_flight: int | None = None,
+    legs_in_flight: int = LEGS_IN_FLIGHT,
 ) -> LinearModels:
-    """Train each member from zero on its bag. By default the cluster's size sets the lookahead."""
-    check_model_size(members * width)
+    """Train each member from zero on its bag.
+
+    A sweep has up to ``members * legs_in_flight`` tasks and no shuffle, so that product should be
+    near the number of cores. All their starting weights must fit within the size of a model.
+    """
+    if legs_in_flight < 1:
+        raise ValueError("at least one leg must be in flight")
     spark = bagged.sparkSession
-    bags, legs = _store_legs(bagged, leg_values)
-    lookahead = legs_in_flight or _affordable_legs(spark, legs, members, width)
-    done, guesses = 0, [np.zeros((members, width))]
-    for sweep in count(1):
-        in_flight = min(lookahead, legs - done)
-        starts = np.stack([guesses[min(n, len(guesses) - 1)] for n in range(in_flight)])
-        ends = _run_legs(bags, done, starts, rule)
-        # Weights change ever more slowly, so the estimate is renewed at doubling intervals.
-        if in_flight > 1 and sweep.bit_count() == 1:
-            middle = in_flight // 2
-            carry_over = _estimate_carry_over(bags, done + middle, ends[middle, 0], rule)
-
-        revised = [starts[0], ends[0]]
-        for start, end in zip(starts[1:], ends[1:]):
-            revised.append(end + (revised[-1] - start).astype(np.float32) @ carry_over)
-        moved = [not np.allclose(*pair, rtol=0, atol=SETTLED) for pair in zip(revised, starts)]
-        settled = [*moved[1:], True].index(True) + 1
-        done, guesses = done + settled, revised[settled:]
-        if done == legs:
-            return models_from_matrix(spark, guesses[0])
+    with ScratchScope(spark):
+        bags, legs = _store_legs(bagged, members, leg_values)
+        check_model_size(min(legs, legs_in_flight) * members * width)
+        done, guesses = 0, [np.zeros((members, width))]
+        while done < legs:
+            in_flight = min(legs_in_flight, legs - done)
+            starts = np.stack([guesses[min(n, len(guesses) - 1)] for n in range(in_flight)])
+            revised = [starts[0]]
+            for start, end, survives in zip(starts, *_run_legs(bags, done, starts, rule)):
+                revised.append(end + (revised[-1] - start) * survives)
+            moved = [not np.allclose(*pair, rtol=0, atol=SETTLED) for pair in zip(revised, starts)]
+            settled = [*moved[1:], True].index(True) + 1
+            done, guesses = done + settled, revised[settled:]
+    return models_from_matrix(spark, guesses[0])

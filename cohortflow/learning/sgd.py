@@ -1,6 +1,6 @@
-"""Logistic models fitted by one pass of stochastic gradient descent, one sample at a time.
+"""Logistic models fitted by one pass of stochastic gradient descent.
 
-Here shards learn side by side and their weights are averaged, so the data is read once.
+Here shards learn side by side, a small block of samples at a time, and their weights are averaged.
 :mod:`cohortflow.learning.ordered_sgd` keeps the exact order of updates instead.
 """
 
@@ -23,6 +23,8 @@ from cohortflow.workspace import run_together
 # "l2" shrinks a weight towards zero. "abs" always lowers it, and is there to reproduce models
 # that were trained that way.
 PENALTY_FORMS = {"l2": np.positive, "abs": np.abs}
+# Samples whose updates are computed from the same weights, where the order is free.
+BLOCK_SAMPLES = 32
 
 
 @dataclass(frozen=True)
@@ -50,20 +52,27 @@ class UpdateRule:
             weights[idxs] = touched + self.step_size * error * vals
         return weights
 
-    def carry_over(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:
-        """Estimate the matrix that takes a small change in starting weights to the final ones.
+    def apply_in_blocks(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:
+        """Return the weights after adding up the updates of one block of samples after another."""
+        weights, penalised = weights.copy(), PENALTY_FORMS[self.penalty_form]
+        for start in range(0, len(rows.labels), BLOCK_SAMPLES):
+            block = rows.slice(start, start + BLOCK_SAMPLES)
+            sizes = np.diff(block.offsets)
+            errors = np.repeat(block.labels - logistic(block.margins(weights)), sizes)
+            shrinkage = self.penalty / np.repeat(sizes, sizes) * penalised(weights[block.idxs])
+            np.add.at(weights, block.idxs, self.step_size * errors * block.vals - shrinkage)
+        return weights
 
-        Near ``weights``, such a change decays at the rate of the summed curvature of the updates.
+    def decay(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:
+        """Estimate, per weight, the exponent by which ``rows`` shrink a small error in it.
+
+        Near ``weights``, that is the diagonal of the summed curvature of the updates.
         """
         probabilities = logistic(rows.margins(weights))
-        bends, bounds = self.step_size * probabilities * (1 - probabilities), rows.offsets.tolist()
-        curvature = np.zeros((len(weights), len(weights)))
-        for bend, start, end in zip(bends, bounds, bounds[1:]):
-            idxs, vals = rows.idxs[start:end], rows.vals[start:end]
-            curvature[np.ix_(idxs, idxs)] += bend * np.outer(vals, vals)
-            curvature[idxs, idxs] += self.penalty / max(len(idxs), 1)
-        rates, directions = np.linalg.eigh(curvature)
-        return (directions * np.exp(-rates) @ directions.T).astype(np.float32)
+        bends = self.step_size * probabilities * (1 - probabilities)
+        shares = self.penalty / np.maximum(np.diff(rows.offsets), 1)
+        from_loss = rows._replace(vals=rows.vals**2).feature_totals(bends, len(weights))
+        return from_loss + rows._replace(vals=1.0).feature_totals(shares, len(weights))
 
 
 class SgdModel(NamedTuple):
@@ -84,7 +93,8 @@ def _shard_update(rule: UpdateRule, start: np.ndarray, shard: int, samples: pa.T
     rows = SparseRows.of(samples)
     listed = np.bincount(rows.idxs, minlength=len(start))
     positives = np.bincount(rows.idxs, np.repeat(rows.labels, np.diff(rows.offsets)), len(start))
-    return np.stack([listed * (rule.apply(start, rows) - start), listed, positives])
+    change = rule.apply_in_blocks(start, rows) - start
+    return np.stack([listed * change, listed, positives])
 
 
 def averaged_pass(samples: DataFrame, rule: UpdateRule, model: SgdModel) -> SgdModel:

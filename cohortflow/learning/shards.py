@@ -18,11 +18,12 @@ from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A shard holds about this many input values at most, which is some tens of megabytes.
-SHARD_VALUES = 3_000_000
-# Small inputs are still dealt into a few shards, as long as each gets enough rows to learn from.
-SMALL_INPUT_SHARDS = 8
-MIN_SHARD_ROWS = 128
+from cohortflow.functions.fingerprints import content_fingerprint
+
+# A shard holds about this many input values, at every size of input. Averaged models depend on it,
+# as on any hyperparameter. A few million suit a large cluster, whose tasks should last seconds.
+SHARD_VALUES_SETTING = "spark.cohortflow.shardValues"
+SHARD_VALUES = 150_000
 # At most this many shard results meet in one place, and fewer if they hold more values than this.
 FAN_IN = 64
 FAN_IN_VALUES = 2**24
@@ -89,9 +90,11 @@ class Shards:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], size_sql: str):
-        self.rows, values = rows.selectExpr("count(*)", f"coalesce(sum({size_sql}), 0)").first()
-        at_least = min(SMALL_INPUT_SHARDS, self.rows // MIN_SHARD_ROWS)
-        self._count = max(1, at_least, math.ceil(values / SHARD_VALUES))
+        extent = F.count("*"), F.expr(f"coalesce(sum({size_sql}), 0)")
+        self.rows, values, content = rows.agg(*extent, content_fingerprint(*rows.columns)).first()
+        shard_values = int(rows.sparkSession.conf.get(SHARD_VALUES_SETTING, str(SHARD_VALUES)))
+        self._count = max(1, math.ceil(values / shard_values))
+        self.fingerprint = f"{content} in {self._count} shards"
         scramble = f"xxhash64({', '.join(keys)})"
         self._blocks = (
             rows.selectExpr("*", f"int(pmod({scramble}, {self._count})) AS _shard")

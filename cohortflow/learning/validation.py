@@ -60,7 +60,10 @@ def _cross_validate(assigned: DataFrame, key: str, trials: int, width: int) -> D
 
 def kfold_cv(samples: DataFrame, folds: int = FOLDS, width: int = FEATURE_WIDTH) -> DataFrame:
     """Give the accuracy and hard-label AUC on each contiguous ``fold``, and their means."""
-    assigned = kfold_assign(samples, folds).withColumn("held_out", F.array("fold"))
+    ids = kfold_assign(samples.select("patient_id"), folds)
+    firsts = ids.where("fold > 0").groupBy("fold").min("patient_id").collect()
+    fold = sum(((F.col("patient_id") >= first).cast("int") for _, first in firsts), F.lit(0))
+    assigned = samples.withColumn("held_out", F.array(fold))
     return _cross_validate(assigned, "fold", folds, width)
 
 

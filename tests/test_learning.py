@@ -196,6 +196,8 @@ def test_gradient_steps_resume_exactly_and_ignore_layout(spark, samples, tmp_pat
     assert not weights_of(fit(samples.limit(0), "empty")).any()
     with pytest.raises(ValueError, match="other settings"):
         fit(samples, "stopped", settings=[(0.5, 0.0)])
+    with pytest.raises(ValueError, match="other settings"):
+        fit(samples.withColumn("label", 1 - samples.label), "stopped")
 
 
 def test_gradient_model_and_sweep_on_the_sample_table(spark, data_dir):
@@ -247,7 +249,10 @@ def test_a_saved_ensemble_equals_its_written_bags(spark, sample_file, tmp_path):
     options = {"with_ids": True, "num_features": WIDTH}
     out = tmp_path / "out"
     train = partial(sgd_jobs.sgd_ensemble, spark, sample_file, str(out), **options)
-    averaged = train(members=7, ordered=False)
+    averaged = sgd_jobs.averaged_sgd_ensemble(
+        spark, sample_file, sample_file, str(out), members=7, **options
+    )
+    assert averaged.first().n_train == len(SAMPLES) and averaged.first().test_auc > 0.7
     for weights in np.reshape([row[2] for row in rows_of(averaged)], (7, WIDTH)):
         assert pairwise_auc(LABELS, MATRIX @ weights) > 0.7
 
@@ -266,7 +271,30 @@ def test_a_saved_ensemble_equals_its_written_bags(spark, sample_file, tmp_path):
         sgd_jobs.model_roc(spark, f"{out}/model", sample_file, str(out))
 
 
-def test_one_averaged_pass_learns_and_uses_every_sample_once(spark, data_root, tmp_path):
+def test_a_wide_ensemble_with_legs_in_flight_equals_its_written_bags(spark, tmp_path):
+    wide = [(*rest, [idx * 450 for idx in idxs], vals) for *rest, idxs, vals in SAMPLES]
+    options = {"with_ids": True, "num_features": 5000, "leg_values": 600, "legs_in_flight": 4}
+    path = write_lines(tmp_path / "samples", as_text(wide[::-1]))
+    result = sgd_jobs.sgd_ensemble(spark, path, str(tmp_path), members=2, **options)
+    for member, rows in enumerate(np.reshape(rows_of(result), (2, 5000, 4))):
+        bag = set(map(int, lines_in(tmp_path / f"bags/model_id={member}")))
+        expected = replay([sample for sample in wide if sample[0] in bag], 5000)
+        np.testing.assert_allclose(rows[:, 2], expected, rtol=0, atol=1e-10)
+
+
+def test_held_out_roc_areas_on_the_largest_tables(spark, data_root):
+    svm = training.linear_svm(spark, str(data_root / "sf0.1")).toPandas()
+    assert pairwise_auc(svm.label, svm.margin) >= 0.78
+    scored = training.events_to_risk_model(spark, str(data_root / "sf0.1"))
+    tested = scored.where("data_split = 'test'").toPandas()
+    assert pairwise_auc(tested.label, tested.probability) >= 0.7
+
+
+@pytest.mark.parametrize("shard_values", [30_000, 3_000_000])
+def test_one_averaged_pass_learns_and_uses_every_sample_once(
+    spark, data_root, tmp_path, monkeypatch, shard_values
+):
+    monkeypatch.setattr(shards, "SHARD_VALUES", shard_values)
     fitted_on, tested = (
         brute_force.table_samples(data_root / "sf0.1", f"data_split = '{split}'")
         for split in ("train", "test")
