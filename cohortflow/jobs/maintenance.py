@@ -6,11 +6,13 @@ lines, as :func:`cohortflow.sources.deliveries.read_delivered_lines` gives them.
 """
 
 import datetime
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortflow.functions.fingerprints import content_fingerprint
 from cohortflow.operators.cohorts import death_registry
 from cohortflow.operators.features import count_events
 from cohortflow.operators.joins import lookup_join
@@ -18,22 +20,28 @@ from cohortflow.operators.timeline import observed_events
 from cohortflow.operators.visits import unmapped_roots
 from cohortflow.sources.deliveries import FEEDS, parse_feed
 from cohortflow.sources.stored import BatchLog, KeyedTable
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import ScratchScope, materialize, run_together
+
+log = logging.getLogger(__name__)
 
-# A file counts as the same delivery if its name and arrival time are the same.
 DELIVERY = ["file_name", "arrived_at"]
+# A file is loaded already if one with its name and content is, whenever either arrived.
+FILE_KEY = ["file_name", "fingerprint"]
 LINE_KEY = [*DELIVERY, "line_id"]
 FEATURE_KEY = ["patient_id", "event_id"]
 
 
-def _arrival_days(rows: DataFrame) -> list[datetime.date]:
-    return sorted(day for (day,) in rows.selectExpr("date(arrived_at)").distinct().collect())
+def _by_arrival_day(rows: DataFrame) -> DataFrame:
+    """Compute rows once, into a table from which each ``day`` can be read alone."""
+    return materialize(rows.withColumn("day", F.to_date("arrived_at")), by=["day"])
+
+
+def _days(rows: DataFrame) -> list[datetime.date]:
+    return sorted(day for (day,) in rows.select("day").distinct().collect())
 
 
-def _arrived_on(day: datetime.date) -> str:
-    """Write a day as a range of arrival times, which a Parquet scan can apply."""
-    after = day + datetime.timedelta(days=1)
-    return f"arrived_at >= TIMESTAMP_NTZ '{day}' AND arrived_at < TIMESTAMP_NTZ '{after}'"
+def _on(day: datetime.date, rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("day") == day).drop("day")
 
 
 def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
@@ -45,7 +53,12 @@ def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
     spark, columns = events.sparkSession, list(FEEDS["events"])
     store = BatchLog(spark, path)
     delivered = lines.where("feed = 'events'")
-    offered = delivered.groupBy(DELIVERY).agg(F.expr("count(*) AS line_count"))
+    offered = (
+        delivered.groupBy(DELIVERY)
+        .agg(F.expr("count(*) AS line_count"), content_fingerprint("line_text"))
+        .groupBy(*FILE_KEY, "line_count")
+        .agg(F.expr("min(arrived_at) AS arrived_at"))
+    )
     store.commit(
         0,
         events=events.selectExpr(*columns, "string(NULL) AS source_file"),
@@ -53,19 +66,32 @@ def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
         files=offered.limit(0),
     )
 
-    pending = materialize(offered.join(store.read("files"), DELIVERY, "left_anti"))
-    unloaded = lookup_join(delivered, pending, DELIVERY, "semi", reused=True)
-    accepted, rejected = parse_feed(unloaded, "events")
-    for day in map(_arrived_on, _arrival_days(pending)):
-        store.commit(
-            store.next_batch(),
-            events=accepted.where(day).selectExpr(*columns, "file_name AS source_file"),
-            quarantine=rejected.where(day),
-            files=pending.where(day),
-        )
+    with ScratchScope(spark):
+        pending = _by_arrival_day(offered.join(store.read("files"), FILE_KEY, "left_anti"))
+        unloaded = lookup_join(delivered, pending.select(DELIVERY), DELIVERY, "semi", reused=True)
+        accepted, rejected = map(_by_arrival_day, parse_feed(unloaded, "events"))
+        for day in _days(pending):
+            store.commit(
+                store.next_batch(),
+                events=_on(day, accepted).selectExpr(*columns, "file_name AS source_file"),
+                quarantine=_on(day, rejected),
+                files=_on(day, pending),
+            )
     return store
 
 
+def compact_event_store(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the batches of an event store, keeping every row and the record of loaded files.
+
+    Replaced folders that an earlier run wrote are logged and not removed; expire them with the
+    storage system's own rules. Returns the stored events.
+    """
+    store = BatchLog(spark, path)
+    for folder in store.compact():
+        log.info("no longer read: %s", folder)
+    return store.read("events").drop("batch")
+
+
 def upsert_mortality(deaths: DataFrame, lines: DataFrame, path: str) -> KeyedTable:
     """Start a registry of earliest death dates from ``deaths``, then merge notices day by day.
 
@@ -78,12 +104,14 @@ def upsert_mortality(deaths: DataFrame, lines: DataFrame, path: str) -> KeyedTab
         registry.upsert(death_registry(deaths))
     accepted, rejected = parse_feed(lines, "mortality")
     KeyedTable(spark, f"{path}/quarantine", LINE_KEY).upsert(rejected)
-    notices = materialize(accepted)
     is_news = "known IS NULL OR NOT least(death_date, known.death_date) <=> known.death_date"
-    for day in map(_arrived_on, _arrival_days(notices)):
-        known = registry.read().selectExpr("patient_id", "struct(death_date) AS known")
-        merged = death_registry(notices.where(day)).join(known, "patient_id", "left")
-        registry.upsert(merged.where(is_news).drop("known"))
+    with ScratchScope(spark):
+        notices = _by_arrival_day(accepted)
+        for day in _days(notices):
+            named = death_registry(_on(day, notices))
+            theirs = lookup_join(registry.read(), named.select("patient_id"), "patient_id", "semi")
+            known = theirs.selectExpr("patient_id", "struct(death_date) AS known")
+            registry.upsert(named.join(known, "patient_id", "left").where(is_news).drop("known"))
     return registry
 
 
@@ -97,7 +125,8 @@ def refresh_count_features(
     """Bring stored code counts from ``events`` and ``deaths`` alone to those plus ``lines``.
 
     A patient's counts depend on nobody else, so only the patients named in the deliveries are
-    recounted. Returns the changes applied, as ``old_count``, ``new_count`` and ``change_kind``.
+    recounted. Returns the changes since the starting table, as ``old_count``, ``new_count`` and
+    ``change_kind``, even if an earlier run has applied them already.
     """
     spark = events.sparkSession
     table = KeyedTable(spark, path, FEATURE_KEY)
@@ -124,21 +153,20 @@ def refresh_count_features(
         of_affected(events.select(new_events.columns)).union(new_events),
         of_affected(deaths.select(new_deaths.columns)).union(new_deaths),
     )
-    before = of_affected(table.read()).withColumnRenamed("event_count", "old_count")
-    changes = materialize(
-        before.join(recounted.withColumnRenamed("event_count", "new_count"), FEATURE_KEY, "full")
-        .fillna({"old_count": 0, "new_count": 0})
-        .where("old_count <> new_count")
-        .selectExpr(
-            "*",
-            """CASE WHEN old_count = 0 THEN 'inserted' WHEN new_count = 0 THEN 'deleted'
-                    ELSE 'updated' END AS change_kind""",
-        )
-    )
-    table.upsert(
-        changes.selectExpr(*FEATURE_KEY, "new_count AS event_count"), delete_where="event_count = 0"
+    after = materialize(recounted.withColumnRenamed("event_count", "new_count"))
+
+    def changes_since(version: int | None) -> DataFrame:
+        before = of_affected(table.read(version)).withColumnRenamed("event_count", "old_count")
+        compared = before.join(after, FEATURE_KEY, "full").fillna({"old_count": 0, "new_count": 0})
+        return compared.where("old_count <> new_count")
+
+    outstanding = changes_since(None).selectExpr(*FEATURE_KEY, "new_count AS event_count")
+    table.upsert(outstanding, delete_where="event_count = 0")
+    return changes_since(0).selectExpr(
+        "*",
+        """CASE WHEN old_count = 0 THEN 'inserted' WHEN new_count = 0 THEN 'deleted'
+                ELSE 'updated' END AS change_kind""",
     )
-    return changes
 
 
 def extend_codemap(codemap: DataFrame, diagnoses: DataFrame, path: str) -> KeyedTable:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import parse_date
+from cohortflow.functions.numbers import finite_or_null
 from cohortflow.jobs import maintenance
 from cohortflow.operators import quality
 from cohortflow.sources.deliveries import FEEDS, line_verdicts, parse_feed
@@ -81,6 +82,17 @@ def append_events(spark: SparkSession, data_dir: str, output: str | None = None)
     )
 
 
+def compact_event_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The stored events after appending the deliveries, compacting, and offering them again."""
+    output = output or run_folder(spark, "event_store")
+    events, lines = load_table(spark, data_dir, "patient_events"), _lines(spark, data_dir)
+    maintenance.append_events(events, lines, output)
+    maintenance.compact_event_store(spark, output)
+    stored = maintenance.append_events(events, lines, output).read("events")
+    finite = finite_or_null(F.col("event_value"))
+    return stored.select(*FEEDS["events"]).withColumn("event_value", finite)
+
+
 def upsert_mortality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The death registry after merging every delivered notice, and how each row changed."""
     registry = maintenance.upsert_mortality(

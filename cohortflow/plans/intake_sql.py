@@ -1,7 +1,7 @@
 """DuckDB statements of the results of :mod:`cohortflow.plans.intake`."""
 
 from cohortflow.plans.cohorts_sql import CATEGORY
-from cohortflow.plans.features_sql import EVENT_COUNTS, observed_events_of
+from cohortflow.plans.features_sql import EVENT_COUNTS, OBSERVED_EVENTS, observed_events_of
 from cohortflow.plans.samples_sql import number_in
 from cohortflow.plans.visits_sql import BUILD_CODEMAP
 
@@ -95,6 +95,11 @@ APPEND_EVENTS = f"""
            count(DISTINCT patient_id) AS patients
     FROM (FROM patient_events UNION ALL BY NAME FROM ({READ_EVENTS})) GROUP BY ALL"""
 
+COMPACT_EVENT_STORE = f"""
+    SELECT patient_id, event_id, event_description, event_date,
+           CASE WHEN isfinite(event_value) THEN event_value END AS event_value
+    FROM (FROM patient_events UNION ALL BY NAME FROM ({READ_EVENTS}))"""
+
 UPSERT_MORTALITY = f"""
     SELECT merged.*, CASE WHEN known.patient_id IS NULL THEN 'inserted'
                           WHEN merged.death_date IS DISTINCT FROM known.death_date THEN 'updated'
@@ -123,3 +128,26 @@ EXTEND_CODEMAP = f"""
     SELECT icd_root,
            (SELECT max(idx) FROM icd_code_map) + row_number() OVER (ORDER BY first_row_id), true
     FROM ({BUILD_CODEMAP}) ANTI JOIN icd_code_map USING (icd_root)"""
+
+RISKS_AROUND_DELIVERIES = f"""
+    WITH every_event AS (FROM patient_events UNION ALL BY NAME FROM ({READ_EVENTS})),
+    every_death AS (FROM mortality_events UNION ALL BY NAME FROM ({READ_MORTALITY})),
+    observed AS (
+        SELECT false AS delivered, * FROM ({OBSERVED_EVENTS})
+        UNION ALL SELECT true, * FROM ({observed_events_of("every_event", "every_death")})),
+    cells AS (
+        SELECT delivered, patient_id, label, idx,
+               sum(CASE WHEN event_id LIKE 'LAB%' THEN 1 ELSE event_value END) AS amount
+        FROM observed JOIN event_feature_map USING (event_id)
+        WHERE {CATEGORY} IS NOT NULL GROUP BY ALL),
+    risks AS (
+        SELECT delivered, patient_id,
+               1 / (1 + exp(-sum(coalesce(weight, 0) * amount / top))) AS risk
+        FROM cells
+        JOIN (SELECT idx, max(amount) AS top FROM cells WHERE NOT delivered GROUP BY idx)
+            USING (idx)
+        LEFT JOIN (FROM linear_weights WHERE model_id = 0) USING (idx)
+        WHERE label = 0 AND top <> 0 GROUP BY ALL)
+    SELECT patient_id, max(risk) FILTER (NOT delivered) AS old_risk,
+           max(risk) FILTER (delivered) AS new_risk
+    FROM risks GROUP BY ALL"""

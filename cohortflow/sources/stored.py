@@ -17,6 +17,8 @@ from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import run_together
 
 SNAPSHOT_EVERY = 16
+# In a marker, beside the schemas: the oldest batch that no compaction has replaced.
+_FIRST_LIVE = "_first_live"
 
 
 class BatchLog:
@@ -36,21 +38,46 @@ class BatchLog:
 
     def commit(self, batch: int, **tables: DataFrame) -> None:
         """Append rows to each named table, unless the batch is already committed."""
-        if self.has(batch):
-            return
-        writes = [
-            partial(write_folder, rows, self._folder(name, batch)) for name, rows in tables.items()
-        ]
-        run_together(self.spark, writes)
+        if not self.has(batch):
+            self._write(batch, tables, first_live=self._live_batches().start)
+
+    def compact(self) -> list[str]:
+        """Replace all batches by one new batch, with files sized by the data that they hold.
+
+        A stop leaves the old batches in force. Of the replaced folders, those that this run wrote
+        are removed. The others are returned: nothing reads them any more.
+        """
+        live = self._live_batches()
+        if len(live) < 2:
+            return []
+        names = self._described(live[-1]).keys() - {_FIRST_LIVE}
+        tables = {name: self.read(name, live).drop("batch").hint("rebalance") for name in names}
+        self._write(live.stop, tables, first_live=live.stop)
+        replaced = [self._folder(name, batch) for name in sorted(names) for batch in live]
+        return [folder for folder in replaced if not files.remove_own_folder(self.spark, folder)]
+
+    def _write(self, batch: int, tables: dict[str, DataFrame], first_live: int) -> None:
+        def write(name: str) -> None:
+            files.make_own_folder(self.spark, self._folder(name, batch))
+            write_folder(tables[name], self._folder(name, batch))
+
+        run_together(self.spark, [partial(write, name) for name in tables])
         schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        files.publish_json(self.spark, self._marker(batch), schemas)
+        files.publish_json(self.spark, self._marker(batch), {**schemas, _FIRST_LIVE: first_live})
+
+    def _described(self, batch: int) -> dict:
+        return files.read_json(self.spark, self._marker(batch))
+
+    def _live_batches(self) -> range:
+        stop = self.next_batch()
+        return range(self._described(stop - 1).get(_FIRST_LIVE, 0) if stop else 0, stop)
 
     def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
         """Scan a table's committed rows, or those of some batches, with their ``batch``."""
-        batches = range(self.next_batch()) if batches is None else batches
+        batches = self._live_batches() if batches is None else batches
         if not batches:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        schema = StructType.fromJson(files.read_json(self.spark, self._marker(batches[-1]))[table])
+        schema = StructType.fromJson(self._described(batches[-1])[table])
         return (
             self.spark.read.schema(schema.add("batch", "long"))
             .option("basePath", f"{self.path}/{table}")

@@ -1,11 +1,23 @@
 """Stored tables end up the same after replays and after stops."""
 
+import os
+
 import pytest
 
+from cohortflow import schemas
+from cohortflow.jobs import maintenance
 from cohortflow.jobs.maintenance import FEATURE_KEY, LINE_KEY
 from cohortflow.plans import features_sql, intake, intake_sql
+from cohortflow.sources.deliveries import read_delivered_lines
 from cohortflow.sources.stored import BatchLog, KeyedTable
-from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_publishing
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    stop_before_publishing,
+    write_lines,
+)
 
 
 @pytest.mark.parametrize(
@@ -49,7 +61,7 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
         intake.refresh_count_features(spark, awkward_dir, str(tmp_path))
     changes = intake.refresh_count_features(spark, awkward_dir, str(tmp_path))
     assert {row[-1] for row in rows_of(changes)} == {"inserted", "updated", "deleted"}
-    assert intake.refresh_count_features(spark, awkward_dir, str(tmp_path)).isEmpty()
+    assert_same_rows(intake.refresh_count_features(spark, awkward_dir, str(tmp_path)), changes)
     rebuilt = f"""
         WITH e AS (FROM patient_events UNION ALL BY NAME FROM ({intake_sql.READ_EVENTS})),
              d AS (FROM mortality_events UNION ALL BY NAME FROM ({intake_sql.READ_MORTALITY}))
@@ -57,3 +69,22 @@ def test_refreshed_features_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
         FROM ({features_sql.observed_events_of("e", "d")}) GROUP BY ALL"""
     stored = KeyedTable(spark, str(tmp_path), FEATURE_KEY).read()
     assert_same_rows(stored, run_sql(awkward_dir, rebuilt))
+
+
+def test_a_file_is_known_by_name_and_content_even_after_compaction(spark, tmp_path):
+    def load():
+        lines = read_delivered_lines(spark, f"{tmp_path}/in", "events")
+        return maintenance.append_events(spark.createDataFrame([], schemas.EVENTS), lines, path)
+
+    path, made_up = f"{tmp_path}/store", ["1,LAB1,,2020-01-01,1", "2,LAB1,,2020-01-02,1"]
+    delivered = write_lines(tmp_path / "in/a.csv", made_up)
+    store = load()
+    with stop_before_publishing("_commits/2"), pytest.raises(Stopped):
+        maintenance.compact_event_store(spark, path)
+    assert store.read("events").count() == 2
+    assert len(maintenance.compact_event_store(spark, path).inputFiles()) == 1
+    assert [folder.name for folder in tmp_path.glob("store/events/*")] == ["batch=2"]
+
+    os.utime(delivered, (10**9, 10**9))
+    write_lines(tmp_path / "in/resent.csv", made_up)
+    assert rows_of(load().read("events").select("patient_id")) == [(1,), (1,), (2,), (2,)]
