@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.neural.checkpoints import load_checkpoint
 from cohortflow.neural.networks import signal_network
-from cohortflow.operators.visits import SUBJECT
+from cohortflow.sources.deliveries import FEEDS
+from cohortflow.sources.extracts import open_event_log, open_feature_map
 from cohortflow.sources.models import load_model, load_models
 from cohortflow.sources.stored import BatchLog, KeyedTable
 from cohortflow.sources.tables import load_table
-from cohortflow.streaming import models, records, sources
+from cohortflow.streaming import models, records, risk, sources
 from cohortflow.streaming.sources import FILES_PER_BATCH
 
 
@@ -80,7 +81,36 @@ def stream_visit_sequences(
     arriving = sources.stream_table(spark, admissions, "admissions", files_per_batch)
     at_rest = [load_table(spark, data_dir, table) for table in ("diagnoses_icd", "icd_code_map")]
     records.track_visit_sequences(arriving, *at_rest, output, every).awaitTermination()
-    return KeyedTable(spark, output, SUBJECT).read()
+    return records.stored_visit_sequences(spark, output)
+
+
+def deliveries_to_risk(
+    spark: SparkSession,
+    history: str,
+    deliveries: str,
+    model: str,
+    output: str,
+    *,
+    landing_table: bool = False,
+    files_per_batch: int = FILES_PER_BATCH,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep living patients' risk under a saved model current; give it before and after deliveries.
+
+    ``history`` holds the events, deaths and feature map. ``deliveries`` has raw CSV in the folders
+    ``events`` and ``mortality`` or, with ``landing_table``, Parquet files of captured lines.
+    """
+    if landing_table:
+        lines = sources.stream_table(spark, deliveries, "landing_lines", files_per_batch)
+    else:
+        feeds = (
+            sources.stream_delivered_lines(spark, f"{deliveries}/{feed}", feed, files_per_batch)
+            for feed in FEEDS
+        )
+        lines = DataFrame.union(*feeds)
+    at_rest = *open_event_log(spark, history), open_feature_map(spark, history)
+    risk.track_risks(lines, *at_rest, load_model(spark, model), output, every).awaitTermination()
+    return risk.risk_changes(spark, output)
 
 
 def stream_score(

@@ -18,6 +18,9 @@ RollUp = Callable[[Column], Column]
 STAY = ["data_split", "hadm_id"]
 SUBJECT = ["data_split", "subject_id"]
 BATCH_SIZE = 32
+# Long lists are sorted in pieces of at most so many elements, and joined only at the end.
+PIECE_DIAGNOSES = 65_536
+PIECE_VISITS = 1024
 
 
 def _code_usage(diagnoses: DataFrame, roll_up: RollUp) -> DataFrame:
@@ -72,15 +75,24 @@ def _index_diagnoses(diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp)
     return lookup_join(rooted, codemap.select("icd_root", "idx"), "icd_root", "left")
 
 
+def _joined(lists: str) -> Column:
+    return F.expr(f"flatten(sort_array(collect_list(struct(piece, {lists}))).{lists}) AS {lists}")
+
+
 def encode_visits(
     admissions: DataFrame, diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
 ) -> DataFrame:
-    """Add each admission's ``codes`` in file order with repeats, and how many were ``dropped``."""
+    """Add each admission's ``codes`` in file order with repeats, and how many were ``dropped``.
+
+    Diagnoses are sorted in ranges of ``row_id``, so a huge stay is spread over many tasks.
+    """
     in_file_order = "sort_array(collect_list(if(idx IS NULL, NULL, struct(row_id, idx))))"
     stays = (
         _index_diagnoses(diagnoses, codemap, roll_up)
-        .groupBy(STAY)
+        .groupBy(*STAY, F.expr(f"row_id DIV {PIECE_DIAGNOSES} AS piece"))
         .agg(F.expr(f"{in_file_order}.idx AS codes"), F.expr("count_if(idx IS NULL) AS dropped"))
+        .groupBy(STAY)
+        .agg(_joined("codes"), F.expr("sum(dropped) AS dropped"))
     )
     return admissions.join(stays, STAY, "left").withColumns(
         {"codes": F.expr("coalesce(codes, array())"), "dropped": F.expr("coalesce(dropped, 0)")}
@@ -92,15 +104,21 @@ def multi_hot_visits(
 ) -> DataFrame:
     """Add ``hot_idxs``, the ascending positions that are 1 in each admission's vector.
 
-    Repeats collapse before the shuffle, so a stay never outgrows the code map.
+    Repeats collapse before the shuffle, so a stay never outgrows the code map. ``dropped`` counts
+    the diagnoses that the map lacks.
     """
     stays = (
         _index_diagnoses(diagnoses, codemap, roll_up)
         .groupBy(STAY)
-        .agg(F.expr("sort_array(collect_set(idx)) AS hot_idxs"))
+        .agg(
+            F.expr("sort_array(collect_set(idx)) AS hot_idxs"),
+            F.expr("count_if(idx IS NULL) AS dropped"),
+        )
     )
-    return admissions.join(stays, STAY, "left").withColumn(
-        "hot_idxs", F.expr("coalesce(hot_idxs, array())")
+    return (
+        admissions.join(stays, STAY, "left")
+        .withColumn("hot_idxs", F.expr("coalesce(hot_idxs, array())"))
+        .fillna({"dropped": 0})
     )
 
 
@@ -117,15 +135,25 @@ def visits_in_time_order(codes: str) -> Column:
     return F.expr(f"sort_array(collect_list({visit})).{codes}")
 
 
-def visit_sequences(visits: DataFrame, codes: str = "codes") -> DataFrame:
-    """Give each subject's ``visit_count`` and ``visits``, one list of codes per admission.
+def sequence_pieces(visits: DataFrame, codes: str = "codes") -> DataFrame:
+    """Gather visits that have a ``visit_no`` into bounded lists, numbered by ``piece`` from 0."""
+    return visits.groupBy(*SUBJECT, F.expr(f"(visit_no - 1) DIV {PIECE_VISITS} AS piece")).agg(
+        F.expr(f"sort_array(collect_list(struct(visit_no, {codes}))).{codes} AS visits")
+    )
+
+
+def join_pieces(pieces: DataFrame) -> DataFrame:
+    """Give each subject's ``visit_count`` and all ``visits``, keeping the subject's own columns.
 
-    A row holds a whole history, as sequence files must. The networks read histories in bounded
-    pieces instead; see :mod:`cohortflow.neural.histories`.
+    A row holds a whole history, so this should be the last step.
     """
-    return visits.groupBy(SUBJECT).agg(
-        F.expr("count(*) AS visit_count"), visits_in_time_order(codes).alias("visits")
-    )
+    own = [column for column in pieces.columns if column not in ("piece", "visits")]
+    return pieces.groupBy(own).agg(F.expr("sum(size(visits)) AS visit_count"), _joined("visits"))
+
+
+def visit_sequences(visits: DataFrame, codes: str = "codes") -> DataFrame:
+    """Give each subject's ``visit_count`` and ``visits``, from visits that have a ``visit_no``."""
+    return join_pieces(sequence_pieces(visits, codes))
 
 
 def attach_labels(subjects: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -173,24 +201,31 @@ def feature_dimension(
     )
 
 
-def pad_visit_batches(sequences: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+def pad_visit_batches(
+    visits: DataFrame, codes: str = "hot_idxs", batch_size: int = BATCH_SIZE
+) -> DataFrame:
     """Cut each split into batches by subject, longest sequence first, and pad to that length.
 
-    Adds ``batch_id``, ``batch_pos`` and ``padded``, which ends in empty visits.
+    Takes visits that have a ``visit_no``, and gives each subject's ``visit_count``, ``batch_id``,
+    ``batch_pos`` and ``padded``, which ends in empty visits. Batches are planned on counts alone.
     """
-    batched = number_rows(sequences, "subject_no", ["subject_id"], within=["data_split"])
+    counts = visits.groupBy(SUBJECT).agg(F.expr("count(*) AS stays"))
     longest_first = Window.partitionBy("data_split", "batch_id").orderBy(
-        F.desc("visit_count"), "subject_id"
+        F.desc("stays"), "subject_id"
     )
-    padding = "array_repeat(array(), int(batch_length - visit_count))"
-    return (
-        batched.withColumn("batch_id", F.expr(f"subject_no DIV {batch_size}"))
+    places = (
+        number_rows(counts, "subject_no", ["subject_id"], within=["data_split"])
+        .withColumn("batch_id", F.expr(f"subject_no DIV {batch_size}"))
         .withColumns(
             {
                 "batch_pos": F.row_number().over(longest_first) - 1,
-                "batch_length": F.first("visit_count").over(longest_first),
+                "missing": F.first("stays").over(longest_first) - F.col("stays"),
             }
         )
-        .withColumn("padded", F.expr(f"concat(visits, {padding})"))
-        .drop("subject_no", "batch_length", "visits")
+    )
+    return (
+        visit_sequences(visits, codes)
+        .join(places, SUBJECT)
+        .withColumn("padded", F.expr("concat(visits, array_repeat(array(), int(missing)))"))
+        .drop("subject_no", "stays", "missing", "visits")
     )

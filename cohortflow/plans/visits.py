@@ -15,6 +15,10 @@ def _coded_stays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return *load_stays(spark, data_dir), load_table(spark, data_dir, "icd_code_map")
 
 
+def _numbered_stays(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return number_visits(spark, data_dir), *_coded_stays(spark, data_dir)[1:]
+
+
 def icd9_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each diagnosis code's main digits, and how often the code and that root are used."""
     return visits.rollup_counts(load_table(spark, data_dir, "diagnoses_icd"))
@@ -42,15 +46,14 @@ def number_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encode_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each admission's place in its subject's history, and its diagnoses under the code map."""
-    _, diagnoses, codemap = _coded_stays(spark, data_dir)
-    return visits.encode_visits(number_visits(spark, data_dir), diagnoses, codemap).select(
+    return visits.encode_visits(*_numbered_stays(spark, data_dir)).select(
         "hadm_id", "subject_id", "data_split", "visit_no", "codes", "dropped"
     )
 
 
 def visit_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each subject's visits in time order, under the supplied code map."""
-    return visits.visit_sequences(visits.encode_visits(*_coded_stays(spark, data_dir)))
+    return visits.visit_sequences(visits.encode_visits(*_numbered_stays(spark, data_dir)))
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +91,7 @@ def multi_hot_visits(spark: SparkSession, data_dir: str, output: str | None = No
 
 def pad_visit_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visit sequences in batches of 32, longest first and padded to the batch's length."""
-    encoded = visits.multi_hot_visits(*_coded_stays(spark, data_dir))
-    return visits.pad_visit_batches(visits.visit_sequences(encoded, "hot_idxs")).selectExpr(
+    encoded = visits.multi_hot_visits(*_numbered_stays(spark, data_dir))
+    return visits.pad_visit_batches(encoded).selectExpr(
         *visits.SUBJECT, "batch_id", "batch_pos", "int(visit_count) AS visit_count", "padded"
     )

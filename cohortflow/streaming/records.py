@@ -1,7 +1,7 @@
 """Patient records kept current from streams.
 
 Clinical rows can arrive years late and must still count, so there is no watermark. The state is
-one row per patient or subject, and each batch is pre-aggregated before it is shuffled to it.
+at most a row per patient, and each batch is pre-aggregated before it is shuffled to it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from cohortflow.operators import timeline, visits
 from cohortflow.operators.joins import lookup_join
 from cohortflow.sources.deliveries import parse_feed
-from cohortflow.sources.stored import BatchLog
+from cohortflow.sources.stored import BatchLog, KeyedTable
 from cohortflow.streaming.sinks import append_batches, upsert_changes
 
 
@@ -80,18 +80,21 @@ def track_visit_sequences(
     output: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each subject's encoded visits in time order, keyed by split and subject.
+    """Encode each arriving admission once, and upsert it into a table keyed by split and stay.
 
-    The state lists only each subject's stays. A batch picks the changed subjects' diagnoses out of
-    the table at rest, which is therefore scanned but not shuffled.
+    A batch changes a sequence by storing just its new visits, so the stream has no state and a
+    long history costs nothing. The diagnoses at rest are scanned but not shuffled.
     """
 
-    def encode(changed: DataFrame) -> DataFrame:
-        stays = changed.selectExpr(*visits.SUBJECT, "inline(stays)")
-        theirs = lookup_join(diagnoses, stays, visits.STAY, "semi")
-        return visits.visit_sequences(visits.encode_visits(stays, theirs, codemap))
+    def encode(stays: DataFrame) -> DataFrame:
+        theirs = lookup_join(diagnoses, stays.select(visits.STAY), visits.STAY, "semi")
+        return visits.encode_visits(stays, theirs, codemap).drop("dropped")
 
-    admitted = admissions.groupBy(visits.SUBJECT).agg(
-        F.expr("collect_list(struct(hadm_id, admittime)) AS stays")
-    )
-    return upsert_changes(admitted, output, visits.SUBJECT, every, encode)
+    stays = admissions.select(*visits.SUBJECT, "hadm_id", "admittime")
+    return upsert_changes(stays, output, visits.STAY, every, encode)
+
+
+def stored_visit_sequences(spark: SparkSession, output: str) -> DataFrame:
+    """Give each subject's visits, as :func:`track_visit_sequences` has them, in time order."""
+    stays = KeyedTable(spark, output, visits.STAY).read()
+    return visits.visit_sequences(visits.number_visits(stays))

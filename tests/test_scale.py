@@ -8,11 +8,18 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators import visits
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
 from cohortflow.plans import cohorts, features, samples, scoring
 from cohortflow.sources import files
-from cohortflow.workspace import materialize, run_together, shared_folder
+from cohortflow.workspace import (
+    ScratchScope,
+    frees_scratch,
+    materialize,
+    run_together,
+    shared_folder,
+)
 from tests.support import NO_BROADCASTS, assert_same_rows, rows_of, settings, write_lines
 
 
@@ -123,6 +130,51 @@ def test_features_and_linear_scores_stay_in_the_jvm(spark, data_dir, capsys, pla
     assert not [word for word in ("Python", "NestedLoop", "SinglePartition") if word in text]
 
 
+@pytest.mark.parametrize("plan", [scoring.score_linear, scoring.score_ensemble])
+def test_linear_scores_need_no_join_or_aggregate(spark, data_dir, capsys, plan):
+    assert not re.search("Join|Aggregate", plan_of(plan(spark, data_dir), capsys))
+
+
+def test_features_are_exported_in_order(spark, data_dir):
+    keys = [row[:2] for row in features.sort_features(spark, data_dir).collect()]
+    assert keys == sorted(keys)
+
+
+def test_a_hot_subject_and_a_hot_stay_are_sorted_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(visits, "PIECE_VISITS", 7)
+    monkeypatch.setattr(visits, "PIECE_DIAGNOSES", 10)
+    rows = spark.range(300).selectExpr("id", "'train' AS data_split", "if(id % 3 = 0, 0, id) hot")
+    admissions = rows.selectExpr(
+        "data_split", "id AS hadm_id", "hot AS subject_id", "timestamp_seconds(-id) AS admittime"
+    )
+    diagnoses = rows.selectExpr("*", "id AS row_id", "hot AS hadm_id", "string(id) AS icd9_code")
+    codemap = rows.selectExpr("string(id) AS icd_root", "299 - id AS idx")
+    encoded = visits.encode_visits(visits.number_visits(admissions), diagnoses, codemap)
+    pieces = materialize(visits.sequence_pieces(encoded))
+    assert pieces.selectExpr("max(size(visits))").first()[0] == 7
+    hot = visits.join_pieces(pieces).where("subject_id = 0").first()
+    assert (hot.visit_count, hot.visits) == (100, [[]] * 99 + [list(range(299, 0, -3))])
+
+
+def test_a_job_frees_all_scratch_but_that_of_its_result(spark):
+    made = []
+
+    @frees_scratch
+    def job(session):
+        made.extend(run_together(session, [lambda: materialize(session.range(5))]))
+        return materialize(made[0].where("id < 3"))
+
+    with ScratchScope(spark) as outer:
+        assert job(spark).count() == 3 and len(outer.folders) == 1
+        assert not any(files.exists(spark, path) for path in made[0].inputFiles())
+    assert not outer.folders
+
+
+def test_a_folder_that_another_run_made_is_never_removed(spark, tmp_path):
+    assert not files.make_own_folder(spark, str(tmp_path))
+    assert not files.remove_own_folder(spark, str(tmp_path)) and tmp_path.exists()
+
+
 def test_intermediate_tables_go_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir")
     assert all(folder in file for file in materialize(spark.range(3)).inputFiles())

@@ -10,12 +10,18 @@ from cohortflow.jobs import streams
 from cohortflow.learning.linear import ensemble_members, single_model
 from cohortflow.neural.checkpoints import latest_checkpoint
 from cohortflow.neural.networks import signal_network
-from cohortflow.operators.visits import SUBJECT
-from cohortflow.plans import cohorts_sql, features_sql, networks, scoring_sql, visits_sql
+from cohortflow.plans import (
+    cohorts_sql,
+    features_sql,
+    intake_sql,
+    networks,
+    scoring_sql,
+    visits_sql,
+)
 from cohortflow.sources.models import load_models
 from cohortflow.sources.stored import BatchLog, KeyedTable
 from cohortflow.sources.tables import load_table
-from cohortflow.streaming import models, records, sources
+from cohortflow.streaming import models, records, risk, sources
 from tests import brute_force
 from tests.support import assert_same_rows, rows_of, run_sql, stop_before_publishing, write_lines
 
@@ -102,10 +108,19 @@ def test_visit_sequences(spark, awkward_dir, arriving, out):
     at_rest = [load_table(spark, awkward_dir, name) for name in ("diagnoses_icd", "icd_code_map")]
     admissions = arriving("admissions")
     run_with_stops(lambda path: records.track_visit_sequences(admissions, *at_rest, path), out)
-    stored = KeyedTable(spark, str(out), SUBJECT).read()
+    stored = records.stored_visit_sequences(spark, str(out))
     assert_same_rows(stored, run_sql(awkward_dir, visits_sql.VISIT_SEQUENCES))
 
 
+def test_risks_follow_the_deliveries(spark, awkward_dir, arriving, out):
+    names = ("patient_events", "mortality_events", "event_feature_map", "linear_weights")
+    *at_rest, weights = (load_table(spark, awkward_dir, name) for name in names)
+    lines, model = arriving("landing_lines"), single_model(weights)
+    run_with_stops(lambda path: risk.track_risks(lines, *at_rest, model, path), out)
+    expected = run_sql(awkward_dir, intake_sql.RISKS_AROUND_DELIVERIES)
+    assert_same_rows(risk.risk_changes(spark, str(out)), expected)
+
+
 def test_sample_scores(spark, awkward_dir, sample_lines, out):
     weights = load_table(spark, awkward_dir, "linear_weights")
     saved = single_model(weights), ensemble_members(weights)
@@ -168,5 +183,6 @@ def test_online_training_applies_each_sample_once(spark, tmp_path, out):
     assert positives.tolist() == [sum(s[1] for s in applied if idx in s[2]) for idx in range(12)]
     matrix, labels = brute_force.dense(samples[1::3], 12)
     assert brute_force.pairwise_auc(labels, matrix @ weights) > 0.75
+    assert np.logaddexp(0, (1 - 2 * labels) * (matrix @ weights)).mean() < np.log(2)
     saved = load_models(spark, f"{out}/models/2")
     assert [row[-1] for row in rows_of(saved.weights)] == weights.tolist()
