@@ -7,7 +7,17 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from cohortflow.jobs import classifiers, networks, reports, risk, samples, sequences, sgd, streams
+from cohortflow.jobs import (
+    classifiers,
+    maintenance,
+    networks,
+    reports,
+    risk,
+    samples,
+    sequences,
+    sgd,
+    streams,
+)
 from cohortflow.plans.catalogue import all_plans
 from cohortflow.session import build_session
 
@@ -24,16 +34,22 @@ JOBS = (
     classifiers.shuffle_cv,
     sgd.sgd_train,
     sgd.sgd_ensemble,
+    sgd.averaged_sgd_ensemble,
     sgd.model_roc,
     sgd.ensemble_roc,
     networks.seizure_train,
     networks.visit_gru_train,
+    networks.train_from_sequences,
+    networks.apply_seizure_network,
+    networks.apply_visit_network,
+    maintenance.compact_event_store,
     risk.events_to_risk_model,
     risk.events_to_ensemble,
     streams.stream_ingest_events,
     streams.stream_patient_summary,
     streams.stream_index_dates,
     streams.stream_visit_sequences,
+    streams.deliveries_to_risk,
     streams.stream_score,
     streams.stream_score_signals,
     streams.stream_model_metrics,

@@ -1,28 +1,31 @@
-"""Training networks end to end. A stopped job resumes when it is rerun with the same output.
+"""Training networks end to end, and applying what was trained to new files.
 
-Each job's ``output`` receives ``epochs`` (training state), ``history`` (loss and accuracy per
-epoch, as CSV) and ``best/weights`` (the checkpoint to serve).
+A training job's ``output`` receives ``epochs`` (training state), ``history`` (loss and accuracy per
+epoch, as CSV) and ``best`` (the model to serve). Rerun with the same output and data, it resumes;
+with other data it is refused before it changes anything.
 """
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.jobs.sequences import fit_codemap
+from cohortflow.jobs.sequences import load_codemap, load_pieces, save_codemap
 from cohortflow.neural import histories
 from cohortflow.neural.checkpoints import Checkpoint, load_checkpoint, save_checkpoint
 from cohortflow.neural.inference import score_signals
-from cohortflow.neural.networks import signal_network, visit_network
+from cohortflow.neural.networks import SIGNAL_NETWORKS, signal_network, visit_network
 from cohortflow.neural.training import Trained, train_network
 from cohortflow.operators import visits
 from cohortflow.operators.metrics import confusion_matrix
-from cohortflow.operators.signals import labelled_segments, unusable_segments
+from cohortflow.operators.signals import complete_segments, labelled_segments, unusable_segments
 from cohortflow.schemas import SIGNAL_CLASSES
+from cohortflow.sources import delimited, files
 from cohortflow.sources.delimited import read_signal_splits, write_delimited
 from cohortflow.sources.exports import write_death_probabilities
 from cohortflow.sources.extracts import open_visit_tables
-from cohortflow.workspace import materialize
+from cohortflow.workspace import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
@@ -67,6 +70,51 @@ def seizure_train(
     return matrix.withColumn("best_epoch", F.lit(best.epoch_no))
 
 
+def _complete_folder(spark: SparkSession, path: str) -> str:
+    if not files.exists(spark, f"{path}/_SUCCESS"):
+        raise FileNotFoundError(f"{path} is missing or was not completely saved")
+    return path
+
+
+@frees_scratch
+def apply_seizure_network(spark: SparkSession, model: str, segments: str, output: str) -> DataFrame:
+    """Classify recordings with the network that ``seizure_train`` saved in the folder ``model``.
+
+    The CSV files lead with ``segment_id`` and need no ``y``. Each complete recording's class and
+    probabilities go to ``predictions``, and the number of others per reason to ``skipped``.
+    """
+    weights = _complete_folder(spark, f"{model}/best/weights")
+    names = [row.network for row in spark.read.parquet(weights).select("network").take(1)]
+    if not names or names[0] not in SIGNAL_NETWORKS:
+        raise ValueError(f"{weights} holds no EEG network")
+    saved = load_checkpoint(spark, weights, signal_network(names[0]))
+    recordings = delimited.read_signals(spark, segments, with_ids=True)
+    skipped = unusable_segments(recordings, labelled=False)
+    write_delimited(skipped.groupBy("reason").count(), f"{output}/skipped", header=True)
+    log.warning("skipped %d segments", skipped.count())
+    shares = (f"probabilities[{n}] AS p{n}" for n in range(len(SIGNAL_CLASSES)))
+    scored = score_signals(complete_segments(recordings), saved)
+    result = materialize(scored.selectExpr("segment_id", "predicted_class", *shares))
+    write_delimited(result, f"{output}/predictions", header=True)
+    return result
+
+
+def _train_and_test(
+    pieces: DataFrame, outcomes: DataFrame, codemap: DataFrame, output: str, epochs: int, seed: int
+) -> tuple[Trained, DataFrame]:
+    """Train, publish the best weights with their code map, and score the test subjects."""
+    network = visit_network(max(visits.codemap_width(codemap), 1))
+    trained = histories.train_on_histories(
+        network, pieces, outcomes, f"{output}/epochs", epochs=epochs, seed=seed
+    )
+    save_codemap(codemap, f"{output}/best/codemap")
+    best = _publish(pieces.sparkSession, trained, output)
+    tested = materialize(histories.score_visits(pieces.where("data_split = 'test'"), best))
+    write_death_probabilities(tested, f"{output}/predictions")
+    return trained, tested
+
+
+@frees_scratch
 def visit_gru_train(
     spark: SparkSession, input_folder: str, output: str, *, epochs: int = 5, seed: int = 1
 ) -> DataFrame:
@@ -75,18 +123,76 @@ def visit_gru_train(
     The code map is saved to ``best/codemap`` and the probabilities to ``predictions``.
     """
     admissions, diagnoses, outcomes = open_visit_tables(spark, input_folder)
-    codemap = fit_codemap(diagnoses, f"{output}/best/codemap")
-    network = visit_network(max(visits.codemap_width(codemap), 1))
+    codemap = materialize(visits.build_codemap(diagnoses.where("data_split = 'train'")))
     pieces = histories.cut_histories(visits.multi_hot_visits(admissions, diagnoses, codemap))
-    trained = histories.train_on_histories(
-        network, pieces, outcomes, f"{output}/epochs", epochs=epochs, seed=seed
+    trained, tested = _train_and_test(pieces, outcomes, codemap, output, epochs, seed)
+    return visits.attach_labels(tested, outcomes).selectExpr(
+        "subject_id",
+        "label",
+        "visit_count",
+        "probability",
+        f"{trained.best.epoch_no} AS best_epoch",
     )
-    best = _publish(spark, trained, output)
-    scored = histories.score_visits(pieces.where("data_split = 'test'"), best)
+
+
+def train_from_sequences(
+    spark: SparkSession, dataset: str, output: str, *, epochs: int = 5, seed: int = 1
+) -> DataFrame:
+    """Train the mortality network from the folder that ``sequence_dataset`` wrote, and no other.
+
+    ``output`` is filled as by ``visit_gru_train``. Returns each validation subject's death
+    ``probability`` after every epoch, with ``is_best`` on the rows of the epoch that was kept.
+    """
+    stored = load_pieces(spark, dataset)
+    # A visit's place in its stored history stands in for its time and id.
+    stays = stored.selectExpr(*visits.SUBJECT, "piece", "posexplode(visits)").selectExpr(
+        *visits.SUBJECT,
+        "shiftleft(piece, 32) + pos AS hadm_id",
+        "CAST(NULL AS timestamp_ntz) AS admittime",
+        "sort_array(array_distinct(col)) AS hot_idxs",
+    )
+    outcomes = stored.where("piece = 0").selectExpr(
+        *visits.SUBJECT, "piece AS row_id", "label AS mortality"
+    )
+    pieces, codemap = histories.cut_histories(stays), load_codemap(spark, f"{dataset}/codemap")
+    trained, _ = _train_and_test(pieces, outcomes, codemap, output, epochs, seed)
+    held_out = pieces.where("data_split = 'validation'")
+    by_epoch = (
+        histories.score_visits(held_out, trained.after_epoch(n)).withColumn("epoch_no", F.lit(n))
+        for n in range(epochs)
+    )
+    scored = materialize(reduce(DataFrame.union, by_epoch))
+    return visits.attach_labels(scored, outcomes).selectExpr(
+        "epoch_no",
+        "subject_id",
+        "label",
+        "visit_count",
+        "probability",
+        f"epoch_no = {trained.best.epoch_no} AS is_best",
+    )
+
+
+@frees_scratch
+def apply_visit_network(spark: SparkSession, model: str, stays: str, output: str) -> DataFrame:
+    """Score a visit folder with the network and code map that training saved in ``model``.
+
+    Outcome files are not needed. ``output`` receives a CSV folder of probabilities per split.
+    Returns each subject's ``visit_count``, ``unknown_codes`` and death ``probability``.
+    """
+    codemap = load_codemap(spark, _complete_folder(spark, f"{model}/best/codemap"))
+    width = visits.codemap_width(codemap)
+    if codemap.count() != width:
+        raise ValueError(f"the code map of {model} does not number the network's inputs")
+    weights = _complete_folder(spark, f"{model}/best/weights")
+    saved = load_checkpoint(spark, weights, visit_network(max(width, 1)))
+    encoded = materialize(visits.multi_hot_visits(*delimited.read_stays(spark, stays), codemap))
+    unknown = encoded.groupBy(visits.SUBJECT).agg(F.expr("sum(dropped) AS unknown_codes"))
+    scored = histories.score_visits(histories.cut_histories(encoded), saved)
     result = materialize(
-        visits.attach_labels(scored, outcomes).selectExpr(
-            "subject_id", "label", "visit_count", "probability", f"{best.epoch_no} AS best_epoch"
+        scored.join(unknown, visits.SUBJECT).select(
+            *visits.SUBJECT, "visit_count", "unknown_codes", "probability"
         )
     )
-    write_death_probabilities(result, f"{output}/predictions")
+    rows = result.selectExpr("data_split", "subject_id AS SUBJECT_ID", "probability AS MORTALITY")
+    write_delimited(rows, output, header=True, order_by=["SUBJECT_ID"], by=["data_split"])
     return result

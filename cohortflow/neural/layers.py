@@ -21,6 +21,8 @@ NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 # Keeps gradients that fade along a signal out of the subnormal range, where arithmetic is slow.
 GRADIENT_FLOOR = 1e-20
+# Where a recurrent layer leaves the gradient of the state that it started from.
+START_STATE = "start_state"
 
 
 class TensorSpec(NamedTuple):
@@ -312,6 +314,7 @@ def gru(name: str, inputs: int, units: int) -> Layer:
             parts = d_a.T @ x, d_b.T @ previous, d_a.sum(axis=0), d_b.sum(axis=0)
             for tensor, part in zip(tensors, parts):
                 run.gradients[tensor][:] = part
+            run.gradients[START_STATE] = d_state
             return d_a @ w_ih
 
         return state, backward

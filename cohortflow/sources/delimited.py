@@ -100,12 +100,7 @@ def _read_visit_file(spark: SparkSession, folder: str, split: str, name: str) ->
     return text.selectExpr(*starmap(_typed, columns.items())).withColumn("data_split", F.lit(split))
 
 
-def read_visit_tables(spark: SparkSession, folder: str) -> VisitTables:
-    """Read the three visit files of each split's subfolder, such as ``train``, by header name.
-
-    Extra columns are ignored and codes stay text. Where a file has no ``ROW_ID``, its rows are
-    numbered in file order.
-    """
+def _read_visit_files(spark: SparkSession, folder: str, names: Sequence[str]) -> list[DataFrame]:
     splits = [
         split
         for split in files.list_names(spark, folder)
@@ -118,7 +113,21 @@ def read_visit_tables(spark: SparkSession, folder: str) -> VisitTables:
         parts = [_read_visit_file(spark, folder, split, name) for split in splits]
         return reduce(DataFrame.unionByName, parts)
 
-    return VisitTables(*run_together(spark, [partial(all_splits, name) for name in VISIT_FILES]))
+    return run_together(spark, [partial(all_splits, name) for name in names])
+
+
+def read_visit_tables(spark: SparkSession, folder: str) -> VisitTables:
+    """Read the three visit files of each split's subfolder, such as ``train``, by header name.
+
+    Extra columns are ignored and codes stay text. Where a file has no ``ROW_ID``, its rows are
+    numbered in file order.
+    """
+    return VisitTables(*_read_visit_files(spark, folder, list(VISIT_FILES)))
+
+
+def read_stays(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """Read only the admissions and the diagnoses of a visit folder, which may have no outcomes."""
+    return _read_visit_files(spark, folder, list(VISIT_FILES)[:2])
 
 
 def read_signals(
@@ -127,16 +136,18 @@ def read_signals(
     """Read headed ``[segment_id,]X1,...,X178,y`` files as ``segment_id, readings, y``.
 
     Without ids, segments are numbered in file order. A row with too few or too many fields, or
-    with text in place of a number, has neither readings nor a class.
+    with text in place of a number, has neither readings nor a class. The files may all lack ``y``.
     """
     readings = [f"X{n}" for n in range(1, length + 1)]
-    fields = [*(f"{name} float" for name in readings), "y int", "_corrupt_record string"]
+    header = spark.read.text(path).first()
+    classes = ["y int"] if not header or header.value.lower().rstrip('"').endswith("y") else []
+    fields = [*(f"{name} float" for name in readings), *classes, "_corrupt_record string"]
     ids = ["segment_id"] if with_ids else []
     schema = ", ".join([*(f"{name} bigint" for name in ids), *fields])
     segments = spark.read.csv(path, schema, header=True, enforceSchema=False).selectExpr(
         *ids,
         f"if(_corrupt_record IS NULL, array({', '.join(readings)}), NULL) AS readings",
-        "if(_corrupt_record IS NULL, y, NULL) AS y",
+        "if(_corrupt_record IS NULL, y, NULL) AS y" if classes else "int(NULL) AS y",
     )
     # Spark counts a row's fields only while it parses all of them, so the result is stored whole.
     if with_ids:
