@@ -30,6 +30,7 @@ from cohortflow.operators.joins import salted_join
 from cohortflow.workspace import ScratchScope
 
 ANCHOR_WORDS = 10
+MAX_HOT_ANCHORS = 100_000
 _LOW_HALF = 0xFFFFFFFF
 _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
 
@@ -72,15 +73,26 @@ def _passages(
     }
 
 
+def _repeated(anchors: DataFrame) -> DataFrame:
+    """Keep the rows whose anchor occurs more than once.
+
+    Anchors with over ``1 / MAX_HOT_ANCHORS`` of all rows cannot be more than that many. They are
+    broadcast, so the rows of hot passages are never shuffled by anchor.
+    """
+    repeated = frames.store(anchors.groupBy("anchor").count().where("count > 1"))
+    hot = F.broadcast(repeated.where(F.col("count") > anchors.count() / MAX_HOT_ANCHORS))
+    others = anchors.join(hot, "anchor", "left_anti").join(repeated, "anchor", "left_semi")
+    return anchors.join(hot, "anchor", "left_semi").unionByName(others)
+
+
 def _possible_repeats(documents: DataFrame, window: int) -> DataFrame:
     """Store the passages, once per distinct text, whose windows have anchors that repeat."""
     texts = documents.select(frames.whole_text().alias("text"), frames.text_digest())
     with ScratchScope(documents.sparkSession) as scratch:
         schema = "digest binary, anchor long, run long"
         anchors = frames.store(expand_rows(texts, partial(_anchors, window=window), schema))
-        repeated = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
         runs = frames.store(
-            salted_join(anchors, repeated, ["anchor"], "left_semi")
+            _repeated(anchors)
             .groupBy("digest")
             .agg(F.sort_array(F.collect_set("run")).alias("runs"))
         )
