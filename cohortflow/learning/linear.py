@@ -58,31 +58,37 @@ def _weight_matrix(models: LinearModels) -> np.ndarray:
     return np.array([np.bincount(idxs[own], weights[own], width) for own in owned])
 
 
-def with_margins(samples: DataFrame, models: LinearModels) -> DataFrame:
+def with_margins(samples: DataFrame, models: LinearModels, only: str | None = None) -> DataFrame:
     """Replace each sample's features by ``margins``: per model, its weighted sum of them.
 
     The weights are constant arrays in the plan, so each row is scored where it lies, in the JVM.
+    ``only`` names a column of model ids; a row's margins under the other models are left null.
     """
 
-    def margin(weights: np.ndarray, intercept: float) -> str:
+    def margin(model_id: int, weights: np.ndarray, intercept: float) -> str:
         listed = ",".join(map(repr, (weights / _HEADROOM).tolist()))
         weight = f"get(CAST(split('{listed}', ',') AS array<double>), try_cast(idx AS int))"
         terms = f"zip_with(idxs, vals, (idx, value) -> coalesce({weight} * value, 0))"
-        return f"aggregate({terms}, 0D, (sum, term) -> sum + term) * {_HEADROOM}D + {intercept}D"
+        total = f"aggregate({terms}, 0D, (sum, term) -> sum + term) * {_HEADROOM}D + {intercept}D"
+        return f"if(array_contains({only}, {model_id}), {total}, NULL)" if only else total
 
-    sums = ", ".join(map(margin, _weight_matrix(models), _intercepts(models)))
+    sums = ", ".join(map(margin, models.model_ids, _weight_matrix(models), _intercepts(models)))
     margins = computed_once(F.expr(f"CAST(array({sums}) AS array<double>)"))
     return samples.withColumn("margins", margins).drop("idxs", "vals")
 
 
-def score_models(samples: DataFrame, models: LinearModels) -> DataFrame:
-    """Give each sample's ``margin``, ``probability`` and ``prediction`` under each ``model_id``."""
+def score_models(samples: DataFrame, models: LinearModels, *, only: str | None = None) -> DataFrame:
+    """Give each sample's ``margin``, ``probability`` and ``prediction`` under each ``model_id``.
+
+    With ``only``, the name of a column of model ids, a sample is scored under just those models.
+    """
     model_ids = f"CAST(array({', '.join(map(str, models.model_ids))}) AS array<bigint>)"
     return (
-        with_margins(samples, models)
+        with_margins(samples, models, only)
         .selectExpr(
             "* EXCEPT (margins)", f"inline(arrays_zip({model_ids}, margins)) AS (model_id, margin)"
         )
+        .where(f"array_contains({only}, model_id)" if only else "true")
         .withColumns(
             {"probability": sigmoid(F.col("margin")), "prediction": F.expr("int(margin > 0)")}
         )

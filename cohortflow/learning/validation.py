@@ -46,7 +46,7 @@ def compare_classifiers(
 def _cross_validate(assigned: DataFrame, key: str, trials: int, width: int) -> DataFrame:
     """Per trial, fit on the samples that are not ``held_out`` from it, and test on the others."""
     models = fit_linear(assigned, [LOG_LOSS] * trials, width)
-    tested = score_models(assigned, models).where("array_contains(held_out, model_id)")
+    tested = score_models(assigned, models, only="held_out")
     return classification_metrics(tested, ["model_id"]).selectExpr(
         f"int(model_id) AS {key}",
         "tp + fp + fn + tn AS n_test",

@@ -156,6 +156,28 @@ def test_classifiers_beat_chance_on_held_out_patients(spark, data_root, tmp_path
     assert f"skipped {skipped} lines" in caplog.text
 
 
+def test_random_hold_outs_learn_on_the_largest_tables(spark, data_root, tmp_path):
+    sql = "SELECT line_text FROM svmlight_lines WHERE data_split = 'train'"
+    lines = run_sql(data_root / "sf0.1", sql)["line_text"].to_pylist()
+    report = classifier_jobs.shuffle_cv(spark, write_lines(tmp_path / "train", lines)).toPandas()
+    assert sorted(report.iteration) == list(range(5))
+    assert (report.n_test == np.ceil((report.n_train + report.n_test) / 5)).all()
+    assert report.mean_auc_hard.min() >= 0.7
+
+
+def test_a_sample_is_scored_only_under_the_models_that_it_names(spark):
+    models = linear.models_from_matrix(spark, np.array([[1.0, 2.0], [3.0, 4.0], [5.0, 6.0]]))
+    samples = spark.createDataFrame(
+        [(1, [0], [1.0], [1]), (2, [1], [2.0], [0, 2]), (3, [0], [1.0], [])],
+        "patient_id bigint, idxs array<bigint>, vals array<double>, wanted array<int>",
+    )
+    margins = linear.with_margins(samples, models, "wanted").select("patient_id", "margins")
+    assert rows_of(margins) == [(1, [None, 3.0, None]), (2, [4.0, None, 12.0]), (3, [None] * 3)]
+    scored = linear.score_models(samples, models, only="wanted")
+    listed = scored.select("patient_id", "model_id", "margin")
+    assert rows_of(listed) == [(1, 1, 3.0), (2, 0, 4.0), (2, 2, 12.0)]
+
+
 def test_predictions_are_written_with_their_patient_ids(spark, sample_file, tmp_path):
     classifier_jobs.predict_mortality(spark, sample_file, sample_file, str(tmp_path), with_ids=True)
     weights, intercept = newton_logistic(MATRIX, LABELS)
