@@ -5,11 +5,17 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortflow.operators.cohorts import COHORTS, cohort_statistics, patient_summary, top_events
+from cohortflow.operators.cohorts import (
+    COHORTS,
+    code_counts,
+    cohort_statistics,
+    patient_summary,
+    top_codes,
+)
 from cohortflow.sources.catalog import register_tables
 from cohortflow.sources.delimited import write_delimited
 from cohortflow.sources.extracts import open_event_log
-from cohortflow.workspace import materialize, run_together
+from cohortflow.workspace import ScratchScope, materialize, run_together
 
 # The statistics of each metric's report, in file order, and the report on each code category.
 METRIC_REPORTS = {
@@ -34,15 +40,27 @@ def _report_files(statistics: DataFrame, codes: DataFrame) -> dict[str, DataFram
     return contents
 
 
+def _summarise(events: DataFrame, deaths: DataFrame) -> list[DataFrame]:
+    """Store the record statistics and the commonest codes, parsing the events once for both."""
+    spark = events.sparkSession
+    with ScratchScope(spark) as scratch:
+        parsed = materialize(events.select("patient_id", "event_id", "event_date"))
+        summaries = [
+            cohort_statistics(patient_summary(parsed, deaths)),
+            top_codes(code_counts(parsed, deaths)),
+        ]
+        stored = run_together(spark, [partial(materialize, rows) for rows in summaries])
+        return [scratch.keep(rows) for rows in stored]
+
+
 def cohort_report(spark: SparkSession, events: str, deaths: str, output: str) -> DataFrame:
     """Write each cohort's record statistics and commonest codes from headerless CSV.
 
     There are twelve comma-delimited folders, ``<report>_<cohort>``. The same figures are returned
     as ``report, cohort, item, amount``, and the inputs stay registered for further SQL.
     """
-    event_log, notices, cohort_events = register_tables(spark, events, deaths)
-    summaries = cohort_statistics(patient_summary(event_log, notices)), top_events(cohort_events)
-    statistics, codes = run_together(spark, [partial(materialize, rows) for rows in summaries])
+    registered = register_tables(spark, events, deaths)
+    statistics, codes = _summarise(registered.events, registered.deaths)
     run_together(
         spark,
         [

@@ -121,33 +121,43 @@ def cohort_statistics(summary: DataFrame, metrics: Sequence[str] = METRICS) -> D
     )
 
 
-def top_events(cohort_events: DataFrame, k: int = TOP_CODES) -> DataFrame:
-    """List the ``k`` commonest codes per ``cohort`` and category; ties go to the lower code."""
+def code_counts(events: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Count the ``event_rows`` and ``patients`` of each diagnosis, drug and lab code per cohort.
+
+    Events are counted per patient and code before they meet the death notices, which bounds the
+    busiest patient by the number of codes.
+    """
+    per_patient = filter_category(events, *CATEGORIES).groupBy("patient_id", "event_id").count()
+    return (
+        _summarised_with_cohort(per_patient, deaths)
+        .groupBy("cohort", "event_id")
+        .agg(F.expr("sum(count) AS event_rows"), F.expr("count(*) AS patients"))
+    )
+
+
+def top_codes(counts: DataFrame, k: int = TOP_CODES) -> DataFrame:
+    """Keep the ``k`` codes with most ``event_rows`` per ``cohort`` and category, ties by code."""
     by_frequency = Window.partitionBy("cohort", "category").orderBy(
         F.desc("event_rows"), "event_id"
     )
     return (
-        filter_category(cohort_events, *CATEGORIES)
-        .groupBy("cohort", "event_id")
-        .agg(F.expr("count(*) AS event_rows"))
-        .withColumn("category", event_category(F.col("event_id")))
+        counts.withColumn("category", event_category(F.col("event_id")))
         .withColumn("code_rank", F.row_number().over(by_frequency))
         .where(f"code_rank <= {k}")
         .select("cohort", "category", "code_rank", "event_id", "event_rows")
     )
 
 
+def top_events(cohort_events: DataFrame, k: int = TOP_CODES) -> DataFrame:
+    """List the ``k`` commonest codes per category among events that already have a ``cohort``."""
+    by_code = filter_category(cohort_events, *CATEGORIES).groupBy("cohort", "event_id")
+    return top_codes(by_code.agg(F.expr("count(*) AS event_rows")), k)
+
+
 def code_frequencies(events: DataFrame, deaths: DataFrame) -> DataFrame:
     """Rank every diagnosis, drug and lab code per cohort, with the share of patients having it."""
-    per_patient = filter_category(events, *CATEGORIES).groupBy("patient_id", "event_id").count()
-    frequencies = (
-        _summarised_with_cohort(per_patient, deaths)
-        .groupBy("cohort", "event_id")
-        .agg(F.expr("sum(count) AS event_rows"), F.expr("count(*) AS patients"))
-        .withColumn("category", event_category(F.col("event_id")))
-    )
     ranked = number_rows(
-        frequencies,
+        code_counts(events, deaths).withColumn("category", event_category(F.col("event_id"))),
         "code_rank",
         [F.desc("event_rows"), "event_id"],
         within=["cohort", "category"],

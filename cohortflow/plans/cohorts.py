@@ -84,7 +84,7 @@ def record_length_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five commonest diagnosis, drug and lab codes of each cohort."""
-    return cohorts.top_events(cohorts.with_cohort(*load_event_log(spark, data_dir)))
+    return cohorts.top_codes(cohorts.code_counts(*load_event_log(spark, data_dir)))
 
 
 def code_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:

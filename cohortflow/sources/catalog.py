@@ -17,11 +17,10 @@ RELATIONS = {
 
 
 class Registered(NamedTuple):
-    """The two tables, and the events with their ``cohort``, from which both views select."""
+    """The two tables from which the cohorts' views select."""
 
     events: DataFrame
     deaths: DataFrame
-    cohort_events: DataFrame
 
 
 def register_tables(
@@ -39,7 +38,7 @@ def register_tables(
     for cohort in COHORTS:
         view = cohort_events.where(f"cohort = '{cohort}'").drop("cohort")
         view.createOrReplaceTempView(f"{cohort}_events")
-    return Registered(events, deaths, cohort_events)
+    return Registered(events, deaths)
 
 
 def describe_relations(spark: SparkSession) -> DataFrame:
