@@ -7,9 +7,10 @@ costs further shuffles of the whole event log.
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortflow.operators import features, timeline
-from cohortflow.operators.cohorts import filter_cohort
+from cohortflow.operators.cohorts import COHORTS
 from cohortflow.operators.events import project_events, usable_events
 from cohortflow.operators.quality import check_feature_map
 from cohortflow.operators.sampling import SEED, TEST_SHARE, train_test_split
@@ -17,8 +18,8 @@ from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 from cohortflow.sources import exports
 from cohortflow.sources.delimited import read_events, read_mortality, write_delimited
 from cohortflow.sources.extracts import open_event_log, open_feature_map
-from cohortflow.sources.svmlight import to_lines, write_svmlight
-from cohortflow.workspace import frees_scratch, materialize, run_together
+from cohortflow.sources.svmlight import to_lines, write_both_forms, write_svmlight
+from cohortflow.workspace import ScratchScope, frees_scratch, materialize, run_together
 
 
 @frees_scratch
@@ -37,11 +38,13 @@ def count_samples(
     """Build count-profile samples from headerless CSV and split them for training and testing.
 
     ``output`` receives ``samples``, ``training``, ``testing`` and ``vocabulary``, and one folder
-    per stage. Returns ``patient_id, label, line_text, data_split``.
+    per stage. The first stage, ``labelled_events``, is written in one pass as the subfolders
+    ``cohort=alive`` and ``cohort=dead``. Returns ``patient_id, label, line_text, data_split``.
     """
-    event_log = materialize(project_events(read_events(spark, events)))
     notices = read_mortality(spark, deaths)
-    labelled = timeline.label_events(event_log, notices, gap_days, reused=True)
+    with ScratchScope(spark) as scratch:
+        event_log = materialize(project_events(read_events(spark, events)))
+        labelled = scratch.keep(timeline.label_events(event_log, notices, gap_days, reused=True))
     observed = usable_events(timeline.observation_window(labelled, window_days))
     counts = materialize(features.count_events(observed))
     vocabulary = features.build_vocabulary(counts)
@@ -50,8 +53,7 @@ def count_samples(
     lines = materialize(train_test_split(to_lines(samples), test_share, seed))
 
     stages = {
-        "alive_events": filter_cohort(labelled, "alive"),
-        "dead_events": filter_cohort(labelled, "dead"),
+        "labelled_events": labelled.withColumn("cohort", F.lit(list(COHORTS))[F.col("label")]),
         "filtered_events": observed,
         "counted_features": counts.drop("label"),
         "indexed_features": scaled.select("patient_id", "idx", "event_count"),
@@ -60,7 +62,8 @@ def count_samples(
 
     def write_stage(name: str) -> None:
         order = stages[name].columns[:2] if sort_stages else ()
-        write_delimited(stages[name], f"{output}/{name}", order_by=order)
+        by = [column for column in stages[name].columns if column == "cohort"]
+        write_delimited(stages[name], f"{output}/{name}", order_by=order, by=by)
 
     run_together(
         spark,
@@ -92,9 +95,10 @@ def typed_samples(
     raw_events, deaths = open_event_log(spark, input_folder)
     feature_map = open_feature_map(spark, input_folder)
     check_feature_map(feature_map)
-    events = materialize(project_events(raw_events))
-    index = materialize(timeline.index_dates(events, deaths, gap_days))
-    attached = timeline.attach_index_date(events, index, reused=True)
+    with ScratchScope(spark) as scratch:
+        events = materialize(project_events(raw_events))
+        index = scratch.keep(materialize(timeline.index_dates(events, deaths, gap_days)))
+        attached = scratch.keep(timeline.attach_index_date(events, index, reused=True))
     windowed = timeline.observation_window(attached, window_days)
     scaled = features.typed_features(usable_events(windowed), feature_map)
     lines = materialize(to_lines(features.sparse_vectors(scaled)))
@@ -106,8 +110,7 @@ def typed_samples(
     run_together(
         spark,
         [
-            partial(write_svmlight, lines, f"{output}/samples"),
-            partial(write_svmlight, lines, f"{output}/samples_with_ids", with_ids=True),
+            partial(write_both_forms, lines, f"{output}/samples", f"{output}/samples_with_ids"),
             *(
                 partial(write, f"{output}/{name}", ordered=sort_stages)
                 for name, write in stages.items()

@@ -17,7 +17,7 @@ from cohortflow.operators.ordering import number_in_file_order
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.screening import Screened
 from cohortflow.sources.tables import write_folder
-from cohortflow.workspace import materialize
+from cohortflow.workspace import cached, materialize
 
 log = logging.getLogger(__name__)
 
@@ -113,6 +113,11 @@ def to_lines(samples: DataFrame) -> DataFrame:
     return samples.withColumn("line_text", format_svmlight()).drop("idxs", "vals")
 
 
+def _write_lines(ordered: DataFrame, path: str, with_ids: bool, by: Sequence[str] = ()) -> None:
+    text = "concat_ws(' ', patient_id, line_text)" if with_ids else "line_text"
+    write_folder(ordered.selectExpr(*by, text), path, "text", by=by)
+
+
 def write_svmlight(
     lines: DataFrame, path: str, *, with_ids: bool = False, by: Sequence[str] = ()
 ) -> None:
@@ -120,5 +125,11 @@ def write_svmlight(
 
     Patients ascend through each folder's files in name order.
     """
-    text = "concat_ws(' ', patient_id, line_text)" if with_ids else "line_text"
-    write_folder(lines.orderBy(*by, "patient_id").selectExpr(*by, text), path, "text", by=by)
+    _write_lines(lines.orderBy(*by, "patient_id"), path, with_ids, by)
+
+
+def write_both_forms(lines: DataFrame, plain_path: str, path_with_ids: str) -> None:
+    """Write the samples without and with their ids, line for line alike, from one sort."""
+    with cached(lines.orderBy("patient_id")) as ordered:
+        _write_lines(ordered, plain_path, with_ids=False)
+        _write_lines(ordered, path_with_ids, with_ids=True)

@@ -6,8 +6,10 @@ from cohortflow import cli, schemas
 from cohortflow.jobs import reports, samples, sequences
 from cohortflow.operators import quality, signals
 from cohortflow.plans import features, scoring, visits
+from cohortflow.sources.svmlight import write_both_forms
 from cohortflow.sources.tables import load_table
-from tests.support import lines_in, rows_of, write_lines
+from cohortflow.workspace import ScratchScope
+from tests.support import NO_BROADCASTS, lines_in, rows_of, settings, write_lines
 
 EVENTS = [
     "1,DIAG1,a day too early,2009-12-31,1.0",
@@ -98,8 +100,8 @@ def test_count_samples_and_their_stages(spark, headerless, tmp_path):
     for split in ("train", "test"):
         assert lines_in(out / f"{split}ing") == [r[2] for r in rows_of(result) if r[3] == split]
     assert lines_in(out / "vocabulary") == ["0 DIAG1", "1 DRUG1", "2 LAB1", "3 PROC1"]
-    assert "4,DIAG1,1.0,1,-21" in lines_in(out / "dead_events")
-    assert "2,LAB1,,0,0" in lines_in(out / "alive_events")
+    assert "4,DIAG1,1.0,1,-21" in lines_in(out / "labelled_events/cohort=dead")
+    assert "2,LAB1,,0,0" in lines_in(out / "labelled_events/cohort=alive")
     assert len(lines_in(out / "filtered_events")) == 9
     assert "2,DIAG1,2" in lines_in(out / "counted_features")
     assert lines_in(out / "indexed_features")[:4] == ["1,0,1", "1,1,1", "1,2,1", "2,0,2"]
@@ -119,6 +121,25 @@ def test_typed_samples_and_their_stages(spark, extract, tmp_path):
     assert cells[:2] == ["1,1,0.5", "1,2,1.0"]
 
 
+def test_salted_sample_jobs_leave_only_the_table_of_their_result(spark, headerless, tmp_path):
+    with settings(spark, NO_BROADCASTS), ScratchScope(spark) as scratch:
+        result = samples.count_samples(spark, *headerless, f"{tmp_path}/out")
+        assert [row[:2] for row in rows_of(result)] == [(1, 1), (2, 0), (3, 0)]
+        assert len(scratch.folders) == 1
+    assert len(lines_in(tmp_path / "out/labelled_events/cohort=alive")) == 7
+    assert len(lines_in(tmp_path / "out/labelled_events/cohort=dead")) == 6
+
+
+def test_both_forms_of_samples_ascend_through_many_files(spark, tmp_path):
+    shuffled = spark.range(0, 1000, 1, 4).selectExpr("id * 7 % 1000 AS patient_id")
+    lines = shuffled.selectExpr("*", "concat('1 0:', patient_id) AS line_text")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_both_forms(lines, f"{tmp_path}/plain", f"{tmp_path}/named")
+    assert len(list(tmp_path.glob("plain/part-*"))) > 1
+    assert lines_in(tmp_path / "plain") == [f"1 0:{n}" for n in range(1000)]
+    assert lines_in(tmp_path / "named") == [f"{n} 1 0:{n}" for n in range(1000)]
+
+
 def test_sequence_dataset_fits_on_train_and_replaces_earlier_splits(spark, awkward_dir, tmp_path):
     contents = {
         "train": (
