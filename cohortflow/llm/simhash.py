@@ -170,7 +170,8 @@ def drop_near_duplicates(
     """Keep exactly one row, unchanged, of each group that :func:`group_near_duplicates` finds.
 
     That is the row with the smallest ``doc_id``, nulls last. Ties, as between repeated rows, are
-    broken by the digest of the text and then by the other columns.
+    broken by the digest of the text and then by the other columns. The documents are shuffled
+    once: the aggregation that settles ties also brings each row the mark of a leader.
     """
     identity = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", frames.text_digest())
     fingerprint = simhash(frames.whole_text(), shingle_words)
@@ -181,6 +182,12 @@ def drop_near_duplicates(
     working = frames.set_aside(documents, leader=identity)
     slots = working.columns[:-1]
     others = [slot for slot, name in zip(slots, documents.columns) if name.lower() != "text"]
-    first_row = F.min_by(F.struct(*slots), F.struct(*others).cast("string"))
-    distinct = working.groupBy("leader").agg(first_row.alias("row"))
-    return frames.restore(distinct.join(leaders, "leader").select("row.*"), documents)
+    tie_break = F.struct(*others).cast("string").alias("tie_break")
+    kept = (
+        working.select("leader", F.struct(*slots).alias("row"), tie_break)
+        .unionByName(leaders.withColumn("leads", F.lit(True)), allowMissingColumns=True)
+        .groupBy("leader")
+        .agg(F.min_by("row", "tie_break").alias("row"), F.bool_or("leads").alias("leads"))
+        .where("leads")
+    )
+    return frames.restore(kept.select("row.*"), documents)
