@@ -42,8 +42,10 @@ class BlockMaxIndex:
     def __init__(self, vectors: SparseVectors, n_terms: int):
         owners = owners_of(vectors.offsets)
         filled = np.flatnonzero(np.diff(vectors.offsets))
-        # Rows with the same heaviest term share blocks, which keeps the bounds tight.
-        by_weight = np.lexsort((vectors.weights, owners))
+        # Rows with the same heaviest term share blocks, which keeps the bounds tight. A term that
+        # all rows have cannot tell them apart.
+        telling = np.bincount(vectors.terms)[vectors.terms] < len(filled)
+        by_weight = np.lexsort((vectors.weights, telling, owners))
         heaviest = vectors.terms[by_weight[vectors.offsets[filled + 1] - 1]]
         placed = filled[np.argsort(heaviest, kind="stable")]
         self.n_blocks = len(placed) // BLOCK_ROWS + 1

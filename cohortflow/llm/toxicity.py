@@ -1,8 +1,11 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
 A few words make a long document toxic, and a cosine over all its words would measure its topic
-instead. The vector space therefore consists of the terms that the labels show to matter. The
-nearest examples vote with weights that fall with their distance, and Platt scaling on held-back
+instead. The vector space therefore consists of the terms that the labels show to matter. A term is
+a word, or a stem such as ``idio*`` through which rare forms of a word share their evidence. A last
+dimension counts all words, so that one stray term in a long text lies far from a string of insults.
+
+The nearest examples vote with weights that fall with their distance, and Platt scaling on held-back
 examples turns the vote into a probability.
 """
 
@@ -21,6 +24,8 @@ from cohortflow.llm.batches import Columns, as_lists, expand_rows, offsets_of, o
 from cohortflow.llm.block_max import NO_ROW, BlockMaxIndex, SparseVectors
 from cohortflow.workspace import ScratchScope
 
+STEM_LETTERS = (4, 5, 6)
+STEM_MARK = "*"
 MAX_TERM_BYTES = 64
 MAX_POSTINGS = 20_000_000
 CALIBRATION_SHARE = 0.2
@@ -34,13 +39,42 @@ SCORES = (
 )
 
 
+def _with_stems(words: pa.Array) -> pa.Array:
+    """Return the words and then their stems of each length, null where a word is too short."""
+    lengths, terms = pc.utf8_length(words).to_numpy(), [words]
+    for letters in STEM_LETTERS:
+        stems = text.enclose(pc.utf8_slice_codeunits(words, 0, letters), "", STEM_MARK)
+        terms.append(pc.if_else(lengths >= letters, stems, None))
+    return pa.concat_arrays(terms)
+
+
+def _by_word(numbers: pa.Array) -> np.ndarray:
+    """Arrange the numbers of what :func:`_with_stems` returns in a row per word; -1 is none."""
+    return numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LETTERS), -1).T
+
+
+def _count_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Count how often each owner has each number of its rows, as (owner, number, count)."""
+    pairs = (owners[:, None] << 32 | numbers)[numbers >= 0]
+    pairs, counts = np.unique(pairs, return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseVectors:
-    terms, owners = text.split_words(text.only_terms(texts))
-    numbers = pc.index_in(terms, value_set=vocabulary).fill_null(-1).to_numpy()
-    known = numbers >= 0
-    pairs, counts = np.unique((owners[known] << 32) | numbers[known], return_counts=True)
-    offsets = np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
-    return SparseVectors(offsets, pairs & 0xFFFFFFFF, counts)
+    """Count each text's terms and, if it has any, all its words under the next free number."""
+    words, owners = text.split_words(text.only_terms(texts))
+    words, n_words = words.dictionary_encode(), np.bincount(owners, minlength=len(texts))
+    numbers = _by_word(pc.index_in(_with_stems(words.dictionary), value_set=vocabulary))
+    used = words.indices.to_numpy()
+    known = (numbers >= 0).any(axis=1)[used]
+    owners, terms, counts = _count_pairs(owners[known], numbers[used[known]])
+    sizes = np.bincount(owners, minlength=len(texts))
+    ends = np.cumsum(sizes)[sizes > 0]
+    return SparseVectors(
+        offsets_of(sizes + (sizes > 0)),
+        np.insert(terms, ends, len(vocabulary)),
+        np.insert(counts, ends, n_words[sizes > 0]),
+    )
 
 
 def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
@@ -89,10 +123,12 @@ class ToxicityModel:
             [self.example_ids[rows[found]], self.labels[rows[found]], similarity[found]],
             ["example_id", "label", "similarity"],
         )
+        named = vectors.terms < len(self.vocabulary)
+        terms = self.vocabulary.take(vectors.terms[named])
         return {
             "score": scores,
             "predicted": (scores >= 0.5).astype(int),
-            "terms": as_lists(vectors.offsets, self.vocabulary.take(vectors.terms)),
+            "terms": as_lists(offsets_of(named)[vectors.offsets], terms),
             "evidence": as_lists(offsets_of(found.sum(axis=1)), evidence),
         }
 
@@ -123,14 +159,25 @@ def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int)
 
 
 def _documents_by_term(texts: pa.Array, labels: pa.Array) -> Columns:
-    terms, owners = text.split_words(text.only_terms(texts))
-    terms = terms.dictionary_encode()
-    pairs, _ = np.unique((owners << 32) | terms.indices.to_numpy(), return_counts=True)
-    cells = 2 * (pairs & 0xFFFFFFFF) + labels.to_numpy()[pairs >> 32]
-    counts = np.bincount(cells, minlength=2 * len(terms.dictionary))
+    words, owners = text.split_words(text.only_terms(texts))
+    words = words.dictionary_encode()
+    terms = _with_stems(words.dictionary).dictionary_encode()
+    owners, numbers, _ = _count_pairs(owners, _by_word(terms.indices)[words.indices.to_numpy()])
+    counts = np.bincount(2 * numbers + labels.to_numpy()[owners], None, 2 * len(terms.dictionary))
     return {"term": terms.dictionary, "clean": counts[::2], "toxic": counts[1::2]}
 
 
+def _without_idle_stems(evidence: dict[str, float]) -> set[str]:
+    """Leave out each stem that tells no more than one of the longer terms that it covers."""
+    idle = {
+        stem
+        for term, strength in evidence.items()
+        for stem in (term[:letters] + STEM_MARK for letters in STEM_LETTERS)
+        if stem != term and evidence.get(stem, 0) <= strength
+    }
+    return evidence.keys() - idle
+
+
 def _select_terms(
     examples: DataFrame, max_terms: int, min_evidence: float, min_odds: float
 ) -> pa.Array:
@@ -151,26 +198,29 @@ def _select_terms(
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
         .where((toxic * n_clean > clean * n_toxic) & (toxic >= min_odds * clean))
-        .where(evidence >= min_evidence)
-        .orderBy(evidence.desc(), "term")
+        .select("term", evidence.alias("evidence"))
+        .where(F.col("evidence") >= min_evidence)
+        .orderBy(F.desc("evidence"), "term")
         .limit(max_terms)
     )
-    return pa.array(sorted(row.term for row in chosen.collect()), pa.string())
+    return pa.array(sorted(_without_idle_stems(dict(chosen.collect()))), pa.string())
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """Return the smoothed IDF of each term over all documents, labelled or not."""
 
     def count(texts: pa.Array) -> Columns:
-        found = np.bincount(_term_counts(texts, vocabulary).terms, minlength=len(vocabulary))
-        return {"term": np.arange(len(found) + 1), "texts": np.append(found, len(texts))}
+        found = np.bincount(_term_counts(texts, vocabulary).terms, minlength=len(vocabulary) + 1)
+        # Every text has a length, so that dimension gets the least weight, 1.
+        found[-1] = len(texts)
+        return {"term": np.arange(len(found)), "texts": found}
 
     texts = documents.select(frames.whole_text())
     counted = expand_rows(texts, count, "term int, texts long", TERM_BYTES)
     totals = np.zeros(len(vocabulary) + 1)
     for term, total in counted.groupBy("term").sum("texts").collect():
         totals[term] = total
-    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
+    return 1 + np.log((1 + totals[-1]) / (1 + totals))
 
 
 def _listed_counts(texts: pa.Array, vocabulary: pa.Array) -> Columns:
@@ -218,7 +268,7 @@ def fit_toxicity_model(
     ids, truth, spare = (table[name].to_numpy() for name in ("doc_id", "label", "spare"))
 
     def model_of(rows: np.ndarray) -> ToxicityModel:
-        index = BlockMaxIndex(vectors.take(rows), len(vocabulary))
+        index = BlockMaxIndex(vectors.take(rows), len(idf))
         return ToxicityModel(vocabulary, idf, index, ids[rows], truth[rows], neighbours)
 
     trial = model_of(np.flatnonzero(~spare))
@@ -230,8 +280,8 @@ def fit_toxicity_model(
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Append ``score``, ``predicted``, the ``terms`` that mattered and the ``evidence``.
 
-    The evidence lists the nearest examples, ties by id. A text that shares no term with any
-    example, as a null or empty one, has none and scores the calibrated rate of such texts. Each row
+    The evidence lists the nearest examples, ties by id. A text without any of the model's
+    terms, as a null or empty one, has none and scores the calibrated rate of such texts. Each row
     is scored from its whole ``text`` alone, without a shuffle, so repeated rows score alike and an
     empty table stays empty. The new columns replace any of the same names.
     """

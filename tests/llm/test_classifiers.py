@@ -184,6 +184,7 @@ def test_toxicity_evidence_is_the_nearest_examples_by_tf_idf(spark):
     counts = np.array([[extra.split().count(term) for term in INSULTS] for extra in rude])
     idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
     vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
+    vectors = np.column_stack([vectors, counts.any(axis=1) * (1 + np.log(30 + 4))])
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
     scored = toxicity.score_toxicity(documents, model).toArrow()
     assert_columns_survive(scored, replaced=["score"])
@@ -201,6 +202,34 @@ def test_toxicity_evidence_is_the_nearest_examples_by_tf_idf(spark):
     assert len(kept) == len(rows) - 60 and kept.column_names == documents.columns
 
 
+def toxicity_of(spark, clean, toxic, probes):
+    """Fit a model on clean and toxic texts, and return its rows for the probes, in order."""
+    labels = [(n, 1, int(n >= len(clean))) for n in range(len(clean) + len(toxic))]
+    examples = documents_of(spark, list(enumerate(clean + toxic)))
+    model = toxicity.fit_toxicity_model(examples, from_records(spark, labels, LABELS))
+    scored = toxicity.score_toxicity(documents_of(spark, list(enumerate(probes))), model)
+    return sorted(scored.collect())
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    clean = [prose(n, 30) for n in range(150)]
+    # Made up for the test: an insult that never has the same ending twice.
+    endings = [first + second for first in "bcdfghjk" for second in "aeiou"]
+    toxic = [f"{prose(ending, 30)} zörgl{ending}" for ending in endings]
+    rude, civil = toxicity_of(spark, clean, toxic, [f"{prose('a', 30)} ZÖRGLYX", "zör gl zörn"])
+    assert (rude.predicted, rude.terms) == (1, ["zörgl*"])
+    assert (civil.predicted, civil.terms) == (0, [])
+
+
+def test_a_stray_term_in_a_long_text_is_not_toxic(spark):
+    clean = [prose(n, 30) for n in range(150)] + [f"{prose(n, 900)} wumf" for n in range(150, 166)]
+    toxic = [prose(n, 30) + " wumf" * 4 for n in range(200, 260)]
+    probes = [prose("a", 30) + " wumf" * 4, f"{prose('b', 900)} wumf"]
+    rude, civil = toxicity_of(spark, clean, toxic, probes)
+    assert rude.terms == civil.terms == ["wumf"]
+    assert (rude.predicted, civil.predicted) == (1, 0)
+
+
 def test_toxicity_without_examples_rejects_nothing(spark):
     nothing = documents_of(spark, [])
     model = toxicity.fit_toxicity_model(nothing, from_records(spark, [], LABELS))
