@@ -12,8 +12,8 @@ from cohortflow.operators.cohorts import (
     patient_summary,
     top_codes,
 )
-from cohortflow.sources.catalog import register_tables
-from cohortflow.sources.delimited import write_delimited
+from cohortflow.sources.catalog import define_relations, register_tables
+from cohortflow.sources.delimited import read_events, read_mortality, write_delimited
 from cohortflow.sources.extracts import open_event_log
 from cohortflow.workspace import ScratchScope, materialize, run_together
 
@@ -41,10 +41,11 @@ def _report_files(statistics: DataFrame, codes: DataFrame) -> dict[str, DataFram
 
 
 def _summarise(events: DataFrame, deaths: DataFrame) -> list[DataFrame]:
-    """Store the record statistics and the commonest codes, parsing the events once for both."""
+    """Register the inputs and store their statistics and commonest codes, parsing events once."""
     spark = events.sparkSession
     with ScratchScope(spark) as scratch:
         parsed = materialize(events.select("patient_id", "event_id", "event_date"))
+        scratch.keep(define_relations(events, deaths, probe=parsed))
         summaries = [
             cohort_statistics(patient_summary(parsed, deaths)),
             top_codes(code_counts(parsed, deaths)),
@@ -59,8 +60,7 @@ def cohort_report(spark: SparkSession, events: str, deaths: str, output: str) ->
     There are twelve comma-delimited folders, ``<report>_<cohort>``. The same figures are returned
     as ``report, cohort, item, amount``, and the inputs stay registered for further SQL.
     """
-    registered = register_tables(spark, events, deaths)
-    statistics, codes = _summarise(registered.events, registered.deaths)
+    statistics, codes = _summarise(read_events(spark, events), read_mortality(spark, deaths))
     run_together(
         spark,
         [

@@ -45,10 +45,13 @@ def alive_events(events: DataFrame, deaths: DataFrame) -> DataFrame:
     return lookup_join(identified, _dead_cohort(deaths), "patient_id", "left_anti")
 
 
-def with_cohort(events: DataFrame, deaths: DataFrame) -> DataFrame:
-    """Add ``cohort`` to every row that names a patient."""
+def with_cohort(events: DataFrame, deaths: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """Add ``cohort`` to every row that names a patient.
+
+    The busiest patients are looked for in ``probe``, a stored copy of the events, if there is one.
+    """
     identified = events.where("patient_id IS NOT NULL")
-    joined = lookup_join(identified, _dead_cohort(deaths), "patient_id", "left")
+    joined = lookup_join(identified, _dead_cohort(deaths), "patient_id", "left", probe=probe)
     return joined.fillna({"cohort": "alive"})
 
 

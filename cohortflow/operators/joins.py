@@ -23,6 +23,7 @@ def lookup_join(
     how: str = "inner",
     *,
     reused: bool = False,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a narrow table with one row per key (inner, left, semi or anti).
 
@@ -37,7 +38,7 @@ def lookup_join(
         return rows.join(F.broadcast(lookup), keys, how)
     # Where one partition of the lookup fits in memory, the large side need not be sorted.
     method = "shuffle_hash" if size <= limit * _shuffle_partitions(rows) else "merge"
-    joined = salted_join(rows, lookup, keys, how, method)
+    joined = salted_join(rows, lookup, keys, how, method, probe=probe)
     return materialize(joined) if reused else joined
 
 
@@ -63,16 +64,23 @@ def _hot_keys(rows: DataFrame, fingerprint: Column) -> DataFrame:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, method: str = "merge"
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    method: str = "merge",
+    *,
+    probe: DataFrame | None = None,
 ) -> DataFrame:
     """Shuffle-join, spreading each of the commonest keys of ``rows`` over many tasks.
 
     A small probe finds those keys; it decides where rows are joined and never which. Their rows
     are salted by input partition, which also separates identical rows and is the same on a task
-    retry, and their lookup rows are repeated once per salt.
+    retry, and their lookup rows are repeated once per salt. Where ``rows`` are costly to scan,
+    ``probe`` may name a cheaper table with the same keys.
     """
     fingerprint = F.xxhash64(*keys)
-    hot = F.broadcast(_hot_keys(rows, fingerprint))
+    hot = F.broadcast(_hot_keys(rows if probe is None else probe, fingerprint))
 
     def with_salt(side: DataFrame, salt: str) -> DataFrame:
         marked = side.withColumn("_key", fingerprint).join(hot, "_key", "left")

@@ -1,7 +1,5 @@
 """Event and death files as named relations for ad hoc SQL."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.operators.cohorts import COHORTS, with_cohort
@@ -16,29 +14,28 @@ RELATIONS = {
 }
 
 
-class Registered(NamedTuple):
-    """The two tables from which the cohorts' views select."""
-
-    events: DataFrame
-    deaths: DataFrame
+def define_relations(
+    events: DataFrame, deaths: DataFrame, probe: DataFrame | None = None
+) -> DataFrame:
+    """Register both tables and a view per cohort, and return the rows that the views share."""
+    events.createOrReplaceTempView("all_events")
+    deaths.createOrReplaceTempView("deaths")
+    labelled = with_cohort(events.select("patient_id", "event_id", "event_date"), deaths, probe)
+    for cohort in COHORTS:
+        view = labelled.where(f"cohort = '{cohort}'").drop("cohort")
+        view.createOrReplaceTempView(f"{cohort}_events")
+    return labelled
 
 
 def register_tables(
     spark: SparkSession, events_path: str, deaths_path: str, *, header: bool = False
-) -> Registered:
+) -> None:
     """Define ``all_events`` and ``deaths`` over CSV folders, and a view of each cohort's events.
 
     The definitions last for the session and replace earlier ones; the files are only read.
     """
     events = read_events(spark, events_path, header=header)
-    deaths = read_mortality(spark, deaths_path, header=header)
-    events.createOrReplaceTempView("all_events")
-    deaths.createOrReplaceTempView("deaths")
-    cohort_events = with_cohort(events.select("patient_id", "event_id", "event_date"), deaths)
-    for cohort in COHORTS:
-        view = cohort_events.where(f"cohort = '{cohort}'").drop("cohort")
-        view.createOrReplaceTempView(f"{cohort}_events")
-    return Registered(events, deaths)
+    define_relations(events, read_mortality(spark, deaths_path, header=header))
 
 
 def describe_relations(spark: SparkSession) -> DataFrame:

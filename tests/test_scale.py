@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from cohortflow.operators import visits
+from cohortflow.jobs import reports
+from cohortflow.operators import joins, visits
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
 from cohortflow.plans import cohorts, features, samples, scoring
@@ -156,6 +157,24 @@ def test_a_hot_subject_and_a_hot_stay_are_sorted_in_pieces(spark, monkeypatch):
     assert (hot.visit_count, hot.visits) == (100, [[]] * 99 + [list(range(299, 0, -3))])
 
 
+def test_the_cohort_report_probes_no_csv_and_its_views_outlast_it(
+    spark, tmp_path, monkeypatch, without_broadcasts
+):
+    probed, hot_keys = [], joins._hot_keys
+
+    def record_probe(rows, fingerprint):
+        probed.extend(rows.inputFiles())
+        return hot_keys(rows, fingerprint)
+
+    monkeypatch.setattr(joins, "_hot_keys", record_probe)
+    lines = [f"{n % 3 and n},DIAG1,cough,2020-01-01,1.0" for n in range(900)]
+    events = write_lines(tmp_path / "events.csv", lines)
+    deaths = write_lines(tmp_path / "deaths.csv", ["0,2021-01-01,1"])
+    reports.cohort_report(spark, events, deaths, str(tmp_path / "report"))
+    assert probed and all(path.endswith(".parquet") for path in probed)
+    assert [spark.table(view).count() for view in ("dead_events", "alive_events")] == [300, 600]
+
+
 def test_a_job_frees_all_scratch_but_that_of_its_result(spark):
     made = []
 
