@@ -12,6 +12,8 @@ import numpy as np
 from cohortflow.llm.batches import offsets_of, owners_of, ranges
 
 BLOCK_ROWS = 64
+# Each pair of a term and a block takes 16 bytes, whether or not it has postings.
+MAX_STRETCHES = 20_000_000
 QUERIES_AT_ONCE = 256
 NO_ROW = -1
 # Scores are rounded so that equal vectors tie whatever the order of summation.
@@ -49,6 +51,8 @@ class BlockMaxIndex:
         heaviest = vectors.terms[by_weight[vectors.offsets[filled + 1] - 1]]
         placed = filled[np.argsort(heaviest, kind="stable")]
         self.n_blocks = len(placed) // BLOCK_ROWS + 1
+        if n_terms * self.n_blocks > MAX_STRETCHES:
+            raise ValueError(f"an index of {n_terms} terms and {len(placed)} rows is too large")
         self.rows = np.full((self.n_blocks, BLOCK_ROWS), NO_ROW)
         self.rows.flat[: len(placed)] = placed
 

@@ -18,15 +18,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.draws import uniform_draw
-from cohortflow.llm import frames, text
+from cohortflow.llm import frames, near_copies, text
 from cohortflow.llm.batches import Columns, as_lists, expand_rows, offsets_of, owners_of, per_row
 from cohortflow.llm.block_max import NO_ROW, BlockMaxIndex, SparseVectors
+from cohortflow.operators.joins import lookup_join
 from cohortflow.workspace import ScratchScope
 
 STEM_LETTERS = (4, 5, 6)
 STEM_MARK = "*"
 MAX_TERM_BYTES = 64
+# Every task gets the whole model, so one with more terms or postings is refused.
+MAX_TERMS = 250_000
 MAX_POSTINGS = 20_000_000
 CALIBRATION_SHARE = 0.2
 # A vote starts from the base rate, with the weight of one example at this similarity.
@@ -146,12 +150,24 @@ def _platt_scaling(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]
 
 
 def _sample_examples(documents: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """Draw labelled documents by hash; copies of a text under one label are one example."""
-    present = labels.join(documents.select("doc_id").distinct(), "doc_id")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    """Draw labelled texts by hash; a group of near copies under one label is one example.
+
+    Counted singly, they would crowd the sample and make their ordinary words look toxic.
+    """
+    texts = documents.select("doc_id", frames.whole_text().alias("text"))
+    # An id may repeat with other texts, so the digest is part of an example's name.
+    name = F.struct("doc_id", frames.text_digest(), "label")
+    labelled = lookup_join(texts, frames.store(labels), "doc_id")
+    drawn = (
+        near_copies.first_of_each_group(labelled, name, F.col("label"))
+        .select("first.*")
+        .orderBy(F.xxhash64("doc_id"), "doc_id", "digest")
+        .limit(max_examples)
+    )
     return frames.store(
-        documents.select("doc_id", frames.whole_text().alias("text"))
-        .join(F.broadcast(drawn), "doc_id")
+        texts.join(F.broadcast(drawn), "doc_id")
+        .withColumn("own", computed_once(frames.text_digest()))
+        .where("own = digest")
         .groupBy("text", "label")
         .agg(F.min("doc_id").alias("doc_id"))
         .withColumn("spare", uniform_draw("toxicity calibration", 0, "text") < CALIBRATION_SHARE)
@@ -178,10 +194,8 @@ def _without_idle_stems(evidence: dict[str, float]) -> set[str]:
     return evidence.keys() - idle
 
 
-def _select_terms(
-    examples: DataFrame, max_terms: int, min_evidence: float, min_odds: float
-) -> pa.Array:
-    """Return the mostly toxic terms whose link to the label is surest by the G-test."""
+def _select_terms(examples: DataFrame, min_evidence: float, min_odds: float) -> pa.Array:
+    """Return all the mostly toxic terms whose link to the label passes the G-test."""
     n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
     toxic, clean = F.col("toxic"), F.col("clean")
 
@@ -192,7 +206,7 @@ def _select_terms(
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
     evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
     schema = "term string, clean long, toxic long"
-    chosen = (
+    chosen = frames.store(
         expand_rows(examples.select("text", "label"), _documents_by_term, schema, TERM_BYTES)
         .where(F.octet_length("term") <= MAX_TERM_BYTES)
         .groupBy("term")
@@ -200,9 +214,9 @@ def _select_terms(
         .where((toxic * n_clean > clean * n_toxic) & (toxic >= min_odds * clean))
         .select("term", evidence.alias("evidence"))
         .where(F.col("evidence") >= min_evidence)
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
     )
+    if chosen.count() > MAX_TERMS:
+        raise ValueError("the vocabulary is too large to ship; lower max_examples")
     return pa.array(sorted(_without_idle_stems(dict(chosen.collect()))), pa.string())
 
 
@@ -234,7 +248,7 @@ def _fetch_examples(examples: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table
     counts = per_row(count, "terms array<long>, counts array<int>", F.col("text"))
     counted = frames.store(frames.with_fields(examples, counts).drop("text"))
     if (counted.agg(F.sum(F.size("terms"))).first()[0] or 0) > MAX_POSTINGS:
-        raise ValueError("the index is too large to ship; lower max_examples or max_terms")
+        raise ValueError("the index is too large to ship; lower max_examples")
     table = counted.toArrow().sort_by("doc_id")
     offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
     flat = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
@@ -248,20 +262,21 @@ def fit_toxicity_model(
     label: str = "toxic",
     neighbours: int = 15,
     max_examples: int = 40_000,
-    max_terms: int = 4096,
     min_evidence: float = 16.0,
     min_odds: float = 2.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, drawn by a hash of ``doc_id``.
 
-    The space has at most ``max_terms`` terms. Each has a G statistic of ``min_evidence`` or more,
-    and occurs in at least ``min_odds`` toxic examples per clean one. Their document frequencies are
-    counted over all ``documents``. Null ids, null labels and contradicting labels teach nothing. A
-    model without examples scores every text 0.25.
+    Before the draw, each group of copies and near copies under one label shrinks to its least id.
+
+    The space has every term with a G statistic of ``min_evidence`` or more that occurs in at least
+    ``min_odds`` toxic examples per clean one; a model too large to ship is a ``ValueError``.
+    Document frequencies are counted over all ``documents``. Null ids, null labels and contradicting
+    labels teach nothing. A model without examples scores every text 0.25.
     """
     with ScratchScope(documents.sparkSession):
         examples = _sample_examples(documents, frames.clean_labels(labels, label), max_examples)
-        vocabulary = _select_terms(examples.where("NOT spare"), max_terms, min_evidence, min_odds)
+        vocabulary = _select_terms(examples.where("NOT spare"), min_evidence, min_odds)
         table, counts = _fetch_examples(examples, vocabulary)
     idf = _inverse_frequencies(documents, vocabulary)
     vectors = _tf_idf(counts, idf)

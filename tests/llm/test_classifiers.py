@@ -3,12 +3,13 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from cohortflow.llm import language, quality, queries, toxicity
+from cohortflow.llm import block_max, language, quality, queries, toxicity
 from cohortflow.llm.batches import offsets_of
 from cohortflow.llm.block_max import NO_ROW, BlockMaxIndex, SparseVectors
 from cohortflow.sources.tables import from_records
@@ -150,6 +151,57 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert recalls[0] > 0.99 and recalls[1] > 0.8 and brier < 0.03
 
 
+def near_copies(text, count):
+    """Return versions of a text in which from none to 3% of the words are replaced."""
+    words, random = np.array(text.split(), object), np.random.default_rng(0)
+    return [
+        " ".join(np.where(random.random(len(words)) < share, random.permutation(words), words))
+        for share in np.linspace(0, 0.03, count)
+    ]
+
+
+def test_near_copies_of_a_long_toxic_text_hide_no_insults(spark):
+    clean = [prose(n, 30) for n in range(180)]
+    toxic = [f"{prose(n, 30)} {INSULTS[n % 3]}" for n in range(200, 280)]
+    # Made up for the test: edited copies of a wordy text, which hold a third of the labelled rows.
+    wordy = " ".join(["zorgle", *map("".join, product("bcfgjqwxz", repeat=4))])
+    labelled = toxic[:50] + near_copies(wordy, 100)
+    held_out = toxicity_of(spark, clean[:150], labelled, clean[150:] + toxic[50:])
+    assert [row.predicted for row in held_out] == [0] * 30 + [1] * 30
+
+
+def test_near_copies_take_one_place_per_label_in_the_sample(spark):
+    # Made up for the test: edited copies under both labels, some of them under one id.
+    copies = near_copies(prose("copied", 3000), 200)
+    rows = [(n, prose(n, 30)) for n in range(20)] + list(enumerate(copies[:150], 100))
+    rows += [(100, copy) for copy in copies[150:]] + [(0, prose("same id, other text", 30))]
+    labels = from_records(spark, [(n, 1, int(100 <= n < 240)) for n, _ in rows], LABELS)
+    model = toxicity.fit_toxicity_model(documents_of(spark, rows), labels, max_examples=23)
+    assert model.example_ids.tolist() == [0, *range(20), 100, 240]
+
+
+def test_every_qualifying_term_is_kept_or_the_model_is_refused(spark, monkeypatch):
+    # Made up for the test: thousands of insults, all with more evidence than the last one.
+    common = ["".join(letters) for letters in product("bcfgjqwxz", repeat=4)]
+    toxic = [f"{prose(n, 9000)} {' '.join(common)}" for n in range(200, 230)]
+    toxic += [f"{prose(n, 30)} wumf" for n in range(300, 312)]
+    documents = documents_of(spark, list(enumerate([prose(n, 30) for n in range(150)] + toxic)))
+    labels = from_records(spark, [(n, 1, int(n >= 150)) for n in range(192)], LABELS)
+    model = toxicity.fit_toxicity_model(documents, labels)
+    assert {*common, "wumf"} <= set(model.vocabulary.to_pylist())
+    assert model.score(pa.array(["you wumf"]))["predicted"].tolist() == [1]
+
+    monkeypatch.setattr(toxicity, "MAX_TERMS", len(common))
+    with pytest.raises(ValueError, match="too large"):
+        toxicity.fit_toxicity_model(documents, labels)
+
+
+def test_an_index_too_large_for_memory_is_refused():
+    vectors = SparseVectors(np.array([0, 1]), np.array([0]), np.array([1.0]))
+    with pytest.raises(ValueError, match="too large"):
+        BlockMaxIndex(vectors, block_max.MAX_STRETCHES + 1)
+
+
 def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     random = np.random.default_rng(0)
 
