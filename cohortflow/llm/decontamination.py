@@ -16,6 +16,7 @@ Pairs whose signatures meet are verified on the shingles themselves. All of it r
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,19 +44,23 @@ class ContainmentSearch:
             raise ValueError(f"{self} is out of range")
 
 
-def _with_shingles(texts: DataFrame, width: int, *, hashed: bool) -> DataFrame:
-    """Replace ``text`` by its distinct ``shingles``, or their hashes, and their ``size``."""
+def _with_shingles(texts: DataFrame, widths: list[int], *, hashed: bool) -> DataFrame:
+    """Swap ``text`` for its distinct ``shingles`` of each width, or their hashes, and ``size``."""
     split, words = F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0), F.col("words")
 
-    def shingle(first: Column) -> Column:
-        joined = F.concat_ws(" ", *(F.get(words, first + step) for step in range(width)))
-        return F.xxhash64(joined) if hashed else joined
+    def shingles(width: int) -> Column:
+        def shingle(first: Column) -> Column:
+            joined = F.concat_ws(" ", *(F.get(words, first + step) for step in range(width)))
+            return F.xxhash64(joined) if hashed else joined
 
-    firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        firsts = F.sequence(F.lit(0), F.greatest(F.size(words) - width, F.lit(0)))
+        return F.transform(firsts, shingle)
+
+    of_all_widths = reduce(F.concat, map(shingles, widths))
     return (
         texts.withColumn("words", computed_once(split))
         .where(F.size(words) > 0)
-        .withColumn("shingles", computed_once(F.array_distinct(F.transform(firsts, shingle))))
+        .withColumn("shingles", computed_once(F.array_distinct(of_all_widths)))
         .withColumn("size", F.size("shingles"))
         .drop("text", "words")
     )
@@ -77,7 +82,7 @@ def _index_items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     must_share = F.ceil(search.threshold * (F.floor(_largest_size() / 2) + 1) - _SLACK)
     hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
     return frames.store(
-        _with_shingles(texts, search.shingle_words, hashed=False).select(
+        _with_shingles(texts, [search.shingle_words], hashed=False).select(
             F.monotonically_increasing_id().alias("item"),
             "item_id",
             "shingles",
@@ -88,12 +93,20 @@ def _index_items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     )
 
 
-def _candidates(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+def _shingle_widths(items: DataFrame, search: ContainmentSearch) -> list[int]:
+    """Return the full width of a shingle, and each smaller one that a short item has."""
+    found = items.select(F.size(F.split(F.col("shingles")[0], " "))).distinct().collect()
+    return sorted({search.shingle_words, *(width for (width,) in found)})
+
+
+def _candidates(
+    texts: DataFrame, items: DataFrame, widths: list[int], search: ContainmentSearch
+) -> DataFrame:
     """Return the ``digest, item`` pairs whose signatures meet within the item's depth."""
     deepest = items.agg(F.max("depth")).first()[0] or 0.0
     signature = _signature(F.col("shingles"), F.ceil(deepest * F.col("largest")))
     signatures = (
-        _with_shingles(texts, search.shingle_words, hashed=True)
+        _with_shingles(texts, widths, hashed=True)
         .withColumn("largest", _largest_size())
         .select("digest", "size", "largest", F.posexplode(signature).alias("rank", "hash"))
     )
@@ -108,11 +121,15 @@ def _candidates(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -
 
 
 def _verify(
-    texts: DataFrame, items: DataFrame, candidates: DataFrame, search: ContainmentSearch
+    texts: DataFrame,
+    items: DataFrame,
+    candidates: DataFrame,
+    widths: list[int],
+    search: ContainmentSearch,
 ) -> DataFrame:
     """Count the shingles, as text, that each candidate pair shares, and keep the leaks."""
     suspects = lookup_join(texts, candidates.select("digest").distinct(), "digest", "left_semi")
-    shingled = _with_shingles(suspects.distinct(), search.shingle_words, hashed=False)
+    shingled = _with_shingles(suspects.distinct(), widths, hashed=False)
     found = shingled.select("digest", F.explode("shingles").alias("shingle"))
     wanted = items.select("item", "item_id", "n_shingles", F.explode("shingles").alias("shingle"))
     return (
@@ -132,8 +149,9 @@ def _leaks_by_text(
     texts = documents.select(frames.text_digest(), frames.whole_text().alias("text"))
     with ScratchScope(documents.sparkSession) as scratch:
         items = _index_items(benchmark, search)
-        candidates = frames.store(_candidates(texts, items, search))
-        return scratch.keep(frames.store(_verify(texts, items, candidates, search)))
+        widths = _shingle_widths(items, search)
+        candidates = frames.store(_candidates(texts, items, widths, search))
+        return scratch.keep(frames.store(_verify(texts, items, candidates, widths, search)))
 
 
 def find_leaks(
@@ -142,8 +160,8 @@ def find_leaks(
     """Return ``doc_id, item_id, n_shingles, n_shared, containment`` for each item in a document.
 
     Words are lower-cased runs of letters and digits, so case, punctuation and spacing hide no leak.
-    A text with fewer words than a shingle is one shingle, so such an item matches only a document
-    of just those words. Null and wordless texts match nothing, and a containment right at the
+    An item with fewer words than a shingle is one shingle, and matches every document that has its
+    words in a row. Null and wordless texts match nothing, and a containment right at the
     threshold is a leak. Repeated items count once and repeated documents each get their rows; null
     ids are reported as they are. Other columns are ignored, and an empty table gives no rows.
     """

@@ -9,11 +9,13 @@ WITH texts AS (
     SELECT side, id, row_number() OVER () AS serial,
            regexp_extract_all(lower(text), '[\p{L}\p{M}\p{N}]+') AS words
     FROM texts
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM worded WHERE side = 'item' AND len(words) > 0
 ), shingles AS (
     SELECT DISTINCT side, id, serial,
-           unnest([array_to_string(words[i:i + 4], ' ')
-                   FOR i IN generate_series(1, greatest(len(words) - 4, 1))]) AS shingle
-    FROM worded WHERE len(words) > 0
+           unnest([array_to_string(words[i:i + width - 1], ' ')
+                   FOR i IN generate_series(1, len(words) - width + 1)]) AS shingle
+    FROM worded, widths WHERE side = 'document' OR width = least(len(words), 5)
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY serial) AS n_shingles FROM shingles WHERE side = 'item'
 )
