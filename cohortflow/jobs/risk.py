@@ -88,7 +88,8 @@ def _train_members(spark: SparkSession, output: str, seed: int, legs_in_flight:
     training = spark.read.parquet(f"{output}/samples").where("data_split = 'train'")
     bagged = bag_samples(training, seed=seed)
     exports.write_bags(bagged, f"{output}/bags")
-    members = ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width, legs_in_flight=legs_in_flight)
+    pace = {"legs_in_flight": legs_in_flight, "progress_folder": f"{output}/settled"}
+    members = ordered_ensemble(bagged, MEMBERS, MEMBER_RULE, width, **pace)
     save_models(members, f"{output}/model")
 
 

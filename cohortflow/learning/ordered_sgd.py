@@ -1,86 +1,201 @@
 """Ensemble members that equal a one-by-one pass over their bags by ascending patient.
 
 The samples are cut into *legs*, bounded ranges of patients, and a task takes one member through
-one leg. A leg must start from the weights on which the leg before it ends, yet many legs run at
-once, from guessed starting weights. Each sweep corrects the guesses with an estimate, per weight,
-of how much of an error survives a leg, and a leg is settled once its start stops moving (the
-parareal method of Lions, Maday and Turinici, 2001). A sweep always settles at least one leg. The
-estimate and the number of legs in flight decide only how fast that happens, not the result.
+one leg. A leg must start from the weights on which the leg before it ends, yet a whole *wave* of
+legs runs at once, from guessed starting weights. Besides its end, a task reports how that end would
+move with its start. A *sweep* runs the legs and then corrects each guess from the one before, which
+is Newton's method on the chain of legs (parareal; Lions, Maday and Turinici, 2001).
+
+Samples couple the weights of the features that they share, so the response to a moved start is
+exact in the few directions that most samples share, and taken weight by weight in all others. A leg
+is *settled* once its start stops moving, and a sweep always settles at least one. The estimate and
+the sizes of legs and waves decide only how fast that happens, not the result.
 """
 
+import hashlib
+import json
 import math
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterator
+from dataclasses import asdict
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from cohortflow.learning.arrays import SparseRows, check_model_size, nest, unnest
+from cohortflow.functions.fingerprints import content_fingerprint
+from cohortflow.learning.arrays import SparseRows, check_model_size
 from cohortflow.learning.linear import models_from_matrix
+from cohortflow.learning.progress import Progress
 from cohortflow.learning.sgd import UpdateRule
-from cohortflow.learning.shards import SAMPLE_SIZE_SQL
+from cohortflow.learning.shards import SAMPLE_SIZE_SQL, settle_worker, shard_values
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
-from cohortflow.workspace import ScratchScope, scratch_folder
+from cohortflow.sources.tables import from_arrays
+from cohortflow.workspace import ScratchScope, cached, materialize, scratch_folder
 
-# Feature values in a leg, before bagging.
-LEG_VALUES = 10_000_000
 LEGS_IN_FLIGHT = 32
 SETTLED = 1e-11
-
-# A file of a single row group is never split, so one task reads it, in order.
-_ONE_ROW_GROUP = {"parquet.block.size": str(2**31 - 1), "maxRecordsPerFile": "0"}
-
-
-def _store_legs(bagged: DataFrame, members: int, leg_values: int) -> tuple[DataFrame, int]:
-    """Store a sorted file per ``task``, a member's part of a leg; also count the legs."""
-    spark = bagged.sparkSession
-    rows = bagged.select("patient_id", "label", "idxs", "vals", "model_ids")
-    values = rows.selectExpr(f"coalesce(sum({SAMPLE_SIZE_SQL}), 1)").first()[0]
-    legs, folder = math.ceil(values / leg_values), scratch_folder(spark)
-    task = f"int(spark_partition_id() * {members} + model_id) AS task"
-    bags = (
-        explode_bags(rows.repartitionByRange(legs, "patient_id"))
-        .selectExpr("* EXCEPT (model_id)", task)
-        .sortWithinPartitions("task", "patient_id")
+# A leg's response is exact in so many directions, or in as many as fit into so many numbers.
+COUPLED_DIRECTIONS = 64
+RESPONSE_VALUES = 2**22
+
+_RUNS = "task int, start binary, end binary, survives binary, coupling binary"
+_STARTS = "task int, start binary, moved boolean"
+
+Report = Callable[[int, np.ndarray], None]
+
+
+class _Directions(NamedTuple):
+    """Where samples overlap most: each of the heaviest features, and the mean of all others."""
+
+    features: np.ndarray
+    others: np.ndarray
+
+    @classmethod
+    def of(cls, samples: DataFrame, width: int) -> "_Directions":
+        totals = (
+            samples.selectExpr("inline(arrays_zip(idxs, vals))")
+            .groupBy("idxs")
+            .agg(F.sum("vals"), F.expr("sum(vals * vals)"))
+        )
+        idxs, sums, squares = (column.to_numpy() for column in totals.toArrow().columns)
+        rank = min(COUPLED_DIRECTIONS, max(RESPONSE_VALUES // width, 1))
+        features, others = idxs[np.argsort(-squares)[: rank - 1]], np.bincount(idxs, sums, width)
+        others[features] = 0
+        return cls(features, others / (np.linalg.norm(others) or 1))
+
+    def matrix(self) -> np.ndarray:
+        """Return the directions as orthonormal columns."""
+        columns = np.zeros((len(self.others), len(self.features) + 1))
+        columns[self.features, np.arange(len(self.features))] = 1
+        columns[:, -1] = self.others
+        return columns
+
+
+def _array(cell: pa.Scalar, kind: type = np.float64) -> np.ndarray:
+    return np.frombuffer(cell.as_py(), kind)
+
+
+class _Relay(NamedTuple):
+    """The work inside tasks. A ``task`` is a leg's place in its wave times members plus member."""
+
+    members: int
+    rule: UpdateRule
+    directions: _Directions
+
+    def run(self, first: int, bag: pa.Table, guess: pa.Table) -> pa.Table:
+        """Take a member through a leg. The start of leg ``first`` is exact and cannot move."""
+        settle_worker()
+        start, rows = _array(guess["start"][0]), SparseRows.of(bag.sort_by("patient_id"))
+        if guess["task"][0].as_py() // self.members == first:
+            found = self.rule.apply(start, rows), np.empty(0), np.empty(0)
+        else:
+            directions = self.directions.matrix()
+            moved = directions.copy()
+            end = self.rule.apply(start, rows, moved)
+            survives = np.exp(-self.rule.decay(end, rows))
+            found = end, survives, (moved - survives[:, None] * directions).astype(np.float32)
+        cells = [[array.tobytes()] for array in found]
+        return pa.table([*guess.columns, *cells], ["task", "start", "end", "survives", "coupling"])
+
+    def correct(self, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Walk through one member's runs, and give each following leg its revised start."""
+        directions, revised = self.directions.matrix(), None
+        for task, start, end, survives, coupling in (r for b in runs for r in zip(*b.columns)):
+            shift = np.zeros(1) if revised is None else revised - _array(start)
+            revised = _array(end)
+            if shift.any():
+                coupling = _array(coupling, np.float32).reshape(directions.shape)
+                along = shift @ directions
+                # The response is nearly symmetric, so its known columns stand in for its rows.
+                across = (shift - directions @ along) @ coupling
+                revised = revised + _array(survives) * shift + coupling @ along
+                revised += directions @ across
+            yield pa.record_batch(
+                {
+                    "task": pa.array([task.as_py() + self.members], pa.int32()),
+                    "start": [revised.tobytes()],
+                    "moved": [not np.abs(shift).max() <= SETTLED],
+                }
+            )
+
+
+def _sweep(relay: _Relay, bags: DataFrame, starts: DataFrame, legs: range) -> DataFrame:
+    """Run the last ``legs`` of a wave; give new starts, and whether the one before ``moved``.
+
+    The samples stay where they are cached, and each task is sent only its own start.
+    """
+    first, members, tasks = legs.start, relay.members, legs.stop * relay.members
+    due = F.col("task").between(first * members, tasks - 1)
+    guesses = starts.where(due).select("task", "start").repartitionById(tasks, "task")
+    runs = bags.where(due).groupBy("task").cogroup(guesses.groupBy("task"))
+    return (
+        runs.applyInArrow(lambda bag, guess: relay.run(first, bag, guess), _RUNS)
+        .repartitionById(members, F.col("task") % members)
+        .sortWithinPartitions("task")
+        .mapInArrow(relay.correct, _STARTS)
     )
-    bags.write.mode("append").options(**_ONE_ROW_GROUP).partitionBy("task").parquet(folder)
-    return spark.read.schema(bags.schema).parquet(folder).drop("patient_id"), legs
 
 
-def _cut_between_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        firsts = np.flatnonzero(np.diff(batch["task"].to_numpy(), prepend=-1))
-        yield from map(batch.slice, firsts, np.diff(firsts, append=len(batch)))
+def _settle_wave(
+    relay: _Relay, bags: DataFrame, legs: int, weights: np.ndarray, report: Report
+) -> np.ndarray:
+    """Return the weights after a wave; each sweep reports its last settled leg with its end."""
+    spark, members, settled = bags.sparkSession, relay.members, 0
+    known = from_arrays(spark, member=range(members), start=[row.tobytes() for row in weights])
+    in_every_leg = f"explode(sequence(int(member), {legs * members - 1}, {members})) AS task"
+    starts, leg = known.selectExpr(in_every_leg, "start"), F.expr(f"task DIV {members}")
+    with ScratchScope(spark) as scratch:
+        while settled < legs:
+            starts = materialize(_sweep(relay, bags, starts, range(settled, legs)))
+            scratch.free_all_but(starts)
+            unsettled = starts.where("moved").select(leg - 1).collect()
+            settled = min((number for (number,) in unsettled), default=legs)
+            ends = starts.where(leg == settled).toArrow().sort_by("task")["start"]
+            weights = np.stack([_array(end) for end in ends])
+            report(settled - 1, weights)
+    return weights
 
 
 def _run_legs(
-    bags: DataFrame, first: int, starts: np.ndarray, rule: UpdateRule
-) -> tuple[np.ndarray, np.ndarray]:
-    """Run the legs from ``first`` on, each from its (member, feature) matrix in ``starts``.
-
-    Returns the final weights, and the share of an error in each start that would reach them.
-    """
-    legs, members, width = starts.shape
-    by_task, lowest = starts.reshape(legs * members, width), first * members
-
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for task, parts in groupby(_cut_between_tasks(batches), lambda b: b["task"][0].as_py()):
-            weights, decay = by_task[task - lowest], np.zeros(width)
-            for rows in map(SparseRows.of, parts):
-                weights = rule.apply(weights, rows)
-                decay += rule.decay(weights, rows)
-            yield pa.record_batch({"task": [task], "end": nest(np.append(weights, decay)[None])})
-
-    samples = bags.where(f"task >= {lowest} AND task < {lowest + len(by_task)}")
-    found = samples.mapInArrow(advance, "task bigint, end array<double>").toArrow()
-    results = np.hstack([by_task, np.zeros_like(by_task)])
-    reported = unnest(found["end"])[1].to_numpy().reshape(len(found), 2 * width)
-    results[found["task"].to_numpy() - lowest] = reported
-    ends, decays = results[:, :width], results[:, width:]
-    return ends.reshape(starts.shape), np.exp(-decays).reshape(starts.shape)
+    samples: DataFrame,
+    legs: int,
+    legs_in_flight: int,
+    rule: UpdateRule,
+    weights: np.ndarray,
+    progress: Progress,
+) -> np.ndarray:
+    """Take ``weights`` through all samples, wave by wave, saving them whenever legs settle."""
+    members, width = weights.shape
+    ranges = samples.repartitionByRange(legs, "patient_id")
+    stored = materialize(ranges.withColumn("leg", F.spark_partition_id()), by=["leg"])
+    relay = _Relay(members, rule, _Directions.of(stored.where("leg = 0"), width))
+
+    def save(last_patients: dict[int, int], leg: int, reached: np.ndarray) -> None:
+        if passed := [patient for earlier, patient in last_patients.items() if earlier <= leg]:
+            progress.save(progress.finished(), weights=reached, last_patient=np.array(max(passed)))
+
+    for first in range(0, legs, legs_in_flight):
+        size = min(legs_in_flight, legs - first)
+        wave = stored.withColumn("leg", F.col("leg") - first).where(f"leg >= 0 AND leg < {size}")
+        task = f"int(leg * {members} + model_id) AS task"
+        bags = explode_bags(wave).selectExpr(task, "patient_id", "label", "idxs", "vals")
+        with cached(bags.repartitionById(size * members, "task")) as dealt:
+            # This also fills the cache, and only a filled cache tells Spark how it is partitioned.
+            ends = dealt.groupBy(F.expr(f"task DIV {members}")).agg(F.max("patient_id")).collect()
+            weights = _settle_wave(relay, dealt, size, weights, partial(save, dict(ends)))
+    return weights
+
+
+def _open_progress(samples: DataFrame, folder: str | None, settings: dict) -> Progress:
+    """Keep each fit's progress apart, so that other samples or settings start afresh."""
+    name = hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:16]
+    spark = samples.sparkSession
+    return Progress(spark, f"{folder or scratch_folder(spark)}/{name}", settings)
 
 
 def ordered_ensemble(
@@ -89,28 +204,33 @@ def ordered_ensemble(
     rule: UpdateRule,
     width: int = FEATURE_WIDTH,
     *,
-    leg_values: int = LEG_VALUES,
+    leg_values: int | None = None,
     legs_in_flight: int = LEGS_IN_FLIGHT,
+    progress_folder: str | None = None,
 ) -> LinearModels:
     """Train each member from zero on its bag.
 
-    A sweep has up to ``members * legs_in_flight`` tasks and no shuffle, so that product should be
-    near the number of cores. All their starting weights must fit within the size of a model.
+    A leg has about ``leg_values`` feature values before bagging, by default as many as a shard. A
+    sweep has ``members * legs_in_flight`` tasks, so that product should be near the number of
+    cores. Whenever legs settle, their weights are saved in ``progress_folder``, and a later call
+    with the same samples, bags and rule goes on from there, even with other sizes.
     """
     if legs_in_flight < 1:
         raise ValueError("at least one leg must be in flight")
-    spark = bagged.sparkSession
+    check_model_size(members * width)
+    spark, weights = bagged.sparkSession, np.zeros((members, width))
+    samples = bagged.select("patient_id", "label", "idxs", "vals", "model_ids")
+    size = F.expr(f"coalesce(sum({SAMPLE_SIZE_SQL}), 0)")
+    values, content = samples.agg(size, content_fingerprint(*samples.columns)).first()
     with ScratchScope(spark):
-        bags, legs = _store_legs(bagged, members, leg_values)
-        check_model_size(min(legs, legs_in_flight) * members * width)
-        done, guesses = 0, [np.zeros((members, width))]
-        while done < legs:
-            in_flight = min(legs_in_flight, legs - done)
-            starts = np.stack([guesses[min(n, len(guesses) - 1)] for n in range(in_flight)])
-            revised = [starts[0]]
-            for start, end, survives in zip(starts, *_run_legs(bags, done, starts, rule)):
-                revised.append(end + (revised[-1] - start) * survives)
-            moved = [not np.allclose(*pair, rtol=0, atol=SETTLED) for pair in zip(revised, starts)]
-            settled = [*moved[1:], True].index(True) + 1
-            done, guesses = done + settled, revised[settled:]
-    return models_from_matrix(spark, guesses[0])
+        settings = {"samples": content, "shape": weights.shape, **asdict(rule)}
+        progress = _open_progress(samples, progress_folder, settings)
+        if steps := progress.finished():
+            saved = progress.load(steps - 1)
+            still_due = F.col("patient_id") > saved["last_patient"].item()
+            samples = samples.where(still_due & (F.size("model_ids") > 0))
+            weights, values = saved["weights"], samples.agg(size).first()[0]
+        if values and width:
+            legs = math.ceil(values / (leg_values or shard_values(spark)))
+            weights = _run_legs(samples, legs, legs_in_flight, rule, weights, progress)
+    return models_from_matrix(spark, weights)

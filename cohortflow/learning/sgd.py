@@ -39,17 +39,31 @@ class UpdateRule:
         if self.penalty_form not in PENALTY_FORMS:
             raise ValueError(f"the penalty form must be one of {list(PENALTY_FORMS)}")
 
-    def apply(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:
-        """Return the weights after learning from ``rows`` in their order."""
+    def apply(
+        self, weights: np.ndarray, rows: SparseRows, errors: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Return the weights after learning from ``rows`` in their order.
+
+        Each column of ``errors``, a small change to the starting weights, is turned in place into
+        the change that it makes to the result.
+        """
         weights, penalised = weights.copy(), PENALTY_FORMS[self.penalty_form]
         bounds = rows.offsets.tolist()
         for label, start, end in zip(rows.labels.tolist(), bounds, bounds[1:]):
             idxs, vals = rows.idxs[start:end], rows.vals[start:end]
             touched = weights[idxs]
-            error = label - 0.5 - 0.5 * math.tanh(0.5 * touched.dot(vals))
-            if self.penalty and start < end:
-                touched -= self.penalty / (end - start) * penalised(touched)
-            weights[idxs] = touched + self.step_size * error * vals
+            lean = math.tanh(0.5 * touched.dot(vals))
+            share = self.penalty / max(end - start, 1)
+            if errors is not None:
+                carried = errors[idxs]
+                undone = np.outer(self.step_size * 0.25 * (1 - lean * lean) * vals, vals @ carried)
+                if share:
+                    sides = np.copysign(1.0, touched)
+                    undone += (share * sides * penalised(sides))[:, None] * carried
+                errors[idxs] = carried - undone
+            if share:
+                touched -= share * penalised(touched)
+            weights[idxs] = touched + self.step_size * (label - 0.5 - 0.5 * lean) * vals
         return weights
 
     def apply_in_blocks(self, weights: np.ndarray, rows: SparseRows) -> np.ndarray:

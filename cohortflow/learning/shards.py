@@ -5,6 +5,7 @@ a fixed order. So a trained model is the same on any cluster and for any layout
 a shard that is lost with its executor is rebuilt exactly.
 """
 
+import copy
 import gc
 import io
 import math
@@ -15,10 +16,11 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 from numpy.typing import ArrayLike
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.fingerprints import content_fingerprint
+from cohortflow.workspace import materialize
 
 # A shard holds about this many input values, at every size of input. Averaged models depend on it,
 # as on any hyperparameter. A few million suit a large cluster, whose tasks should last seconds.
@@ -35,6 +37,11 @@ _BLOCK_SCHEMA = "shard bigint, content binary"
 _BLOCK_BYTES = 256 * 1024
 
 
+def shard_values(spark: SparkSession) -> int:
+    """Return how many input values a task should learn from at a time."""
+    return int(spark.conf.get(SHARD_VALUES_SETTING, str(SHARD_VALUES)))
+
+
 def _block(shard: int, content: bytes) -> pa.RecordBatch:
     return pa.record_batch({"shard": [shard], "content": [content]})
 
@@ -56,7 +63,7 @@ def _unpack(blocks: pa.Table) -> tuple[int, pa.Table]:
     return blocks["shard"][0].as_py(), pa.ipc.open_stream(content).read_all()
 
 
-def _settle_worker() -> None:
+def settle_worker() -> None:
     """Exempt a Python worker's loaded modules from garbage collection.
 
     Spark collects garbage after every task, and walking pandas and Arrow takes longer than a short
@@ -92,17 +99,33 @@ class Shards:
     def __init__(self, rows: DataFrame, keys: Sequence[str], size_sql: str):
         extent = F.count("*"), F.expr(f"coalesce(sum({size_sql}), 0)")
         self.rows, values, content = rows.agg(*extent, content_fingerprint(*rows.columns)).first()
-        shard_values = int(rows.sparkSession.conf.get(SHARD_VALUES_SETTING, str(SHARD_VALUES)))
-        self._count = max(1, math.ceil(values / shard_values))
-        self.fingerprint = f"{content} in {self._count} shards"
-        scramble = f"xxhash64({', '.join(keys)})"
+        self.count = max(1, math.ceil(values / shard_values(rows.sparkSession)))
+        self.fingerprint = f"{content} in {self.count} shards"
+        scramble = F.xxhash64(*keys)
+        self._order = [scramble, *keys]
+        self._deal(rows.withColumn("_shard", F.pmod(scramble, F.lit(self.count)).cast("int")))
+
+    def _deal(self, numbered: DataFrame) -> None:
+        self._numbered = numbered
         self._blocks = (
-            rows.selectExpr("*", f"int(pmod({scramble}, {self._count})) AS _shard")
-            .repartitionById(self._count, "_shard")
-            .sortWithinPartitions(F.expr(scramble), *keys)
+            numbered.repartitionById(self.count, "_shard")
+            .sortWithinPartitions(*self._order)
             .mapInArrow(_pack, _BLOCK_SCHEMA)
         )
 
+    def split(self, groups: int) -> list["Shards"]:
+        """Divide the shards into groups, so that a pass over one starts no task for the others."""
+        if (groups := min(groups, self.count)) == 1:
+            return [self]
+        grouped = self._numbered.withColumn("_group", F.col("_shard") % groups)
+        stored = materialize(grouped, by=["_group"])
+        renumbered = stored.withColumn("_shard", F.expr(f"int(_shard DIV {groups})"))
+        parts = [copy.copy(self) for _ in range(groups)]
+        for group, part in enumerate(parts):
+            part.count = len(range(group, self.count, groups))
+            part._deal(renumbered.where(f"_group = {group}").drop("_group"))
+        return parts
+
     @classmethod
     def of_samples(cls, samples: DataFrame, *extra_columns: str) -> "Shards":
         """Deal out labelled sparse samples."""
@@ -122,12 +145,12 @@ class Shards:
         """Run ``task(shard, rows)`` on every shard, and add up its model-sized results."""
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            _settle_worker()
+            settle_worker()
             if blocks := list(batches):
                 shard, rows = _unpack(pa.Table.from_batches(blocks))
                 yield _result_block(shard, task(shard, rows))
 
-        results, remaining = self._blocks.mapInArrow(run, self._blocks.schema), self._count
+        results, remaining = self._blocks.mapInArrow(run, self._blocks.schema), self.count
         fan_in = max(2, min(FAN_IN, FAN_IN_VALUES // max(math.prod(shape), 1)))
         while remaining > fan_in:
             groups = results.groupBy(F.expr(f"shard DIV {fan_in}"))

@@ -33,6 +33,7 @@ from tests.support import Stopped, lines_in, rows_of, run_sql, stop_before_publi
 WIDTH = 12
 SAMPLES = brute_force.made_up_samples(603, WIDTH)
 MATRIX, LABELS = dense(SAMPLES, WIDTH)
+SEEN, UNSEEN = SAMPLES[:400], SAMPLES[400:]
 
 
 @pytest.fixture
@@ -186,6 +187,28 @@ def test_predictions_are_written_with_their_patient_ids(spark, sample_file, tmp_
     assert lines_in(tmp_path / "predictions", "patient_id,label") == expected
 
 
+@pytest.mark.parametrize("name", ["linear_svm", "decision_tree"])
+def test_other_classifiers_predict_for_unseen_patients(spark, tmp_path, name):
+    seen, unseen = (spark.createDataFrame(part, SAMPLE_SCHEMA) for part in (SEEN, UNSEEN))
+    paths = [write_lines(tmp_path / f"{n}.txt", as_text(p)) for n, p in enumerate((SEEN, UNSEEN))]
+    options = {"classifier": name, "with_ids": True}
+    classifier_jobs.predict_mortality(spark, *paths, f"{tmp_path}/out", **options)
+    predicted = fit_classifier(name, seen).predict(unseen)
+    expected = rows_of(predicted.select("patient_id", "prediction"))
+    written = lines_in(tmp_path / "out/predictions", "patient_id,label")
+    assert written == [f"{patient},{label}" for patient, label in expected]
+    assert pairwise_auc(LABELS[len(SEEN) :], [label for _, label in expected]) > 0.5
+
+
+def test_an_averaged_ensemble_is_judged_on_unseen_patients(spark, tmp_path):
+    paths = [write_lines(tmp_path / f"{n}.txt", as_text(p)) for n, p in enumerate((SEEN, UNSEEN))]
+    options = {"members": 2, "with_ids": True, "num_features": WIDTH}
+    result = rows_of(sgd_jobs.averaged_sgd_ensemble(spark, *paths, f"{tmp_path}/out", **options))
+    matrix, labels = dense(UNSEEN, WIDTH)
+    votes = sigmoid(matrix @ np.reshape([row[2] for row in result], (2, WIDTH)).T)
+    assert 0.7 < result[0][-1] == pytest.approx(pairwise_auc(labels, votes.mean(axis=1).round(9)))
+
+
 def test_kfold_cv_equals_five_separate_fits(spark, sample_file):
     result = rows_of(classifier_jobs.kfold_cv(spark, sample_file, with_ids=True))
     folds = [np.isin(np.arange(603), part) for part in np.array_split(np.arange(603), 5)]
@@ -257,7 +280,7 @@ def test_members_handed_across_legs_equal_a_replay(samples):
 def test_legs_run_from_guesses_equal_a_replay_in_fewer_sweeps(spark):
     # So few samples per leg leave some members' bags empty in some legs.
     bagged = sampling.bag_samples(spark.createDataFrame(SAMPLES[:150], SAMPLE_SCHEMA), members=2)
-    with patch.object(ordered_sgd, "_run_legs", wraps=ordered_sgd._run_legs) as sweeps:
+    with patch.object(ordered_sgd, "_sweep", wraps=ordered_sgd._sweep) as sweeps:
         trained = ordered_sgd.ordered_ensemble(
             bagged, 2, sgd.UpdateRule(0.01), WIDTH, leg_values=20, legs_in_flight=20
         )
