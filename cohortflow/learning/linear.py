@@ -1,12 +1,14 @@
 """Scoring sparse samples with linear models and ensembles of them."""
 
 import numpy as np
+import pyarrow as pa
+from numpy.typing import ArrayLike
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.probability import array_sum, sigmoid
-from cohortflow.learning.arrays import MAX_WEIGHTS, check_model_size
+from cohortflow.learning.arrays import MAX_WEIGHTS, check_model_size, nest
 from cohortflow.sources.models import LinearModels
 from cohortflow.sources.tables import from_arrays
 
@@ -25,8 +27,9 @@ def ensemble_members(weights: DataFrame) -> LinearModels:
     return LinearModels.found_in(weights.where("model_id > 0"))
 
 
-def models_from_matrix(spark: SparkSession, matrix: np.ndarray) -> LinearModels:
+def models_from_matrix(spark: SparkSession, matrix: ArrayLike) -> LinearModels:
     """Turn each row of a weight matrix into a model, numbered from 0."""
+    matrix = np.asarray(matrix, np.float64)
     model_ids, idxs = np.indices(matrix.shape).reshape(2, -1)
     weights = from_arrays(spark, model_id=model_ids, idx=idxs, weight=matrix.ravel())
     return LinearModels(weights, list(range(len(matrix))), matrix.shape[1])
@@ -55,26 +58,48 @@ def _weight_matrix(models: LinearModels) -> np.ndarray:
     width = int(idxs.max(initial=0)) + 1
     check_model_size(max(len(table), len(models.model_ids) * width))
     owned = (model_ids == model_id for model_id in models.model_ids)
-    return np.array([np.bincount(idxs[own], weights[own], width) for own in owned])
+    return np.reshape([np.bincount(idxs[own], weights[own], width) for own in owned], (-1, width))
 
 
-def with_margins(samples: DataFrame, models: LinearModels, only: str | None = None) -> DataFrame:
-    """Replace each sample's features by ``margins``: per model, its weighted sum of them.
+class Scorer:
+    """Models that are fetched once, to score any number of tables or stream batches.
 
-    The weights are constant arrays in the plan, so each row is scored where it lies, in the JVM.
-    ``only`` names a column of model ids; a row's margins under the other models are left null.
+    The weights are one row of data, which an uncorrelated subquery hands to every task. So the plan
+    does not grow with the models, and each sample is scored where it lies, in the JVM.
     """
 
-    def margin(model_id: int, weights: np.ndarray, intercept: float) -> str:
-        listed = ",".join(map(repr, (weights / _HEADROOM).tolist()))
-        weight = f"get(CAST(split('{listed}', ',') AS array<double>), try_cast(idx AS int))"
-        terms = f"zip_with(idxs, vals, (idx, value) -> coalesce({weight} * value, 0))"
-        total = f"aggregate({terms}, 0D, (sum, term) -> sum + term) * {_HEADROOM}D + {intercept}D"
-        return f"if(array_contains({only}, {model_id}), {total}, NULL)" if only else total
+    def __init__(self, models: LinearModels):
+        fields = {
+            "model_id": pa.array(models.model_ids, pa.int64()),
+            "intercept": pa.array(_intercepts(models), pa.float64()),
+            "weights": nest(_weight_matrix(models) / _HEADROOM),
+        }
+        each = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        listed = pa.ListArray.from_arrays([0, len(each)], each)
+        self._models = from_arrays(models.weights.sparkSession, models=listed)
+
+    def with_margins(self, samples: DataFrame, only: str | None = None) -> DataFrame:
+        """Replace each sample's features by ``margins``: per model, its weighted sum of them.
+
+        ``only`` names a column of model ids; a row's margins under the other models are left null.
+        """
+        term = "coalesce(get(model.weights, try_cast(idx AS int)) * value, 0)"
+        terms = f"zip_with(idxs, vals, (idx, value) -> {term})"
+        scaled_sum = f"aggregate({terms}, 0D, (sum, term) -> sum + term)"
+        total = f"{scaled_sum} * {_HEADROOM}D + model.intercept"
+        margin = f"if(array_contains({only}, model.model_id), {total}, NULL)" if only else total
+        # Named only once, the subquery takes the place of its column and is never copied into rows.
+        return (
+            samples.withColumn("_models", self._models.scalar())
+            .withColumn("margins", F.expr(f"transform(_models, model -> {margin})"))
+            .drop("_models", "idxs", "vals")
+            .withColumn("margins", computed_once(F.col("margins")))
+        )
+
 
-    sums = ", ".join(map(margin, models.model_ids, _weight_matrix(models), _intercepts(models)))
-    margins = computed_once(F.expr(f"CAST(array({sums}) AS array<double>)"))
-    return samples.withColumn("margins", margins).drop("idxs", "vals")
+def with_margins(samples: DataFrame, models: LinearModels, only: str | None = None) -> DataFrame:
+    """Score one table; see :meth:`Scorer.with_margins`."""
+    return Scorer(models).with_margins(samples, only)
 
 
 def score_models(samples: DataFrame, models: LinearModels, *, only: str | None = None) -> DataFrame:

@@ -37,6 +37,7 @@ def score_samples(
     An ensemble without members gives null. Malformed lines go to ``quarantine``.
     """
     models, members = linear.stack_models(model, ensemble), ensemble.model_ids
+    scorer = linear.Scorer(models)
     votes = F.transform(F.slice("margins", 2, len(members)), sigmoid)
     columns = [
         sigmoid(F.expr("margins[0]")).alias("probability"),
@@ -46,7 +47,7 @@ def score_samples(
 
     def route(batch: DataFrame) -> dict[str, DataFrame]:
         samples, rejected = parse_svmlight(batch, models.width)
-        scores = linear.with_margins(samples, models).select("patient_id", *columns)
+        scores = scorer.with_margins(samples).select("patient_id", *columns)
         return {"scores": scores, "quarantine": rejected}
 
     return append_batches(lines, output, route, every)

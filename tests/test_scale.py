@@ -9,6 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortflow.jobs import reports
+from cohortflow.learning import linear
 from cohortflow.operators import joins, visits
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
@@ -136,6 +137,17 @@ def test_linear_scores_need_no_join_or_aggregate(spark, data_dir, capsys, plan):
     assert not re.search("Join|Aggregate", plan_of(plan(spark, data_dir), capsys))
 
 
+def test_a_million_weights_score_with_a_plan_of_constant_size(spark, capsys):
+    samples = spark.range(20_000).selectExpr("id", "array(1, id * 50) idxs", "array(2D, 1D) vals")
+    plans = []
+    for width in (2, 1_000_000):
+        scored = linear.score_models(samples, linear.models_from_matrix(spark, [range(width)]))
+        plans.append(plan_of(scored, capsys))
+    assert scored.where("margin = 2 + id * 50").count() == 20_000
+    assert abs(len(plans[1]) - len(plans[0])) < 200
+    assert "_models" not in plans[1]
+
+
 def test_features_are_exported_in_order(spark, data_dir):
     keys = [row[:2] for row in features.sort_features(spark, data_dir).collect()]
     assert keys == sorted(keys)
