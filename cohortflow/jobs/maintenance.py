@@ -6,7 +6,6 @@ lines, as :func:`cohortflow.sources.deliveries.read_delivered_lines` gives them.
 """
 
 import datetime
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,10 +19,9 @@ from cohortflow.operators.timeline import observed_events
 from cohortflow.operators.visits import unmapped_roots
 from cohortflow.sources.deliveries import FEEDS, parse_feed
 from cohortflow.sources.stored import BatchLog, KeyedTable
+from cohortflow.sources.tables import from_records, write_folder
 from cohortflow.workspace import ScratchScope, materialize, run_together
 
-log = logging.getLogger(__name__)
-
 DELIVERY = ["file_name", "arrived_at"]
 # A file is loaded already if one with its name and content is, whenever either arrived.
 FILE_KEY = ["file_name", "fingerprint"]
@@ -80,16 +78,26 @@ def append_events(events: DataFrame, lines: DataFrame, path: str) -> BatchLog:
     return store
 
 
+def compact_store(spark: SparkSession, path: str) -> DataFrame:
+    """Merge the batches of any appended store, such as a stream's output, keeping every row.
+
+    Appends and streams go on afterwards. Replaced folders that this run wrote are freed. Those of
+    earlier runs are never removed: each is returned as a ``folder`` that is safe to expire.
+    """
+    store = BatchLog(spark, path)
+    if store.next_batch() == 0:
+        raise FileNotFoundError(f"nothing has been stored in {path}")
+    return from_records(spark, zip(store.compact()), "folder string")
+
+
 def compact_event_store(spark: SparkSession, path: str) -> DataFrame:
     """Merge the batches of an event store, keeping every row and the record of loaded files.
 
-    Replaced folders that an earlier run wrote are logged and not removed; expire them with the
-    storage system's own rules. Returns the stored events.
+    Replaced folders that an earlier run wrote are not removed but listed in ``<path>/expirable``,
+    one to a line, for the storage system's own tools. Returns the stored events.
     """
-    store = BatchLog(spark, path)
-    for folder in store.compact():
-        log.info("no longer read: %s", folder)
-    return store.read("events").drop("batch")
+    write_folder(compact_store(spark, path).coalesce(1), f"{path}/expirable", "text")
+    return BatchLog(spark, path).read("events").drop("batch")
 
 
 def upsert_mortality(deaths: DataFrame, lines: DataFrame, path: str) -> KeyedTable:

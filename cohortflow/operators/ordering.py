@@ -6,6 +6,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.operators.joins import lookup_join
 from cohortflow.workspace import materialize
 
 # The most partitions whose offsets are gathered and broadcast.
@@ -36,6 +37,29 @@ def number_rows(
     return _close_gaps(materialize(placed), name, within, start)
 
 
+def cut_groups(
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[Column | str],
+    *,
+    within: Sequence[str],
+    size: int,
+) -> DataFrame:
+    """Cut each non-null group, in order, into pieces of ``size`` rows; add their number from 0.
+
+    The groups are counted first, and only those with several pieces are sorted.
+    """
+    if size < 1:
+        raise ValueError("a piece needs at least one row")
+    long = materialize(rows.groupBy(*within).count().where(f"count > {size}").select(*within))
+    only_piece = F.lit(0).cast("bigint")
+    if long.isEmpty():
+        return rows.withColumn(name, only_piece)
+    short = lookup_join(rows, long, within, "anti").withColumn(name, only_piece)
+    numbered = number_rows(lookup_join(rows, long, within, "semi"), name, order_by, within=within)
+    return short.unionByName(numbered.withColumn(name, F.expr(f"{name} DIV {size}")))
+
+
 def number_in_file_order(scan: DataFrame, name: str) -> DataFrame:
     """Number the rows of a file scan from 0, by file name and then by place in the file."""
     placed = scan.selectExpr(

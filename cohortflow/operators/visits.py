@@ -75,6 +75,14 @@ def _index_diagnoses(diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp)
     return lookup_join(rooted, codemap.select("icd_root", "idx"), "icd_root", "left")
 
 
+def coded_diagnoses(
+    diagnoses: DataFrame, codemap: DataFrame, roll_up: RollUp = icd9_root
+) -> DataFrame:
+    """Give the stay, ``row_id`` and ``idx`` of each diagnosis whose root the map numbers."""
+    indexed = _index_diagnoses(diagnoses, codemap, roll_up)
+    return indexed.where("idx IS NOT NULL").select(*STAY, "row_id", "idx")
+
+
 def _joined(lists: str) -> Column:
     return F.expr(f"flatten(sort_array(collect_list(struct(piece, {lists}))).{lists}) AS {lists}")
 

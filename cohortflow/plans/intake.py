@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from cohortflow.functions.dates import parse_date
 from cohortflow.functions.numbers import finite_or_null
-from cohortflow.jobs import maintenance
+from cohortflow.jobs import maintenance, patients
 from cohortflow.operators import quality
 from cohortflow.sources.deliveries import FEEDS, line_verdicts, parse_feed
+from cohortflow.sources.patients import PatientStore
 from cohortflow.sources.tables import load_event_log, load_stays, load_table, use_all_cores
-from cohortflow.workspace import run_folder
+from cohortflow.workspace import materialize, run_folder
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,3 +128,12 @@ def extend_codemap(spark: SparkSession, data_dir: str, output: str | None = None
         load_table(spark, data_dir, "diagnoses_icd").where("data_split = 'train'"),
         output or run_folder(spark, "codemap"),
     ).read()
+
+
+def notified_timelines(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The relabelled events of the patients in delivered death notices, from a bucketed store."""
+    store = PatientStore(spark, output or run_folder(spark, "patient_store"))
+    store.append(0, *load_event_log(spark, data_dir))
+    events, notices = (materialize(parse_feed(_lines(spark, data_dir), f).accepted) for f in FEEDS)
+    store.append(1, events, notices)
+    return patients.timelines_of(store, notices)

@@ -1,7 +1,12 @@
 """DuckDB statements of the results of :mod:`cohortflow.plans.intake`."""
 
 from cohortflow.plans.cohorts_sql import CATEGORY
-from cohortflow.plans.features_sql import EVENT_COUNTS, OBSERVED_EVENTS, observed_events_of
+from cohortflow.plans.features_sql import (
+    EVENT_COUNTS,
+    OBSERVED_EVENTS,
+    index_dates_of,
+    observed_events_of,
+)
 from cohortflow.plans.samples_sql import number_in
 from cohortflow.plans.visits_sql import BUILD_CODEMAP
 
@@ -151,3 +156,12 @@ RISKS_AROUND_DELIVERIES = f"""
     SELECT patient_id, max(risk) FILTER (NOT delivered) AS old_risk,
            max(risk) FILTER (delivered) AS new_risk
     FROM risks GROUP BY ALL"""
+
+NOTIFIED_TIMELINES = f"""
+    WITH every_event AS (FROM patient_events UNION ALL BY NAME FROM ({READ_EVENTS})),
+    every_death AS (FROM mortality_events UNION ALL BY NAME FROM ({READ_MORTALITY}))
+    SELECT patient_id, event_id, event_date,
+           CASE WHEN isfinite(event_value) THEN event_value END AS event_value,
+           label, index_date, (index_date - event_date)::INTEGER AS time_difference
+    FROM every_event JOIN ({index_dates_of("every_event", "every_death")}) USING (patient_id)
+    SEMI JOIN ({READ_MORTALITY}) USING (patient_id)"""

@@ -56,6 +56,12 @@ def count_entries(spark: SparkSession, folder: str, glob: str = "[^._]*") -> int
     return len(system.globStatus(pattern))
 
 
+def size_of(spark: SparkSession, folder: str) -> int:
+    """Return the bytes of all files under a folder."""
+    system, location = _resolve(spark, folder)
+    return system.getContentSummary(location).getLength()
+
+
 def make_own_folder(spark: SparkSession, folder: str) -> bool:
     """Create a folder that this run may later remove, and tell whether it was new."""
     system, location = _resolve(spark, folder)

@@ -2,31 +2,59 @@
 
 A batch is written beside the earlier ones and counts only once its marker file exists. So a stop
 in the middle of a write leaves the previous state readable, and a replayed batch is ignored.
+
+Merging batches takes no batch number, so a stream that numbers its own goes on after any merge.
 There must be one writer at a time.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortflow.operators.joins import lookup_join
 from cohortflow.sources import files
 from cohortflow.sources.tables import write_folder
-from cohortflow.workspace import run_together
+from cohortflow.workspace import ScratchScope, materialize, run_together
 
 SNAPSHOT_EVERY = 16
-# In a marker, beside the schemas: the oldest batch that no compaction has replaced.
-_FIRST_LIVE = "_first_live"
+MAX_SEGMENTS = 16
+BUCKET_ROWS_SETTING = "spark.cohortflow.bucketRows"
+DEFAULT_BUCKET_ROWS = 250_000
+MAX_BUCKET_BITS = 16
+
+
+class _Segment(NamedTuple):
+    """Consecutive batches that lie in one folder: a single batch as written, or a merge."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return str(self.first) if self.first == self.last else f"{self.first}-{self.last}"
+
+
+def _bucket(key: str, bits: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(1 << bits))
 
 
 class BatchLog:
-    """Append-only tables under one folder that gain their rows together, in batches from 0."""
+    """Append-only tables under one folder that gain their rows together, in batches from 0.
+
+    A table that has the column ``bucket_by`` is split by its hash into buckets of about
+    ``spark.cohortflow.bucketRows`` rows, so that :meth:`lookup` opens few files. Its rows are
+    counted before they are written, and should be cheap to scan.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, bucket_by: str | None = None):
         self.spark = spark
         self.path = path
+        self.bucket_by = bucket_by
 
     def next_batch(self) -> int:
         """Return the number of batches committed so far."""
@@ -34,76 +62,177 @@ class BatchLog:
 
     def has(self, batch: int) -> bool:
         """Tell whether a batch is committed."""
-        return files.exists(self.spark, self._marker(batch))
+        return files.exists(self.spark, self._marker(_Segment(batch, batch)))
 
     def commit(self, batch: int, **tables: DataFrame) -> None:
         """Append rows to each named table, unless the batch is already committed."""
         if not self.has(batch):
-            self._write(batch, tables, first_live=self._live_batches().start)
+            number = F.lit(batch).cast("bigint")
+            numbered = {name: rows.withColumn("batch", number) for name, rows in tables.items()}
+            self._write(_Segment(batch, batch), numbered)
+
+    def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
+        """Scan a table's committed rows, or those of consecutive batches, with their ``batch``."""
+        segments = self._covering(batches)
+        folders = [self._folder(table, segment) for segment in segments]
+        return self._scan(self._layouts(segments[-1])[table], folders, batches)
+
+    def read_latest(self, table: str) -> DataFrame:
+        """Scan the rows that the newest batch added to a table."""
+        return self.read(table, range(self.next_batch())[-1:]).drop("batch")
+
+    def lookup(
+        self, table: str, keys: DataFrame, batches: Sequence[int] | None = None
+    ) -> DataFrame:
+        """Scan the rows that match a table of distinct ``keys``, opening only their buckets."""
+        layouts = {segment: self._layouts(segment)[table] for segment in self._covering(batches)}
+        *_, newest = layouts.values()
+        key, folders = newest["bucket_by"], []
+        if key not in keys.columns:
+            raise ValueError(f"{self.path}/{table} is not bucketed by any of {keys.columns}")
+        # A hash depends on the type of its input, and there are at most 65,536 finest buckets.
+        typed = keys.select(F.col(key).cast(StructType.fromJson(newest["schema"])[key].dataType))
+        bits = max(layout["bits"] for layout in layouts.values())
+        finest = typed.select(_bucket(key, bits)).distinct().collect() if bits else []
+        for segment, layout in layouts.items():
+            folder = self._folder(table, segment)
+            wanted = {f"bucket={bucket % (1 << layout['bits'])}" for (bucket,) in finest}
+            present = [f"{folder}/{name}" for name in layout["buckets"] if name in wanted]
+            folders += present if layout["bits"] else [folder]
+        return lookup_join(self._scan(newest, folders, batches), keys, keys.columns, "semi")
 
     def compact(self) -> list[str]:
-        """Replace all batches by one new batch, with files sized by the data that they hold.
+        """Merge all batches, into files that are sized by the data that they hold.
 
-        A stop leaves the old batches in force. Of the replaced folders, those that this run wrote
+        A stop leaves the old files in force. Of the replaced folders, those that this run wrote
         are removed. The others are returned: nothing reads them any more.
         """
-        live = self._live_batches()
-        if len(live) < 2:
-            return []
-        names = self._described(live[-1]).keys() - {_FIRST_LIVE}
-        tables = {name: self.read(name, live).drop("batch").hint("rebalance") for name in names}
-        self._write(live.stop, tables, first_live=live.stop)
-        replaced = [self._folder(name, batch) for name in sorted(names) for batch in live]
-        return [folder for folder in replaced if not files.remove_own_folder(self.spark, folder)]
+        self._merge(self._segments())
+        return self._free_replaced()
 
-    def _write(self, batch: int, tables: dict[str, DataFrame], first_live: int) -> None:
-        def write(name: str) -> None:
-            files.make_own_folder(self.spark, self._folder(name, batch))
-            write_folder(tables[name], self._folder(name, batch))
+    def merge_recent(self) -> None:
+        """Merge the newest batches if a reader would open more than ``MAX_SEGMENTS`` folders.
 
-        run_together(self.spark, [partial(write, name) for name in tables])
-        schemas = {name: rows.schema.jsonValue() for name, rows in tables.items()}
-        files.publish_json(self.spark, self._marker(batch), {**schemas, _FIRST_LIVE: first_live})
+        An older segment joins only if it is at most twice as large as all that follow it, so a row
+        is rewritten a logarithmic number of times. What one merge replaces is freed by the next,
+        which leaves running queries time to finish.
+        """
+        segments = self._segments()
+        if len(segments) <= MAX_SEGMENTS:
+            return
+        self._free_replaced()
+        tables = self._layouts(segments[-1])
+        sizes = [
+            sum(files.size_of(self.spark, self._folder(table, segment)) for table in tables)
+            for segment in segments
+        ]
+        oldest = MAX_SEGMENTS - 1
+        while oldest > 0 and sizes[oldest - 1] <= 2 * sum(sizes[oldest:]):
+            oldest -= 1
+        self._merge(segments[oldest:])
 
-    def _described(self, batch: int) -> dict:
-        return files.read_json(self.spark, self._marker(batch))
+    def _merge(self, segments: Sequence[_Segment]) -> None:
+        if len(segments) < 2:
+            return
+        merged = _Segment(segments[0].first, segments[-1].last)
+        if not files.exists(self.spark, self._marker(merged)):
+            layouts, batches = self._layouts(segments[-1]), range(merged.first, merged.last + 1)
+            key = next(filter(None, (layout["bucket_by"] for layout in layouts.values())), None)
+            tables = {name: self.read(name, batches).hint("rebalance") for name in layouts}
+            BatchLog(self.spark, self.path, key)._write(merged, tables)
+        earlier = [segment for segment in self._segments() if segment.last < merged.first]
+        version = files.count_entries(self.spark, f"{self.path}/_segments")
+        files.publish_json(self.spark, f"{self.path}/_segments/{version}", [*earlier, merged])
 
-    def _live_batches(self) -> range:
-        stop = self.next_batch()
-        return range(self._described(stop - 1).get(_FIRST_LIVE, 0) if stop else 0, stop)
+    def _free_replaced(self) -> list[str]:
+        """Remove the folders that a merge covers if this run made them, and return the others."""
+        live = self._segments()
 
-    def read(self, table: str, batches: Sequence[int] | None = None) -> DataFrame:
-        """Scan a table's committed rows, or those of some batches, with their ``batch``."""
-        batches = self._live_batches() if batches is None else batches
-        if not batches:
+        def is_replaced(name: str) -> bool:
+            ends = [int(end) for end in name.removeprefix("batch=").split("-")]
+            found = _Segment(ends[0], ends[-1])
+            return any(s != found and s.first <= found.first <= found.last <= s.last for s in live)
+
+        replaced = [
+            f"{self.path}/{table}/{name}"
+            for table in (self._layouts(live[-1]) if live else ())
+            for name in files.list_names(self.spark, f"{self.path}/{table}")
+            if name.startswith("batch=") and is_replaced(name)
+        ]
+        return [folder for folder in replaced if not files.remove_own_folder(self.spark, folder)]
+
+    def _write(self, segment: _Segment, tables: dict[str, DataFrame]) -> None:
+        writes = [
+            partial(self._write_table, rows, self._folder(name, segment))
+            for name, rows in tables.items()
+        ]
+        layouts = dict(zip(tables, run_together(self.spark, writes)))
+        files.publish_json(self.spark, self._marker(segment), layouts)
+
+    def _write_table(self, rows: DataFrame, folder: str) -> dict:
+        """Write one table of a segment, and return what a reader must know of its layout."""
+        files.make_own_folder(self.spark, folder)
+        key, bits = self.bucket_by if self.bucket_by in rows.columns else None, 0
+        if key:
+            bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(DEFAULT_BUCKET_ROWS)))
+            bits = min(math.ceil(math.log2(max(rows.count() / bucket_rows, 1))), MAX_BUCKET_BITS)
+        if bits:
+            # Rebalancing splits the bucket of a hot key over several tasks and files.
+            dealt = rows.withColumn("bucket", _bucket(key, bits)).hint("rebalance", "bucket")
+            write_folder(dealt.sortWithinPartitions("bucket", key), folder, by=["bucket"])
+        else:
+            write_folder(rows, folder)
+        buckets = files.list_names(self.spark, folder) if bits else []
+        schema = rows.schema.jsonValue()
+        return {"schema": schema, "bucket_by": key, "bits": bits, "buckets": buckets}
+
+    def _segments(self) -> list[_Segment]:
+        """List what a reader needs: the outcome of the latest merge, then each batch since."""
+        versions, merged = files.count_entries(self.spark, f"{self.path}/_segments"), []
+        if versions:
+            listed = files.read_json(self.spark, f"{self.path}/_segments/{versions - 1}")
+            merged = [_Segment(*ends) for ends in listed]
+        since = range(merged[-1].last + 1 if merged else 0, self.next_batch())
+        return [*merged, *(_Segment(batch, batch) for batch in since)]
+
+    def _covering(self, batches: Sequence[int] | None) -> list[_Segment]:
+        segments = [
+            segment
+            for segment in self._segments()
+            if batches is None
+            or (batches and segment.last >= batches[0] and segment.first <= batches[-1])
+        ]
+        if not segments:
             raise FileNotFoundError(f"nothing has been stored in {self.path}")
-        schema = StructType.fromJson(self._described(batches[-1])[table])
-        return (
-            self.spark.read.schema(schema.add("batch", "long"))
-            .option("basePath", f"{self.path}/{table}")
-            .parquet(*(self._folder(table, batch) for batch in batches))
-        )
+        return segments
 
-    def read_latest(self, table: str) -> DataFrame:
-        """Scan the rows that the newest batch added to a table."""
-        return self.read(table, range(self.next_batch())[-1:]).drop("batch")
+    def _scan(self, layout: dict, folders: list[str], batches: Sequence[int] | None) -> DataFrame:
+        reader = self.spark.read.schema(StructType.fromJson(layout["schema"]))
+        rows = reader.option("recursiveFileLookup", True).parquet(*folders)
+        return rows.where(F.col("batch").between(batches[0], batches[-1])) if batches else rows
+
+    def _layouts(self, segment: _Segment) -> dict[str, dict]:
+        return files.read_json(self.spark, self._marker(segment))
 
-    def _folder(self, table: str, batch: int) -> str:
-        return f"{self.path}/{table}/batch={batch}"
+    def _folder(self, table: str, segment: _Segment) -> str:
+        return f"{self.path}/{table}/batch={segment.name}"
 
-    def _marker(self, batch: int) -> str:
-        return f"{self.path}/_commits/{batch}"
+    def _marker(self, segment: _Segment) -> str:
+        kind = "_commits" if segment.first == segment.last else "_merges"
+        return f"{self.path}/{kind}/{segment.name}"
 
 
 class KeyedTable:
     """A table with one row per key, where a version stores only the rows that it changes.
 
     Reading takes each key's latest row. Every sixteenth version is a full snapshot, which bounds
-    the number of versions that a read has to merge.
+    the number of versions that a read has to merge. ``bucket_by`` may name one of the keys.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        self._log = BatchLog(spark, path)
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], bucket_by: str | None = None
+    ):
+        self._log = BatchLog(spark, path, bucket_by)
         self._keys = list(keys)
 
     def next_version(self) -> int:
@@ -115,21 +244,30 @@ class KeyedTable:
         version = self.next_version()
         changes = rows.selectExpr("*", f"{delete_where} AS _deleted")
         if version > 0 and version % SNAPSHOT_EVERY == 0:
-            newest = changes.withColumn("batch", F.lit(version))
-            changes = self._latest(self._since_snapshot(version - 1).unionByName(newest))
-        self._log.commit(version, rows=changes)
+            stored = self._log.read("rows", self._since_snapshot(version - 1))
+            changes = self._latest(stored.unionByName(changes.withColumn("batch", F.lit(version))))
+        with ScratchScope(rows.sparkSession):
+            self._log.commit(version, rows=materialize(changes) if self._log.bucket_by else changes)
 
     def read(self, version: int | None = None) -> DataFrame:
         """Scan the table as it is now, or as it was at a version."""
+        versions = self._since_snapshot(version)
+        return self._current(self._log.read("rows", versions), versions)
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """Scan the current rows that match some key columns, opening only their buckets."""
+        versions = self._since_snapshot(None)
+        return self._current(self._log.lookup("rows", keys, versions), versions)
+
+    def _since_snapshot(self, version: int | None) -> range:
         version = self.next_version() - 1 if version is None else version
         if not self._log.has(version):
             raise FileNotFoundError(f"{self._log.path} holds no such version of a table")
-        stored = self._since_snapshot(version)
-        current = self._latest(stored) if version % SNAPSHOT_EVERY else stored.where("NOT _deleted")
-        return current.drop("batch", "_deleted")
+        return range(version - version % SNAPSHOT_EVERY, version + 1)
 
-    def _since_snapshot(self, version: int) -> DataFrame:
-        return self._log.read("rows", range(version - version % SNAPSHOT_EVERY, version + 1))
+    def _current(self, stored: DataFrame, versions: range) -> DataFrame:
+        current = self._latest(stored) if len(versions) > 1 else stored.where("NOT _deleted")
+        return current.drop("batch", "_deleted")
 
     def _latest(self, stored: DataFrame) -> DataFrame:
         age = f"row_number() OVER (PARTITION BY {', '.join(self._keys)} ORDER BY batch DESC)"

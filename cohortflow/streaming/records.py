@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cohortflow.operators import timeline, visits
-from cohortflow.operators.joins import lookup_join
+from cohortflow.operators import sequences, timeline, visits
 from cohortflow.sources.deliveries import parse_feed
 from cohortflow.sources.stored import BatchLog, KeyedTable
-from cohortflow.streaming.sinks import append_batches, upsert_changes
+from cohortflow.streaming.sinks import append_batches, start_batches, upsert_changes
+from cohortflow.workspace import ScratchScope, materialize
 
 
 def ingest_events(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
@@ -73,28 +73,50 @@ def track_index_dates(
     return upsert_changes(index, output, ["patient_id"], every)
 
 
+def sequence_table(spark: SparkSession, output: str) -> KeyedTable:
+    """Open the bounded pieces in which :func:`track_visit_sequences` stores the sequences."""
+    return KeyedTable(spark, f"{output}/sequences", sequences.PIECE, bucket_by="subject_id")
+
+
 def track_visit_sequences(
     admissions: DataFrame,
     diagnoses: DataFrame,
     codemap: DataFrame,
     output: str,
     every: str | None = None,
+    piece_cells: int = sequences.PIECE_CELLS,
 ) -> StreamingQuery:
-    """Encode each arriving admission once, and upsert it into a table keyed by split and stay.
+    """Put each arriving admission into its subject's sequence, and upsert the pieces that change.
 
-    A batch changes a sequence by storing just its new visits, so the stream has no state and a
-    long history costs nothing. The diagnoses at rest are scanned but not shuffled.
+    The diagnoses are encoded once, at the first start, into a store that is bucketed by stay. A
+    batch opens only the buckets of its own stays and subjects, and the stream has no other state.
     """
 
-    def encode(stays: DataFrame) -> DataFrame:
-        theirs = lookup_join(diagnoses, stays.select(visits.STAY), visits.STAY, "semi")
-        return visits.encode_visits(stays, theirs, codemap).drop("dropped")
+    def coded(spark: SparkSession) -> BatchLog:
+        return BatchLog(spark, f"{output}/diagnoses", bucket_by="hadm_id")
+
+    if not coded(admissions.sparkSession).has(0):
+        with ScratchScope(admissions.sparkSession):
+            rows = visits.coded_diagnoses(diagnoses, codemap)
+            coded(admissions.sparkSession).commit(0, rows=rows)
+
+    def insert(batch: DataFrame, number: int) -> None:
+        table = sequence_table(batch.sparkSession, output)
+        if table.next_version() > number:
+            return
+        theirs = coded(batch.sparkSession).lookup("rows", batch.select(visits.STAY))
+        cells = sequences.sequence_cells(batch, theirs)
+        if number == 0:
+            table.upsert(sequences.cut_sequences(materialize(cells), piece_cells))
+            return
+        before = materialize(table.lookup(batch.select(visits.SUBJECT).distinct()))
+        cells = materialize(cells.unionByName(sequences.cells_of(before)))
+        after = sequences.cut_sequences(cells, piece_cells)
+        table.upsert(after.join(before, after.columns, "anti"))
 
-    stays = admissions.select(*visits.SUBJECT, "hadm_id", "admittime")
-    return upsert_changes(stays, output, visits.STAY, every, encode)
+    return start_batches(admissions, output, insert, every)
 
 
 def stored_visit_sequences(spark: SparkSession, output: str) -> DataFrame:
     """Give each subject's visits, as :func:`track_visit_sequences` has them, in time order."""
-    stays = KeyedTable(spark, output, visits.STAY).read()
-    return visits.visit_sequences(visits.number_visits(stays))
+    return sequences.join_sequences(sequence_table(spark, output).read())

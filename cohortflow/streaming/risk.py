@@ -1,7 +1,7 @@
 """Living patients' mortality risk, kept current as event and death files arrive.
 
 A patient's risk depends on their own rows and on feature maxima that are frozen at the start, so a
-batch rescores only the patients that it names.
+batch rescores only the patients that it names, and reads only their buckets of the stored history.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,10 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.learning.linear import score_models
 from cohortflow.operators import features
-from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.timeline import observed_events
 from cohortflow.sources.deliveries import FEEDS, parse_feed
 from cohortflow.sources.models import LinearModels
+from cohortflow.sources.patients import PatientStore
 from cohortflow.sources.stored import BatchLog, KeyedTable
 from cohortflow.sources.tables import write_folder
 from cohortflow.streaming.sinks import start_batches
@@ -41,12 +41,13 @@ def track_risks(
 ) -> StreamingQuery:
     """Score the history in ``events`` and ``deaths``, then apply delivered lines of both feeds.
 
-    ``output`` receives ``feature_maxima``, ``risks``, and ``deliveries`` with each feed's accepted
-    rows and a ``quarantine``. A patient who dies or loses all features leaves the risk table.
+    ``output`` receives ``feature_maxima``, ``risks``, ``patients`` with the history and all
+    accepted rows by patient, and ``deliveries`` with each feed's accepted lines and a
+    ``quarantine``. A patient who dies or loses all features leaves the risk table.
     """
-    history = {"events": events, "mortality": deaths}
     if risk_table(lines.sparkSession, output).next_version() == 0:
         with ScratchScope(lines.sparkSession):
+            PatientStore(lines.sparkSession, f"{output}/patients").append(0, events, deaths)
             observed = observed_events(events, deaths)
             values = materialize(features.typed_values(observed, feature_map))
             write_folder(features.feature_maxima(values), f"{output}/feature_maxima")
@@ -57,18 +58,16 @@ def track_risks(
         if risks.next_version() > number + 1:
             return
         store = BatchLog(batch.sparkSession, f"{output}/deliveries")
-        (new_events, bad_events), (new_deaths, bad_deaths) = (parse_feed(batch, f) for f in history)
+        (new_events, bad_events), (new_deaths, bad_deaths) = (parse_feed(batch, f) for f in FEEDS)
         quarantine = bad_events.unionByName(bad_deaths)
         store.commit(number, events=new_events, mortality=new_deaths, quarantine=quarantine)
-        named = (store.read(feed, [number]).select("patient_id") for feed in history)
+        store.merge_recent()
+        delivered = [store.read(feed, [number]) for feed in FEEDS]
+        patients = PatientStore(batch.sparkSession, f"{output}/patients")
+        patients.append(number + 1, *delivered)
+        named = (rows.select("patient_id") for rows in delivered)
         affected = materialize(DataFrame.union(*named).distinct())
-
-        def their_rows(feed: str) -> DataFrame:
-            fields = [field for field in FEEDS[feed] if field != "event_description"]
-            known = store.read(feed).select(fields).union(history[feed].select(fields))
-            return materialize(lookup_join(known, affected, "patient_id", "semi"))
-
-        values = features.typed_values(observed_events(*map(their_rows, history)), feature_map)
+        values = features.typed_values(observed_events(*patients.records_of(affected)), feature_map)
         rescored = affected.join(_risks(values, model, output), "patient_id", "left")
         risks.upsert(rescored, delete_where="risk IS NULL")
 

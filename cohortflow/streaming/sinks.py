@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortflow.sources.stored import BatchLog, KeyedTable
-from cohortflow.workspace import ScratchScope, cached
+from cohortflow.workspace import ScratchScope
 
 
 def start_batches(
@@ -42,35 +42,30 @@ def append_batches(
     route: Callable[[DataFrame], dict[str, DataFrame]],
     every: str | None,
 ) -> StreamingQuery:
-    """Append the tables that ``route`` makes of each batch to a :class:`BatchLog` at ``output``."""
+    """Append the tables that ``route`` makes of each batch to a :class:`BatchLog` at ``output``.
+
+    Small batches are merged along the way, so a reader opens few files however long this runs.
+    """
 
     def append(batch: DataFrame, number: int) -> None:
-        BatchLog(batch.sparkSession, output).commit(number, **route(batch))
+        store = BatchLog(batch.sparkSession, output)
+        store.commit(number, **route(batch))
+        store.merge_recent()
 
     return start_batches(stream, output, append, every)
 
 
 def upsert_changes(
-    aggregate: DataFrame,
-    output: str,
-    keys: Sequence[str],
-    every: str | None,
-    complete: Callable[[DataFrame], DataFrame] | None = None,
+    aggregate: DataFrame, output: str, keys: Sequence[str], every: str | None
 ) -> StreamingQuery:
-    """Store the rows that each batch brings or changes in a :class:`KeyedTable`.
-
-    ``complete`` may first fill those rows in from tables at rest.
-    """
+    """Store the rows that each batch brings or changes in a :class:`KeyedTable`."""
 
     def upsert(changed: DataFrame, number: int) -> None:
         table = KeyedTable(changed.sparkSession, output, keys)
         if table.next_version() > number:
             # The rows are stored already, but Spark saves its own state only by computing them.
             changed.write.format("noop").mode("append").save()
-        elif complete is None:
-            table.upsert(changed)
         else:
-            with cached(changed):
-                table.upsert(complete(changed))
+            table.upsert(changed)
 
     return start_batches(aggregate, output, upsert, every)

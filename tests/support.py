@@ -10,6 +10,7 @@ import pyarrow as pa
 
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING
 from cohortflow.sources import files
+from cohortflow.sources.stored import BatchLog
 
 # Every join takes the path that it takes when its lookup is too large to broadcast.
 NO_BROADCASTS = {BROADCAST_ROWS_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -86,6 +87,34 @@ def write_lines(path, lines):
     return str(path)
 
 
+def write_visit_folder(folder, codes, *, labelled=True):
+    """Write made-up subjects with two stays each, whose first code decides their outcome."""
+    for split in ("train", "validation", "test"):
+        stays = [f"{n // 2},{n},2020-01-0{1 + n % 2} 00:00:00" for n in range(16)]
+        diagnoses = [f"{n},{n},{codes[n // 2 % len(codes)]}" for n in range(0, 16, 2)]
+        diagnoses += ["99,1,999"] * (split == "test")
+        write_lines(folder / split / "ADMISSIONS.csv", ["SUBJECT_ID,HADM_ID,ADMITTIME", *stays])
+        write_lines(folder / split / "DIAGNOSES_ICD.csv", ["ROW_ID,HADM_ID,ICD9_CODE", *diagnoses])
+        if labelled:
+            labels = ["ROW_ID,SUBJECT_ID,MORTALITY", *(f"{n},{n},{n % 2}" for n in range(8))]
+            write_lines(folder / split / "MORTALITY.csv", labels)
+    return str(folder)
+
+
+@contextmanager
+def recorded_lookups():
+    """Give a list that gains, for each lookup in a store, the folders of it that are scanned."""
+    opened, lookup = [], BatchLog.lookup
+
+    def record(log, *arguments):
+        rows = lookup(log, *arguments)
+        opened.append({path.rpartition("/")[0] for path in rows.inputFiles() if log.path in path})
+        return rows
+
+    with patch.object(BatchLog, "lookup", record):
+        yield opened
+
+
 class Stopped(Exception):
     """Stands in for a crash."""
 

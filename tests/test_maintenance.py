@@ -79,11 +79,11 @@ def test_a_file_is_known_by_name_and_content_even_after_compaction(spark, tmp_pa
     path, made_up = f"{tmp_path}/store", ["1,LAB1,,2020-01-01,1", "2,LAB1,,2020-01-02,1"]
     delivered = write_lines(tmp_path / "in/a.csv", made_up)
     store = load()
-    with stop_before_publishing("_commits/2"), pytest.raises(Stopped):
+    with stop_before_publishing("_segments/0"), pytest.raises(Stopped):
         maintenance.compact_event_store(spark, path)
     assert store.read("events").count() == 2
     assert len(maintenance.compact_event_store(spark, path).inputFiles()) == 1
-    assert [folder.name for folder in tmp_path.glob("store/events/*")] == ["batch=2"]
+    assert [folder.name for folder in tmp_path.glob("store/events/*")] == ["batch=0-1"]
 
     os.utime(delivered, (10**9, 10**9))
     write_lines(tmp_path / "in/resent.csv", made_up)

@@ -13,7 +13,7 @@ from cohortflow.neural.checkpoints import Checkpoint, save_checkpoint
 from cohortflow.neural.layers import Pass
 from cohortflow.neural.networks import signal_network, visit_network
 from tests import brute_force
-from tests.support import lines_in, rows_of, write_lines
+from tests.support import lines_in, rows_of, write_lines, write_visit_folder
 
 
 def test_pieces_give_the_gradient_of_uncut_histories(spark):
@@ -38,20 +38,6 @@ def test_pieces_give_the_gradient_of_uncut_histories(spark):
     assert network.tensors(gradient)["fc1.weight"][:, 3:].any(axis=0).all()
 
 
-def write_visit_folder(folder, codes, *, labelled=True):
-    """Write made-up subjects with two stays each, whose first code decides their outcome."""
-    for split in ("train", "validation", "test"):
-        stays = [f"{n // 2},{n},2020-01-0{1 + n % 2} 00:00:00" for n in range(16)]
-        diagnoses = [f"{n},{n},{codes[n // 2 % len(codes)]}" for n in range(0, 16, 2)]
-        diagnoses += ["99,1,999"] * (split == "test")
-        write_lines(folder / split / "ADMISSIONS.csv", ["SUBJECT_ID,HADM_ID,ADMITTIME", *stays])
-        write_lines(folder / split / "DIAGNOSES_ICD.csv", ["ROW_ID,HADM_ID,ICD9_CODE", *diagnoses])
-        if labelled:
-            labels = ["ROW_ID,SUBJECT_ID,MORTALITY", *(f"{n},{n},{n % 2}" for n in range(8))]
-            write_lines(folder / split / "MORTALITY.csv", labels)
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def trained(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("visit_model")
