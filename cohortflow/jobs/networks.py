@@ -2,11 +2,15 @@
 
 A training job's ``output`` receives ``epochs`` (training state), ``history`` (loss and accuracy per
 epoch, as CSV) and ``best`` (the model to serve). Rerun with the same output and data, it resumes;
-with other data it is refused before it changes anything.
+with other data or settings it is refused before it changes anything.
+
+``batch_size`` and ``step_size`` default to those that suit the network, and ``averagings``, the
+times in an epoch that the shards' weights are averaged, to a number that grows with the data.
 """
 
 import logging
-from functools import reduce
+from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,26 +19,30 @@ from cohortflow.jobs.sequences import load_codemap, load_pieces, save_codemap
 from cohortflow.neural import histories
 from cohortflow.neural.checkpoints import Checkpoint, load_checkpoint, save_checkpoint
 from cohortflow.neural.inference import score_signals
-from cohortflow.neural.networks import SIGNAL_NETWORKS, signal_network, visit_network
-from cohortflow.neural.training import Trained, train_network
+from cohortflow.neural.networks import SIGNAL_NETWORKS, Network, signal_network, visit_network
+from cohortflow.neural.training import HISTORY, train_network
 from cohortflow.operators import visits
 from cohortflow.operators.metrics import confusion_matrix
+from cohortflow.operators.sequences import cells_of
 from cohortflow.operators.signals import complete_segments, labelled_segments, unusable_segments
 from cohortflow.schemas import SIGNAL_CLASSES
 from cohortflow.sources import delimited, files
 from cohortflow.sources.delimited import read_signal_splits, write_delimited
 from cohortflow.sources.exports import write_death_probabilities
 from cohortflow.sources.extracts import open_visit_tables
+from cohortflow.sources.tables import from_records
 from cohortflow.workspace import frees_scratch, materialize
 
 log = logging.getLogger(__name__)
 
+_SETTING = "setting int, batch_size int, step_size double"
+
 
-def _publish(spark: SparkSession, trained: Trained, output: str) -> Checkpoint:
+def _publish(history: DataFrame, best: Checkpoint, output: str) -> Checkpoint:
     """Write the history and the best checkpoint, and return the latter as it loads."""
-    write_delimited(trained.history.coalesce(1), f"{output}/history", header=True)
-    save_checkpoint(spark, trained.best, f"{output}/best/weights")
-    return load_checkpoint(spark, f"{output}/best/weights", trained.best.network)
+    write_delimited(history.coalesce(1), f"{output}/history", header=True)
+    save_checkpoint(history.sparkSession, best, f"{output}/best/weights")
+    return load_checkpoint(history.sparkSession, f"{output}/best/weights", best.network)
 
 
 def seizure_train(
@@ -47,24 +55,26 @@ def seizure_train(
     network_type: str = "lstm",
     epochs: int = 100,
     seed: int = 1,
+    batch_size: int | None = None,
+    step_size: float | None = None,
+    averagings: int | None = None,
     with_ids: bool = False,
 ) -> DataFrame:
     """Train an EEG classifier (baseline, mlp, cnn or lstm) and give its test confusion matrix.
 
     The number of unusable segments is logged, and written per split and reason to ``unusable``.
     """
-    network = signal_network(network_type)
+    network = signal_network(network_type).tuned(batch_size, step_size)
     paths = {"train": train, "validation": validation, "test": test}
     segments = read_signal_splits(spark, paths, with_ids=with_ids)
     unusable = materialize(unusable_segments(segments).groupBy("data_split", "reason").count())
-    write_delimited(unusable, f"{output}/unusable", header=True)
     log.warning("%d unusable segments", unusable.selectExpr("coalesce(sum(count), 0)").first()[0])
 
     labelled = labelled_segments(segments)
-    trained = train_network(
-        network, labelled, ["segment_id"], f"{output}/epochs", epochs=epochs, seed=seed
-    )
-    best = _publish(spark, trained, output)
+    options = {"epochs": epochs, "seed": seed, "averagings": averagings}
+    trained = train_network(network, labelled, ["segment_id"], f"{output}/epochs", **options)
+    write_delimited(unusable, f"{output}/unusable", header=True)
+    best = _publish(trained.history, trained.best, output)
     predictions = score_signals(labelled.where("data_split = 'test'"), best)
     matrix = confusion_matrix(predictions, len(SIGNAL_CLASSES))
     return matrix.withColumn("best_epoch", F.lit(best.epoch_no))
@@ -99,33 +109,63 @@ def apply_seizure_network(spark: SparkSession, model: str, segments: str, output
     return result
 
 
-def _train_and_test(
-    pieces: DataFrame, outcomes: DataFrame, codemap: DataFrame, output: str, epochs: int, seed: int
-) -> tuple[Trained, DataFrame]:
-    """Train, publish the best weights with their code map, and score the test subjects."""
-    network = visit_network(max(visits.codemap_width(codemap), 1))
-    trained = histories.train_on_histories(
-        network, pieces, outcomes, f"{output}/epochs", epochs=epochs, seed=seed
-    )
+def _encoded_histories(spark: SparkSession, input_folder: str) -> tuple[DataFrame, ...]:
+    """Give a visit folder's pieces of histories, its outcomes and its training code map."""
+    admissions, diagnoses, outcomes = open_visit_tables(spark, input_folder)
+    codemap = materialize(visits.build_codemap(diagnoses.where("data_split = 'train'")))
+    pieces = histories.cut_histories(visits.multi_hot_visits(admissions, diagnoses, codemap))
+    return pieces, outcomes, codemap
+
+
+def _network_over(codemap: DataFrame) -> Network:
+    return visit_network(max(visits.codemap_width(codemap), 1))
+
+
+def _publish_and_test(
+    history: DataFrame, best: Checkpoint, codemap: DataFrame, pieces: DataFrame, output: str
+) -> DataFrame:
+    """Publish a checkpoint with its code map, and let the saved copy score the test subjects."""
     save_codemap(codemap, f"{output}/best/codemap")
-    best = _publish(pieces.sparkSession, trained, output)
-    tested = materialize(histories.score_visits(pieces.where("data_split = 'test'"), best))
+    saved = _publish(history, best, output)
+    tested = materialize(histories.score_visits(pieces.where("data_split = 'test'"), saved))
     write_death_probabilities(tested, f"{output}/predictions")
-    return trained, tested
+    return tested
+
+
+def _validation_scores(
+    pieces: DataFrame, outcomes: DataFrame, checkpoints: Sequence[Checkpoint]
+) -> tuple[DataFrame, int]:
+    """Score the validation subjects under each checkpoint; name the first that has most right."""
+    scored = histories.score_checkpoints(pieces.where("data_split = 'validation'"), checkpoints)
+    labelled = materialize(visits.attach_labels(scored, outcomes))
+    right = labelled.where("int(probability > 0.5) = label").groupBy("checkpoint").count()
+    leader = right.orderBy(F.desc("count"), "checkpoint").first()
+    best = leader.checkpoint if leader else 0
+    columns = ["checkpoint", "subject_id", "label", "visit_count", "probability"]
+    return labelled.selectExpr(*columns, f"checkpoint = {best} AS is_best"), best
 
 
 @frees_scratch
 def visit_gru_train(
-    spark: SparkSession, input_folder: str, output: str, *, epochs: int = 5, seed: int = 1
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    epochs: int = 5,
+    seed: int = 1,
+    batch_size: int | None = None,
+    step_size: float | None = None,
+    averagings: int | None = None,
 ) -> DataFrame:
     """Train the recurrent mortality network and give each test subject's death probability.
 
     The code map is saved to ``best/codemap`` and the probabilities to ``predictions``.
     """
-    admissions, diagnoses, outcomes = open_visit_tables(spark, input_folder)
-    codemap = materialize(visits.build_codemap(diagnoses.where("data_split = 'train'")))
-    pieces = histories.cut_histories(visits.multi_hot_visits(admissions, diagnoses, codemap))
-    trained, tested = _train_and_test(pieces, outcomes, codemap, output, epochs, seed)
+    pieces, outcomes, codemap = _encoded_histories(spark, input_folder)
+    network = _network_over(codemap).tuned(batch_size, step_size)
+    options = {"epochs": epochs, "seed": seed, "averagings": averagings}
+    trained = histories.train_on_histories(network, pieces, outcomes, f"{output}/epochs", **options)
+    tested = _publish_and_test(trained.history, trained.best, codemap, pieces, output)
     return visits.attach_labels(tested, outcomes).selectExpr(
         "subject_id",
         "label",
@@ -135,41 +175,74 @@ def visit_gru_train(
     )
 
 
+@frees_scratch
+def tune_visit_network(
+    spark: SparkSession,
+    input_folder: str,
+    output: str,
+    *,
+    batch_sizes: Sequence[int] = (32, 128),
+    step_sizes: Sequence[float] = (0.001, 0.01),
+    epochs: int = 5,
+    seed: int = 1,
+    averagings: int | None = None,
+) -> DataFrame:
+    """Train the mortality network under each batch size and step size, and keep the best of all.
+
+    The settings start from equal weights and share their cached examples. ``output`` is filled as
+    by ``visit_gru_train``, with every setting in ``history`` and the winner's in ``best/setting``.
+    Returns each validation subject's death ``probability`` per setting and epoch; ``is_best`` marks
+    the checkpoint with the most right predictions, ties to the lowest setting and then epoch.
+    """
+    pieces, outcomes, codemap = _encoded_histories(spark, input_folder)
+    untuned, grid = _network_over(codemap), list(product(batch_sizes, step_sizes))
+    networks = {f"{output}/epochs/{n}": untuned.tuned(*setting) for n, setting in enumerate(grid)}
+    options = {"epochs": epochs, "seed": seed, "averagings": averagings}
+    fits = histories.tune_on_histories(networks, pieces, outcomes, **options)
+    places = list(product(range(len(grid)), range(epochs)))
+    checkpoints = [fits[setting].after_epoch(epoch_no) for setting, epoch_no in places]
+    scores, best = _validation_scores(pieces, outcomes, checkpoints)
+
+    records = [(n, setting, *grid[setting], epoch) for n, (setting, epoch) in enumerate(places)]
+    described = from_records(spark, records, f"checkpoint int, {_SETTING}, epoch_no int")
+    curves = [(n, *grid[n], *row) for n, fit in enumerate(fits) for row in fit.history.collect()]
+    history = from_records(spark, curves, f"{_SETTING}, {HISTORY}")
+    winner = described.where(f"checkpoint = {best}").drop("checkpoint")
+    write_delimited(winner.coalesce(1), f"{output}/best/setting", header=True)
+    _publish_and_test(history, checkpoints[best], codemap, pieces, output)
+    return F.broadcast(described).join(scores, "checkpoint").drop("checkpoint")
+
+
+@frees_scratch
 def train_from_sequences(
-    spark: SparkSession, dataset: str, output: str, *, epochs: int = 5, seed: int = 1
+    spark: SparkSession,
+    dataset: str,
+    output: str,
+    *,
+    epochs: int = 5,
+    seed: int = 1,
+    batch_size: int | None = None,
+    step_size: float | None = None,
+    averagings: int | None = None,
 ) -> DataFrame:
     """Train the mortality network from the folder that ``sequence_dataset`` wrote, and no other.
 
     ``output`` is filled as by ``visit_gru_train``. Returns each validation subject's death
     ``probability`` after every epoch, with ``is_best`` on the rows of the epoch that was kept.
     """
-    stored = load_pieces(spark, dataset)
-    # A visit's place in its stored history stands in for its time and id.
-    stays = stored.selectExpr(*visits.SUBJECT, "piece", "posexplode(visits)").selectExpr(
-        *visits.SUBJECT,
-        "shiftleft(piece, 32) + pos AS hadm_id",
-        "CAST(NULL AS timestamp_ntz) AS admittime",
-        "sort_array(array_distinct(col)) AS hot_idxs",
-    )
+    stored, codemap = load_pieces(spark, dataset), load_codemap(spark, f"{dataset}/codemap")
+    stays = cells_of(stored).groupBy(*visits.SUBJECT, "hadm_id", "admittime")
+    pieces = histories.cut_histories(stays.agg(F.expr("sort_array(collect_set(idx)) AS hot_idxs")))
     outcomes = stored.where("piece = 0").selectExpr(
         *visits.SUBJECT, "piece AS row_id", "label AS mortality"
     )
-    pieces, codemap = histories.cut_histories(stays), load_codemap(spark, f"{dataset}/codemap")
-    trained, _ = _train_and_test(pieces, outcomes, codemap, output, epochs, seed)
-    held_out = pieces.where("data_split = 'validation'")
-    by_epoch = (
-        histories.score_visits(held_out, trained.after_epoch(n)).withColumn("epoch_no", F.lit(n))
-        for n in range(epochs)
-    )
-    scored = materialize(reduce(DataFrame.union, by_epoch))
-    return visits.attach_labels(scored, outcomes).selectExpr(
-        "epoch_no",
-        "subject_id",
-        "label",
-        "visit_count",
-        "probability",
-        f"epoch_no = {trained.best.epoch_no} AS is_best",
-    )
+    network = _network_over(codemap).tuned(batch_size, step_size)
+    options = {"epochs": epochs, "seed": seed, "averagings": averagings}
+    trained = histories.train_on_histories(network, pieces, outcomes, f"{output}/epochs", **options)
+    checkpoints = [trained.after_epoch(epoch_no) for epoch_no in range(epochs)]
+    scores, best = _validation_scores(pieces, outcomes, checkpoints)
+    _publish_and_test(trained.history, checkpoints[best], codemap, pieces, output)
+    return scores.withColumnRenamed("checkpoint", "epoch_no")
 
 
 @frees_scratch

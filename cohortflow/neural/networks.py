@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import NamedTuple
 
@@ -39,6 +39,13 @@ class Network:
 
     def __post_init__(self):
         check_model_size(self.size)
+        if self.batch_size < 1 or not self.step_size > 0:
+            raise ValueError("the batch size and the step size must be positive")
+
+    def tuned(self, batch_size: int | None, step_size: float | None) -> "Network":
+        """Return the architecture with other optimizer settings, where these are given."""
+        given = {"batch_size": batch_size, "step_size": step_size}
+        return replace(self, **{name: value for name, value in given.items() if value is not None})
 
     @property
     def size(self) -> int:
@@ -169,10 +176,10 @@ def signal_network(name: str) -> Network:
     return SIGNAL_NETWORKS[name]()
 
 
-def visit_network(width: int) -> Network:
+def visit_network(width: int, dropout_rate: float = 0.3) -> Network:
     """Return the mortality architecture for visits encoded over ``width`` diagnosis roots."""
     stack = (
-        layers.visit_embedding("fc1", width, 32, dropout_rate=0.3),
+        layers.visit_embedding("fc1", width, 32, dropout_rate),
         layers.gru("gru", 32, VISIT_STATE_UNITS),
         layers.dense("out", VISIT_STATE_UNITS, 2),
     )
