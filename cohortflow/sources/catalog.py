@@ -1,9 +1,15 @@
 """Event and death files as named relations for ad hoc SQL."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cohortflow.operators.cohorts import COHORTS, with_cohort
-from cohortflow.sources.delimited import read_events, read_mortality
+from cohortflow import schemas
+from cohortflow.operators.cohorts import COHORTS, union_cohorts, with_cohort
+from cohortflow.sources import files
+from cohortflow.sources.delimited import READ_DIALECT
 
 # Each registered relation, with its date column.
 RELATIONS = {
@@ -12,12 +18,15 @@ RELATIONS = {
     "dead_events": "event_date",
     "alive_events": "event_date",
 }
+# A view cannot look for hot patients first, so it spreads every patient over so many tasks.
+# Adaptive execution splits those of them further that are still too large.
+VIEW_SALTS = 8
 
 
 def define_relations(
     events: DataFrame, deaths: DataFrame, probe: DataFrame | None = None
 ) -> DataFrame:
-    """Register both tables and a view per cohort, and return the rows that the views share."""
+    """Name both tables and each cohort for this session, and return the rows of both cohorts."""
     events.createOrReplaceTempView("all_events")
     deaths.createOrReplaceTempView("deaths")
     labelled = with_cohort(events.select("patient_id", "event_id", "event_date"), deaths, probe)
@@ -27,15 +36,58 @@ def define_relations(
     return labelled
 
 
+def _quoted(*parts: str) -> str:
+    return ".".join(f"`{part.replace('`', '``')}`" for part in parts)
+
+
+def _check_replaceable(spark: SparkSession, tables: Sequence[str]) -> None:
+    """Dropping a managed table would delete its files, so only external ones are replaced."""
+    for table in filter(spark.catalog.tableExists, tables):
+        if spark.catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"{table} exists and is not an external table")
+
+
 def register_tables(
-    spark: SparkSession, events_path: str, deaths_path: str, *, header: bool = False
+    spark: SparkSession,
+    events_path: str,
+    deaths_path: str,
+    *,
+    header: bool = False,
+    namespace: str | None = None,
 ) -> None:
     """Define ``all_events`` and ``deaths`` over CSV folders, and a view of each cohort's events.
 
-    The definitions last for the session and replace earlier ones; the files are only read.
+    The definitions go into ``namespace`` of the catalog, by default the current one, and replace
+    earlier ones; the files are only read. Every session of the application finds them, and with a
+    persistent catalog so do later applications. A field that does not parse is null. Files added
+    later are seen by new sessions, and by a running one after ``REFRESH TABLE``.
     """
-    events = read_events(spark, events_path, header=header)
-    define_relations(events, read_mortality(spark, deaths_path, header=header))
+    namespace = namespace or spark.catalog.currentDatabase()
+    events, deaths, *_ = (_quoted(namespace, name) for name in RELATIONS)
+    sources = {events: (events_path, schemas.EVENTS), deaths: (deaths_path, schemas.DEATHS)}
+    for path, schema in sources.values():
+        # A missing folder is refused here, while the earlier definitions still stand.
+        spark.read.csv(path, schema)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(namespace)}")
+    _check_replaceable(spark, list(sources))
+    for table, (path, schema) in sources.items():
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        options = {"header": str(header), **READ_DIALECT}
+        location, fields = files.qualified(spark, path), StructType.fromDDL(schema)
+        spark.catalog.createTable(table, location, "csv", fields, **options)
+    for cohort, join in zip(COHORTS, ("ANTI", "SEMI")):
+        spark.sql(f"""
+            CREATE OR REPLACE VIEW {_quoted(namespace, f"{cohort}_events")} AS
+            SELECT patient_id, event_id, event_date
+            FROM (SELECT *, pmod(hash(event_id, event_date), {VIEW_SALTS}) AS salt FROM {events})
+            LEFT {join} JOIN (
+                SELECT patient_id, explode(sequence(0, {VIEW_SALTS - 1})) AS salt FROM {deaths}
+            ) USING (patient_id, salt)
+            WHERE patient_id IS NOT NULL""")
+    if namespace == spark.catalog.currentDatabase():
+        # A temporary view would hide the relation of its name.
+        for name in RELATIONS:
+            spark.catalog.dropTempView(name)
 
 
 def describe_relations(spark: SparkSession) -> DataFrame:
@@ -49,3 +101,20 @@ def describe_relations(spark: SparkSession) -> DataFrame:
             for name, date in RELATIONS.items()
         )
     )
+
+
+def describe_patients(spark: SparkSession, namespace: str) -> DataFrame:
+    """Give each patient's ``cohort``, ``rows``, ``codes`` and ``last_date``, through the views."""
+    views = (
+        spark.table(_quoted(namespace, f"{cohort}_events")).withColumn("cohort", F.lit(cohort))
+        for cohort in COHORTS
+    )
+    return (
+        union_cohorts(*views)
+        .groupBy("patient_id", "cohort")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_distinct("event_id").alias("codes"),
+            F.max("event_date").alias("last_date"),
+        )
+    )

@@ -19,7 +19,7 @@ from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import materialize, run_together
 
 # Warehouse exports write null as \N. Naming that marker also stops Spark reading "" as null.
-_READ_DIALECT = {"escape": '"', "nullValue": r"\N"}
+READ_DIALECT = {"escape": '"', "nullValue": r"\N"}
 _WRITE_DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -56,7 +56,7 @@ def read_delimited(
 ) -> DataFrame:
     """Scan delimited files by position. A bad field fails the query, or is null if not strict."""
     mode = "FAILFAST" if strict else "PERMISSIVE"
-    return spark.read.csv(path, schema, sep=sep, header=header, mode=mode, **_READ_DIALECT)
+    return spark.read.csv(path, schema, sep=sep, header=header, mode=mode, **READ_DIALECT)
 
 
 def read_events(
@@ -94,7 +94,7 @@ def _typed(column: str, kind: str) -> str:
 
 def _read_visit_file(spark: SparkSession, folder: str, split: str, name: str) -> DataFrame:
     path, columns = f"{folder}/{split}/{name}", VISIT_FILES[name]
-    text = spark.read.csv(path, header=True, enforceSchema=False, **_READ_DIALECT)
+    text = spark.read.csv(path, header=True, enforceSchema=False, **READ_DIALECT)
     if "row_id" in columns and "row_id" not in map(str.lower, text.columns):
         text = number_in_file_order(text, "row_id")
     return text.selectExpr(*starmap(_typed, columns.items())).withColumn("data_split", F.lit(split))
@@ -182,3 +182,8 @@ def write_delimited(
     """
     ordered = sort_rows(rows, *by, *order_by) if order_by else rows
     write_folder(ordered, path, "csv", by=by, sep=sep, header=header, **_WRITE_DIALECT)
+
+
+def append_delimited(rows: DataFrame, path: str, *, header: bool = False) -> None:
+    """Add comma-delimited files to a folder, leaving those in it as they are."""
+    rows.write.csv(path, mode="append", header=header, **_WRITE_DIALECT)

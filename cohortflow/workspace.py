@@ -107,16 +107,19 @@ def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
-def materialize(rows: DataFrame, *, by: Sequence[str] = ()) -> DataFrame:
+def materialize(
+    rows: DataFrame, *, by: Sequence[str] = (), reader: SparkSession | None = None
+) -> DataFrame:
     """Compute ``rows`` once into a scratch Parquet table and return a scan of that table.
 
     Unlike a cache, the table holds no executor memory, outlives any executor, and tells the
     optimizer its true size. A filter on the ``by`` columns reads only its own part of the table.
+    The scan belongs to the session ``reader``, by default that of the rows.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark)
     rows.write.mode("append").partitionBy(*by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return (reader or spark).read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
