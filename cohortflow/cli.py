@@ -8,15 +8,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from cohortflow.jobs import (
+    assurance,
     classifiers,
     maintenance,
     networks,
+    patients,
     reports,
     risk,
     samples,
     sequences,
     sgd,
     streams,
+    warehouse,
 )
 from cohortflow.plans.catalogue import all_plans
 from cohortflow.session import build_session
@@ -25,6 +28,9 @@ JOBS = (
     reports.cohort_report,
     reports.event_statistics,
     reports.cohort_sql,
+    warehouse.publish_cohort_catalog,
+    patients.store_patients,
+    patients.patient_timelines,
     samples.count_samples,
     samples.typed_samples,
     sequences.sequence_dataset,
@@ -37,12 +43,16 @@ JOBS = (
     sgd.averaged_sgd_ensemble,
     sgd.model_roc,
     sgd.ensemble_roc,
+    assurance.calibrate_ensemble,
+    assurance.risk_backtest,
     networks.seizure_train,
     networks.visit_gru_train,
+    networks.tune_visit_network,
     networks.train_from_sequences,
     networks.apply_seizure_network,
     networks.apply_visit_network,
     maintenance.compact_event_store,
+    maintenance.compact_store,
     risk.events_to_risk_model,
     risk.events_to_ensemble,
     streams.stream_ingest_events,
@@ -59,9 +69,14 @@ JOBS = (
 _OPTION_KINDS = {
     bool: {"action": argparse.BooleanOptionalAction},
     int: {"type": int},
+    int | None: {"type": int},
+    Sequence[int]: {"type": int, "nargs": "+"},
     float: {"type": float},
+    float | None: {"type": float},
+    Sequence[float]: {"type": float, "nargs": "+"},
     str: {},
     str | None: {},
+    Sequence[str]: {"nargs": "+"},
 }
 
 

@@ -7,6 +7,8 @@ Features are long tables with ``patient_id, label, idx, feature_value``. Samples
 patient with ``label``, ascending ``idxs`` and their ``vals``.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,27 +50,29 @@ def map_features(rows: DataFrame, feature_map: DataFrame) -> DataFrame:
     return lookup_join(rows, feature_map.select("event_id", "idx"), "event_id").drop("event_id")
 
 
-def typed_values(observed: DataFrame, feature_map: DataFrame) -> DataFrame:
-    """Give each patient's ``raw_value`` per feature: a count for lab tests, else a sum."""
-    amounts = filter_category(observed, *CATEGORIES).withColumn(
+def typed_amounts(events: DataFrame, feature_map: DataFrame) -> DataFrame:
+    """Give each mapped event its ``idx`` and ``amount``: 1 for a lab test, else its value."""
+    amounts = filter_category(events, *CATEGORIES).withColumn(
         "amount", F.expr("if(startswith(event_id, 'LAB'), 1D, event_value)")
     )
-    return (
-        map_features(amounts, feature_map)
-        .groupBy("patient_id", "idx", "label")
-        .agg(F.expr("sum(amount) AS raw_value"))
-    )
+    return map_features(amounts, feature_map)
+
+
+def typed_values(observed: DataFrame, feature_map: DataFrame) -> DataFrame:
+    """Give each patient's ``raw_value`` per feature: a count for lab tests, else a sum."""
+    by_feature = typed_amounts(observed, feature_map).groupBy("patient_id", "idx", "label")
+    return by_feature.agg(F.expr("sum(amount) AS raw_value"))
 
 
-def feature_maxima(values: DataFrame) -> DataFrame:
-    """Give each feature's signed maximum over all patients as ``max_value``."""
-    return values.groupBy("idx").agg(F.expr("max(raw_value) AS max_value"))
+def feature_maxima(values: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Give each feature's signed maximum as ``max_value``, over all patients or ``by`` groups."""
+    return values.groupBy(*by, "idx").agg(F.expr("max(raw_value) AS max_value"))
 
 
 def max_normalize(values: DataFrame, maxima: DataFrame) -> DataFrame:
     """Add ``feature_value``, the raw value over its maximum; null if that is zero or unknown."""
     return (
-        lookup_join(values, maxima, "idx", "left")
+        lookup_join(values, maxima, maxima.drop("max_value").columns, "left")
         .withColumn("feature_value", F.expr("try_divide(raw_value, max_value)"))
         .drop("max_value")
     )
@@ -80,16 +84,16 @@ def typed_features(observed: DataFrame, feature_map: DataFrame) -> DataFrame:
     return max_normalize(values, materialize(feature_maxima(values)))
 
 
-def sparse_vectors(features: DataFrame) -> DataFrame:
-    """Gather features into samples, leaving out null values.
+def sparse_vectors(features: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Gather features into a sample per patient and ``by`` group, leaving out null values.
 
     However many events a patient has, they have at most one feature per position of the vector.
     """
     return (
         features.where("feature_value IS NOT NULL")
-        .groupBy("patient_id", "label")
+        .groupBy(*by, "patient_id", "label")
         .agg(F.expr("sort_array(collect_list(struct(idx, feature_value))) AS pairs"))
-        .selectExpr("patient_id", "label", "pairs.idx AS idxs", "pairs.feature_value AS vals")
+        .selectExpr(*by, "patient_id", "label", "pairs.idx AS idxs", "pairs.feature_value AS vals")
     )
 
 

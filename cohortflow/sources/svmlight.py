@@ -87,6 +87,22 @@ def split_off_ids(text: DataFrame) -> DataFrame:
     )
 
 
+def lines_by_split(text: DataFrame) -> DataFrame:
+    """Turn a batch or streaming text scan into ``patient_id, data_split, line_text``.
+
+    A line's split is named by the folder that holds its file: ``train`` or ``data_split=train``.
+    """
+    # A file path is a URL, and Spark escapes partition values once more.
+    name = "regexp_extract(_metadata.file_path, '(?:data_split=)?([^/]*)/[^/]*$')"
+    split = f"url_decode(url_decode(replace({name}, '+', '%252B'))) AS data_split"
+    return split_off_ids(text.selectExpr("value", split))
+
+
+def read_split_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the unparsed lines, with leading ids, of a folder that has a subfolder per split."""
+    return lines_by_split(spark.read.text(folder, recursiveFileLookup=True))
+
+
 def read_svmlight(
     spark: SparkSession, path: str, *, with_ids: bool = False, num_features: int = FEATURE_WIDTH
 ) -> Screened:

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from cohortflow import schemas
 from cohortflow.sources.deliveries import describe_lines
-from cohortflow.sources.svmlight import split_off_ids
+from cohortflow.sources.svmlight import lines_by_split
 
 FILES_PER_BATCH = 1000
 
@@ -31,12 +31,6 @@ def stream_delivered_lines(
 def stream_sample_lines(
     spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Stream ``patient_id, data_split, line_text`` from SVMLight files with leading ids.
-
-    A line's split is named by the folder that holds its file: ``train`` or ``data_split=train``.
-    """
-    # A file path is a URL, and Spark escapes partition values once more.
-    name = "regexp_extract(_metadata.file_path, '(?:data_split=)?([^/]*)/[^/]*$')"
-    split = f"url_decode(url_decode(replace({name}, '+', '%252B'))) AS data_split"
+    """Stream the lines, with leading ids, of SVMLight files in a subfolder per split."""
     reader = _reader(spark, "value string", files_per_batch).option("recursiveFileLookup", True)
-    return split_off_ids(reader.text(folder).selectExpr("value", split))
+    return lines_by_split(reader.text(folder))
