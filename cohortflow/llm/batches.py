@@ -48,7 +48,9 @@ def _pieces(rows: pa.RecordBatch, piece_bytes: int) -> Iterator[pa.RecordBatch]:
         yield rows.slice(start, stop - start)
 
 
-def _batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
+    """Cast named columns to the fields of a schema."""
+
     def typed(values, kind: pa.DataType) -> pa.Array:
         return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
@@ -65,7 +67,7 @@ def per_row(
     def evaluate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for piece in _pieces(pa.RecordBatch.from_struct_array(batch), piece_bytes):
-                yield _batch(compute(*piece.columns), arrow_fields).to_struct_array()
+                yield as_batch(compute(*piece.columns), arrow_fields).to_struct_array()
 
     arguments = F.struct(*(column.alias(f"_{at}") for at, column in enumerate(inputs)))
     # The mark keeps the optimizer from evaluating it again for a filter on its result.
@@ -81,7 +83,7 @@ def expand_rows(
     def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in _pieces(batch, piece_bytes):
-                yield _batch(compute(*piece.columns), fields)
+                yield as_batch(compute(*piece.columns), fields)
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -119,7 +121,7 @@ def map_groups(
     def evaluate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for groups in _whole_groups(batches, key, rows_at_once):
             for columns in compute(groups):
-                yield _batch(columns, fields)
+                yield as_batch(columns, fields)
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(evaluate, schema)
 

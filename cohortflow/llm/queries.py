@@ -12,6 +12,7 @@ from cohortflow.llm import (
     decontamination,
     embeddings,
     language,
+    neighbours,
     pieces,
     quality,
     simhash,
@@ -124,3 +125,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archive(spark, folder).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, among all, of each one whose id is a multiple of 100."""
+    vectors = load_corpus_table(spark, data_dir, "embeddings")
+    index = neighbours.build_index(vectors)
+    return neighbours.nearest_neighbours(index, vectors.where("vec_id % 100 = 0"), k=10)

@@ -68,3 +68,21 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
        if(revisits, 'revisit', 'response') AS record_type, if(revisits, largest, NULL) AS refers_to
 FROM judged
 """
+
+EXACT_NEAREST_EMBEDDINGS = """
+WITH usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+      AND len([x FOR x IN embedding IF x <> 0]) > 0
+)
+SELECT query_id,
+       (row_number() OVER (PARTITION BY query_id ORDER BY score, vec_id))::INTEGER AS rank,
+       vec_id, score
+FROM (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           list_distance(query.vector, other.vector) AS score
+    FROM usable query JOIN usable other
+      ON query.vec_id <> other.vec_id AND len(query.vector) = len(other.vector)
+    WHERE query.vec_id % 100 = 0)
+QUALIFY rank <= 10
+"""
