@@ -13,6 +13,7 @@ TABLES = {
     "embeddings": "vec_id long, embedding array<float>, label int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",
+    "conversations": "conv_id long, turn long, role string, text string",
 }
 
 
