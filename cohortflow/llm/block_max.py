@@ -1,8 +1,9 @@
 """Exact top-k search by dot product in a block-max inverted index (Ding and Suel, 2011).
 
-The indexed vectors are cut into blocks, and each term records its largest weight in each block.
-Those maxima bound what a block can score for a query. A query visits blocks from the highest bound
-down, and stops when no block can still reach its k-th best score.
+The indexed vectors are cut into blocks of similar rows. The short posting lists of rare terms are
+read whole. A frequent term, whose list is long, records its largest weight in each block, and those
+maxima bound what a block can still add for a query. A query scores the blocks with the highest
+bounds first, and then only those that can reach its k-th best score.
 """
 
 from dataclasses import dataclass
@@ -11,10 +12,12 @@ import numpy as np
 
 from cohortflow.llm.batches import offsets_of, owners_of, ranges
 
-BLOCK_ROWS = 64
-# Each pair of a term and a block takes 16 bytes, whether or not it has postings.
-MAX_STRETCHES = 20_000_000
-QUERIES_AT_ONCE = 256
+BLOCK_ROWS = 128
+# A term is frequent if one row in so many has it. Its blocks are then held as dense arrays.
+FREQUENT_ONE_IN = 16
+# Each term takes eight bytes, and so does each pair of a frequent term and a row.
+MAX_CELLS = 20_000_000
+SCORES_AT_ONCE = 1 << 20
 NO_ROW = -1
 # Scores are rounded so that equal vectors tie whatever the order of summation.
 SCORE_DECIMALS = 12
@@ -38,63 +41,84 @@ class SparseVectors:
         return SparseVectors(offsets_of(sizes), self.terms[entries], self.weights[entries])
 
 
+def _similar_together(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Order rows by halving them along their main axis of variation, which keeps bounds tight."""
+    if len(rows) <= BLOCK_ROWS:
+        return rows
+    centred = matrix[rows] - matrix[rows].mean(axis=0)
+    places = np.linalg.norm(centred, axis=1)
+    for _ in range(8):
+        places = centred @ (places @ centred) / (np.linalg.norm(places) or 1)
+    halves = np.split(rows[np.argsort(places)], [-(-len(rows) // (2 * BLOCK_ROWS)) * BLOCK_ROWS])
+    return np.concatenate([_similar_together(half, matrix) for half in halves])
+
+
 class BlockMaxIndex:
-    """Postings by term and block, with the largest weight of each such stretch."""
+    """Postings by term, and for frequent terms by block, with the largest weight of each block."""
 
     def __init__(self, vectors: SparseVectors, n_terms: int):
-        owners = owners_of(vectors.offsets)
-        filled = np.flatnonzero(np.diff(vectors.offsets))
-        # Rows with the same heaviest term share blocks, which keeps the bounds tight. A term that
-        # all rows have cannot tell them apart.
-        telling = np.bincount(vectors.terms)[vectors.terms] < len(filled)
-        by_weight = np.lexsort((vectors.weights, telling, owners))
-        heaviest = vectors.terms[by_weight[vectors.offsets[filled + 1] - 1]]
-        placed = filled[np.argsort(heaviest, kind="stable")]
-        self.n_blocks = len(placed) // BLOCK_ROWS + 1
-        if n_terms * self.n_blocks > MAX_STRETCHES:
-            raise ValueError(f"an index of {n_terms} terms and {len(placed)} rows is too large")
-        self.rows = np.full((self.n_blocks, BLOCK_ROWS), NO_ROW)
-        self.rows.flat[: len(placed)] = placed
-
-        vectors = vectors.take(placed)
-        blocks, slots = np.divmod(owners_of(vectors.offsets), BLOCK_ROWS)
-        stretches = vectors.terms * self.n_blocks + blocks
-        order = np.argsort(stretches, kind="stable")
-        self.slots, self.weights = slots[order].astype(np.uint8), vectors.weights[order]
-        self.starts = offsets_of(np.bincount(stretches, minlength=n_terms * self.n_blocks))
-        self.maxima = np.zeros((n_terms, self.n_blocks))
-        np.maximum.at(self.maxima, (vectors.terms, blocks), vectors.weights)
-
-    def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
-        """Score each query against every row of its own block."""
-        owners = owners_of(queries.offsets)
-        stretches = queries.terms * self.n_blocks + blocks[owners]
-        sizes = self.starts[stretches + 1] - self.starts[stretches]
-        postings = ranges(self.starts[stretches], sizes)
-        cells = np.repeat(owners, sizes) * BLOCK_ROWS + self.slots[postings]
+        self.n_blocks = len(vectors) // BLOCK_ROWS + 1
+        slots, owners = self.n_blocks * BLOCK_ROWS, owners_of(vectors.offsets)
+        frequent = np.flatnonzero(np.bincount(vectors.terms) * FREQUENT_ONE_IN >= slots)
+        if n_terms + len(frequent) * slots > MAX_CELLS:
+            raise ValueError(f"an index of {n_terms} terms and {len(vectors)} rows is too large")
+        self.columns = np.full(n_terms, -1, np.int32)
+        self.columns[frequent] = np.arange(len(frequent))
+
+        dense = self._frequent_part(vectors)
+        placed = _similar_together(np.arange(len(vectors)), dense)
+        self.rows = np.append(placed, np.full(slots - len(placed), NO_ROW))
+        padded = np.vstack([dense, np.zeros((1, len(frequent)))])[self.rows]
+        self.blocks = padded.reshape(self.n_blocks, BLOCK_ROWS, len(frequent))
+        self.maxima = self.blocks.max(axis=1)
+
+        rare = np.flatnonzero(self.columns[vectors.terms] < 0)
+        rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
+        self.starts = offsets_of(np.bincount(vectors.terms[rare], minlength=n_terms))
+        self.slots = np.argsort(placed).astype(np.int32)[owners[rare]]
+        self.weights = vectors.weights[rare]
+
+    def _frequent_part(self, vectors: SparseVectors) -> np.ndarray:
+        dense = np.zeros((len(vectors), self.columns.max(initial=-1) + 2))
+        dense[owners_of(vectors.offsets), self.columns[vectors.terms]] = vectors.weights
+        return dense[:, :-1]
+
+    def _rare_scores(self, queries: SparseVectors) -> np.ndarray:
+        """Return what the rare terms add to the score of each query and slot."""
+        sizes = self.starts[queries.terms + 1] - self.starts[queries.terms]
+        postings = ranges(self.starts[queries.terms], sizes)
+        cells = np.repeat(owners_of(queries.offsets) * len(self.rows), sizes) + self.slots[postings]
         products = np.repeat(queries.weights, sizes) * self.weights[postings]
-        scores = np.bincount(cells, products, len(queries) * BLOCK_ROWS)
-        return scores.reshape(-1, BLOCK_ROWS).round(SCORE_DECIMALS)
+        sums = np.bincount(cells, products, len(queries) * len(self.rows))
+        return sums.astype(np.float64, copy=False).reshape(len(queries), -1)
+
+    def _score_blocks(self, scores: np.ndarray, dense: np.ndarray, visits: np.ndarray) -> None:
+        """Add the frequent terms to the scores of the blocks that each query ``visits``."""
+        for block in np.flatnonzero(visits.any(axis=0)):
+            visitors = np.flatnonzero(visits[:, block])
+            scores[visitors, block] += dense[visitors] @ self.blocks[block].T
 
     def _search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
-        used, columns = np.unique(queries.terms, return_inverse=True)
-        dense = np.zeros((len(queries), len(used)))
-        dense[owners_of(queries.offsets), columns] = queries.weights
-        bounds = dense @ self.maxima[used]
-        rows, scores = np.full((len(queries), k), NO_ROW), np.zeros((len(queries), k))
-        going = np.arange(len(queries))
-        for blocks in np.argsort(-bounds, axis=1).T:
-            bound = bounds[going, blocks[going]]
-            going = going[(bound > 0) & (bound + 10.0**-SCORE_DECIMALS >= scores[going, -1])]
-            if not len(going):
-                break
-            found = self._score_blocks(queries.take(going), blocks[going])
-            all_scores = np.hstack([scores[going], found])
-            all_rows = np.hstack([rows[going], self.rows[blocks[going]]])
-            best = np.lexsort((all_rows, -all_scores))[:, :k]
-            scores[going] = np.take_along_axis(all_scores, best, axis=1)
-            rows[going] = np.take_along_axis(all_rows, best, axis=1)
-        return rows, scores
+        scores, dense = self._rare_scores(queries), self._frequent_part(queries)
+        by_block = scores.reshape(len(queries), self.n_blocks, BLOCK_ROWS)
+        bounds = by_block.max(axis=2) + dense @ self.maxima.T
+
+        def least_needed() -> np.ndarray:
+            place = max(len(self.rows) - k, 0)
+            return (np.partition(scores, place)[:, [place]] - 10.0**-SCORE_DECIMALS).clip(0)
+
+        first = np.argsort(np.argsort(-bounds)) <= 2 * k // BLOCK_ROWS
+        self._score_blocks(by_block, dense, first)
+        self._score_blocks(by_block, dense, ~first & (bounds > least_needed()))
+
+        owners, slots = np.nonzero(scores > least_needed())
+        rows, rounded = self.rows[slots], scores[owners, slots].round(SCORE_DECIMALS)
+        ranks = np.arange(len(owners)) - np.searchsorted(owners, owners)
+        order = np.lexsort((rows, -rounded, owners))[ranks < k]
+        best_rows, best = np.full((len(queries), k), NO_ROW), np.zeros((len(queries), k))
+        seats = owners[order], ranks[ranks < k]
+        best_rows[seats], best[seats] = rows[order], rounded[order]
+        return best_rows, best
 
     def search(self, queries: SparseVectors, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Return each query's ``k`` best rows and their scores, best first and ties by row.
@@ -103,7 +127,8 @@ class BlockMaxIndex:
         """
         rows, scores = np.full((len(queries), k), NO_ROW), np.zeros((len(queries), k))
         filled = np.flatnonzero(np.diff(queries.offsets))
-        for start in range(0, len(filled), QUERIES_AT_ONCE):
-            some = filled[start : start + QUERIES_AT_ONCE]
+        step = SCORES_AT_ONCE // len(self.rows) + 1
+        for start in range(0, len(filled), step):
+            some = filled[start : start + step]
             rows[some], scores[some] = self._search(queries.take(some), k)
         return rows, scores

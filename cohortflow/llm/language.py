@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from cohortflow.functions.draws import uniform_draw
 from cohortflow.llm import text
 from cohortflow.llm.batches import Columns, owners_of, per_row
-from cohortflow.llm.frames import whole_text, with_fields
+from cohortflow.llm.frames import store, whole_text, with_fields
+from cohortflow.workspace import ScratchScope
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
@@ -137,14 +138,14 @@ def _calibrate(
 
 
 def _sample_passages(documents: DataFrame, max_documents: int, max_passages: int) -> pa.Table:
-    """Draw documents evenly by language, then distinct passages from anywhere in them."""
+    """Draw documents evenly by language, then distinct passages of theirs, evenly again."""
     labelled = documents.select("lang", whole_text().alias("text")).where("lang IS NOT NULL")
     sizes = labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).toArrow()
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
     quota = max_documents / max(len(sizes), 1)
     passage = rf"(?s).{{1,{PASSAGE_CHARS}}}(?:\s|$)|.{{{PASSAGE_CHARS}}}"
-    return (
+    passages = store(
         labelled.join(F.broadcast(documents.sparkSession.createDataFrame(sizes)), "lang")
         .where(uniform_draw("language sample", 0, "text") * F.col("count") < quota)
         .select(
@@ -155,7 +156,12 @@ def _sample_passages(documents: DataFrame, max_documents: int, max_passages: int
         .select("lang", "spare", F.explode("passages").alias("passage"))
         .where(F.col("passage").rlike(r"\p{L}"))
         .distinct()
-        .orderBy(F.xxhash64("passage"), "lang", "spare")
+    )
+    # This is about a passage's place among those of its language, so the languages take turns.
+    turn = uniform_draw("language passages", 0, "passage") * F.col("count")
+    return (
+        passages.join(F.broadcast(passages.groupBy("lang").count()), "lang")
+        .orderBy(turn, "lang", "spare")
         .limit(max_passages)
         .toArrow()
     )
@@ -190,7 +196,8 @@ def fit_language_model(
     are not rejected reach ``precision``. Rows without a language or a letter teach nothing; a model
     that learned no language calls every text ``und``.
     """
-    sample = _sample_passages(documents, max_documents, max_passages)
+    with ScratchScope(documents.sparkSession):
+        sample = _sample_passages(documents, max_documents, max_passages)
     random = np.random.default_rng(seed)
     languages, truth = np.unique(sample["lang"].to_numpy(), return_inverse=True)
     passages = _split_unevenly(sample["passage"].to_pylist(), random)

@@ -1,9 +1,10 @@
 """Toxicity from the nearest labelled examples, by exact TF-IDF cosine.
 
-A few words make a long document toxic, and a cosine over all its words would measure its topic
-instead. The vector space therefore consists of the terms that the labels show to matter. A term is
-a word, or a stem such as ``idio*`` through which rare forms of a word share their evidence. A last
-dimension counts all words, so that one stray term in a long text lies far from a string of insults.
+Every word of the examples is a dimension, so every text is searched. But a few words make a long
+document toxic, and a plain cosine would measure its topic instead. A term's weight is therefore
+raised by an *emphasis* that grows with the evidence that ties it to the toxic label. Stems such as
+``idio*``, through which rare forms of a word share their evidence, are further dimensions. The
+ordinary words keep one stray term in a long text far from a string of insults.
 
 The nearest examples vote with weights that fall with their distance, and Platt scaling on held-back
 examples turns the vote into a probability.
@@ -15,7 +16,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortflow.functions.barriers import computed_once
@@ -28,11 +29,12 @@ from cohortflow.workspace import ScratchScope
 
 STEM_LETTERS = (4, 5, 6)
 STEM_MARK = "*"
-MAX_TERM_BYTES = 64
-# Every task gets the whole model, so one with more terms or postings is refused.
-MAX_TERMS = 250_000
+# Every task gets the whole model, so one with more terms, letters or postings is refused.
+MAX_TERMS = 2_000_000
+MAX_VOCABULARY_BYTES = 1 << 27
 MAX_POSTINGS = 20_000_000
 CALIBRATION_SHARE = 0.2
+TELLING_LEAN = 0.25
 # A vote starts from the base rate, with the weight of one example at this similarity.
 PRIOR_SIMILARITY = 0.5
 DISTANCE_FLOOR = 0.05
@@ -65,26 +67,20 @@ def _count_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, .
 
 
 def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseVectors:
-    """Count each text's terms and, if it has any, all its words under the next free number."""
+    """Count each text's words and stems that are in the vocabulary."""
     words, owners = text.split_words(text.only_terms(texts))
-    words, n_words = words.dictionary_encode(), np.bincount(owners, minlength=len(texts))
+    words = words.dictionary_encode()
     numbers = _by_word(pc.index_in(_with_stems(words.dictionary), value_set=vocabulary))
-    used = words.indices.to_numpy()
-    known = (numbers >= 0).any(axis=1)[used]
-    owners, terms, counts = _count_pairs(owners[known], numbers[used[known]])
-    sizes = np.bincount(owners, minlength=len(texts))
-    ends = np.cumsum(sizes)[sizes > 0]
-    return SparseVectors(
-        offsets_of(sizes + (sizes > 0)),
-        np.insert(terms, ends, len(vocabulary)),
-        np.insert(counts, ends, n_words[sizes > 0]),
-    )
+    owners, terms, counts = _count_pairs(owners, numbers[words.indices.to_numpy()])
+    return SparseVectors(offsets_of(np.bincount(owners, minlength=len(texts))), terms, counts)
 
 
-def _tf_idf(counts: SparseVectors, idf: np.ndarray) -> SparseVectors:
-    """Weigh terms by ``(1 + ln count) * idf`` and scale each row to unit length."""
-    weights, owners = (1 + np.log(counts.weights)) * idf[counts.terms], owners_of(counts.offsets)
-    return replace(counts, weights=weights / np.sqrt(np.bincount(owners, weights**2))[owners])
+def _tf_idf(counts: SparseVectors, term_weights: np.ndarray) -> SparseVectors:
+    """Weigh terms by ``1 + ln count`` times their own weight, and scale rows to unit length."""
+    weights = (1 + np.log(counts.weights)) * term_weights[counts.terms]
+    lengths = np.sqrt(np.bincount(owners_of(counts.offsets), weights**2, len(counts)))
+    weights /= np.repeat(np.where(lengths > 0, lengths, 1), np.diff(counts.offsets))
+    return replace(counts, weights=weights)
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -93,10 +89,14 @@ def _sigmoid(values: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vector space, the indexed examples and the calibration of their votes."""
+    """The vector space, the indexed examples and the calibration of their votes.
+
+    A term's weight is its IDF times its emphasis, and it is ``telling`` if that is well above 1.
+    """
 
     vocabulary: pa.Array
-    idf: np.ndarray
+    term_weights: np.ndarray
+    telling: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     labels: np.ndarray
@@ -119,7 +119,7 @@ class ToxicityModel:
 
     def score(self, texts: pa.Array) -> Columns:
         """Return each text's score and prediction, with the terms and examples behind them."""
-        vectors = _tf_idf(_term_counts(texts, self.vocabulary), self.idf)
+        vectors = _tf_idf(_term_counts(texts, self.vocabulary), self.term_weights)
         rows, similarity = self.index.search(vectors, self.neighbours)
         scores = _sigmoid(self.slope * self.vote(rows, similarity) + self.intercept)
         found = rows != NO_ROW
@@ -127,7 +127,7 @@ class ToxicityModel:
             [self.example_ids[rows[found]], self.labels[rows[found]], similarity[found]],
             ["example_id", "label", "similarity"],
         )
-        named = vectors.terms < len(self.vocabulary)
+        named = self.telling[vectors.terms]
         terms = self.vocabulary.take(vectors.terms[named])
         return {
             "score": scores,
@@ -194,47 +194,65 @@ def _without_idle_stems(evidence: dict[str, float]) -> set[str]:
     return evidence.keys() - idle
 
 
-def _select_terms(examples: DataFrame, min_evidence: float, min_odds: float) -> pa.Array:
-    """Return all the mostly toxic terms whose link to the label passes the G-test."""
-    n_toxic, n_clean = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _g_statistic(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Return the evidence that a term goes with the toxic label; 0 if it leans the other way."""
 
-    def log_likelihood(ones: Column, zeros: Column) -> Column:
-        parts = [n * F.log(F.greatest(n, F.lit(1))) for n in (ones, zeros, ones + zeros)]
+    def log_likelihood(ones, zeros):
+        parts = [n * np.log(np.maximum(n, 1)) for n in (ones, zeros, ones + zeros)]
         return parts[0] + parts[1] - parts[2]
 
     apart = log_likelihood(toxic, clean) + log_likelihood(n_toxic - toxic, n_clean - clean)
-    evidence = 2 * (apart - log_likelihood(F.lit(n_toxic), F.lit(n_clean)))
+    return 2 * (apart - log_likelihood(n_toxic, n_clean)) * (toxic * n_clean > clean * n_toxic)
+
+
+def _vocabulary(examples: DataFrame, stem_evidence: float) -> pa.Array:
+    """Return every word of the examples, and the stems that add evidence of their own."""
     schema = "term string, clean long, toxic long"
-    chosen = frames.store(
+    counted = frames.store(
         expand_rows(examples.select("text", "label"), _documents_by_term, schema, TERM_BYTES)
-        .where(F.octet_length("term") <= MAX_TERM_BYTES)
         .groupBy("term")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where((toxic * n_clean > clean * n_toxic) & (toxic >= min_odds * clean))
-        .select("term", evidence.alias("evidence"))
-        .where(F.col("evidence") >= min_evidence)
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .withColumn("is_word", ~F.col("term").endswith(STEM_MARK))
+        .where("is_word OR toxic > 1")
     )
-    if chosen.count() > MAX_TERMS:
+    n_terms, letters = counted.selectExpr("count(*)", "sum(octet_length(term))").first()
+    if n_terms > MAX_TERMS or (letters or 0) > MAX_VOCABULARY_BYTES:
         raise ValueError("the vocabulary is too large to ship; lower max_examples")
-    return pa.array(sorted(_without_idle_stems(dict(chosen.collect()))), pa.string())
+    terms, toxic, clean, is_word = counted.toArrow().sort_by("term").columns
+    sizes = examples.selectExpr("count_if(label = 1)", "count_if(label = 0)").first()
+    evidence = _g_statistic(toxic.to_numpy(), clean.to_numpy(), *sizes)
+    strong = np.flatnonzero(evidence >= stem_evidence)
+    useful = _without_idle_stems(dict(zip(terms.take(strong).to_pylist(), evidence[strong])))
+    kept = pc.or_(is_word, pc.is_in(terms, pa.array(useful, terms.type)))
+    return terms.filter(kept).combine_chunks()
+
+
+def _toxic_lean(
+    counts: SparseVectors, labels: np.ndarray, n_terms: int, midpoint: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """Rate each term from 0 to 1 by its evidence and by how rarely clean examples have it.
+
+    Also tell which terms these examples have at all.
+    """
+    cells = 2 * counts.terms + np.repeat(labels, np.diff(counts.offsets))
+    clean, toxic = np.bincount(cells, minlength=2 * n_terms).reshape(-1, 2).T
+    evidence = _g_statistic(toxic, clean, labels.sum(), len(labels) - labels.sum())
+    certainty = evidence**4 / (evidence**4 + midpoint**4)
+    return certainty * (toxic / np.maximum(toxic + clean, 1)) ** 2, toxic + clean > 0
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     """Return the smoothed IDF of each term over all documents, labelled or not."""
 
     def count(texts: pa.Array) -> Columns:
-        found = np.bincount(_term_counts(texts, vocabulary).terms, minlength=len(vocabulary) + 1)
-        # Every text has a length, so that dimension gets the least weight, 1.
-        found[-1] = len(texts)
-        return {"term": np.arange(len(found)), "texts": found}
+        terms, found = np.unique(_term_counts(texts, vocabulary).terms, return_counts=True)
+        return {"term": np.append(terms, len(vocabulary)), "texts": np.append(found, len(texts))}
 
     texts = documents.select(frames.whole_text())
     counted = expand_rows(texts, count, "term int, texts long", TERM_BYTES)
-    totals = np.zeros(len(vocabulary) + 1)
-    for term, total in counted.groupBy("term").sum("texts").collect():
-        totals[term] = total
-    return 1 + np.log((1 + totals[-1]) / (1 + totals))
+    terms, sums = counted.groupBy("term").sum("texts").toArrow().columns
+    totals = np.bincount(terms.to_numpy(), sums.to_numpy(), len(vocabulary) + 1)
+    return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
 def _listed_counts(texts: pa.Array, vocabulary: pa.Array) -> Columns:
@@ -245,7 +263,7 @@ def _listed_counts(texts: pa.Array, vocabulary: pa.Array) -> Columns:
 
 def _fetch_examples(examples: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table, SparseVectors]:
     count = partial(_listed_counts, vocabulary=vocabulary)
-    counts = per_row(count, "terms array<long>, counts array<int>", F.col("text"))
+    counts = per_row(count, "terms array<int>, counts array<int>", F.col("text"))
     counted = frames.store(frames.with_fields(examples, counts).drop("text"))
     if (counted.agg(F.sum(F.size("terms"))).first()[0] or 0) > MAX_POSTINGS:
         raise ValueError("the index is too large to ship; lower max_examples")
@@ -261,44 +279,51 @@ def fit_toxicity_model(
     *,
     label: str = "toxic",
     neighbours: int = 15,
-    max_examples: int = 40_000,
-    min_evidence: float = 16.0,
-    min_odds: float = 2.0,
+    max_examples: int = 8000,
+    emphasis: float = 12.0,
+    evidence_midpoint: float = 16.0,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` labelled documents, drawn by a hash of ``doc_id``.
 
     Before the draw, each group of copies and near copies under one label shrinks to its least id.
+    The time that a text's search takes is about in proportion to the examples.
 
-    The space has every term with a G statistic of ``min_evidence`` or more that occurs in at least
-    ``min_odds`` toxic examples per clean one; a model too large to ship is a ``ValueError``.
-    Document frequencies are counted over all ``documents``. Null ids, null labels and contradicting
-    labels teach nothing. A model without examples scores every text 0.25.
+    No word of theirs is left out; a model too large to ship is a ``ValueError``. A term that only
+    toxic examples have weighs up to ``1 + emphasis`` times its IDF, and gets half of that bonus at
+    a G statistic of ``evidence_midpoint``. Document frequencies are counted over all ``documents``.
+    Null ids, null labels and contradicting labels teach nothing. A model without examples scores
+    every text 0.25.
     """
     with ScratchScope(documents.sparkSession):
         examples = _sample_examples(documents, frames.clean_labels(labels, label), max_examples)
-        vocabulary = _select_terms(examples.where("NOT spare"), min_evidence, min_odds)
+        vocabulary = _vocabulary(examples, evidence_midpoint / 2)
         table, counts = _fetch_examples(examples, vocabulary)
     idf = _inverse_frequencies(documents, vocabulary)
-    vectors = _tf_idf(counts, idf)
     ids, truth, spare = (table[name].to_numpy() for name in ("doc_id", "label", "spare"))
 
-    def model_of(rows: np.ndarray) -> ToxicityModel:
-        index = BlockMaxIndex(vectors.take(rows), len(idf))
-        return ToxicityModel(vocabulary, idf, index, ids[rows], truth[rows], neighbours)
+    def model_of(own: SparseVectors, rows: np.ndarray | slice) -> ToxicityModel:
+        lean, seen = _toxic_lean(own, truth[rows], len(idf), evidence_midpoint)
+        weights, telling = seen * idf * (1 + emphasis * lean), lean >= TELLING_LEAN
+        index = BlockMaxIndex(_tf_idf(own, weights), len(idf))
+        named = ids[rows], truth[rows]
+        return ToxicityModel(vocabulary, weights, telling, index, *named, neighbours)
+
+    def held_back_votes() -> np.ndarray:
+        trial = model_of(counts.take(np.flatnonzero(~spare)), ~spare)
+        unseen = _tf_idf(counts.take(np.flatnonzero(spare)), trial.term_weights)
+        return trial.vote(*trial.index.search(unseen, neighbours))
 
-    trial = model_of(np.flatnonzero(~spare))
-    votes = trial.vote(*trial.index.search(vectors.take(np.flatnonzero(spare)), neighbours))
-    slope, intercept = _platt_scaling(votes, truth[spare])
-    return replace(model_of(np.arange(len(ids))), slope=slope, intercept=intercept)
+    slope, intercept = _platt_scaling(held_back_votes(), truth[spare])
+    return replace(model_of(counts, slice(None)), slope=slope, intercept=intercept)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Append ``score``, ``predicted``, the ``terms`` that mattered and the ``evidence``.
+    """Append ``score``, ``predicted``, the text's telling ``terms`` and the ``evidence``.
 
-    The evidence lists the nearest examples, ties by id. A text without any of the model's
-    terms, as a null or empty one, has none and scores the calibrated rate of such texts. Each row
-    is scored from its whole ``text`` alone, without a shuffle, so repeated rows score alike and an
-    empty table stays empty. The new columns replace any of the same names.
+    The evidence lists the nearest examples, ties by id. Only a text that shares no term with any
+    example, as a null or empty one, has none; it scores the calibrated base rate. Each row is
+    scored from its whole ``text`` alone, however long, without a shuffle, so repeated rows score
+    alike and an empty table stays empty. The new columns replace any of the same names.
     """
     scores = per_row(model.score, SCORES, frames.whole_text(), piece_bytes=TERM_BYTES)
     return frames.with_fields(documents, scores)

@@ -1,9 +1,12 @@
 """Quality, language and toxicity: held-out accuracy, their arithmetic, and awkward rows."""
 
 import math
+import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 from itertools import product
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +16,7 @@ from cohortflow.llm import block_max, language, quality, queries, toxicity
 from cohortflow.llm.batches import offsets_of
 from cohortflow.llm.block_max import NO_ROW, BlockMaxIndex, SparseVectors
 from cohortflow.sources.tables import from_records
+from cohortflow.workspace import materialize
 from tests.llm.support import (
     ODD_ROWS,
     assert_columns_survive,
@@ -98,8 +102,9 @@ def test_the_discriminant_equals_the_textbook_formula(spark):
 def test_quality_without_both_classes_is_the_prior(spark, labels, score):
     documents = documents_of(spark, ODD_ROWS)
     model = quality.fit_quality_model(documents, from_records(spark, labels, LABELS))
-    scores = quality.score_quality(documents, model).toArrow()["score"].to_pylist()
-    assert scores == pytest.approx([score] * len(ODD_ROWS))
+    scored = quality.score_quality(documents, model).toArrow()
+    assert scored["score"].to_pylist() == pytest.approx([score] * len(ODD_ROWS))
+    assert set(scored["predicted"].to_pylist()) == {int(score == 0.5)}
     assert quality.score_quality(documents_of(spark, []), model).collect() == []
 
 
@@ -137,6 +142,52 @@ def test_a_text_that_two_languages_share_is_rejected(spark):
     assert found[1006]["lang_pred"] in own
 
 
+def plain_subwords(text, buckets):
+    """Hash the n-grams of each space-framed word, one character after another."""
+    found = []
+    for framed in (f" {word} " for word in text.split()):
+        for start, length in product(range(len(framed)), range(1, 5)):
+            if start + length <= len(framed) and (gram := framed[start : start + length]).strip():
+                state = 0
+                for letter in gram:
+                    state = (state ^ ord(letter)) * 0x9E3779B1 % 2**32
+                    state ^= state >> 15
+                found.append(state % (buckets - 1) + 1)
+    return found
+
+
+def test_logits_and_gradient_steps_equal_their_definitions():
+    random, texts, truth = np.random.default_rng(0), ["ab straße ab", "中文 a"], np.array([2, 0])
+    start = [random.normal(size=shape) for shape in ((30, 4), (4, 3))]
+    start[0][0] = 0
+
+    def logits(embeddings, output):
+        return np.array([embeddings[plain_subwords(t, 30)].mean(axis=0) for t in texts]) @ output
+
+    def loss(*weights):
+        scores = logits(*weights)
+        return (np.logaddexp.reduce(scores, axis=1) - scores[[0, 1], truth]).sum()
+
+    model = language.LanguageModel(("x", "y", "z"), *(weights.copy() for weights in start))
+    np.testing.assert_allclose(model.logits(pa.array(texts))[0], logits(*start))
+    language._descend(model, pa.array(texts), truth, rate=1.0)
+    gradients = start[0] - model.embeddings, len(texts) * (start[1] - model.output)
+    nudges = [1e-6 * random.normal(size=weights.shape) for weights in start]
+    change = loss(*map(np.add, start, nudges)) - loss(*map(np.subtract, start, nudges))
+    assert change / 2 == pytest.approx(sum(map(np.vdot, gradients, nudges)), rel=1e-4)
+
+    undecided = replace(model, output=np.zeros((4, 3))).predict(pa.array(texts))
+    assert undecided["lang_pred"].tolist() == ["x", "x"]
+
+
+def test_a_language_with_few_short_texts_keeps_all_its_passages(spark):
+    rows = [(prose(n, 800), "wordy") for n in range(50)]
+    rows += [(prose(n, 5), "rare") for n in range(10)]
+    documents = from_records(spark, rows, "text string, lang string")
+    sample = language._sample_passages(documents, max_documents=1000, max_passages=100)
+    assert Counter(sample["lang"].to_pylist()) == {"wordy": 90, "rare": 10}
+
+
 def test_a_model_of_no_languages_determines_none(spark):
     nothing = from_records(spark, [], "doc_id long, text string, lang string")
     model = language.fit_language_model(nothing)
@@ -147,8 +198,10 @@ def test_a_model_of_no_languages_determines_none(spark):
 
 def test_toxicity_on_held_out_documents(spark, data_root):
     tables = str(data_root / "sf0.1")
-    recalls, brier = outcomes(queries.toxicity_scores(spark, tables), tables, "toxic", 5, 0)
-    assert recalls[0] > 0.99 and recalls[1] > 0.8 and brier < 0.03
+    scored = materialize(queries.toxicity_scores(spark, tables))
+    recalls, brier = outcomes(scored, tables, "toxic", 5, 0)
+    assert recalls[0] > 0.99 and recalls[1] > 0.89 and brier < 0.03
+    assert scored.where("size(evidence) = 0").count() < 0.01 * scored.count()
 
 
 def near_copies(text, count):
@@ -199,61 +252,89 @@ def test_every_qualifying_term_is_kept_or_the_model_is_refused(spark, monkeypatc
 def test_an_index_too_large_for_memory_is_refused():
     vectors = SparseVectors(np.array([0, 1]), np.array([0]), np.array([1.0]))
     with pytest.raises(ValueError, match="too large"):
-        BlockMaxIndex(vectors, block_max.MAX_STRETCHES + 1)
+        BlockMaxIndex(vectors, block_max.MAX_CELLS + 1)
 
 
-def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
+@pytest.mark.parametrize(("own_topic", "k"), [(0.04, 7), (0.7, 7), (0.7, 200)])
+def test_block_max_search_is_exact_and_skips_blocks(own_topic, k):
     random = np.random.default_rng(0)
 
     def draw(size):
-        dense = random.integers(1, 3, (size, 60)) * (random.random((size, 60)) < 0.04)
+        chances = np.where(np.arange(60) % 6 == random.integers(6, size=(size, 1)), own_topic, 0)
+        present = random.random((size, 120)) < np.hstack([chances, np.full((size, 60), 0.04)])
+        dense = random.integers(1, 3, (size, 120)) * present
         dense = dense / np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1)
         offsets = offsets_of(np.count_nonzero(dense, axis=1))
         return dense, SparseVectors(offsets, np.nonzero(dense)[1], dense[dense > 0])
 
     (examples, indexed), (wanted, asked) = draw(3000), draw(600)
-    index, visits = BlockMaxIndex(indexed, 60), []
-    score_blocks = index._score_blocks
-    monkeypatch.setattr(index, "_score_blocks", lambda q, b: visits.extend(b) or score_blocks(q, b))
-    rows, scores = index.search(asked, 7)
+    index = BlockMaxIndex(indexed, 120)
+    with patch.object(index, "_score_blocks", wraps=index._score_blocks) as scoring:
+        rows, scores = index.search(asked, k)
     cosines = (wanted @ examples.T).round(12)
-    best = np.argsort(-cosines, axis=1, kind="stable")[:, :7]
-    assert scores == pytest.approx(np.take_along_axis(cosines, best, axis=1))
+    best = np.argsort(-cosines, axis=1, kind="stable")[:, :k]
+    np.testing.assert_allclose(scores, np.take_along_axis(cosines, best, axis=1))
     assert np.array_equal(rows, np.where(scores > 0, best, NO_ROW))
-    assert len(visits) < 0.6 * len(wanted) * index.n_blocks
-
-
-def test_toxicity_evidence_is_the_nearest_examples_by_tf_idf(spark):
+    visits = sum(call.args[-1].sum() for call in scoring.call_args_list)
+    assert visits < 0.6 * len(wanted) * index.n_blocks
+
+
+def plain_vectors(texts, labels, stems):
+    """Return unit TF-IDF vectors over all words of the first texts, which have these labels."""
+    bags = [Counter(re.findall(r"[^\W\d_]+", (text or "").lower())) for text in texts]
+    for bag, stem in product(bags, stems):
+        bag.update([stem for w in bag.elements() if w.startswith(stem[:-1]) and w.isalpha()])
+    columns = []
+    for word in sorted(set().union(*bags[: len(labels)])):
+        table = np.zeros((2, 2))
+        np.add.at(table, ([int(word in bag) for bag in bags[: len(labels)]], labels), 1)
+        chance = np.outer(table.sum(axis=1), table.sum(axis=0)) / len(labels)
+        g = 2 * sum(n * math.log(n / e) for n, e in zip(table.flat, chance.flat) if n)
+        lean = (table[1, 1] > chance[1, 1]) / (1 + (16 / max(g, 1e-9)) ** 4)
+        emphasis = 1 + 12 * lean * (table[1, 1] / table[1].sum()) ** 2
+        idf = 1 + math.log((1 + len(bags)) / (1 + sum(word in bag for bag in bags)))
+        columns.append([b[word] and (1 + math.log(b[word])) * idf * emphasis for b in bags])
+    return np.transpose(columns / np.maximum(np.linalg.norm(columns, axis=0), 1e-9))
+
+
+def test_toxicity_is_the_vote_of_the_nearest_examples_over_all_words(spark):
     random = np.random.default_rng(1)
     rude = [" ".join(random.choice(INSULTS, 4)) * (n % 4 == 0) for n in range(240)]
     rows = [(n, f"{prose(n, 30)}, {extra.title()}!") for n, extra in enumerate(rude)] + ODD_ROWS
-    labels = [(n, 1, int(n % 4 == 0)) for n in range(200)] + [(None, 1, 1), (1001, 1, None)]
+    truth = np.array([int(n % 4 == 0) for n in range(200)])
+    labels = [(n, 1, int(truth[n])) for n in range(200)] + [(None, 1, 1), (1001, 1, None)]
     documents = with_clashing_columns(documents_of(spark, rows))
     labels = from_records(spark, labels, LABELS)
     model = toxicity.fit_toxicity_model(documents, labels, neighbours=3)
-    assert model.vocabulary.to_pylist() == sorted(INSULTS)
+    stems = [term for term in model.vocabulary.to_pylist() if term.endswith("*")]
+    assert model.vocabulary.filter(model.telling).to_pylist() == sorted(INSULTS)
 
-    counts = np.array([[extra.split().count(term) for term in INSULTS] for extra in rude])
-    idf = 1 + np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0)))
-    vectors = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * idf
-    vectors = np.column_stack([vectors, counts.any(axis=1) * (1 + np.log(30 + 4))])
-    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    texts = [text for _, text in rows]
+    vectors = plain_vectors(texts, truth, stems)
     scored = toxicity.score_toxicity(documents, model).toArrow()
     assert_columns_survive(scored, replaced=["score"])
     for row in scored.to_pylist():
-        if row["doc_id"] in range(0, 240, 4):
-            cosines = (vectors[:200] @ vectors[row["doc_id"]]).round(12)
-            nearest = np.argsort(-cosines, kind="stable")[:3]
-            ids, _, similarities = zip(*(near.values() for near in row["evidence"]))
-            assert ids == tuple(nearest) and list(similarities) == pytest.approx(cosines[nearest])
-            assert row["predicted"] == 1 and set(row["terms"]) == set(rude[row["doc_id"]].split())
-        else:
-            assert (row["predicted"], row["evidence"]) == (0, [])
+        cosines = (vectors[:200] @ vectors[texts.index(row["text"])]).round(12)
+        nearest = [n for n in np.argsort(-cosines, kind="stable")[:3] if cosines[n] > 0]
+        expected = [[n, truth[n], pytest.approx(cosines[n])] for n in nearest]
+        assert [list(near.values()) for near in row["evidence"]] == expected
+        closeness = np.append(cosines[nearest], 0.5)
+        share = np.average([*truth[nearest], 50.5 / 202], weights=closeness**2 / (1.05 - closeness))
+        odds = (share / (1 - share)) ** model.slope * math.exp(model.intercept)
+        assert row["score"] == pytest.approx(odds / (1 + odds))
+        insults = rude[row["doc_id"]].split() if row["doc_id"] in range(240) else []
+        assert (row["predicted"], set(row["terms"])) == (bool(insults), set(insults))
     kept = toxicity.drop_toxic(documents, model).toArrow()
     assert_columns_survive(kept)
     assert len(kept) == len(rows) - 60 and kept.column_names == documents.columns
 
 
+def test_calibration_recovers_a_known_curve():
+    votes = np.random.default_rng(0).normal(0, 3, 20_000)
+    labels = np.random.default_rng(1).random(len(votes)) < 1 / (1 + np.exp(1 - 0.5 * votes))
+    assert toxicity._platt_scaling(votes, labels) == pytest.approx((0.5, -1), abs=0.05)
+
+
 def toxicity_of(spark, clean, toxic, probes):
     """Fit a model on clean and toxic texts, and return its rows for the probes, in order."""
     labels = [(n, 1, int(n >= len(clean))) for n in range(len(clean) + len(toxic))]
