@@ -85,12 +85,14 @@ class BlockMaxIndex:
 
     def _rare_scores(self, queries: SparseVectors) -> np.ndarray:
         """Return what the rare terms add to the score of each query and slot."""
-        sizes = self.starts[queries.terms + 1] - self.starts[queries.terms]
-        postings = ranges(self.starts[queries.terms], sizes)
-        cells = np.repeat(owners_of(queries.offsets) * len(self.rows), sizes) + self.slots[postings]
-        products = np.repeat(queries.weights, sizes) * self.weights[postings]
-        sums = np.bincount(cells, products, len(queries) * len(self.rows))
-        return sums.astype(np.float64, copy=False).reshape(len(queries), -1)
+        scores, firsts = np.empty((len(queries), len(self.rows))), self.starts[queries.terms]
+        sizes = self.starts[queries.terms + 1] - firsts
+        # One query's postings stay in the processor's cache, where those of many would not.
+        for sums, own in zip(scores, map(slice, queries.offsets, queries.offsets[1:])):
+            postings = ranges(firsts[own], sizes[own])
+            products = queries.weights[own].repeat(sizes[own]) * self.weights.take(postings)
+            sums[:] = np.bincount(self.slots.take(postings), products, len(sums))
+        return scores
 
     def _score_blocks(self, scores: np.ndarray, dense: np.ndarray, visits: np.ndarray) -> None:
         """Add the frequent terms to the scores of the blocks that each query ``visits``."""
@@ -104,8 +106,10 @@ class BlockMaxIndex:
         bounds = by_block.max(axis=2) + dense @ self.maxima.T
 
         def least_needed() -> np.ndarray:
-            place = max(len(self.rows) - k, 0)
-            return (np.partition(scores, place)[:, [place]] - 10.0**-SCORE_DECIMALS).clip(0)
+            """Bound the k-th best score from below, by that of some of the rows."""
+            some = by_block.max(axis=1) if 4 * k <= BLOCK_ROWS else scores
+            place = max(some.shape[1] - k, 0)
+            return (np.partition(some, place)[:, [place]] - 10.0**-SCORE_DECIMALS).clip(0)
 
         first = np.argsort(np.argsort(-bounds)) <= 2 * k // BLOCK_ROWS
         self._score_blocks(by_block, dense, first)

@@ -66,11 +66,35 @@ def _count_pairs(owners: np.ndarray, numbers: np.ndarray) -> tuple[np.ndarray, .
     return pairs >> 32, pairs & 0xFFFFFFFF, counts
 
 
-def _term_counts(texts: pa.Array, vocabulary: pa.Array) -> SparseVectors:
+class Vocabulary:
+    """Numbered terms. Words are found through their sorted hashes, so no task builds a table."""
+
+    def __init__(self, terms: pa.Array):
+        self.terms, hashes = terms, text.Words.of(terms).hashes()
+        self._by_hash = np.argsort(hashes)
+        self._hashes = hashes[self._by_hash]
+        self._stems = pc.indices_nonzero(pc.ends_with(terms, STEM_MARK)).cast(pa.int64())
+
+    def __len__(self) -> int:
+        return len(self.terms)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Return a row per word with its own number and those of its stems; -1 is none."""
+        stems = pc.index_in(_with_stems(words), value_set=self.terms.take(self._stems))
+        numbers = _by_word(self._stems.take(stems)).copy()
+        if len(self):
+            places = np.searchsorted(self._hashes, text.Words.of(words).hashes())
+            found = self._by_hash[places % len(self)]
+            same = pc.equal(self.terms.take(found), words).to_numpy(zero_copy_only=False)
+            numbers[same, 0] = found[same]
+        return numbers
+
+
+def _term_counts(texts: pa.Array, vocabulary: Vocabulary) -> SparseVectors:
     """Count each text's words and stems that are in the vocabulary."""
     words, owners = text.split_words(text.only_terms(texts))
     words = words.dictionary_encode()
-    numbers = _by_word(pc.index_in(_with_stems(words.dictionary), value_set=vocabulary))
+    numbers = vocabulary.numbers(words.dictionary)
     owners, terms, counts = _count_pairs(owners, numbers[words.indices.to_numpy()])
     return SparseVectors(offsets_of(np.bincount(owners, minlength=len(texts))), terms, counts)
 
@@ -94,7 +118,7 @@ class ToxicityModel:
     A term's weight is its IDF times its emphasis, and it is ``telling`` if that is well above 1.
     """
 
-    vocabulary: pa.Array
+    vocabulary: Vocabulary
     term_weights: np.ndarray
     telling: np.ndarray
     index: BlockMaxIndex
@@ -128,7 +152,7 @@ class ToxicityModel:
             ["example_id", "label", "similarity"],
         )
         named = self.telling[vectors.terms]
-        terms = self.vocabulary.take(vectors.terms[named])
+        terms = self.vocabulary.terms.take(vectors.terms[named])
         return {
             "score": scores,
             "predicted": (scores >= 0.5).astype(int),
@@ -205,7 +229,7 @@ def _g_statistic(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: in
     return 2 * (apart - log_likelihood(n_toxic, n_clean)) * (toxic * n_clean > clean * n_toxic)
 
 
-def _vocabulary(examples: DataFrame, stem_evidence: float) -> pa.Array:
+def _vocabulary(examples: DataFrame, stem_evidence: float) -> Vocabulary:
     """Return every word of the examples, and the stems that add evidence of their own."""
     schema = "term string, clean long, toxic long"
     counted = frames.store(
@@ -224,7 +248,7 @@ def _vocabulary(examples: DataFrame, stem_evidence: float) -> pa.Array:
     strong = np.flatnonzero(evidence >= stem_evidence)
     useful = _without_idle_stems(dict(zip(terms.take(strong).to_pylist(), evidence[strong])))
     kept = pc.or_(is_word, pc.is_in(terms, pa.array(useful, terms.type)))
-    return terms.filter(kept).combine_chunks()
+    return Vocabulary(terms.filter(kept).combine_chunks())
 
 
 def _toxic_lean(
@@ -241,7 +265,7 @@ def _toxic_lean(
     return certainty * (toxic / np.maximum(toxic + clean, 1)) ** 2, toxic + clean > 0
 
 
-def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarray:
+def _inverse_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     """Return the smoothed IDF of each term over all documents, labelled or not."""
 
     def count(texts: pa.Array) -> Columns:
@@ -255,13 +279,13 @@ def _inverse_frequencies(documents: DataFrame, vocabulary: pa.Array) -> np.ndarr
     return 1 + np.log((1 + totals[-1]) / (1 + totals[:-1]))
 
 
-def _listed_counts(texts: pa.Array, vocabulary: pa.Array) -> Columns:
+def _listed_counts(texts: pa.Array, vocabulary: Vocabulary) -> Columns:
     found = _term_counts(texts, vocabulary)
     lists = partial(as_lists, found.offsets)
     return {"terms": lists(found.terms), "counts": lists(found.weights)}
 
 
-def _fetch_examples(examples: DataFrame, vocabulary: pa.Array) -> tuple[pa.Table, SparseVectors]:
+def _fetch_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Table, SparseVectors]:
     count = partial(_listed_counts, vocabulary=vocabulary)
     counts = per_row(count, "terms array<int>, counts array<int>", F.col("text"))
     counted = frames.store(frames.with_fields(examples, counts).drop("text"))

@@ -241,7 +241,7 @@ def test_every_qualifying_term_is_kept_or_the_model_is_refused(spark, monkeypatc
     documents = documents_of(spark, list(enumerate([prose(n, 30) for n in range(150)] + toxic)))
     labels = from_records(spark, [(n, 1, int(n >= 150)) for n in range(192)], LABELS)
     model = toxicity.fit_toxicity_model(documents, labels)
-    assert {*common, "wumf"} <= set(model.vocabulary.to_pylist())
+    assert {*common, "wumf"} <= set(model.vocabulary.terms.to_pylist())
     assert model.score(pa.array(["you wumf"]))["predicted"].tolist() == [1]
 
     monkeypatch.setattr(toxicity, "MAX_TERMS", len(common))
@@ -306,8 +306,8 @@ def test_toxicity_is_the_vote_of_the_nearest_examples_over_all_words(spark):
     documents = with_clashing_columns(documents_of(spark, rows))
     labels = from_records(spark, labels, LABELS)
     model = toxicity.fit_toxicity_model(documents, labels, neighbours=3)
-    stems = [term for term in model.vocabulary.to_pylist() if term.endswith("*")]
-    assert model.vocabulary.filter(model.telling).to_pylist() == sorted(INSULTS)
+    stems = [term for term in model.vocabulary.terms.to_pylist() if term.endswith("*")]
+    assert model.vocabulary.terms.filter(model.telling).to_pylist() == sorted(INSULTS)
 
     texts = [text for _, text in rows]
     vectors = plain_vectors(texts, truth, stems)
