@@ -1,8 +1,9 @@
 """Near-duplicate embeddings: E8 lattice hashing proposes pairs and the exact cosine decides.
 
-Equal vectors are searched as one *node*. Cell keys are shuffled first and alone, and vectors follow
-only to the cells where two nodes meet. A crowded cell is cut into tiles of bounded size that go to
-different tasks. A tile reports link counts and a spanning forest, never its pairs.
+Equal vectors are searched as one *node*, and the links inside a tight group are counted without
+being searched (:mod:`cohortflow.llm.balls`). Cell keys are shuffled first and alone, and vectors
+follow only to the cells where two balls meet. A crowded cell is cut into tiles of bounded size that
+go to different tasks. A tile reports link counts and a spanning forest, never its pairs.
 """
 
 import math
@@ -11,15 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortflow.functions.draws import uniform_draw
 from cohortflow.llm import frames
+from cohortflow.llm.balls import with_balls
 from cohortflow.llm.batches import Columns, as_lists, group_slices, map_groups, per_row
 from cohortflow.llm.components import as_stars, with_component_minimum
-from cohortflow.llm.lattice import LatticeHash
-from cohortflow.operators.joins import salted_join
+from cohortflow.llm.lattice import LatticeHash, choose_hashing, unit_vectors
+from cohortflow.operators.joins import lookup_join, salted_join
 from cohortflow.workspace import ScratchScope
 
 TILE_SIDE = 512
@@ -27,16 +29,9 @@ SEATS_AT_ONCE = 4096
 PAIRS_AT_ONCE = 100_000
 VALUES_AT_ONCE = 1 << 15
 MIN_RADIUS = 1e-3
-
-
-def _unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Yield the rows of each length that occurs, and their unit vectors in double precision."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    for length in np.unique(lengths):
-        rows = np.flatnonzero(lengths == length)
-        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
-        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
-        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+# The sample that sizes the hash has at most so many vectors and components.
+SAMPLE_ROWS = 1024
+SAMPLE_VALUES = 1 << 22
 
 
 def _has_direction(vector: Column) -> Column:
@@ -44,58 +39,106 @@ def _has_direction(vector: Column) -> Column:
     return finite & F.exists(vector, lambda value: value != 0)
 
 
-def _nodes(members: DataFrame, hashing: LatticeHash, threshold: float) -> DataFrame:
-    """Number the distinct usable vectors, and give each its copies, least id and cell keys."""
-    radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
-    per_vector = hashing.tables * (1 + hashing.probes)
+def _sample(distinct: DataFrame) -> tuple[pa.ListArray, int]:
+    """Fetch a bounded sample of the vectors, and count them all."""
+    rows, longest = distinct.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    most, draw = min(SAMPLE_ROWS, SAMPLE_VALUES // longest), uniform_draw("hash size", 0, "vector")
+    drawn = distinct.select("vector").where(draw * rows < most).orderBy(draw).limit(most)
+    return drawn.toArrow()["vector"].combine_chunks(), rows
 
-    def locate(vectors: pa.ListArray) -> Columns:
-        keys = np.empty((len(vectors), per_vector), np.int64)
-        for rows, units in _unit_vectors(vectors):
-            keys[rows] = hashing.cells(units, radius).reshape(len(rows), -1)
-        return {"cells": as_lists(np.arange(len(vectors) + 1) * per_vector, keys.ravel())}
 
-    distinct = (
+def _nodes(
+    members: DataFrame, hashing: LatticeHash | None, threshold: float
+) -> tuple[DataFrame, int]:
+    """Number the distinct usable vectors, and give each its copies, least id, cell keys and ball.
+
+    Also return how many keys a vector has in each table.
+    """
+    distinct = frames.store(
         members.where(_has_direction(F.col("vector")))
         .groupBy("vector")
         .agg(F.count("*").alias("copies"), F.min("vec_id").alias("component_id"))
         .withColumn("node", F.monotonically_increasing_id())
     )
+    radius = max(math.sqrt(2 - 2 * threshold), MIN_RADIUS)
+    hashing = hashing or choose_hashing(*_sample(distinct), radius)
+    per_table = 1 + hashing.probes
+
+    def locate(vectors: pa.ListArray) -> Columns:
+        keys = np.empty((len(vectors), hashing.tables * per_table), np.int64)
+        for rows, units in unit_vectors(vectors):
+            keys[rows] = hashing.cells(units, radius).reshape(len(rows), -1)
+        return {"cells": as_lists(np.arange(len(vectors) + 1) * keys.shape[1], keys.ravel())}
+
     cells = per_row(locate, "cells array<long>", F.col("vector"), piece_bytes=VALUES_AT_ONCE)
-    return frames.store(frames.with_fields(distinct, cells))
+    nodes = frames.store(frames.with_fields(distinct, cells))
+    homes = _visits(nodes, per_table).where("home").select("node", "cell")
+    return with_balls(nodes, homes, threshold), per_table
 
 
-def _seats(nodes: DataFrame, per_table: int, tile_side: int) -> DataFrame:
-    """Place the nodes of each shared cell in its tiles: all as rows, its residents as columns."""
-    visits = nodes.selectExpr("node", "posexplode(cells) AS (at, cell)").selectExpr(
-        "node", "cell", f"int(at DIV {per_table}) AS table", f"at % {per_table} = 0 AS home"
+def _visits(nodes: DataFrame, per_table: int) -> DataFrame:
+    return nodes.selectExpr("*", "posexplode(cells) AS (at, cell)").selectExpr(
+        "*", f"int(at DIV {per_table}) AS table", f"at % {per_table} = 0 AS home"
     )
+
+
+def _shared_cells(visits: DataFrame, tile_side: int) -> DataFrame:
+    """Keep the visits to cells where balls meet; add the cell's ``largest`` ball and ``grids``.
+
+    In grid 0 the other nodes visit all residents, and in grid 1 that ball visits the others. So its
+    own members, whose links are known, never meet.
+    """
+
+    def grid(part: int, visitors: str, residents: str) -> str:
+        height, width = (f"ceil(({side}) / {tile_side})" for side in (visitors, residents))
+        return f"named_struct('part', {part}, 'height', {height}, 'width', {width})"
+
+    by_others = grid(0, "visitors - top.visitors", "residents")
+    by_ball = grid(1, "top.visitors", "residents - top.residents")
+    grids = f"filter(array({by_others}, {by_ball}), grid -> grid.height * grid.width > 0) AS grids"
+    extremes = visits.groupBy("cell").agg(F.expr("min(ball) < max(ball) AND bool_or(home) AS meet"))
+    meetings = frames.store(extremes.where("meet").select("cell"))
+    present = frames.store(lookup_join(visits, meetings, "cell", "semi"))
     shared = (
-        visits.groupBy("cell")
+        present.groupBy("cell", "ball")
         .agg(F.count("*").alias("visitors"), F.count_if("home").alias("residents"))
-        .where("visitors > 1 AND residents > 0")
-        .selectExpr(
-            "cell",
-            f"ceil(visitors / {tile_side}) AS height",
-            f"ceil(residents / {tile_side}) AS width",
+        .groupBy("cell")
+        .agg(
+            F.max(F.struct("visitors", "residents", "ball")).alias("top"),
+            F.sum("visitors").alias("visitors"),
+            F.sum("residents").alias("residents"),
         )
+        .selectExpr("cell", "top.ball AS largest", grids)
     )
-    across = "transform(sequence(0, width - 1), x -> y * width + x)"
-    down = "transform(sequence(0, height - 1), y -> y * width + x)"
+    return lookup_join(present, frames.store(shared), "cell")
+
+
+def _seats(nodes: DataFrame, per_table: int, tile_side: int) -> DataFrame:
+    """Place the nodes of each shared cell in its tiles: visitors as rows, residents as columns."""
+    visits = _visits(nodes, per_table).select("node", "ball", "cell", "table", "home")
+    across = "if(visits, transform(sequence(0, width - 1), x -> y * width + x), array())"
+    down = "if(resides, transform(sequence(0, height - 1), y -> y * width + x), array())"
     seats = (
-        salted_join(visits, shared, ["cell"], "inner")
-        .selectExpr("*", "pmod(hash(node), height) AS y", "pmod(hash(node), width) AS x")
-        .selectExpr("*", f"explode(if(home, array_union({across}, {down}), {across})) AS place")
+        _shared_cells(visits, tile_side)
+        .selectExpr("* EXCEPT (grids)", "inline(grids)")
+        .selectExpr(
+            "*",
+            "(ball = largest) = (part = 1) AS visits",
+            "home AND (ball != largest OR part = 0) AS resides",
+            "pmod(hash(node), height) AS y",
+            "pmod(hash(node), width) AS x",
+        )
+        .selectExpr("*", f"explode(array_union({across}, {down})) AS place")
         .selectExpr(
             "node",
             "table",
-            "xxhash64(cell, place) AS tile",
-            "place DIV width = y AS visitor",
-            "home AND place % width = x AS resident",
+            "xxhash64(cell, part, place) AS tile",
+            "visits AND place DIV width = y AS visitor",
+            "resides AND place % width = x AS resident",
         )
     )
     so_far = F.slice("cells", 1, (F.col("table") + 1) * per_table)
-    return seats.join(nodes.drop("component_id"), "node").withColumn("cells", so_far)
+    return seats.join(nodes.drop("component_id", "ball_copies"), "node").withColumn("cells", so_far)
 
 
 def _similar_seats(seats: pa.RecordBatch, threshold: float) -> Iterator[np.ndarray]:
@@ -103,7 +146,7 @@ def _similar_seats(seats: pa.RecordBatch, threshold: float) -> Iterator[np.ndarr
     tiles = seats["tile"].to_numpy()
     visiting, residing = (seats[n].to_numpy(zero_copy_only=False) for n in ("visitor", "resident"))
     found, waiting = [], 0
-    for rows, units in _unit_vectors(seats["vector"]):
+    for rows, units in unit_vectors(seats["vector"]):
         for tile in group_slices(tiles[rows]):
             visitors, residents = visiting[rows[tile]], residing[rows[tile]]
             left, right = np.nonzero(units[tile][visitors] @ units[tile][residents].T >= threshold)
@@ -138,8 +181,10 @@ def _first_meetings(seats: pa.RecordBatch, pairs: np.ndarray, per_table: int) ->
 def _link_tiles(seats: pa.RecordBatch, threshold: float, per_table: int) -> Iterator[Columns]:
     """Report each linked node's number of linked vectors, and the least node that it reaches."""
     nodes, copies = seats["node"].to_numpy(), seats["copies"].to_numpy()
+    balls = seats["ball"].to_numpy()
     for similar in _similar_seats(seats, threshold):
-        pairs = _first_meetings(seats, similar, per_table)
+        between_balls = similar[:, balls[similar[0]] != balls[similar[1]]]
+        pairs = _first_meetings(seats, between_balls, per_table)
         linked, places = np.unique(nodes[pairs].ravel(), return_inverse=True)
         stars, parents = as_stars(*nodes[pairs]), linked.copy()
         parents[np.searchsorted(linked, stars["node"])] = stars["parent"]
@@ -151,15 +196,17 @@ def group_similar_embeddings(
     embeddings: DataFrame,
     *,
     threshold: float = 0.95,
-    hashing: LatticeHash = LatticeHash(),
+    hashing: LatticeHash | None = None,
     tile_side: int = TILE_SIDE,
 ) -> DataFrame:
     """Append ``n_links``, ``component_id`` and ``kept`` to rows of ``vec_id`` and ``embedding``.
 
     Two rows link if the hashing brings them together and their cosine is ``threshold`` or more.
     ``n_links`` counts a row's direct links, ``component_id`` is the smallest id that links reach,
-    and ``kept`` marks the rows that have that id. Every row is indexed and no cell is capped, so a
-    group of n distinct near-copies costs n² products, spread over tiles of ``tile_side`` squared.
+    and ``kept`` marks the rows that have that id. Every row is indexed and no cell is capped. A
+    tight group costs time in proportion to its size; a looser one is compared pair by pair, in
+    tiles of ``tile_side`` squared. By default the hashing is sized by how often unrelated vectors
+    collide.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing;
     nor do vectors of different lengths. Repeated rows link with each other and share their result.
@@ -169,18 +216,18 @@ def group_similar_embeddings(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     members = frames.set_aside(embeddings, vec_id=F.col("vec_id"), vector=F.col("embedding"))
-    per_table = 1 + hashing.probes
-    link = partial(_link_tiles, threshold=threshold, per_table=per_table)
     with ScratchScope(embeddings.sparkSession) as scratch:
-        nodes = _nodes(members, hashing, threshold)
+        nodes, per_table = _nodes(members, hashing, threshold)
+        link = partial(_link_tiles, threshold=threshold, per_table=per_table)
         seats = _seats(nodes, per_table, tile_side)
         schema = "node long, parent long, n_links long"
         found = frames.store(map_groups(seats, "tile", link, schema, SEATS_AT_ONCE))
         degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-        links = found.where("node != parent").select("node", "parent")
+        stars = found.select("node", "parent").union(nodes.select("node", "ball"))
+        links = stars.where("node != parent").distinct()
         groups = with_component_minimum(nodes.select("node", "component_id"), links, "component_id")
         facts = (
-            nodes.select("node", "vector", "copies")
+            nodes.selectExpr("node", "vector", "ball_copies AS copies")
             .join(groups, "node")
             .join(degrees, "node", "left")
             .selectExpr("vector", "component_id", "copies - 1 + coalesce(n_links, 0) AS n_links")

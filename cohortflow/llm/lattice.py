@@ -5,10 +5,13 @@ cell more often than in a grid of the same volume, and the nearest lattice point
 rounding twice (Conway and Sloane, 1982).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # The 240 shortest vectors of E8. They lead from a cell to the cells that share a wall with it.
 NEIGHBOURS = np.array(
@@ -17,6 +20,16 @@ NEIGHBOURS = np.array(
 )
 
 
+def unit_vectors(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield the rows of each length that occurs, and their unit vectors in double precision."""
+    lengths = pc.list_value_length(vectors).to_numpy()
+    for length in np.unique(lengths):
+        rows = np.flatnonzero(lengths == length)
+        matrix = vectors.take(rows).flatten().to_numpy().astype(np.float64).reshape(-1, length)
+        matrix /= np.abs(matrix).max(axis=1, keepdims=True)
+        yield rows, matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+
 def _nearest_even_point(points: np.ndarray) -> np.ndarray:
     """Round to integers with an even sum, giving way in the coordinate that costs least."""
     rounded = np.rint(points)
@@ -50,16 +63,16 @@ class LatticeHash:
     cell_width: float = 5.7
     seed: int = 0
 
-    def cells(self, unit_vectors: np.ndarray, radius: float) -> np.ndarray:
+    def cells(self, units: np.ndarray, radius: float) -> np.ndarray:
         """Return cell keys by vector and table: first its own cell, then those that it visits."""
-        size, dimensions = unit_vectors.shape
+        size, dimensions = units.shape
         random = np.random.default_rng([self.seed, dimensions])
         keys = np.empty((size, self.tables, 1 + self.probes), np.int64)
         for table in range(self.tables):
             projection = random.normal(size=(dimensions, 8 * self.blocks))
             shift = random.uniform(0, 2, 8 * self.blocks)
             multipliers = random.integers(-(2**63), 2**63, (self.blocks, 8))
-            points = unit_vectors @ projection / (self.cell_width * radius) + shift
+            points = units @ projection / (self.cell_width * radius) + shift
             points = points.reshape(size, self.blocks, 8)
             centres = nearest_lattice_point(points)
             # A key is linear in the lattice point, so a step to a neighbour adds a constant.
@@ -69,3 +82,34 @@ class LatticeHash:
             nearest = np.argpartition(away, self.probes, axis=1)[:, : self.probes]
             keys[:, table] = np.hstack([own, own + steps[nearest]])
         return keys
+
+
+# Ever more selective hashes of about equal recall.
+HASHINGS = (LatticeHash(), LatticeHash(tables=40, blocks=4), LatticeHash(tables=104, blocks=5))
+# Shuffling and grouping one cell key takes about as long as so many products of two vectors.
+PRODUCTS_PER_KEY = 200
+
+
+def collision_rate(hashing: LatticeHash, sample: pa.ListArray, radius: float) -> float:
+    """Return the products per pair of sampled vectors that are spent on pairs beyond the radius."""
+    products = 0
+    for _, units in unit_vectors(sample):
+        unrelated = 2 - 2 * units @ units.T > radius**2
+        for keys in hashing.cells(units, radius).transpose(1, 2, 0):
+            # A visit to a cell where no other vector lives costs nothing.
+            homes, residents = np.unique(keys[0], return_counts=True)
+            busy = np.vstack([np.isin(keys[0], homes[residents > 1]), np.isin(keys[1:], homes)])
+            products += (unrelated[np.nonzero(busy)[1]] & (keys[busy][:, None] == keys[0])).sum()
+    return products / max(len(sample), 1) ** 2
+
+
+def choose_hashing(sample: pa.ListArray, rows: int, radius: float) -> LatticeHash:
+    """Return the hashing that costs least on ``rows`` vectors like the sampled ones."""
+    best, least = HASHINGS[0], np.inf
+    for hashing in HASHINGS:
+        for_keys = PRODUCTS_PER_KEY * hashing.tables * (1 + hashing.probes)
+        if for_keys < least:
+            cost = for_keys + rows * collision_rate(hashing, sample, radius)
+            if cost < least:
+                best, least = hashing, cost
+    return best

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from cohortflow.llm import queries
+from cohortflow.llm import embeddings, lattice, queries
 from cohortflow.llm.embeddings import group_similar_embeddings
 from cohortflow.llm.lattice import NEIGHBOURS, nearest_lattice_point
 from cohortflow.sources.tables import from_records
@@ -73,6 +75,40 @@ def test_a_hot_cluster_is_counted_exactly_in_tiles_of_any_size(spark, tile_side)
     assert grouped(spark, vectors, tile_side=tile_side) == all_pairs(vectors)
 
 
+def test_tight_groups_cost_products_in_proportion_to_their_size(spark):
+    random = np.random.default_rng(3)
+    centre = unit(random.normal(size=(1, 32)))
+    fringe = turned(np.tile(centre, (4, 1)), 0.975, random)
+
+    def products(size):
+        vectors = np.vstack([fringe, turned(np.tile(centre, (size, 1)), 0.995, random)])
+        table = from_records(spark, enumerate(vectors.tolist()), VECTORS).toDF("vec_id", "vector")
+        seats = embeddings._seats(*embeddings._nodes(table, None, 0.95), embeddings.TILE_SIDE)
+        per_tile = seats.groupBy("tile").agg(F.expr("count_if(visitor) * count_if(resident) AS n"))
+        return per_tile.agg(F.sum("n")).first()[0]
+
+    assert 0 < products(2000) < 2.3 * products(1000) < 200 * 2000
+
+
+@pytest.mark.parametrize(
+    ("mean_cosine", "rows", "blocks"), [(0, 1e8, 3), (0.75, 1e3, 3), (0.75, 1e7, 4), (0.75, 1e9, 5)]
+)
+def test_the_hash_grows_with_collisions_and_keeps_its_recall(mean_cosine, rows, blocks):
+    random, radius = np.random.default_rng(4), math.sqrt(0.1)
+    common = np.tile(unit(random.normal(size=64)), (1000, 1))
+    vectors = turned(common, math.sqrt(mean_cosine), random)
+    hashing = lattice.choose_hashing(pa.array(vectors.tolist()), rows, radius)
+    own, theirs = (hashing.cells(v, radius) for v in (vectors, turned(vectors, 0.9501, random)))
+    met = (own == theirs[..., :1]) | (theirs == own[..., :1])
+    assert hashing.blocks == blocks and met.any(axis=(1, 2)).mean() >= 0.97
+
+
+def test_a_cosine_right_at_the_threshold_links(spark):
+    rows = [(0, [1.0, 0.0, 0.0, 0.0]), (1, [1.0, 1.0, 1.0, 1.0])]
+    found = group_similar_embeddings(from_records(spark, rows, VECTORS), threshold=0.5)
+    assert rows_of(found.select(RESULT)) == [(0, 1, 0, True), (1, 1, 0, False)]
+
+
 def test_groups_of_the_sample_vectors(spark, data_dir):
     rows = sorted(table_rows(data_dir, "embeddings"), key=lambda row: row["vec_id"])
     vectors = np.array([row["embedding"] for row in rows])
