@@ -8,16 +8,17 @@ and all prunings of the tree at once.
 KT probabilities depend on counts and not on their order, so training is a distributed count of
 *grams*: a byte in the low eight bits of an integer, and its context, latest byte first, above it.
 A node's key has the same layout, with the bits decided so far behind a leading 1 in place of the
-byte. The subtrees below ``SUBTREE_DEPTH`` are weighed in separate tasks; only the crown above
-them, of at most 65,536 nodes, is held in one place.
+byte. Subtrees are weighed in separate tasks. One begins ``SUBTREE_DEPTH`` bytes deep, or deeper for
+as long as too many grams share its context. Only the crown above them is held in one place.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,13 +26,17 @@ from pyspark.sql import functions as F
 
 from cohortflow.llm import text
 from cohortflow.llm.batches import Columns, map_groups, owners_of
-from cohortflow.llm.frames import store, with_text_facts
+from cohortflow.llm.frames import shuffle_partitions, store, with_text_facts
 from cohortflow.llm.tokens import MAX_COMMON_TOKENS, count_tokens, sum_token_values
 from cohortflow.workspace import ScratchScope
 
 SUBTREE_DEPTH = 2
 MAX_DEPTH = 6
-CROWN_NODES = 1 << 8 * SUBTREE_DEPTH
+SUBTREE_GRAMS = 100_000
+# A whole context has 256 grams at most, each of which may be listed as trained and as scored.
+MIN_SUBTREE_GRAMS = 512
+# The crown has at most so many contexts of each depth, with 255 nodes each.
+MAX_CROWDED = 4096
 # White space never occurs inside a word, so a line feed can mark where a text begins and ends.
 BOUNDARY = "\n"
 
@@ -53,6 +58,10 @@ def _decisions(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield (grams - byte) | ((0x100 | byte) >> (8 - decided)), (byte >> (7 - decided)) & 1
 
 
+def _ancestors(keys: np.ndarray, depth: int) -> np.ndarray:
+    return keys & ((1 << 8 * (depth + 1)) - 1)
+
+
 def _log_gamma(values: np.ndarray) -> np.ndarray:
     distinct = pa.array(values).dictionary_encode()
     results = np.array([math.lgamma(value) for value in distinct.dictionary.to_numpy()])
@@ -82,11 +91,19 @@ class _Level:
         both = np.logaddexp(own, children)
         return cls(keys, counts, both - math.log(2), np.exp(own - both))
 
-    def parents(self, depth: int) -> tuple["_Level", np.ndarray]:
-        """Return the level above, at ``depth``, and the place of each node's parent in it."""
-        keys, parent = np.unique(self.keys & ((1 << 8 * (depth + 1)) - 1), return_inverse=True)
-        counts = np.array([np.bincount(parent, outcome) for outcome in self.counts])
-        return _Level.weigh(keys, counts, np.bincount(parent, self.log_weighted)), parent
+    @classmethod
+    def above(
+        cls, keys: np.ndarray, counts: np.ndarray, log_weighted: np.ndarray, depth: int
+    ) -> tuple["_Level", np.ndarray]:
+        """Return the level at ``depth`` above some nodes, and the place of each one's parent."""
+        keys, parent = np.unique(_ancestors(keys, depth), return_inverse=True)
+        counts = np.array([np.bincount(parent, outcome) for outcome in counts])
+        return cls.weigh(keys, counts, np.bincount(parent, log_weighted)), parent
+
+    @cached_property
+    def index(self) -> pd.Index:
+        """Return a hash table of the keys."""
+        return pd.Index(self.keys)
 
     def predict(self, nodes: np.ndarray, bits: np.ndarray, deeper: np.ndarray) -> np.ndarray:
         """Mix the nodes' own estimates of ``bits`` with the prediction from below them."""
@@ -96,78 +113,114 @@ class _Level:
 
 
 def _climb(
-    keys: np.ndarray, bits: np.ndarray, trained: np.ndarray, depth: int
+    keys: np.ndarray, bits: np.ndarray, trained: np.ndarray, depth: int, root_depth: int
 ) -> tuple[_Level, np.ndarray]:
     """Weigh whole subtrees; return their roots and their prediction of each given decision."""
     leaves, nodes = np.unique(keys, return_inverse=True)
     counts = np.bincount(bits * len(leaves) + nodes, trained, 2 * len(leaves)).reshape(2, -1)
     level = _Level.weigh(leaves, counts, None)
     predicted = level.predict(nodes, bits, np.zeros(len(bits)))
-    for above in range(depth - 1, SUBTREE_DEPTH - 1, -1):
-        level, parent = level.parents(above)
+    for above in range(depth - 1, root_depth - 1, -1):
+        level, parent = _Level.above(level.keys, level.counts, level.log_weighted, above)
         nodes = parent[nodes]
         predicted = level.predict(nodes, bits, predicted)
     return level, predicted
 
 
-def _by_subtree(grams: DataFrame) -> DataFrame:
-    return grams.withColumn("subtree", F.shiftright("token", 8) % CROWN_NODES)
-
-
 @dataclass(frozen=True)
 class ContextTreeModel:
-    """The stored gram counts of a corpus, and the two levels of the crown."""
+    """The stored gram counts of a corpus, which determine the whole weighted tree."""
 
     depth: int
     counts: DataFrame
-    crown: tuple[_Level, _Level]
 
 
 def fit_context_tree(documents: DataFrame, *, depth: int = 5) -> ContextTreeModel:
     """Learn from every byte of every ``text``, with contexts of up to ``depth`` bytes.
 
     A text is modelled as its words, with A-Z lower-cased, joined by single spaces and followed by
-    an end mark. Nothing is pruned. A task holds the distinct grams that share their last two
-    context bytes, whose number ``depth`` bounds whatever the size of the corpus. A model of no
-    texts gives every byte eight bits.
+    an end mark. Nothing is pruned. A model of no texts gives every byte eight bits.
     """
     if not SUBTREE_DEPTH <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must lie between {SUBTREE_DEPTH} and {MAX_DEPTH}")
-    counts = count_tokens(documents, partial(_grams, depth=depth), "long")
-
-    def weigh_subtrees(grams: pa.RecordBatch) -> Iterator[Columns]:
-        for keys, bits in _decisions(grams["token"].to_numpy()):
-            roots, _ = _climb(keys, bits, grams["count"].to_numpy(), depth)
-            zeros, ones = roots.counts
-            parent = roots.keys % CROWN_NODES
-            yield {"parent": parent, "zeros": zeros, "ones": ones, "below": roots.log_weighted}
-
-    schema = "parent int, zeros double, ones double, below double"
-    roots = map_groups(_by_subtree(counts), "subtree", weigh_subtrees, schema)
-    parent, *sums = roots.groupBy("parent").sum("zeros", "ones", "below").toArrow().columns
-    totals = np.zeros((3, CROWN_NODES))
-    totals[:, parent.to_numpy()] = [column.to_numpy() for column in sums]
-    one_byte = _Level.weigh(np.arange(CROWN_NODES), totals[:2], totals[2])
-    return ContextTreeModel(depth, counts, (one_byte, one_byte.parents(0)[0]))
-
-
-def _price_grams(model: ContextTreeModel, further: DataFrame) -> DataFrame:
+    return ContextTreeModel(depth, count_tokens(documents, partial(_grams, depth=depth), "long"))
+
+
+def _by_subtree(grams: DataFrame, depth: int, subtree_grams: int) -> DataFrame:
+    """Give each gram its shortest context that is not crowded, with its length, as ``subtree``."""
+    total = grams.count()
+    for_all_tasks = total // shuffle_partitions(grams.sparkSession)
+    limit = max(min(subtree_grams, for_all_tasks), total // MAX_CROWDED, MIN_SUBTREE_GRAMS)
+    context = F.expr("shiftright(token, 8) & (shiftleft(1L, 8 * root) - 1)")
+    grams = grams.withColumn("root", F.lit(SUBTREE_DEPTH))
+    for root in range(SUBTREE_DEPTH, depth):
+        sizes = grams.where(f"root = {root}").groupBy(context.alias("context")).count()
+        if not (crowded := [row.context for row in sizes.where(f"count > {limit}").collect()]):
+            break
+        # All shorter contexts of a crowded one are crowded too, so each adds a byte on its own.
+        own = F.shiftright("token", 8) % (1 << 8 * root)
+        grams = grams.withColumn("root", F.col("root") + own.isin(crowded).cast("int"))
+    return grams.withColumn("subtree", context * 8 + F.col("root")).drop("root")
+
+
+def _by_root_depth(grams: pa.RecordBatch) -> Iterator[tuple]:
+    """Yield each depth of subtree roots, with the distinct grams below them and their counts."""
+    depths = grams["subtree"].to_numpy() % 8
+    for root_depth in np.unique(depths).tolist():
+        own = grams.filter(depths == root_depth)
+        tokens, places = np.unique(own["token"].to_numpy(), return_inverse=True)
+        count, trained = (np.bincount(places, own[n].to_numpy()) for n in ("count", "trained"))
+        yield root_depth, tokens, count, trained
+
+
+def _weigh_crown(grams: DataFrame, depth: int) -> list[_Level]:
+    """Return the levels above the subtrees, shallowest first."""
+
+    def weigh_subtrees(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for root_depth, tokens, _, trained in _by_root_depth(batch):
+            for keys, bits in _decisions(tokens):
+                roots, _ = _climb(keys, bits, trained, depth, root_depth)
+                yield {
+                    "level": np.full(len(roots.keys), root_depth - 1),
+                    "key": _ancestors(roots.keys, root_depth - 1),
+                    **dict(zip(sums, (*roots.counts, roots.log_weighted))),
+                }
+
+    sums = "zeros", "ones", "below"
+    schema = "level int, key long, zeros double, ones double, below double"
+    roots = map_groups(grams.where("trained > 0"), "subtree", weigh_subtrees, schema)
+    fetched = roots.groupBy("level", "key").sum(*sums).toArrow()
+    levels, keys, *totals = (column.to_numpy() for column in fetched.columns)
+    crown: list[_Level] = []
+    for level in reversed(range(levels.max(initial=-1) + 1)):
+        children, known = keys[levels == level], np.array(totals)[:, levels == level]
+        for deeper in crown[:1]:
+            children = np.append(children, deeper.keys)
+            known = np.hstack([known, np.vstack([deeper.counts, deeper.log_weighted])])
+        crown.insert(0, _Level.above(children, known[:2], known[2], level)[0])
+    return crown
+
+
+def _price_grams(model: ContextTreeModel, further: DataFrame, subtree_grams: int) -> DataFrame:
     """Return the joint count and the code length of the model's grams and of ``further`` ones."""
-    depth, crown = model.depth, model.crown
-
-    def encode(grams: pa.RecordBatch) -> Iterator[Columns]:
-        tokens, places = np.unique(grams["token"].to_numpy(), return_inverse=True)
-        count, trained = (np.bincount(places, grams[n].to_numpy()) for n in ("count", "trained"))
-        length = np.zeros(len(tokens))
-        for keys, bits in _decisions(tokens):
-            _, predicted = _climb(keys, bits, trained, depth)
-            for level in crown:
-                predicted = level.predict(keys % len(level.keys), bits, predicted)
-            length -= np.log2(predicted)
-        yield {"token": tokens, "count": count.astype(np.int64), "bits": length}
-
-    grams = model.counts.withColumn("trained", F.col("count")).unionByName(further, True).fillna(0)
-    return map_groups(_by_subtree(grams), "subtree", encode, "token long, count long, bits double")
+    both = model.counts.withColumn("trained", F.col("count")).unionByName(further, True).fillna(0)
+    depth, grams = model.depth, _by_subtree(both, model.depth, subtree_grams)
+    crown = _weigh_crown(grams, depth)
+
+    def encode(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for root_depth, tokens, count, trained in _by_root_depth(batch):
+            length = np.zeros(len(tokens))
+            for keys, bits in _decisions(tokens):
+                _, predicted = _climb(keys, bits, trained, depth, root_depth)
+                for above, level in reversed(list(enumerate(crown[:root_depth]))):
+                    # A node that training never reached predicts one half, as all below it do.
+                    nodes = level.index.get_indexer(_ancestors(keys, above))
+                    mixed = level.predict(nodes, bits, predicted)
+                    predicted = np.where(nodes < 0, predicted, mixed)
+                length -= np.log2(predicted)
+            yield {"token": tokens, "count": count.astype(np.int64), "bits": length}
+
+    return map_groups(grams, "subtree", encode, "token long, count long, bits double")
 
 
 def code_lengths(
@@ -176,17 +229,21 @@ def code_lengths(
     *,
     unseen: DataFrame | None = None,
     max_common: int = MAX_COMMON_TOKENS,
+    subtree_grams: int = SUBTREE_GRAMS,
 ) -> DataFrame:
     """Return ``score`` (log10 probability), ``n_bytes`` and ``bits_per_byte`` by text ``digest``.
 
     The model does not adapt while it scores, so a gram's code length is computed once and then
     summed over the texts. ``n_bytes`` includes the end mark. If the model was fitted on part of
     ``documents``, naming the rest as ``unseen`` saves counting that part's grams again.
+
+    A subtree has at most ``subtree_grams`` grams, or one in ``MAX_CROWDED`` of all if that is more.
+    No score depends on it.
     """
     tokenizer = partial(_grams, depth=model.depth)
     with ScratchScope(documents.sparkSession) as scratch:
         further = count_tokens(documents if unseen is None else unseen, tokenizer, "long")
-        prices = store(_price_grams(model, further))
+        prices = store(_price_grams(model, further, subtree_grams))
         sums = sum_token_values(documents, tokenizer, prices, {"bits": 0.0}, max_common)
         lengths = sums.select(
             "digest",

@@ -56,9 +56,10 @@ def sum_token_values(
     """Return ``digest``, ``n_tokens`` and the sum of each value over the tokens of each text.
 
     ``table`` has ``token``, ``count`` and the values that ``defaults`` names; tokens that it lacks
-    take the defaults. It may be of any size. Its commonest tokens, fewer than ``max_common``,
-    are shipped to the tasks and summed in place. Only the others go through a shuffle join, which
-    therefore is small and free of the table's hot keys. The split never changes a sum.
+    take the defaults. It may be of any size. Its commonest tokens, fewer than ``max_common``, are
+    shipped to the tasks and summed in place. Only the others go through a shuffle join, once per
+    text. A long or unknown token may still be hot there; the join is followed by a shuffle of its
+    own, so adaptive execution is free to split it. The split never changes a sum.
     """
     common = _common_tokens(table, max_common)
     index = pd.Index(common["token"].to_numpy())

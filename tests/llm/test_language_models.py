@@ -3,6 +3,8 @@
 import math
 import zlib
 from collections import Counter
+from itertools import product
+from string import ascii_lowercase
 
 import pytest
 
@@ -79,6 +81,24 @@ def test_code_lengths_equal_the_recursive_definition(spark, depth, max_common):
         assert row.bits_per_byte * row.n_bytes == pytest.approx(-row.score / math.log10(2))
 
 
+def test_a_dominant_context_is_split_without_changing_a_score(spark, monkeypatch):
+    # Made up for the test: thousands of different words that all end in the same letters.
+    words = ["".join(letters) + "zzz" for letters in product(ascii_lowercase, repeat=3)]
+    texts = [" ".join(f"{word}{n % 7}" for word in words[n::40]) for n in range(40)]
+    model = context_tree.fit_context_tree(documents_of(spark, enumerate(texts[:30])))
+    documents = documents_of(spark, enumerate([*texts[25:], "Zebra ü zzzé"]))
+
+    def largest_and_scores(subtree_grams):
+        monkeypatch.setattr(context_tree, "MIN_SUBTREE_GRAMS", subtree_grams)
+        dealt = context_tree._by_subtree(model.counts, model.depth, subtree_grams)
+        sizes = Counter(dealt.toArrow()["subtree"].to_pylist())
+        lengths = context_tree.code_lengths(documents, model, subtree_grams=subtree_grams)
+        return max(sizes.values()), [row.score for row in sorted(lengths.collect())]
+
+    whole, split = largest_and_scores(10**9), largest_and_scores(600)
+    assert split[0] <= 600 < 4000 < whole[0] and split[1] == pytest.approx(whole[1], rel=1e-9)
+
+
 def test_a_tree_of_no_texts_spends_eight_bits_on_any_byte(spark):
     nothing = documents_of(spark, [])
     model = context_tree.fit_context_tree(nothing)
