@@ -11,8 +11,12 @@ MinHash: the k smallest hashes of a text's shingles.
 - A document signature with the share ``depth`` of all hashes misses each of ``s`` shared ones with
   a probability of at most ``(1 - depth) ** s``. An item partition's smallest size gives ``s`` and
   so the depth to which it searches; a document partition's largest size turns that into a length.
+- Shingles that many items have, such as those of a common instruction, would bring all those items
+  together with every document that has them. They come last in an item's order, and enter its
+  signature only if the item could be contained without any of its other shingles.
 
-Pairs whose signatures meet are verified on the shingles themselves. All of it runs in the JVM.
+Only pairs whose signatures meet are verified, on the shingles themselves. All of it runs in the
+JVM.
 """
 
 from dataclasses import dataclass
@@ -29,6 +33,8 @@ from cohortflow.workspace import ScratchScope
 WORD = r"[\p{L}\p{M}\p{N}]+"
 # Keeps a product such as 0.8 * 15 from landing just beside its integer.
 _SLACK = 1e-9
+# A shingle of more items than this is a common one.
+FEW_ITEMS = 4
 
 
 @dataclass(frozen=True)
@@ -71,24 +77,37 @@ def _largest_size() -> Column:
     return F.pow(2, F.ceil(F.log2("size") - _SLACK))
 
 
-def _signature(hashes: Column, length: Column) -> Column:
-    return F.slice(F.sort_array(hashes), 1, length.cast("int"))
-
-
 def _index_items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     """Store the items with their shingles, their signatures and the depths that they search to."""
     texts = benchmark.select("item_id", frames.whole_text().alias("text")).distinct()
-    may_lack = F.floor((1 - search.threshold) * _largest_size() + _SLACK)
-    must_share = F.ceil(search.threshold * (F.floor(_largest_size() / 2) + 1) - _SLACK)
-    hashes = F.transform("shingles", lambda shingle: F.xxhash64(shingle))
+    shingled = _with_shingles(texts, [search.shingle_words], hashed=False)
+    items = frames.store(shingled.withColumn("item", F.monotonically_increasing_id()))
+    hashes = items.select("item", F.explode(F.transform("shingles", lambda s: F.xxhash64(s))))
+    common = frames.store(hashes.groupBy("col").count().where(f"count > {FEW_ITEMS}"))
+    ordered = (
+        lookup_join(hashes, common, "col", "left")
+        .groupBy("item")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("count", "col")))["col"].alias("hashes"),
+            F.count("count").alias("n_common"),
+        )
+    )
+
+    def needed(size: Column) -> Column:
+        return F.floor((1 - search.threshold) * size + _SLACK) + 1
+
+    size, n_common = F.col("size"), F.col("n_common")
+    length = F.greatest(F.least(needed(_largest_size()), size - n_common), needed(size))
+    must_share = F.ceil(search.threshold * (F.floor(_largest_size() / 2) + 1) - _SLACK) - n_common
+    depth = F.when(must_share > 0, 1 - F.pow(search.miss_rate, 1 / must_share)).otherwise(1.0)
     return frames.store(
-        _with_shingles(texts, [search.shingle_words], hashed=False).select(
-            F.monotonically_increasing_id().alias("item"),
+        items.join(ordered, "item").select(
+            "item",
             "item_id",
             "shingles",
-            F.col("size").alias("n_shingles"),
-            _signature(hashes, may_lack + 1).alias("signature"),
-            (1 - F.pow(search.miss_rate, 1 / must_share)).alias("depth"),
+            size.alias("n_shingles"),
+            F.slice("hashes", 1, length.cast("int")).alias("signature"),
+            depth.alias("depth"),
         )
     )
 
@@ -104,7 +123,8 @@ def _candidates(
 ) -> DataFrame:
     """Return the ``digest, item`` pairs whose signatures meet within the item's depth."""
     deepest = items.agg(F.max("depth")).first()[0] or 0.0
-    signature = _signature(F.col("shingles"), F.ceil(deepest * F.col("largest")))
+    length = F.ceil(deepest * F.col("largest")).cast("int")
+    signature = F.slice(F.sort_array("shingles"), 1, length)
     signatures = (
         _with_shingles(texts, widths, hashed=True)
         .withColumn("largest", _largest_size())
@@ -120,38 +140,50 @@ def _candidates(
     )
 
 
-def _verify(
-    texts: DataFrame,
-    items: DataFrame,
-    candidates: DataFrame,
-    widths: list[int],
-    search: ContainmentSearch,
-) -> DataFrame:
-    """Count the shingles, as text, that each candidate pair shares, and keep the leaks."""
-    suspects = lookup_join(texts, candidates.select("digest").distinct(), "digest", "left_semi")
+def _overlaps(texts: DataFrame, items: DataFrame, pairs: DataFrame, widths: list[int]) -> DataFrame:
+    """Count the shingles, as text, that each ``digest, item`` pair shares, if there are any.
+
+    The work is the length of each paired text, once, and of each pair's item.
+    """
+    suspects = lookup_join(texts, pairs.select("digest").distinct(), "digest", "left_semi")
     shingled = _with_shingles(suspects.distinct(), widths, hashed=False)
     found = shingled.select("digest", F.explode("shingles").alias("shingle"))
-    wanted = items.select("item", "item_id", "n_shingles", F.explode("shingles").alias("shingle"))
+    of_items = items.select(F.explode("shingles").alias("shingle"))
+    known = frames.store(of_items.select(F.xxhash64("shingle").alias("hash")).distinct())
+    relevant = lookup_join(found.withColumn("hash", F.xxhash64("shingle")), known, "hash", "semi")
+    spelled = items.select("item", "item_id", "n_shingles", F.explode("shingles").alias("shingle"))
     return (
-        lookup_join(found, wanted, "shingle")
+        lookup_join(pairs, spelled, "item")
+        .hint("merge")
+        .join(relevant, ["digest", "shingle"], "semi")
         .groupBy("digest", "item", "item_id", "n_shingles")
         .agg(F.count("*").alias("n_shared"))
-        .join(candidates, ["digest", "item"])
         .withColumn("containment", F.col("n_shared") / F.col("n_shingles"))
-        .where(F.col("containment") >= search.threshold)
-        .drop("item")
     )
 
 
-def _leaks_by_text(
-    documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(frames.text_digest(), frames.whole_text().alias("text"))
+
+
+def _leaks(texts: DataFrame, items: DataFrame, search: ContainmentSearch) -> DataFrame:
+    widths = _shingle_widths(items, search)
+    candidates = frames.store(_candidates(texts, items, widths, search))
+    overlaps = _overlaps(texts, items, candidates, widths)
+    return frames.store(overlaps.where(F.col("containment") >= search.threshold))
+
+
+def _remnants(
+    documents: DataFrame, earlier: DataFrame, items: DataFrame, search: ContainmentSearch
 ) -> DataFrame:
-    texts = documents.select(frames.text_digest(), frames.whole_text().alias("text"))
-    with ScratchScope(documents.sparkSession) as scratch:
-        items = _index_items(benchmark, search)
-        widths = _shingle_widths(items, search)
-        candidates = frames.store(_candidates(texts, items, widths, search))
-        return scratch.keep(frames.store(_verify(texts, items, candidates, widths, search)))
+    """Return the texts that keep a shingle of an item which their earlier version contained."""
+    before, after = (rows.select("doc_id", frames.text_digest()) for rows in (earlier, documents))
+    versions = before.distinct().join(after.toDF("doc_id", "now").distinct(), "doc_id")
+    edits = frames.store(versions.where("digest != now").select("digest", "now").distinct())
+    edited = lookup_join(_texts(earlier), edits.select("digest").distinct(), "digest", "semi")
+    pairs = _leaks(edited, items, search).join(edits, "digest").selectExpr("now AS digest", "item")
+    widths = _shingle_widths(items, search)
+    return _overlaps(_texts(documents), items, frames.store(pairs.distinct()), widths)
 
 
 def find_leaks(
@@ -163,17 +195,32 @@ def find_leaks(
     An item with fewer words than a shingle is one shingle, and matches every document that has its
     words in a row. Null and wordless texts match nothing, and a containment right at the
     threshold is a leak. Repeated items count once and repeated documents each get their rows; null
-    ids are reported as they are. Other columns are ignored, and an empty table gives no rows.
+    ids are reported as they are. A text of any length is searched whole. Other columns are ignored,
+    and an empty table gives no rows.
     """
-    leaks = _leaks_by_text(documents, benchmark, search)
+    with ScratchScope(documents.sparkSession) as scratch:
+        leaks = scratch.keep(_leaks(_texts(documents), _index_items(benchmark, search), search))
     named = documents.select("doc_id", frames.text_digest())
-    return lookup_join(named, leaks, "digest").drop("digest")
+    return lookup_join(named, leaks, "digest").drop("digest", "item")
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    search: ContainmentSearch = ContainmentSearch(),
+    *,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
-    """Keep the rows, all columns unchanged, in which :func:`find_leaks` finds nothing."""
-    leaking = _leaks_by_text(documents, benchmark, search).select("digest").distinct()
+    """Keep the rows, all columns unchanged, in which :func:`find_leaks` finds nothing.
+
+    An edit can cut a leaked item down to less than the threshold. Given the ``earlier`` texts by
+    ``doc_id``, a row also goes if it contained an item then and still has any shingle of that item.
+    """
+    with ScratchScope(documents.sparkSession) as scratch:
+        items = _index_items(benchmark, search)
+        found = _leaks(_texts(documents), items, search)
+        if earlier is not None:
+            found = found.unionByName(_remnants(documents, earlier, items, search))
+        leaking = scratch.keep(frames.store(found.select("digest").distinct()))
     working = frames.set_aside(documents, digest=frames.text_digest())
     return frames.restore(lookup_join(working, leaking, "digest", "left_anti"), documents)
