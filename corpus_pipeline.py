@@ -1,8 +1,10 @@
 """From raw documents to token ids that are ready for training.
 
 Each stage takes the documents that the one before kept, and a folder with the tables ``documents``,
-``labels`` and ``benchmark``. All but the last return their input's columns, extra ones included.
-Nulls pass through, a null text counts as an empty one, and an empty table stays empty.
+``labels`` and ``benchmark``. All but the last return their input's columns, extra ones included,
+whatever their names; the last replaces any that are named like its own. Nulls pass through, a null
+text counts as an empty one, and an empty table stays empty. Every stage takes each text whole, so a
+task's memory follows the longest one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +34,9 @@ def strip_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's benchmark."""
-    return decontamination.drop_contaminated(docs, load_corpus_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that contain a benchmark item, or what an earlier cut left of one."""
+    benchmark, uncut = (load_corpus_table(spark, sf_dir, n) for n in ("benchmark", "documents"))
+    return decontamination.drop_contaminated(docs, benchmark, earlier=uncut)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
