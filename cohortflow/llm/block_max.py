@@ -7,6 +7,7 @@ bounds first, and then only those that can reach its k-th best score.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -69,15 +70,24 @@ class BlockMaxIndex:
         placed = _similar_together(np.arange(len(vectors)), dense)
         self.rows = np.append(placed, np.full(slots - len(placed), NO_ROW))
         padded = np.vstack([dense, np.zeros((1, len(frequent)))])[self.rows]
-        self.blocks = padded.reshape(self.n_blocks, BLOCK_ROWS, len(frequent))
-        self.maxima = self.blocks.max(axis=1)
+        blocks = padded.reshape(self.n_blocks, BLOCK_ROWS, len(frequent))
+        self.maxima = blocks.max(axis=1)
+        self._packed = [(np.packbits(block > 0), block[block > 0]) for block in blocks]
 
         rare = np.flatnonzero(self.columns[vectors.terms] < 0)
         rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
         self.starts = offsets_of(np.bincount(vectors.terms[rare], minlength=n_terms))
-        self.slots = np.argsort(placed).astype(np.int32)[owners[rare]]
+        self.slots = np.argsort(placed).astype(np.min_scalar_type(slots))[owners[rare]]
         self.weights = vectors.weights[rare]
 
+    @cached_property
+    def blocks(self) -> np.ndarray:
+        """Return the frequent terms' weights by block, row and term. They travel without zeros."""
+        blocks = np.zeros((self.n_blocks, BLOCK_ROWS, self.maxima.shape[1]))
+        for block, (present, weights) in zip(blocks, self._packed):
+            block.ravel()[np.unpackbits(present, count=block.size).view(bool)] = weights
+        return blocks
+
     def _frequent_part(self, vectors: SparseVectors) -> np.ndarray:
         dense = np.zeros((len(vectors), self.columns.max(initial=-1) + 2))
         dense[owners_of(vectors.offsets), self.columns[vectors.terms]] = vectors.weights

@@ -39,6 +39,7 @@ TELLING_LEAN = 0.25
 PRIOR_SIMILARITY = 0.5
 DISTANCE_FLOOR = 0.05
 TERM_BYTES = 1 << 21
+SCORING_BYTES = 1 << 19
 SCORES = (
     "score double, predicted int, terms array<string>, "
     "evidence array<struct<example_id: long, label: int, similarity: double>>"
@@ -349,7 +350,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     scored from its whole ``text`` alone, however long, without a shuffle, so repeated rows score
     alike and an empty table stays empty. The new columns replace any of the same names.
     """
-    scores = per_row(model.score, SCORES, frames.whole_text(), piece_bytes=TERM_BYTES)
+    scores = per_row(model.score, SCORES, frames.whole_text(), piece_bytes=SCORING_BYTES)
     return frames.with_fields(documents, scores)
 
 
