@@ -12,6 +12,7 @@ from cohortflow.session import SHUFFLE_PARTITIONS
 from cohortflow.workspace import materialize
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SEPARATORS = r"[\x20\x09-\x0D]+"
 
 
@@ -35,6 +36,15 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    The JVM and the worker each hold several copies of a batch, which by default may have 64 MB.
+    """
+    if not spark.conf.get(_BATCH_BYTES, None):
+        spark.conf.set(_BATCH_BYTES, "2m")
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to shared scratch storage and free the shuffle files that made them.
 

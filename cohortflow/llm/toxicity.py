@@ -38,7 +38,7 @@ TELLING_LEAN = 0.25
 # A vote starts from the base rate, with the weight of one example at this similarity.
 PRIOR_SIMILARITY = 0.5
 DISTANCE_FLOOR = 0.05
-TERM_BYTES = 1 << 21
+TERM_BYTES = 1 << 20
 SCORING_BYTES = 1 << 19
 SCORES = (
     "score double, predicted int, terms array<string>, "

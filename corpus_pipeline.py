@@ -10,14 +10,18 @@ task's memory follows the longest one.
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortflow.llm import decontamination, pieces, simhash, substrings, toxicity
-from cohortflow.llm.frames import store
+from cohortflow.llm.frames import store, use_small_batches
 from cohortflow.llm.tables import load_corpus_table, piece_model_path
 from cohortflow.sources.tables import use_all_cores
 from cohortflow.workspace import ScratchScope
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the folder's labelled examples vote toxic."""
+    """Drop the documents that the folder's labelled examples vote toxic.
+
+    As the first stage, it also makes the session's Arrow batches small for all that follow.
+    """
+    use_small_batches(spark)
     examples = use_all_cores(load_corpus_table(spark, sf_dir, "documents"))
     model = toxicity.fit_toxicity_model(examples, load_corpus_table(spark, sf_dir, "labels"))
     return toxicity.drop_toxic(docs, model)
