@@ -150,7 +150,7 @@ def group_near_duplicates(
 
     Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each get a
     row. A null id is never the smallest, so only a group without ids has a null ``component_id``.
-    Other columns are ignored, and an empty table stays empty.
+    A text of any length is hashed whole. Other columns are ignored, and an empty table stays empty.
     """
     fingerprint = simhash(frames.whole_text(), shingle_words)
     members = frames.store(documents.select("doc_id", fingerprint.alias("node")))

@@ -147,9 +147,9 @@ def remove_repeats(
     the kept ones keep their spacing. Spans count words from 0 and exclude their ``stop``. A subtree
     holds up to about ``group_size`` suffixes, which the result does not depend on.
 
-    A null text counts as empty, and a text shorter than the window loses nothing. Repeated rows
-    repeat each other. Ids play no part, an empty table stays empty, and the new columns replace
-    any of the same names.
+    A null text counts as empty, and a text shorter than the window loses nothing. A long text is
+    held whole by the task that cuts it. Repeated rows repeat each other. Ids play no part, an empty
+    table stays empty, and the new columns replace any of the same names.
     """
     added = {name: F.col("cut")[name] for name in ("kept_text", "n_words", "n_removed")}
     cuts = _with_cuts(documents, window, group_size)
