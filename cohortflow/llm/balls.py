@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortflow.functions.draws import uniform_draw
 from cohortflow.llm import frames
 from cohortflow.llm.batches import Columns, group_slices, map_groups, per_row
 from cohortflow.llm.lattice import unit_vectors
@@ -78,8 +79,10 @@ def with_balls(nodes: DataFrame, homes: DataFrame, threshold: float) -> DataFram
         return nodes.selectExpr("*", "node AS ball", "copies AS ball_copies")
     vectors = nodes.select("node", "vector", "copies")
     placed = frames.store(_neighbourhoods(homes, crowded).join(vectors, "node"))
-    draw = F.row_number().over(Window.partitionBy("cell").orderBy(F.xxhash64("vector")))
-    sample = placed.withColumn("draw", draw).where(f"draw <= {SAMPLE_ROWS}")
+    sizes, draw = frames.store(placed.groupBy("cell").count()), uniform_draw("balls", 0, "vector")
+    drawn = lookup_join(placed, sizes, "cell").where(draw * F.col("count") < SAMPLE_ROWS)
+    turn = F.row_number().over(Window.partitionBy("cell").orderBy(draw))
+    sample = drawn.withColumn("turn", turn).where(f"turn <= {SAMPLE_ROWS}")
     find = partial(_find_centres, threshold=threshold)
     schema = "cell long, centres array<double>"
     centres = frames.store(map_groups(sample, "cell", find, schema, 16 * SAMPLE_ROWS))
