@@ -1,5 +1,6 @@
 """Preparation of text corpora for language-model training.
 
-Scoring, deduplication, decontamination, tokenizing and archiving, as functions from DataFrames to
-DataFrames. Nothing else in the library depends on this package.
+Scoring, deduplication, decontamination, tokenizing, archiving, vector search and the repair of
+conversations, as functions from DataFrames to DataFrames. Nothing else in the library depends on
+this package.
 """
