@@ -1,10 +1,8 @@
 """Removal of the passages that occur more than once in a corpus.
 
-Repeats are read off a prefix-partitioned suffix tree (:mod:`cohortflow.llm.suffix_tree`). Most
-suffixes would become shallow leaves of it, and are pruned before they are shuffled: each window is
-represented by its *anchor*, the short run of its words with the least hash. Equal windows have
-equal anchors, so a window whose anchor occurs once in the corpus cannot repeat. Neighbouring
-windows share their anchor, which makes anchors far fewer than words.
+Repeats are read off a prefix-partitioned suffix tree (:mod:`cohortflow.llm.suffix_tree`), whose
+suffixes begin at the anchors of windows. Most would become shallow leaves of it, and are pruned
+before their words are shuffled: a window whose anchor occurs once in the corpus cannot repeat.
 """
 
 from functools import partial
@@ -25,11 +23,10 @@ from cohortflow.llm.batches import (
     per_row,
     ranges,
 )
-from cohortflow.llm.suffix_tree import GROUP_SIZE, PASSAGES, maximal_repeats
+from cohortflow.llm.suffix_tree import GROUP_SIZE, PASSAGES, Windows, maximal_repeats
 from cohortflow.operators.joins import salted_join
 from cohortflow.workspace import ScratchScope
 
-ANCHOR_WORDS = 10
 MAX_HOT_ANCHORS = 100_000
 _LOW_HALF = 0xFFFFFFFF
 _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
@@ -37,19 +34,15 @@ _NO_SPANS = "CAST(array() AS array<struct<start: int, stop: int>>)"
 
 def _anchors(texts: pa.Array, digests: pa.Array, window: int) -> Columns:
     """List each anchor with the consecutive windows that have it, as ``first << 32 | count``."""
-    words = text.Words.of(texts)
-    width = min(ANCHOR_WORDS, window)
-    hashes = text.run_hashes(words.hashes(), width)
-    ranked = (hashes >> 32 << 32) | np.arange(len(hashes), dtype=np.uint64)
-    counts = np.maximum(np.diff(words.offsets) - window + 1, 0)
-    windows = ranges(words.offsets[:-1], counts)
-    least = text.over_runs(ranked, window - width + 1, np.minimum)[windows]
-    places = (least & _LOW_HALF).astype(np.int64)
-    firsts = np.flatnonzero(np.diff(places, prepend=-1))
-    owners = np.searchsorted(words.offsets, windows[firsts], "right") - 1
-    runs = (windows[firsts] - words.offsets[owners]) << 32 | np.diff(firsts, append=len(windows))
-    anchors = hashes[places[firsts]].view(np.int64)
-    return {"digest": digests.take(owners), "anchor": anchors, "run": runs}
+    windows = Windows.of(texts, window)
+    heads = np.flatnonzero(np.diff(windows.anchors, prepend=-1))
+    owners = windows.owners[heads]
+    firsts = windows.starts[heads] - windows.words.offsets[owners]
+    return {
+        "digest": digests.take(owners),
+        "anchor": windows.anchor_hashes[heads].view(np.int64),
+        "run": firsts << 32 | np.diff(heads, append=len(windows.starts)),
+    }
 
 
 def _passages(
@@ -62,14 +55,13 @@ def _passages(
     firsts, counts = packed >> 32, packed & _LOW_HALF
     adjacent = (owners[1:] == owners[:-1]) & (firsts[1:] == (firsts + counts)[:-1])
     heads = np.flatnonzero(np.append(True, ~adjacent))
-    sizes = np.add.reduceat(counts, heads) + window - 1
-    owners, firsts = owners[heads], firsts[heads]
-    hashes = words.hashes()[ranges(words.offsets[owners] + firsts, sizes)]
+    owners, firsts, counts = owners[heads], firsts[heads], np.add.reduceat(counts, heads)
     return {
-        "words": as_lists(offsets_of(sizes), hashes.view(np.int64)),
+        "words": words.stretches(words.offsets[owners] + firsts, counts + window - 1),
         "digest": digests.take(owners),
         "first": firsts,
         "copies": copies.take(owners),
+        "windows": counts,
     }
 
 
@@ -145,7 +137,7 @@ def remove_repeats(
     A word goes if it lies in ``window`` consecutive words that also stand anywhere else in the
     input, the same document included; no occurrence is spared. Words are compared unchanged, and
     the kept ones keep their spacing. Spans count words from 0 and exclude their ``stop``. A subtree
-    holds up to about ``group_size`` suffixes, which the result does not depend on.
+    serves up to about ``group_size`` windows, which the result does not depend on.
 
     A null text counts as empty, and a text shorter than the window loses nothing. A long text is
     held whole by the task that cuts it. Repeated rows repeat each other. Ids play no part, an empty

@@ -1,12 +1,14 @@
-"""A suffix tree of words, built as independent subtrees (after ERa; Mansour et al., 2011).
+"""A sparse suffix tree of words, built as independent subtrees (after ERa; Mansour et al., 2011).
 
-Suffixes are grouped by prefixes of variable length: a prefix grows by a word for as long as too
-many suffixes begin with it. A task builds each group's subtree in memory, as its leaves in order
-with the depth at which each branches from the one before.
+The tree holds the suffixes that begin at an *anchor*, the short run of words with the least hash in
+some window (Grabowski and Raniszewski, 2015). Equal windows have their anchor in the same place, so
+every repeat of a window or more passes through an internal node.
 
-Only nodes at least ``window`` words deep matter, so a suffix is cut off there. Its *path* is one
-hashed byte per word and then a 64-bit hash of all those words, a fifth of the size of the words
-themselves. Different windows share a path with a chance of at most 2**-64.
+Suffixes are grouped by prefixes of variable length: a prefix grows by a word for as long as too
+many windows depend on it. A window whose words from the anchor on are all crowded goes on with
+those before the anchor, so even the hottest phrase is split. A leaf carries the text of its
+windows, and a task builds each group's subtree from those words (:mod:`cohortflow.llm.subtrees`).
+A repeat that is longer than a leaf's text continues in the next leaf, which overlaps it.
 """
 
 from collections.abc import Iterator
@@ -15,81 +17,94 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortflow.llm.batches import Columns, expand_rows, map_groups, offsets_of, ranges
+from cohortflow.llm.batches import Columns, expand_rows, map_groups, ranges
 from cohortflow.llm.frames import shuffle_partitions
-from cohortflow.llm.text import GOLDEN, mix, run_hashes, utf8_bytes
+from cohortflow.llm.subtrees import Subtree
+from cohortflow.llm.text import GOLDEN, Words, mix, over_runs, run_hashes, utf8_bytes
 
-# Stretches of distinct texts: their word hashes, their first word's place, and the text's copies.
-PASSAGES = "words array<long>, digest binary, first int, copies long"
+# Stretches of distinct texts, with their first word's place, the text's copies and their windows.
+PASSAGES = "words string, digest binary, first int, copies long, windows long"
+ANCHOR_WORDS = 10
+# Groups are measured in windows.
 GROUP_SIZE = 250_000
 MIN_GROUP_SIZE = 4096
 MAX_GROUPS = 1 << 20
-# A group of this size is represented by so many suffixes in the sample that plans the groups.
+# A group of this size is represented by so many windows in the sample that plans the groups.
 SAMPLED_GROUP_SIZE = 16_384
 SAMPLES_PER_GROUP = 32
-WORDS_AT_ONCE = 1 << 16
-_SUFFIXES = "prefix long, path binary, digest binary, start int, twin boolean"
+LEAVES_AT_ONCE = 10_000
+_LEAVES = "prefix long, words string, before int, digest binary, start int, size int, twin boolean"
+_REPEATS = "digest binary, start int, stop int"
 
 
 @dataclass(frozen=True)
-class _Suffixes:
-    """The suffixes of some passages that are at least a window long."""
-
-    symbols: np.ndarray
-    checks: np.ndarray
-    passages: np.ndarray
+class Windows:
+    """All windows of some texts. Their ``starts`` and ``anchors`` count the words of all texts."""
+
+    size: int
+    words: Words
+    word_hashes: np.ndarray
+    anchor_hashes: np.ndarray
+    owners: np.ndarray
     starts: np.ndarray
-    draws: np.ndarray
+    anchors: np.ndarray
 
     @classmethod
-    def of(cls, words: pa.Array, digests: pa.Array, firsts: pa.Array, window: int) -> "_Suffixes":
-        hashes = words.flatten().to_numpy().view(np.uint64)
-        sizes = pc.list_value_length(words).to_numpy()
-        counts = sizes - window + 1
-        places = ranges(offsets_of(sizes)[:-1], counts)
-        symbols = np.lib.stride_tricks.sliding_window_view(hashes.astype(np.uint8), window)[places]
-        passages = np.repeat(np.arange(len(words)), counts)
-        starts = ranges(firsts.to_numpy(), counts)
-        seeds = utf8_bytes(digests)[0].view(np.uint64)[::2]
-        draws = mix(seeds[passages] + starts.astype(np.uint64) * GOLDEN)
-        return cls(symbols, run_hashes(hashes, window)[places], passages, starts, draws)
+    def of(cls, texts: pa.Array, size: int) -> "Windows":
+        """Find each window's anchor; of runs that tie, it is the first."""
+        words, width = Words.of(texts), min(ANCHOR_WORDS, size)
+        word_hashes = words.hashes()
+        runs = run_hashes(word_hashes, width)
+        counts = np.maximum(np.diff(words.offsets) - size + 1, 0)
+        starts = ranges(words.offsets[:-1], counts)
+        ranked = (runs >> 32 << 32) | np.arange(len(runs), dtype=np.uint64)
+        least = over_runs(ranked, size - width + 1, np.minimum)[starts]
+        anchors = least.astype(np.uint32).astype(np.int64)
+        owners = np.repeat(np.arange(len(texts)), counts)
+        return cls(size, words, word_hashes, runs[anchors], owners, starts, anchors)
 
     def lengthen(self, prefixes: np.ndarray, rows: np.ndarray, depth: int) -> np.ndarray:
-        """Extend the hashed prefixes of some suffixes by the symbol at ``depth``."""
-        last = depth == self.symbols.shape[1]
-        return mix(prefixes + GOLDEN + (self.checks[rows] if last else self.symbols[rows, depth]))
+        """Add a word to the hashed prefixes of some windows, which have ``depth`` words so far."""
+        ahead, last = self.anchors[rows] + depth, self.starts[rows] + self.size - 1
+        turned = ahead > last
+        hashes = self.word_hashes[np.where(turned, last - depth, ahead)]
+        return mix(prefixes + GOLDEN + np.where(turned, ~hashes, hashes))
+
+    def in_text(self, places: np.ndarray, firsts: pa.Array) -> np.ndarray:
+        """Count a place per window from the start of the text that its passage was cut from."""
+        return places + (firsts.to_numpy() - self.words.offsets[:-1])[self.owners]
+
 
-    def paths(self) -> pa.Array:
-        """Return the symbols and the check of each suffix as one binary value."""
-        joined = np.hstack([self.symbols, self.checks.view(np.uint8).reshape(-1, 8)])
-        kind = pa.binary(joined.shape[1])
-        return pa.Array.from_buffers(kind, len(joined), [None, pa.py_buffer(joined)])
+def _draws(digests: pa.Array, owners: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Return a random number per place in a text, the same in every run."""
+    seeds = utf8_bytes(digests)[0].view(np.uint64)[::2]
+    return mix(seeds[owners] + places.astype(np.uint64) * GOLDEN)
 
 
 def _crowded_prefixes(passages: DataFrame, window: int, group_size: int) -> np.ndarray:
-    """Return the sorted hashes of the prefixes that begin more suffixes than a group should hold.
+    """Return the sorted hashes of the prefixes that have more windows than a group should hold.
 
     As in a range partitioner, a sample sizes the groups; it decides where a suffix goes and never
     what is found. There are about ``MAX_GROUPS`` such prefixes of each length at most.
     """
-    total = passages.agg(F.sum(F.size("words") - window + 1)).first()[0] or 0
+    total = passages.agg(F.sum("windows")).first()[0] or 0
     for_all_tasks = max(total // (4 * shuffle_partitions(passages.sparkSession)), MIN_GROUP_SIZE)
     limit = max(min(group_size, for_all_tasks), total // MAX_GROUPS)
     one_in = max(min(group_size, SAMPLED_GROUP_SIZE), total // MAX_GROUPS) // SAMPLES_PER_GROUP + 1
 
     def sample(words: pa.Array, digests: pa.Array, firsts: pa.Array) -> Columns:
-        suffixes = _Suffixes.of(words, digests, firsts, window)
-        rows = np.flatnonzero(suffixes.draws % one_in == 0)
+        windows = Windows.of(words, window)
+        draws = _draws(digests, windows.owners, windows.in_text(windows.starts, firsts))
+        rows = np.flatnonzero(draws % one_in == 0)
         prefixes = [np.zeros(len(rows), np.uint64)]
-        for depth in range(window + 1):
-            prefixes.append(suffixes.lengthen(prefixes[-1], rows, depth))
+        for depth in range(window):
+            prefixes.append(windows.lengthen(prefixes[-1], rows, depth))
         return {"prefix": np.concatenate(prefixes[1:]).view(np.int64)}
 
-    sampled = expand_rows(passages.drop("copies"), sample, "prefix long", WORDS_AT_ONCE)
+    sampled = expand_rows(passages.select("words", "digest", "first"), sample, "prefix long")
     crowded = sampled.groupBy("prefix").count().where(F.col("count") > max(limit // one_in, 1))
     return np.sort(crowded.select("prefix").toArrow()["prefix"].to_numpy().view(np.uint64))
 
@@ -103,61 +118,66 @@ def _deal(
     window: int,
     crowded: np.ndarray,
 ) -> Columns:
-    """Give each suffix its shortest prefix that is not crowded.
+    """Give each window its shortest prefix that is not crowded, and gather them into leaves.
 
-    A ``twin`` leaf stands for several equal ones: its text has copies, or its whole path is
-    crowded. The leaves of such a path need not meet, and are scattered.
+    A leaf has the consecutive windows of one anchor and prefix. A ``twin`` stands for several equal
+    leaves: its text has copies, or each of its windows is crowded as a whole. Only the latter rests
+    on a 64-bit hash instead of the words. Such leaves need not meet, and are scattered.
     """
-    suffixes = _Suffixes.of(words, digests, firsts, window)
-    rows = np.arange(len(suffixes.starts))
+    windows = Windows.of(words, window)
+    rows = np.arange(len(windows.starts))
     prefixes = np.zeros(len(rows), np.uint64)
-    for depth in range(window + 1):
-        prefixes[rows] = longer = suffixes.lengthen(prefixes[rows], rows, depth)
+    for depth in range(window):
+        prefixes[rows] = longer = windows.lengthen(prefixes[rows], rows, depth)
         rows = rows[np.searchsorted(crowded, longer) < np.searchsorted(crowded, longer, "right")]
-    twins = copies.to_numpy()[suffixes.passages] > 1
-    twins[rows], prefixes[rows] = True, suffixes.draws[rows]
+    places = windows.in_text(windows.anchors, firsts)
+    twins = copies.to_numpy()[windows.owners] > 1
+    twins[rows], prefixes[rows] = True, _draws(digests, windows.owners[rows], places[rows])
+
+    goes_on = (np.diff(windows.anchors) == 0) & (np.diff(prefixes) == 0)
+    heads = np.flatnonzero(np.append(True, ~goes_on))
+    starts, sizes = windows.starts[heads], np.diff(heads, append=len(prefixes)) + window - 1
     return {
-        "prefix": prefixes.view(np.int64),
-        "path": suffixes.paths(),
-        "digest": digests.take(suffixes.passages),
-        "start": suffixes.starts,
-        "twin": twins,
+        "prefix": prefixes[heads].view(np.int64),
+        "words": windows.words.stretches(starts, sizes),
+        "before": windows.anchors[heads] - starts,
+        "digest": digests.take(windows.owners[heads]),
+        "start": places[heads],
+        "size": sizes,
+        "twin": twins[heads],
     }
 
 
-def build_subtree(paths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Return the leaves in order, and the depth of the node that joins each to the one before."""
-    width = paths.shape[1]
-    order = np.argsort(paths.view(f"V{width}").ravel())
-    ordered = paths[order]
-    differs = ordered[1:] != ordered[:-1]
-    return order, np.append(0, np.where(differs.any(axis=1), differs.argmax(axis=1), width))
-
-
-def _below_deep_nodes(suffixes: pa.RecordBatch) -> Iterator[Columns]:
-    """List the leaves that hang below an internal node of full depth."""
-    paths = utf8_bytes(suffixes["path"])[0].reshape(len(suffixes), -1)
-    order, depths = build_subtree(paths)
-    nodes = np.cumsum(depths < paths.shape[1])
-    leaves = np.bincount(nodes, 1 + suffixes["twin"].to_numpy(zero_copy_only=False)[order])
-    repeated = order[leaves[nodes] > 1]
-    yield {name: suffixes[name].take(repeated) for name in ("digest", "start")}
+def _read_repeats(leaves: pa.RecordBatch, window: int) -> Iterator[Columns]:
+    """Build the subtrees of some groups, and list the words that their deep nodes repeat."""
+    before, starts, sizes = (leaves[name].to_numpy() for name in ("before", "start", "size"))
+    back, ahead = Subtree.of(leaves["words"], before).repeats(window)
+    twins = leaves["twin"].to_numpy(zero_copy_only=False)
+    back[twins], ahead[twins] = before[twins], (sizes - before)[twins]
+    found = np.flatnonzero(ahead)
+    yield {
+        "digest": leaves["digest"].take(found),
+        "start": (starts - back)[found],
+        "stop": (starts + ahead)[found],
+    }
 
 
 def maximal_repeats(passages: DataFrame, window: int, group_size: int = GROUP_SIZE) -> DataFrame:
-    """Return per ``digest`` the maximal stretches of words that repeated windows cover.
+    """Return per ``digest`` the words that maximal repeats of ``window`` words or more cover.
 
-    The leaves below deep nodes are the windows that repeat. Those that overlap or touch in a text
-    chain into one of its ``spans``, from word ``start`` up to but excluding ``stop``.
+    Repeats that overlap or touch in a text make one of its ``spans``, from word ``start`` up to
+    but excluding ``stop``.
     """
     deal = partial(_deal, window=window, crowded=_crowded_prefixes(passages, window, group_size))
-    suffixes = expand_rows(passages, deal, _SUFFIXES, WORDS_AT_ONCE)
-    leaves = map_groups(suffixes, "prefix", _below_deep_nodes, "digest binary, start int")
-    opening = f"filter(starts, (at, i) -> coalesce(at - get(starts, i - 1) > {window}, true))"
-    closing = f"filter(starts, (at, i) -> coalesce(get(starts, i + 1) - at > {window}, true))"
-    span = f"(a, b) -> named_struct('start', a, 'stop', b + {window})"
+    leaves = expand_rows(passages.drop("windows"), deal, _LEAVES)
+    read = partial(_read_repeats, window=window)
+    repeats = map_groups(leaves, "prefix", read, _REPEATS, LEAVES_AT_ONCE)
+    # No two leaves share a window, so repeats in the order of their starts also stop in order.
+    opening = "filter(found, (it, i) -> coalesce(it.start > get(found, i - 1).stop, true))"
+    closing = "filter(found, (it, i) -> coalesce(get(found, i + 1).start > it.stop, true))"
+    span = "(a, b) -> named_struct('start', a.start, 'stop', b.stop)"
     return (
-        leaves.groupBy("digest")
-        .agg(F.sort_array(F.collect_list("start")).alias("starts"))
+        repeats.groupBy("digest")
+        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("found"))
         .selectExpr("digest", f"zip_with({opening}, {closing}, {span}) AS spans")
     )

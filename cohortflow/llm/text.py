@@ -108,6 +108,12 @@ class Words:
         stops = np.flatnonzero(inside & ~continues[1:]) + 1
         return cls(data, text_offsets, starts, stops, np.searchsorted(starts, text_offsets))
 
+    def stretches(self, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+        """Return the text of ``sizes`` words from each of ``firsts``; stretches may overlap."""
+        data = self.data.tobytes()
+        bounds = zip(self.starts[firsts].tolist(), self.stops[firsts + sizes - 1].tolist())
+        return pa.array([data[start:stop] for start, stop in bounds], pa.large_string())
+
     def hashes(self) -> np.ndarray:
         """Return a 64-bit hash of each word, reading it eight bytes at a time."""
         lengths = self.stops - self.starts
