@@ -18,7 +18,12 @@ from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 from cohortflow.sources import exports
 from cohortflow.sources.delimited import read_events, read_mortality, write_delimited
 from cohortflow.sources.extracts import open_event_log, open_feature_map
-from cohortflow.sources.svmlight import to_lines, write_both_forms, write_svmlight
+from cohortflow.sources.svmlight import (
+    SampleFolder,
+    to_lines,
+    write_both_forms,
+    write_sample_folders,
+)
 from cohortflow.workspace import ScratchScope, frees_scratch, materialize, run_together
 
 
@@ -65,11 +70,11 @@ def count_samples(
         by = [column for column in stages[name].columns if column == "cohort"]
         write_delimited(stages[name], f"{output}/{name}", order_by=order, by=by)
 
+    sample_folders = [SampleFolder(f"{output}/samples"), *exports.split_folders(output)]
     run_together(
         spark,
         [
-            partial(exports.write_train_and_test, lines, output),
-            partial(write_svmlight, lines, f"{output}/samples"),
+            partial(write_sample_folders, lines, sample_folders),
             partial(exports.write_vocabulary, vocabulary, f"{output}/vocabulary"),
             *(partial(write_stage, name) for name in stages),
         ],

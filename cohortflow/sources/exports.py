@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.sources.delimited import write_delimited
-from cohortflow.sources.svmlight import write_svmlight
+from cohortflow.sources.svmlight import SampleFolder, write_sample_folders
 from cohortflow.sources.tables import write_folder
 from cohortflow.workspace import run_together
 
@@ -38,18 +38,14 @@ def write_vocabulary(vocabulary: DataFrame, path: str) -> None:
     write_delimited(vocabulary.select("idx", "event_id"), path, sep=" ", order_by=["idx"])
 
 
+def split_folders(output: str, *, with_ids: bool = False) -> list[SampleFolder]:
+    """Name the folders ``training`` and ``testing``, each for the lines of its ``data_split``."""
+    return [SampleFolder(f"{output}/{split}ing", with_ids, split) for split in ("train", "test")]
+
+
 def write_train_and_test(lines: DataFrame, output: str, *, with_ids: bool = False) -> None:
-    """Write sample lines to the folders ``training`` and ``testing``, by their ``data_split``."""
-    writes = [
-        partial(
-            write_svmlight,
-            lines.where(f"data_split = '{split}'"),
-            f"{output}/{split}ing",
-            with_ids=with_ids,
-        )
-        for split in ("train", "test")
-    ]
-    run_together(lines.sparkSession, writes)
+    """Write sample lines to the :func:`split_folders` of ``output``."""
+    write_sample_folders(lines, split_folders(output, with_ids=with_ids))
 
 
 def write_bags(bagged: DataFrame, path: str, content: str = "patient_id") -> None:

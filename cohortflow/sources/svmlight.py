@@ -6,8 +6,10 @@ and stops at the first unsorted or malformed line.
 
 import logging
 from collections.abc import Sequence
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.barriers import computed_once
@@ -17,7 +19,7 @@ from cohortflow.operators.ordering import number_in_file_order
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.screening import Screened
 from cohortflow.sources.tables import write_folder
-from cohortflow.workspace import cached, materialize
+from cohortflow.workspace import cached, materialize, run_together
 
 log = logging.getLogger(__name__)
 
@@ -103,23 +105,26 @@ def read_split_lines(spark: SparkSession, folder: str) -> DataFrame:
     return lines_by_split(spark.read.text(folder, recursiveFileLookup=True))
 
 
+def _read_lines(spark: SparkSession, path: str, with_ids: bool) -> DataFrame:
+    text = spark.read.text(path)
+    if with_ids:
+        return split_off_ids(text)
+    return number_in_file_order(text, "patient_id").withColumnRenamed("value", "line_text")
+
+
 def read_svmlight(
     spark: SparkSession, path: str, *, with_ids: bool = False, num_features: int = FEATURE_WIDTH
 ) -> Screened:
     """Read sample files. Without leading ids, ``patient_id`` counts the lines in file order."""
-    text = spark.read.text(path)
-    if with_ids:
-        lines = split_off_ids(text)
-    else:
-        lines = number_in_file_order(text, "patient_id").withColumnRenamed("value", "line_text")
-    return parse_svmlight(lines, num_features)
+    return parse_svmlight(_read_lines(spark, path, with_ids), num_features)
 
 
 def load_samples(spark: SparkSession, path: str, with_ids: bool, num_features: int) -> DataFrame:
-    """Parse sample files once for repeated use, and log how many malformed lines were skipped."""
-    parsed = read_svmlight(spark, path, with_ids=with_ids, num_features=num_features)
-    samples = materialize(parsed.accepted)
-    skipped = spark.read.text(path).count() - samples.count()
+    """Parse sample files for repeated use; the same pass counts and logs the malformed lines."""
+    read, kept, count = Observation(), Observation(), F.expr("count(*) AS lines")
+    parsed = parse_svmlight(_read_lines(spark, path, with_ids).observe(read, count), num_features)
+    samples = materialize(parsed.accepted.observe(kept, count))
+    skipped = read.get["lines"] - kept.get["lines"]
     log.log(logging.WARNING if skipped else logging.INFO, "skipped %d lines of %s", skipped, path)
     return samples
 
@@ -144,8 +149,26 @@ def write_svmlight(
     _write_lines(lines.orderBy(*by, "patient_id"), path, with_ids, by)
 
 
-def write_both_forms(lines: DataFrame, plain_path: str, path_with_ids: str) -> None:
-    """Write the samples without and with their ids, line for line alike, from one sort."""
+class SampleFolder(NamedTuple):
+    """A folder for all samples, or for those of one ``data_split``."""
+
+    path: str
+    with_ids: bool = False
+    data_split: str | None = None
+
+
+def write_sample_folders(lines: DataFrame, folders: Sequence[SampleFolder]) -> None:
+    """Replace several folders side by side from one sort; patients ascend through each."""
     with cached(lines.orderBy("patient_id")) as ordered:
-        _write_lines(ordered, plain_path, with_ids=False)
-        _write_lines(ordered, path_with_ids, with_ids=True)
+
+        def write(path: str, with_ids: bool, split: str | None) -> None:
+            own = ordered if split is None else ordered.where(F.col("data_split") == split)
+            _write_lines(own, path, with_ids)
+
+        run_together(lines.sparkSession, [partial(write, *folder) for folder in folders])
+
+
+def write_both_forms(lines: DataFrame, plain_path: str, path_with_ids: str) -> None:
+    """Write the samples without and with their ids, line for line alike."""
+    forms = [SampleFolder(plain_path), SampleFolder(path_with_ids, with_ids=True)]
+    write_sample_folders(lines, forms)

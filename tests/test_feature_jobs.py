@@ -1,12 +1,14 @@
 """The report, sample and sequence jobs on made-up files, against answers worked out by hand."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import cli, schemas
 from cohortflow.jobs import reports, samples, sequences
 from cohortflow.operators import quality, signals
 from cohortflow.plans import features, scoring, visits
-from cohortflow.sources.svmlight import write_both_forms
+from cohortflow.sources.exports import split_folders
+from cohortflow.sources.svmlight import SampleFolder, write_both_forms, write_sample_folders
 from cohortflow.sources.tables import load_table
 from cohortflow.workspace import ScratchScope
 from tests.support import NO_BROADCASTS, lines_in, rows_of, settings, write_lines
@@ -140,6 +142,28 @@ def test_both_forms_of_samples_ascend_through_many_files(spark, tmp_path):
     assert lines_in(tmp_path / "named") == [f"{n} 1 0:{n}" for n in range(1000)]
 
 
+def test_more_sample_folders_cost_no_more_passes_over_their_source(spark, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def shuffled(number):
+        rows_read.add(1)
+        return number * 7 % 1000
+
+    patients = spark.range(0, 1000, 1, 4).select(shuffled("id").alias("patient_id"))
+    split = "if(patient_id % 5 = 0, 'test', 'train') AS data_split"
+    lines = patients.selectExpr("*", "concat('1 0:', patient_id) AS line_text", split)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        write_sample_folders(lines, [SampleFolder(f"{tmp_path}/alone")])
+        for_one_folder = rows_read.value
+        write_sample_folders(lines, [SampleFolder(f"{tmp_path}/all"), *split_folders(tmp_path)])
+    assert rows_read.value == 2 * for_one_folder
+    expected = [f"1 0:{n}" for n in range(1000)]
+    assert lines_in(tmp_path / "all") == expected
+    assert lines_in(tmp_path / "testing") == expected[::5]
+    assert lines_in(tmp_path / "training") == [line for n, line in enumerate(expected) if n % 5]
+
+
 def test_sequence_dataset_fits_on_train_and_replaces_earlier_splits(spark, awkward_dir, tmp_path):
     contents = {
         "train": (

@@ -193,3 +193,14 @@ def test_a_keyed_table_follows_its_changes_across_snapshots(spark, tmp_path, mon
         expected = {key: amount for key, amount in (expected | changes).items() if amount}
         history.append(sorted(expected.items()))
     assert [rows_of(table.read(version)) for version in range(7)] == history
+
+
+@pytest.mark.parametrize("with_ids", [False, True])
+@pytest.mark.parametrize(("sound", "broken"), [(0, 0), (0, 2), (3, 1)])
+def test_loading_samples_counts_skipped_lines(spark, tmp_path, caplog, with_ids, sound, broken):
+    lines = ["1 2:0.5"] * sound + ["1 2:"] * broken
+    text = "".join(f"{n} " * with_ids + f"{line}\n" for n, line in enumerate(lines))
+    (tmp_path / "samples").write_text(text)
+    with caplog.at_level("INFO", svmlight.log.name):
+        assert svmlight.load_samples(spark, f"{tmp_path}/samples", with_ids, 3).count() == sound
+    assert f"skipped {broken} lines" in caplog.text
