@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from cohortflow.llm.batches import Columns, expand_rows
 from cohortflow.llm.frames import store, text_digest, whole_text
 from cohortflow.llm.text import utf8_bytes
+from cohortflow.operators.joins import salted_join
 
 MAX_COMMON_TOKENS = 1 << 22
 MAX_COMMON_BYTES = 32
 COUNTING_BYTES = 1 << 22
 SUMMING_BYTES = 1 << 20
+# The share of texts in which the hot keys of the join are looked for.
+PROBED_TEXTS = 0.02
 
 Tokenizer = Callable[[pa.Array], tuple[pa.Array, np.ndarray]]
 
@@ -58,8 +61,8 @@ def sum_token_values(
     ``table`` has ``token``, ``count`` and the values that ``defaults`` names; tokens that it lacks
     take the defaults. It may be of any size. Its commonest tokens, fewer than ``max_common``, are
     shipped to the tasks and summed in place. Only the others go through a shuffle join, once per
-    text. A long or unknown token may still be hot there; the join is followed by a shuffle of its
-    own, so adaptive execution is free to split it. The split never changes a sum.
+    text. A long or unknown token may still be hot there, so the join is salted. Neither the split
+    nor the salt changes a sum.
     """
     common = _common_tokens(table, max_common)
     index = pd.Index(common["token"].to_numpy())
@@ -90,14 +93,17 @@ def sum_token_values(
     token_type = table.schema["token"].dataType.simpleString()
     schema = f"digest binary, token {token_type}, times long, copies long, n_tokens long"
     schema += "".join(f", {name} double" for name in defaults)
-    parts = expand_rows(documents.select(whole_text(), text_digest()), split, schema, SUMMING_BYTES)
+    parts, probe = (
+        expand_rows(rows.select(whole_text(), text_digest()), split, schema, SUMMING_BYTES)
+        for rows in (documents, documents.sample(PROBED_TEXTS, seed=0))
+    )
     looked_up = table.select("token", *(F.col(name).alias(f"each_{name}") for name in defaults))
     sums = [
         F.sum(F.col(name) + F.col("times") * F.coalesce(f"each_{name}", F.lit(default)))
         for name, default in defaults.items()
     ]
     return (
-        parts.join(looked_up, "token", "left")
+        salted_join(parts, looked_up, ["token"], "left", probe=probe)
         .groupBy("digest")
         .agg(
             F.expr("sum(n_tokens) DIV sum(copies) AS n_tokens"),

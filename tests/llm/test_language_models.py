@@ -7,9 +7,11 @@ from itertools import product
 from string import ascii_lowercase
 
 import pytest
+import xxhash
 
-from cohortflow.llm import context_tree, queries, unigram
+from cohortflow.llm import context_tree, queries, tokens, unigram
 from cohortflow.llm.frames import with_text_facts
+from cohortflow.operators import joins
 from tests.llm.support import (
     ODD_ROWS,
     assert_columns_survive,
@@ -122,6 +124,30 @@ def test_word_scores_do_not_depend_on_which_words_are_shipped(spark, max_common)
         assert (row.n_tokens, row.n_known, row.base_score) == word_scores(row.text, counts)
 
 
+def test_hot_words_that_are_long_or_unseen_are_salted(spark, monkeypatch):
+    long, unseen = "x" * (tokens.MAX_COMMON_BYTES + 1), "unseen"
+    training = [f"{long} {prose(n, 20)}" for n in range(5)]
+    model = unigram.fit_unigram_model(documents_of(spark, enumerate(training)))
+    documents = documents_of(spark, [(n, f"{long} {prose(n, 3)} {unseen}") for n in range(90)])
+    salts, find_hot_keys = {}, joins._hot_keys
+
+    def recorded(*arguments):
+        hot = find_hot_keys(*arguments)
+        salts.update(hot.collect())
+        return hot
+
+    monkeypatch.setattr(tokens, "PROBED_TEXTS", 0.5)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+    monkeypatch.setattr(joins, "_hot_keys", recorded)
+    scores = unigram.unigram_scores(documents, model)
+    for word in (long, unseen):
+        assert salts[int.from_bytes(xxhash.xxh64_digest(word.encode(), 42), signed=True)] > 3
+    rows, counts = with_text_facts(documents, scores).collect(), word_counts(training)
+    assert len(rows) == 90
+    for row in rows:
+        assert (row.n_tokens, row.n_known, row.base_score) == word_scores(row.text, counts)
+
+
 def test_scores_of_the_sample_corpus(spark, data_root):
     tables = str(data_root / "sf0.001")
     texts = {row["doc_id"]: row["text"] for row in table_rows(tables, "documents")}
