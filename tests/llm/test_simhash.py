@@ -1,5 +1,6 @@
 """Fingerprints, the vantage-point search and components, each against brute force."""
 
+import hashlib
 from collections import Counter
 from itertools import combinations
 
@@ -10,7 +11,7 @@ import xxhash
 from cohortflow.llm import queries, simhash
 from cohortflow.llm.components import connected_components
 from cohortflow.llm.vantage_tree import ALL_BITS, Metric, VantageTree
-from cohortflow.sources.tables import from_arrays
+from cohortflow.sources.tables import from_arrays, from_records
 from tests.llm.support import (
     ODD_ROWS,
     assert_columns_survive,
@@ -97,5 +98,14 @@ def test_awkward_rows_and_a_hot_group(spark):
     assert Counter(kept["doc_id"].to_pylist()) == Counter(leaders)
 
 
+@pytest.mark.parametrize("step", [1, -1], ids=["forwards", "backwards"])
+def test_rows_with_one_id_tie_by_their_text_and_then_their_other_columns(spark, step):
+    texts = ["same words here", "Same  words HERE"]
+    rows = [(7, text, source) for text in texts for source in ("first", "second")][::step]
+    documents = from_records(spark, rows, "doc_id long, text string, source string")
+    winner = min(texts, key=lambda text: hashlib.sha256(text.encode()).digest())
+    assert rows_of(simhash.drop_near_duplicates(documents)) == [(7, winner, "first")]
+
+
 def test_no_documents_have_no_groups(spark):
     assert simhash.group_near_duplicates(documents_of(spark, [])).collect() == []

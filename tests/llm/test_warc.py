@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import zlib
+from collections import Counter
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from pyspark.errors import PythonException
 
 from cohortflow.llm import queries, queries_sql, warc
 from cohortflow.sources.tables import from_records
-from tests.llm.support import prose, with_clashing_columns
+from tests.llm.support import prose, table_rows, with_clashing_columns
 from tests.support import Stopped, assert_same_rows, rows_of, run_sql, stop_before_publishing
 
 PAGES = "page_id long, url string, html string"
@@ -35,6 +36,31 @@ def test_the_sample_pages_match_sql(spark, data_dir):
     assert_same_rows(queries.archived_pages(spark, data_dir), expected)
 
 
+def test_a_plain_reader_finds_every_sample_page_in_the_files(spark, data_dir, tmp_path):
+    pages = [(row["page_id"], row["url"], row["html"]) for row in table_rows(data_dir, "pages")]
+    pages += [(-1 - page_id, url, html) for page_id, url, html in pages[::3]]
+    warc.write_archive(from_records(spark, pages, PAGES), str(tmp_path))
+    records = {}
+    for content in archive_files(tmp_path).values():
+        for member in members_of(content):
+            head, _, rest = member.partition(b"\r\n\r\n")
+            fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+            payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
+            records[fields["WARC-Record-ID"]] = fields, payload
+    found = Counter(
+        (fields["WARC-Type"], records[fields.get("WARC-Refers-To", name)][1])
+        for name, (fields, _) in records.items()
+        if fields["WARC-Type"] != "warcinfo"
+    )
+
+    expected = Counter()
+    for _, _, html in pages:
+        payload = (html or "").encode()
+        revisits = len(payload) >= 1000 and expected["response", payload]
+        expected["revisit" if revisits else "response", payload] += 1
+    assert found == expected and any(kind == "revisit" for kind, _ in found)
+
+
 def test_awkward_pages_make_the_round_trip(spark, tmp_path):
     large, small, tied = "é" * 500, "x" * 999, "t" * 2000
     # Made up for the test: an address and a page that imitate record headers.
