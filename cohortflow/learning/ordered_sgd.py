@@ -6,18 +6,20 @@ legs runs at once, from guessed starting weights. Besides its end, a task report
 move with its start. A *sweep* runs the legs and then corrects each guess from the one before, which
 is Newton's method on the chain of legs (parareal; Lions, Maday and Turinici, 2001).
 
-Samples couple the weights of the features that they share, so the response to a moved start is
-exact in the few directions that most samples share, and taken weight by weight in all others. A leg
-is *settled* once its start stops moving, and a sweep always settles at least one. The estimate and
-the sizes of legs and waves decide only how fast that happens, not the result.
+Samples couple the weights of the features that they share, so the *response* to a moved start is
+exact in the directions that most samples share, and taken weight by weight in all others. Responses
+cost several times as much as the run itself, so they are reused for as long as they work well. A
+leg is *settled* once its start stops moving, and a sweep always settles at least one. The responses
+and the sizes of legs and waves decide only how fast that happens, not the result.
 """
 
 import hashlib
 import json
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -39,12 +41,19 @@ from cohortflow.workspace import ScratchScope, cached, materialize, scratch_fold
 
 LEGS_IN_FLIGHT = 32
 SETTLED = 1e-11
-# A leg's response is exact in so many directions, or in as many as fit into so many numbers.
-COUPLED_DIRECTIONS = 64
+# Errors pile up along a wave, so a response is exact in so many directions for each leg of it. That
+# is limited both in directions and in numbers.
+DIRECTIONS_PER_LEG = 10
+MAX_DIRECTIONS = 320
 RESPONSE_VALUES = 2**22
+# Responses are worked out anew unless the last sweep cut the errors to this share.
+REUSE_BELOW = 0.1
+# The pace of sweeps varies, so the error that they leave is overstated by this factor.
+ERROR_MARGIN = 4
 
-_RUNS = "task int, start binary, end binary, survives binary, coupling binary"
-_STARTS = "task int, start binary, moved boolean"
+_RESPONSE = "survives binary, coupling binary"
+_RUNS = f"task int, start binary, end binary, {_RESPONSE}"
+_STARTS = f"task int, start binary, shift double, {_RESPONSE}"
 
 Report = Callable[[int, np.ndarray], None]
 
@@ -56,21 +65,21 @@ class _Directions(NamedTuple):
     others: np.ndarray
 
     @classmethod
-    def of(cls, samples: DataFrame, width: int) -> "_Directions":
+    def of(cls, samples: DataFrame, width: int, legs: int) -> "_Directions":
         totals = (
             samples.selectExpr("inline(arrays_zip(idxs, vals))")
             .groupBy("idxs")
             .agg(F.sum("vals"), F.expr("sum(vals * vals)"))
         )
         idxs, sums, squares = (column.to_numpy() for column in totals.toArrow().columns)
-        rank = min(COUPLED_DIRECTIONS, max(RESPONSE_VALUES // width, 1))
+        rank = min(DIRECTIONS_PER_LEG * legs, MAX_DIRECTIONS, max(RESPONSE_VALUES // width, 1))
         features, others = idxs[np.argsort(-squares)[: rank - 1]], np.bincount(idxs, sums, width)
         others[features] = 0
         return cls(features, others / (np.linalg.norm(others) or 1))
 
-    def matrix(self) -> np.ndarray:
+    def matrix(self, kind: type = np.float64) -> np.ndarray:
         """Return the directions as orthonormal columns."""
-        columns = np.zeros((len(self.others), len(self.features) + 1))
+        columns = np.zeros((len(self.others), len(self.features) + 1), kind)
         columns[self.features, np.arange(len(self.features))] = 1
         columns[:, -1] = self.others
         return columns
@@ -87,76 +96,118 @@ class _Relay(NamedTuple):
     rule: UpdateRule
     directions: _Directions
 
-    def run(self, first: int, bag: pa.Table, guess: pa.Table) -> pa.Table:
-        """Take a member through a leg. The start of leg ``first`` is exact and cannot move."""
+    def run(self, responding: range, bag: pa.Table, guess: pa.Table) -> pa.Table:
+        """Take a member through a leg, and give its response too if the leg is ``responding``."""
         settle_worker()
         start, rows = _array(guess["start"][0]), SparseRows.of(bag.sort_by("patient_id"))
-        if guess["task"][0].as_py() // self.members == first:
-            found = self.rule.apply(start, rows), np.empty(0), np.empty(0)
-        else:
-            directions = self.directions.matrix()
+        if guess["task"][0].as_py() // self.members in responding:
+            directions = self.directions.matrix(np.float32)
             moved = directions.copy()
             end = self.rule.apply(start, rows, moved)
             survives = np.exp(-self.rule.decay(end, rows))
-            found = end, survives, (moved - survives[:, None] * directions).astype(np.float32)
-        cells = [[array.tobytes()] for array in found]
+            # Half precision errs far less than leaving out the other directions does.
+            coupling = (moved - survives[:, None] * directions).astype(np.float16)
+            found = end.tobytes(), survives.tobytes(), coupling.tobytes()
+        else:
+            found = self.rule.apply(start, rows).tobytes(), None, None
+        cells = [pa.array([content], pa.binary()) for content in found]
         return pa.table([*guess.columns, *cells], ["task", "start", "end", "survives", "coupling"])
 
     def correct(self, runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Walk through one member's runs, and give each following leg its revised start."""
+        """Walk through one member's runs, and give each following leg its revised start.
+
+        A run without a response of its own follows a row that holds only the one to reuse.
+        """
         directions, revised = self.directions.matrix(), None
+
+        def respond(shift: np.ndarray, survives: pa.Scalar, coupling: pa.Scalar) -> np.ndarray:
+            columns = _array(coupling, np.float16).reshape(directions.shape).astype(np.float64)
+            along = shift @ directions
+            # The response is nearly symmetric, so its known columns stand in for its rows.
+            across = (shift - directions @ along) @ columns
+            return _array(survives) * shift + columns @ along + directions @ across
+
         for task, start, end, survives, coupling in (r for b in runs for r in zip(*b.columns)):
+            if coupling.is_valid:
+                response = survives, coupling
+            if not end.is_valid:
+                continue
             shift = np.zeros(1) if revised is None else revised - _array(start)
-            revised = _array(end)
-            if shift.any():
-                coupling = _array(coupling, np.float32).reshape(directions.shape)
-                along = shift @ directions
-                # The response is nearly symmetric, so its known columns stand in for its rows.
-                across = (shift - directions @ along) @ coupling
-                revised = revised + _array(survives) * shift + coupling @ along
-                revised += directions @ across
+            revised = _array(end) + (respond(shift, *response) if shift.any() else 0)
             yield pa.record_batch(
                 {
                     "task": pa.array([task.as_py() + self.members], pa.int32()),
                     "start": [revised.tobytes()],
-                    "moved": [not np.abs(shift).max() <= SETTLED],
+                    "shift": [np.abs(shift).max() if np.isfinite(shift).all() else math.inf],
+                    "survives": pa.repeat(survives, 1),
+                    "coupling": pa.repeat(coupling, 1),
                 }
             )
 
 
-def _sweep(relay: _Relay, bags: DataFrame, starts: DataFrame, legs: range) -> DataFrame:
-    """Run the last ``legs`` of a wave; give new starts, and whether the one before ``moved``.
+def _sweep(
+    relay: _Relay, bags: DataFrame, starts: DataFrame, reused: DataFrame | None, legs: range
+) -> DataFrame:
+    """Run the last ``legs`` of a wave, with new responses unless there are some to be ``reused``.
 
-    The samples stay where they are cached, and each task is sent only its own start.
+    Each new start comes with the ``shift`` of the start before it, and any new response of that
+    leg. The samples stay where they are cached, and each task is sent only its own start.
     """
-    first, members, tasks = legs.start, relay.members, legs.stop * relay.members
-    due = F.col("task").between(first * members, tasks - 1)
+    members, tasks = relay.members, legs.stop * relay.members
+    due = F.col("task").between(legs.start * members, tasks - 1)
     guesses = starts.where(due).select("task", "start").repartitionById(tasks, "task")
-    runs = bags.where(due).groupBy("task").cogroup(guesses.groupBy("task"))
+    # The first start is exact and cannot move.
+    responding = legs[1:] if reused is None else range(0)
+    paired = bags.where(due).groupBy("task").cogroup(guesses.groupBy("task"))
+    runs = paired.applyInArrow(lambda bag, guess: relay.run(responding, bag, guess), _RUNS)
+    if reused is not None:
+        runs = runs.unionByName(reused.where(due), allowMissingColumns=True)
     return (
-        runs.applyInArrow(lambda bag, guess: relay.run(first, bag, guess), _RUNS)
-        .repartitionById(members, F.col("task") % members)
-        .sortWithinPartitions("task")
+        runs.repartitionById(members, F.col("task") % members)
+        .sortWithinPartitions("task", F.isnotnull("end"))
         .mapInArrow(relay.correct, _STARTS)
     )
 
 
+def _share_left(shifts: Sequence[float]) -> float:
+    """Return the largest ratio of a sweep's shift to the one before, or 1 unless all shrank."""
+    ratios = (new / old if new < old < math.inf else 1 for old, new in pairwise(shifts))
+    return max(ratios, default=1)
+
+
+def _error_left(shifts: Sequence[float]) -> float:
+    """Add up the shifts still to come, if they shrink as slowly as in either of the last sweeps."""
+    share = _share_left(shifts[-3:])
+    return ERROR_MARGIN * shifts[-1] * share / (1 - share) if share < 1 else math.inf
+
+
 def _settle_wave(
     relay: _Relay, bags: DataFrame, legs: int, weights: np.ndarray, report: Report
 ) -> np.ndarray:
-    """Return the weights after a wave; each sweep reports its last settled leg with its end."""
+    """Return the weights after a wave; each sweep reports its last settled leg with its end.
+
+    All legs count as settled once further sweeps would move no weight by more than ``SETTLED``.
+    """
     spark, members, settled = bags.sparkSession, relay.members, 0
     known = from_arrays(spark, member=range(members), start=[row.tobytes() for row in weights])
     in_every_leg = f"explode(sequence(int(member), {legs * members - 1}, {members})) AS task"
     starts, leg = known.selectExpr(in_every_leg, "start"), F.expr(f"task DIV {members}")
+    reused, largest_shifts = None, [math.inf]
     with ScratchScope(spark) as scratch:
         while settled < legs:
-            starts = materialize(_sweep(relay, bags, starts, range(settled, legs)))
-            scratch.free_all_but(starts)
-            unsettled = starts.where("moved").select(leg - 1).collect()
-            settled = min((number for (number,) in unsettled), default=legs)
-            ends = starts.where(leg == settled).toArrow().sort_by("task")["start"]
-            weights = np.stack([_array(end) for end in ends])
+            starts = materialize(_sweep(relay, bags, starts, reused, range(settled, legs)))
+            shifts = starts.select(leg - 1, "shift").collect()
+            largest_shifts.append(max(shift for _, shift in shifts))
+            settled = min((number for number, shift in shifts if shift > SETTLED), default=legs)
+            if _error_left(largest_shifts) <= SETTLED:
+                settled = legs
+            if _share_left(largest_shifts[-2:]) > REUSE_BELOW:
+                reused = None
+            elif reused is None:
+                reused = starts.selectExpr(f"task - {members} AS task", "survives", "coupling")
+            scratch.free_all_but(*(table for table in (starts, reused) if table is not None))
+            ends = starts.where(leg == settled).select("task", "start").toArrow()
+            weights = np.stack([_array(end) for end in ends.sort_by("task")["start"]])
             report(settled - 1, weights)
     return weights
 
@@ -173,7 +224,8 @@ def _run_legs(
     members, width = weights.shape
     ranges = samples.repartitionByRange(legs, "patient_id")
     stored = materialize(ranges.withColumn("leg", F.spark_partition_id()), by=["leg"])
-    relay = _Relay(members, rule, _Directions.of(stored.where("leg = 0"), width))
+    directions = _Directions.of(stored.where("leg = 0"), width, min(legs, legs_in_flight))
+    relay = _Relay(members, rule, directions)
 
     def save(last_patients: dict[int, int], leg: int, reached: np.ndarray) -> None:
         if passed := [patient for earlier, patient in last_patients.items() if earlier <= leg]:

@@ -55,8 +55,8 @@ class UpdateRule:
             lean = math.tanh(0.5 * touched.dot(vals))
             share = self.penalty / max(end - start, 1)
             if errors is not None:
-                carried = errors[idxs]
-                undone = np.outer(self.step_size * 0.25 * (1 - lean * lean) * vals, vals @ carried)
+                carried, seen = errors[idxs], vals.astype(errors.dtype)
+                undone = np.outer(self.step_size * 0.25 * (1 - lean * lean) * seen, seen @ carried)
                 if share:
                     sides = np.copysign(1.0, touched)
                     undone += (share * sides * penalised(sides))[:, None] * carried

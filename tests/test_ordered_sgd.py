@@ -1,17 +1,21 @@
 """Members that run in side-by-side legs settle quickly on a replay, and resume after a stop."""
 
+import math
 from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.learning import arrays, ordered_sgd
 from cohortflow.learning.arrays import SparseRows
 from cohortflow.learning.sgd import UpdateRule
+from cohortflow.learning.shards import SHARD_VALUES
 from cohortflow.operators.sampling import bag_samples
 from cohortflow.sources.tables import from_records
+from cohortflow.workspace import materialize
 from tests import brute_force
 from tests.brute_force import SAMPLE_SCHEMA, replay
 from tests.support import Stopped, rows_of, stop_before_publishing
@@ -61,6 +65,41 @@ def test_thirty_two_legs_settle_within_eight_sweeps(spark, data_root, sweeps):
     np.testing.assert_allclose(weights_of(trained), expected, rtol=0, atol=1e-11)
 
 
+def test_legs_as_large_as_shards_settle_within_eight_sweeps(spark, data_root, sweeps):
+    samples = brute_force.table_samples(data_root / "sf0.1", "true")
+    copies = 32 * SHARD_VALUES // sum(len(sample[2]) + 1 for sample in samples)
+    table = from_records(spark, samples, SAMPLE_SCHEMA)
+    redrawn = table.withColumn("copy", F.explode(F.lit(list(range(copies)))))
+    redrawn = redrawn.withColumn("patient_id", F.xxhash64("patient_id", "copy")).drop("copy")
+    bagged = materialize(bag_samples(redrawn, members=1))
+    trained = ordered_sgd.ordered_ensemble(bagged, 1, RULE)
+    assert sweeps.call_args_list[0].args[-1] == range(32) and sweeps.call_count <= 8
+    assert sum(call.args[-2] is None for call in sweeps.call_args_list) <= 4
+    bag = bagged.where("size(model_ids) > 0").toArrow().sort_by("patient_id")
+    one_by_one = RULE.apply(np.zeros(schemas.FEATURE_WIDTH), SparseRows.of(bag))
+    np.testing.assert_allclose(weights_of(trained), [one_by_one], rtol=0, atol=1e-11)
+
+
+@pytest.mark.parametrize(
+    ("shifts", "error"),
+    [
+        ([math.inf, 1.0, 1e-9], math.inf),
+        ([1.0, 0.2, 0.002], 0.0005),
+        ([1e-9, 1.0, 1e-9], math.inf),
+        ([1.0, 0.1, math.inf], math.inf),
+    ],
+)
+def test_only_shifts_that_shrank_twice_running_bound_the_error(shifts, error):
+    assert ordered_sgd._error_left(shifts) == pytest.approx(ordered_sgd.ERROR_MARGIN * error)
+
+
+def test_steps_too_large_for_any_response_still_give_the_replay(bagged):
+    rule = UpdateRule(30.0)
+    trained = ordered_sgd.ordered_ensemble(bagged, 2, rule, WIDTH, leg_values=200)
+    alone = ordered_sgd.ordered_ensemble(bagged, 2, rule, WIDTH)
+    np.testing.assert_allclose(weights_of(trained), weights_of(alone), equal_nan=False)
+
+
 def test_a_stopped_fit_goes_on_from_its_last_settled_leg(bagged, sweeps, tmp_path):
     def fit(rows, **pace):
         folder = str(tmp_path)
