@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from cohortflow.operators.cohorts import (
     COHORTS,
-    code_counts,
     cohort_statistics,
     patient_summary,
+    summary_and_code_counts,
     top_codes,
 )
 from cohortflow.sources.catalog import define_relations, register_tables
@@ -43,13 +43,10 @@ def _report_files(statistics: DataFrame, codes: DataFrame) -> dict[str, DataFram
 def _summarise(events: DataFrame, deaths: DataFrame) -> list[DataFrame]:
     """Register the inputs and store their statistics and commonest codes, parsing events once."""
     spark = events.sparkSession
+    define_relations(events, deaths)
     with ScratchScope(spark) as scratch:
-        parsed = materialize(events.select("patient_id", "event_id", "event_date"))
-        scratch.keep(define_relations(events, deaths, probe=parsed))
-        summaries = [
-            cohort_statistics(patient_summary(parsed, deaths)),
-            top_codes(code_counts(parsed, deaths)),
-        ]
+        patients, codes = summary_and_code_counts(events, deaths)
+        summaries = [cohort_statistics(patients), top_codes(codes)]
         stored = run_together(spark, [partial(materialize, rows) for rows in summaries])
         return [scratch.keep(rows) for rows in stored]
 

@@ -10,16 +10,25 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortflow.functions.codes import CATEGORIES, event_category
+from cohortflow.functions.codes import CATEGORIES, event_category, has_prefix
 from cohortflow.operators.events import filter_category
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.ordering import number_rows
+from cohortflow.workspace import materialize
 
 # Cohort names, in label order.
 COHORTS = ("alive", "dead")
 METRICS = ("event_count", "encounter_count", "record_length")
 TOP_CODES = 5
 
+_ACTIVITY_OVER_DAYS = (
+    "sum(coded_events) AS event_count",
+    "count(event_date) AS encounter_count",
+    "min(event_date) AS first_date",
+    "max(event_date) AS last_date",
+    "datediff(max(event_date), min(event_date)) AS record_length",
+)
+
 
 def death_registry(deaths: DataFrame) -> DataFrame:
     """Reduce death notices to one row per patient, with the earliest ``death_date`` if any."""
@@ -45,13 +54,10 @@ def alive_events(events: DataFrame, deaths: DataFrame) -> DataFrame:
     return lookup_join(identified, _dead_cohort(deaths), "patient_id", "left_anti")
 
 
-def with_cohort(events: DataFrame, deaths: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-    """Add ``cohort`` to every row that names a patient.
-
-    The busiest patients are looked for in ``probe``, a stored copy of the events, if there is one.
-    """
+def with_cohort(events: DataFrame, deaths: DataFrame) -> DataFrame:
+    """Add ``cohort`` to every row that names a patient."""
     identified = events.where("patient_id IS NOT NULL")
-    joined = lookup_join(identified, _dead_cohort(deaths), "patient_id", "left", probe=probe)
+    joined = lookup_join(identified, _dead_cohort(deaths), "patient_id", "left")
     return joined.fillna({"cohort": "alive"})
 
 
@@ -78,13 +84,7 @@ def patient_activity(events: DataFrame) -> DataFrame:
         .groupBy("patient_id", "event_date")
         .agg(F.expr("count(event_id) AS coded_events"))
     )
-    return days.groupBy("patient_id").agg(
-        F.expr("sum(coded_events) AS event_count"),
-        F.expr("count(event_date) AS encounter_count"),
-        F.expr("min(event_date) AS first_date"),
-        F.expr("max(event_date) AS last_date"),
-        F.expr("datediff(max(event_date), min(event_date)) AS record_length"),
-    )
+    return days.groupBy("patient_id").agg(*map(F.expr, _ACTIVITY_OVER_DAYS))
 
 
 def _summarised_with_cohort(summaries: DataFrame, deaths: DataFrame) -> DataFrame:
@@ -138,6 +138,31 @@ def code_counts(events: DataFrame, deaths: DataFrame) -> DataFrame:
     )
 
 
+def summary_and_code_counts(events: DataFrame, deaths: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Store :func:`patient_summary` and :func:`code_counts`, from a single scan of the events.
+
+    That suits events which are costly to read, as text is. They are counted by patient and day and
+    by patient and code at once, and only a row per patient and one per cohort and code is written.
+    """
+    grouping_sets = [("patient_id", "event_date"), ("patient_id", "event_id")]
+    cells = (
+        events.selectExpr("patient_id", "event_date", "event_id", "event_id IS NOT NULL AS coded")
+        .groupingSets(grouping_sets, "patient_id", "event_date", "event_id")
+        .agg(F.expr("count_if(coded) AS coded_events"), F.expr("grouping(event_id) = 1 AS by_day"))
+        .where(F.col("by_day") | has_prefix(F.col("event_id"), *CATEGORIES))
+    )
+    totals = materialize(
+        _summarised_with_cohort(cells, deaths)
+        .groupBy(F.expr("if(by_day, patient_id, NULL) AS patient_id"), "cohort", "event_id")
+        .agg(*map(F.expr, _ACTIVITY_OVER_DAYS), F.expr("count(*) AS patients"))
+    )
+    codes = totals.where("patient_id IS NULL")
+    return (
+        totals.where("patient_id IS NOT NULL").drop("event_id", "patients"),
+        codes.selectExpr("cohort", "event_id", "event_count AS event_rows", "patients"),
+    )
+
+
 def top_codes(counts: DataFrame, k: int = TOP_CODES) -> DataFrame:
     """Keep the ``k`` codes with most ``event_rows`` per ``cohort`` and category, ties by code."""
     by_frequency = Window.partitionBy("cohort", "category").orderBy(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortflow import schemas
-from cohortflow.operators.cohorts import COHORTS, union_cohorts, with_cohort
+from cohortflow.operators.cohorts import COHORTS, union_cohorts
 from cohortflow.sources import files
 from cohortflow.sources.delimited import READ_DIALECT
 
@@ -23,17 +23,23 @@ RELATIONS = {
 VIEW_SALTS = 8
 
 
-def define_relations(
-    events: DataFrame, deaths: DataFrame, probe: DataFrame | None = None
-) -> DataFrame:
-    """Name both tables and each cohort for this session, and return the rows of both cohorts."""
+def _cohort_query(cohort: str, events: str, deaths: str) -> str:
+    return f"""
+        SELECT patient_id, event_id, event_date
+        FROM (SELECT *, pmod(hash(event_id, event_date), {VIEW_SALTS}) AS salt FROM {events})
+        LEFT {"SEMI" if cohort == "dead" else "ANTI"} JOIN (
+            SELECT patient_id, explode(sequence(0, {VIEW_SALTS - 1})) AS salt FROM {deaths}
+        ) USING (patient_id, salt)
+        WHERE patient_id IS NOT NULL"""
+
+
+def define_relations(events: DataFrame, deaths: DataFrame) -> None:
+    """Name both tables and each cohort for this session alone. Nothing is read."""
     events.createOrReplaceTempView("all_events")
     deaths.createOrReplaceTempView("deaths")
-    labelled = with_cohort(events.select("patient_id", "event_id", "event_date"), deaths, probe)
     for cohort in COHORTS:
-        view = labelled.where(f"cohort = '{cohort}'").drop("cohort")
+        view = events.sparkSession.sql(_cohort_query(cohort, "all_events", "deaths"))
         view.createOrReplaceTempView(f"{cohort}_events")
-    return labelled
 
 
 def _quoted(*parts: str) -> str:
@@ -75,15 +81,9 @@ def register_tables(
         options = {"header": str(header), **READ_DIALECT}
         location, fields = files.qualified(spark, path), StructType.fromDDL(schema)
         spark.catalog.createTable(table, location, "csv", fields, **options)
-    for cohort, join in zip(COHORTS, ("ANTI", "SEMI")):
-        spark.sql(f"""
-            CREATE OR REPLACE VIEW {_quoted(namespace, f"{cohort}_events")} AS
-            SELECT patient_id, event_id, event_date
-            FROM (SELECT *, pmod(hash(event_id, event_date), {VIEW_SALTS}) AS salt FROM {events})
-            LEFT {join} JOIN (
-                SELECT patient_id, explode(sequence(0, {VIEW_SALTS - 1})) AS salt FROM {deaths}
-            ) USING (patient_id, salt)
-            WHERE patient_id IS NOT NULL""")
+    for cohort in COHORTS:
+        view = _quoted(namespace, f"{cohort}_events")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} AS {_cohort_query(cohort, events, deaths)}")
     if namespace == spark.catalog.currentDatabase():
         # A temporary view would hide the relation of its name.
         for name in RELATIONS:

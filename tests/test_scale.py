@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from cohortflow.jobs import reports
 from cohortflow.learning import linear
 from cohortflow.operators import joins, visits
+from cohortflow.operators.cohorts import code_counts, patient_summary, summary_and_code_counts
 from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
 from cohortflow.plans import cohorts, features, samples, scoring
 from cohortflow.sources import files
+from cohortflow.sources.tables import load_event_log
 from cohortflow.workspace import (
     ScratchScope,
     frees_scratch,
@@ -170,7 +172,7 @@ def test_a_hot_subject_and_a_hot_stay_are_sorted_in_pieces(spark, monkeypatch):
 
 
 def test_the_cohort_report_probes_no_csv_and_its_views_outlast_it(
-    spark, tmp_path, monkeypatch, without_broadcasts
+    spark, tmp_path, monkeypatch, capsys, without_broadcasts
 ):
     probed, hot_keys = [], joins._hot_keys
 
@@ -183,8 +185,19 @@ def test_the_cohort_report_probes_no_csv_and_its_views_outlast_it(
     events = write_lines(tmp_path / "events.csv", lines)
     deaths = write_lines(tmp_path / "deaths.csv", ["0,2021-01-01,1"])
     reports.cohort_report(spark, events, deaths, str(tmp_path / "report"))
-    assert probed and all(path.endswith(".parquet") for path in probed)
+    assert not probed
     assert [spark.table(view).count() for view in ("dead_events", "alive_events")] == [300, 600]
+    spark.table("dead_events").explain()
+    assert re.search(r"hashpartitioning\(patient_id#\w+, salt#", capsys.readouterr().out)
+
+
+def test_one_scan_summarises_patients_and_codes_and_stores_no_event(spark, awkward_dir):
+    events, deaths = load_event_log(spark, awkward_dir)
+    with ScratchScope(spark) as scratch:
+        patients, codes = summary_and_code_counts(events, deaths)
+        assert_same_rows(patients, patient_summary(events, deaths))
+        assert_same_rows(codes, code_counts(events, deaths))
+        assert spark.read.parquet(*scratch.folders).count() == patients.count() + codes.count()
 
 
 def test_a_job_frees_all_scratch_but_that_of_its_result(spark):
