@@ -3,16 +3,17 @@
 Every vector is stored in the cell of its nearest centroid, with the code of its offset from that
 centroid (:mod:`cohortflow.llm.bit_codes`). A query visits its nearest cells and estimates its
 distance to each code there. It reranks a vector, by the exact distance, only if the estimate less
-its error bound could still beat the k-th nearest found so far.
+its error bound could still beat the k-th nearest found so far. A query whose cells hold fewer than
+k rows, as an outlier's may, goes on to further ones.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortflow.llm import bit_codes, frames
@@ -20,12 +21,19 @@ from cohortflow.llm.batches import Columns, as_lists, offsets_of, per_row
 from cohortflow.llm.bit_codes import CODE_FIELDS, Codes, QueryPlanes, by_length, matrix_of
 from cohortflow.llm.centroids import Cells, fit_cells
 from cohortflow.llm.tiles import BLOCK_VALUES, Leaders, few_at_a_time, meet_in_tiles
+from cohortflow.sources import files
+from cohortflow.sources.tables import from_records, write_folder
 from cohortflow.workspace import ScratchScope
 
 VALUES_AT_ONCE = 1 << 16
 # The squares of larger components could overflow. No single-precision number comes near.
 MAX_COMPONENT = 1e150
+# A query that found too few rows probes so many times as many cells.
+WIDENING = 8
+# An error bound this wide rules nothing out, whatever the length of the vectors.
+_RERANK_ALL = 1e12
 _FOUND = "visitor long, query_id long, vec_id long, score double"
+_CELLS = "cell long, centroid array<double>, probes long, seed long"
 
 
 @dataclass(frozen=True)
@@ -36,6 +44,13 @@ class VectorIndex:
     cells: Cells
     seed: int
 
+    def probing(self, probes: int) -> "VectorIndex":
+        """Return this index with queries that visit so many cells, or all if there are fewer."""
+        if probes < 1:
+            raise ValueError("a query must probe at least one cell")
+        centroids = self.cells.centroids
+        return replace(self, cells=Cells(centroids, min(probes, len(centroids))))
+
 
 def _usable(embeddings: DataFrame) -> DataFrame:
     return embeddings.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where(f"""
@@ -43,6 +58,21 @@ def _usable(embeddings: DataFrame) -> DataFrame:
         AND forall(vector, x -> abs(x) < {MAX_COMPONENT}D)""")
 
 
+def _entries(vectors: DataFrame, cells: Cells, seed: int) -> DataFrame:
+    """Store each vector with its cell and its code."""
+
+    def encode(batch: pa.ListArray) -> Columns:
+        homes, offsets = np.zeros(len(batch), np.int64), []
+        for rows, matrix in by_length(batch):
+            homes[rows] = cells.nearest(matrix, 1)[:, 0]
+            offsets.append((rows, matrix - cells.centre(homes[rows])))
+        return {"cell": homes, **bit_codes.encode(offsets, len(batch), seed)}
+
+    schema = f"cell long, {CODE_FIELDS}"
+    coded = per_row(encode, schema, F.col("vector"), piece_bytes=VALUES_AT_ONCE)
+    return frames.store(frames.with_fields(vectors, coded))
+
+
 def build_index(
     embeddings: DataFrame,
     *,
@@ -61,17 +91,36 @@ def build_index(
     """
     vectors = _usable(embeddings)
     cells = fit_cells(vectors, cell_rows, sample_values, recall, seed)
+    return VectorIndex(_entries(vectors, cells, seed), cells, seed)
 
-    def encode(batch: pa.ListArray) -> Columns:
-        homes, offsets = np.zeros(len(batch), np.int64), []
-        for rows, matrix in by_length(batch):
-            homes[rows] = cells.nearest(matrix, 1)[:, 0]
-            offsets.append((rows, matrix - cells.centre(homes[rows])))
-        return {"cell": homes, **bit_codes.encode(offsets, len(batch), seed)}
 
-    schema = f"cell long, {CODE_FIELDS}"
-    coded = per_row(encode, schema, F.col("vector"), piece_bytes=VALUES_AT_ONCE)
-    return VectorIndex(frames.store(frames.with_fields(vectors, coded)), cells, seed)
+def extend_index(index: VectorIndex, embeddings: DataFrame) -> VectorIndex:
+    """Add rows, on the terms of :func:`build_index`, without reading those already indexed.
+
+    The cells stay as they were fitted; :func:`measure_recall` shows when to build anew.
+    """
+    added = _entries(_usable(embeddings), index.cells, index.seed)
+    return replace(index, entries=index.entries.unionByName(added))
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Write an index as two Parquet tables. A folder that already holds one is refused.
+
+    The cells go last, so a stop leaves nothing that loads, and the call may then be repeated.
+    """
+    spark, cells = index.entries.sparkSession, index.cells
+    if files.list_names(spark, f"{folder}/cells"):
+        raise FileExistsError(f"{folder} already holds an index")
+    rows = [(*cell, cells.probes, index.seed) for cell in enumerate(cells.centroids.tolist())]
+    write_folder(index.entries, f"{folder}/entries")
+    write_folder(from_records(spark, rows, _CELLS).coalesce(1), f"{folder}/cells")
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """Open an index that :func:`save_index` wrote; only its centroids are fetched."""
+    saved = spark.read.parquet(f"{folder}/cells").toArrow().sort_by("cell")
+    cells = Cells(matrix_of(saved["centroid"].combine_chunks()), saved["probes"][0].as_py())
+    return VectorIndex(spark.read.parquet(f"{folder}/entries"), cells, saved["seed"][0].as_py())
 
 
 def _probed_cells(vectors: pa.ListArray, cells: Cells) -> Columns:
@@ -120,6 +169,20 @@ def _search_tile(
     return {"visitor": numbers, "query_id": query_ids[owners], "vec_id": ids, "score": scores}
 
 
+def _search(
+    index: VectorIndex, queries: DataFrame, k: int, deviations: float, block_values: int
+) -> DataFrame:
+    """Store the ``k`` nearest rows in the cells that each query, a numbered ``visitor``, probes."""
+    search = partial(_search_tile, cells=index.cells, seed=index.seed, k=k, deviations=deviations)
+    probe = partial(_probed_cells, cells=index.cells)
+    probed = per_row(probe, "cells array<long>", F.col("vector"), piece_bytes=VALUES_AT_ONCE)
+    asked = frames.store(frames.with_fields(queries, probed))
+    visitors = asked.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+    found = meet_in_tiles(index.entries, visitors, search, _FOUND, block_values)
+    rank = F.row_number().over(Window.partitionBy("visitor").orderBy("score", "vec_id"))
+    return frames.store(found.withColumn("rank", rank).where(f"rank <= {k}"))
+
+
 def nearest_neighbours(
     index: VectorIndex,
     queries: DataFrame,
@@ -140,15 +203,30 @@ def nearest_neighbours(
     """
     if k < 1:
         raise ValueError("k must be positive")
-    search = partial(_search_tile, cells=index.cells, seed=index.seed, k=k, deviations=deviations)
-    probe = partial(_probed_cells, cells=index.cells)
-    probed = per_row(probe, "cells array<long>", F.col("vector"), piece_bytes=VALUES_AT_ONCE)
-    nearest_first = Window.partitionBy("visitor").orderBy("score", "vec_id")
+    search = partial(_search, k=k, deviations=deviations, block_values=block_values)
     with ScratchScope(queries.sparkSession) as scratch:
         distinct = _usable(queries).distinct()
-        numbered = distinct.withColumn("visitor", F.monotonically_increasing_id())
-        asked = frames.store(frames.with_fields(numbered, probed))
-        visitors = asked.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
-        found = meet_in_tiles(index.entries, visitors, search, _FOUND, block_values)
-        ranked = found.withColumn("rank", F.row_number().over(nearest_first)).where(f"rank <= {k}")
-        return scratch.keep(frames.store(ranked.select("query_id", "rank", "vec_id", "score")))
+        waiting = frames.store(distinct.withColumn("visitor", F.monotonically_increasing_id()))
+        found = search(index, waiting)
+        while index.cells.probes < len(index.cells.centroids):
+            waiting = frames.store(waiting.join(found.where(f"rank = {k}"), "visitor", "anti"))
+            if waiting.isEmpty():
+                break
+            index = index.probing(WIDENING * index.cells.probes)
+            complete = found.join(waiting, "visitor", "anti")
+            found = frames.store(complete.unionByName(search(index, waiting)))
+        return scratch.keep(found).select("query_id", "rank", "vec_id", "score")
+
+
+def measure_recall(
+    index: VectorIndex, queries: DataFrame, *, k: int = 10, deviations: float = 2.5
+) -> float:
+    """Return the share of the queries' ``k`` true neighbours that the index finds; 1 without any.
+
+    The truth takes the exact distance from each query to every row, so a few thousand will do.
+    """
+    every_cell = index.probing(len(index.cells.centroids))
+    with ScratchScope(queries.sparkSession):
+        found = nearest_neighbours(index, queries, k=k, deviations=deviations).drop("rank")
+        exact = nearest_neighbours(every_cell, queries, k=k, deviations=_RERANK_ALL).drop("rank")
+        return 1 - exact.exceptAll(found).count() / max(exact.count(), 1)

@@ -1,6 +1,7 @@
 """Nearest neighbours and hard negatives against a comparison of all pairs."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -138,6 +139,54 @@ def test_a_third_of_the_rows_as_copies_tie_by_id(spark):
     assert rows_of(found) == [(6, 1, 0, 0.0), (6, 2, 3, 0.0), (6, 3, 9, 0.0), (6, 4, 12, 0.0)]
 
 
+@pytest.fixture(scope="module")
+def in_small_cells(spark):
+    """Scattered rows, their table, and an index whose queries probe one of twenty cells."""
+    rows = rows_from(gaussian(400, 8))
+    table = from_records(spark, rows, SCHEMA)
+    return rows, table, neighbours.build_index(table, cell_rows=20).probing(1)
+
+
+def test_queries_go_on_to_further_cells_until_their_lists_are_full(in_small_cells):
+    _, table, index = in_small_cells
+    sizes = [size for _, size in rows_of(index.entries.groupBy("cell").count())]
+    assert min(sizes) <= 20 < max(sizes)
+    found = rows_of(neighbours.nearest_neighbours(index, table, k=20))
+    assert [row[:2] for row in found] == [(n, rank) for n in range(400) for rank in range(1, 21)]
+    assert len({(query, other) for query, _, other, _ in found}) == len(found)
+
+
+def test_measured_recall_is_that_against_all_pairs(in_small_cells):
+    rows, table, index = in_small_cells
+    found, exact = (
+        {(row[0], row[2]) for row in rows_of(result)}
+        for result in (
+            neighbours.nearest_neighbours(index, table, k=3),
+            all_pairs_nearest(rows, rows, 3),
+        )
+    )
+    recall = neighbours.measure_recall(index, table, k=3)
+    assert recall == pytest.approx(len(found & exact) / len(exact)) and recall < 0.9
+
+
+def test_a_saved_index_takes_new_rows_as_it_took_the_first(spark, in_small_cells, tmp_path):
+    _, table, index = in_small_cells
+    neighbours.save_index(replace(index, entries=index.entries.where("vec_id < 99")), str(tmp_path))
+    loaded = neighbours.load_index(spark, str(tmp_path))
+    grown = neighbours.extend_index(loaded, table.where("vec_id >= 99"))
+    assert_same_rows(grown.entries, index.entries)
+    assert grown.cells.probes == 1 and (grown.cells.centroids == index.cells.centroids).all()
+    with pytest.raises(FileExistsError):
+        neighbours.save_index(grown, str(tmp_path))
+
+
+def test_an_empty_index_can_be_saved_and_grown(spark, in_small_cells, tmp_path):
+    _, table, _ = in_small_cells
+    neighbours.save_index(neighbours.build_index(table.limit(0)), str(tmp_path))
+    grown = neighbours.extend_index(neighbours.load_index(spark, str(tmp_path)), table)
+    assert grown.entries.count() == 400
+
+
 def test_nearest_embeddings_of_the_sample_table(spark, data_root):
     tables = str(data_root / "sf0.1")
     found, exact = (
