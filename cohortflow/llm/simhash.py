@@ -13,7 +13,6 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +20,7 @@ from cohortflow.llm import frames, text
 from cohortflow.llm.batches import Columns, group_slices, map_groups, offsets_of, per_row, ranges
 from cohortflow.llm.components import LINKS, as_stars, with_component_minimum
 from cohortflow.llm.vantage_tree import ALL_BITS, Metric, VantageTree, distance
+from cohortflow.llm.xxh64 import hash_stretches
 from cohortflow.operators.joins import salted_join
 from cohortflow.workspace import ScratchScope
 
@@ -33,6 +33,17 @@ SAMPLES_PER_SHARD = 24
 LEAF_SIZE = 64
 
 
+def _majority_bits(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Set the bits that over half of each run of hashes have. A sum counts two, one per half."""
+    filled, votes = sizes > 0, np.zeros((len(sizes), 2, 32), np.int64)
+    starts = offsets_of(sizes)[:-1][filled]
+    for bit in range(32):
+        both = np.add.reduceat(hashes >> bit & (1 << 32 | 1), starts)
+        votes[filled, 1, bit], votes[filled, 0, bit] = np.divmod(both, 1 << 32)
+    won = 2 * votes.reshape(-1, 64) > sizes[:, None]
+    return np.packbits(won, axis=1, bitorder="little").view("<i8").ravel()
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words = text.Words.of(text.join_words(pc.ascii_lower(texts)))
     n_words = np.diff(words.offsets)
@@ -40,14 +51,8 @@ def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     n_shingles = np.where(n_words > 0, n_words - widths + 1, 0)
     firsts = ranges(words.offsets[:-1], n_shingles)
     lasts = firsts + np.repeat(widths, n_shingles) - 1
-    data, digest = words.data.tobytes(), xxhash.xxh64_intdigest
-    bounds = zip(words.starts[firsts].tolist(), words.stops[lasts].tolist())
-    hashes = np.array([digest(data[start:stop], HASH_SEED) for start, stop in bounds], np.uint64)
-    bits = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8).T.copy(), axis=0)
-    votes = np.zeros((64, len(texts)), np.int32)
-    filled = n_shingles > 0
-    votes[:, filled] = np.add.reduceat(bits, offsets_of(n_shingles)[:-1][filled], 1, np.int32)
-    return np.packbits(2 * votes > n_shingles, axis=0).T.copy().view(np.int64).ravel()
+    hashes = hash_stretches(words.data, words.starts[firsts], words.stops[lasts], HASH_SEED)
+    return _majority_bits(hashes, n_shingles)
 
 
 def simhash(column: Column, shingle_words: int = 3) -> Column:

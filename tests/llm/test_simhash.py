@@ -11,6 +11,7 @@ import xxhash
 from cohortflow.llm import queries, simhash
 from cohortflow.llm.components import connected_components
 from cohortflow.llm.vantage_tree import ALL_BITS, Metric, VantageTree
+from cohortflow.llm.xxh64 import hash_stretches
 from cohortflow.sources.tables import from_arrays, from_records
 from tests.llm.support import (
     ODD_ROWS,
@@ -39,6 +40,16 @@ def expected_groups(rows):
     return Counter(zip(ids, (f"{bits:016x}" for bits in prints), smallest_reachable(ids, close)))
 
 
+@pytest.mark.parametrize("seed", [0, 42, 2**64 - 1])
+@pytest.mark.parametrize("size", [0, 150])
+def test_stretches_of_every_length_hash_as_in_the_xxhash_library(size, seed):
+    data = np.random.default_rng(0).bytes(size)
+    starts, stops = np.triu_indices(size + 1)
+    hashed = hash_stretches(np.frombuffer(data, np.uint8), starts, stops, seed)
+    expected = [xxhash.xxh64_intdigest(data[at:stop], seed) for at, stop in zip(starts, stops)]
+    assert hashed.tolist() == expected
+
+
 def clustered_fingerprints():
     """Scattered values, values a few bits from those, and a crowd that shares one half."""
     random = np.random.default_rng(0)
