@@ -5,9 +5,24 @@ import tracemalloc
 import numpy as np
 import pyarrow as pa
 
+from cohortflow.learning import shards
 from cohortflow.neural.layers import Pass
 from cohortflow.neural.networks import signal_network
+from cohortflow.neural.training import train_network
 from cohortflow.schemas import SIGNAL_LENGTH
+from tests.support import rows_of, settings
+
+
+def train_on_waves(spark, network, folder, *, shard_count, **options):
+    """Train for an epoch on 400 made-up recordings, with a shard size that gives so many shards."""
+    waves = spark.range(400).selectExpr(
+        "id",
+        "'train' AS data_split",
+        "int(id % 5) AS label",
+        f"transform(sequence(1, {SIGNAL_LENGTH}), t -> float(60 * sin(id % 5 * t))) AS readings",
+    )
+    with settings(spark, {shards.SHARD_VALUES_SETTING: 400 * SIGNAL_LENGTH // shard_count}):
+        return train_network(network, waves, ["id"], str(folder), epochs=1, seed=1, **options)
 
 
 def test_a_recurrent_pass_keeps_fewer_arrays_than_time_steps():
@@ -21,3 +36,15 @@ def test_a_recurrent_pass_keeps_fewer_arrays_than_time_steps():
         tracemalloc.stop()
     assert len(backwards) == len(network.layers)
     assert 0 < sum(trace.domain == np.lib.tracemalloc_domain for trace in traces) < SIGNAL_LENGTH
+
+
+def test_more_data_needs_no_more_jobs_and_every_example_is_learned_from(spark, tmp_path):
+    trained = train_on_waves(spark, signal_network("lstm"), tmp_path, shard_count=100)
+    assert trained.averagings_per_epoch == 3
+    assert [row[:3] for row in rows_of(trained.history)] == [(0, "train", 400)]
+
+
+def test_shards_grow_only_on_request_and_to_a_bounded_size(spark):
+    sizes = [0, 10**6, 10**7, 10**8, 10**9]
+    assert [shards.shard_count(spark, values, 36) for values in sizes] == [1, 7, 36, 36, 200]
+    assert [shards.shard_count(spark, values) for values in sizes] == [1, 7, 67, 667, 6667]
