@@ -4,6 +4,7 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from cohortflow.learning import shards
 from cohortflow.neural.layers import Pass
@@ -13,6 +14,27 @@ from cohortflow.schemas import SIGNAL_LENGTH
 from tests.support import rows_of, settings
 
 
+@pytest.fixture
+def fetched(spark, monkeypatch):
+    """The bytes of each set of shard results that leaves the cluster."""
+    sizes, frame = [], type(spark.range(0))
+    to_arrow = frame.toArrow
+
+    def record(rows):
+        table = to_arrow(rows)
+        if "shard" in table.column_names:
+            sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(frame, "toArrow", record)
+    return sizes
+
+
+def one_state(network):
+    """Return the bytes of the weights and both moments in single precision, with a header."""
+    return 3 * 4 * network.size + 1024
+
+
 def train_on_waves(spark, network, folder, *, shard_count, **options):
     """Train for an epoch on 400 made-up recordings, with a shard size that gives so many shards."""
     waves = spark.range(400).selectExpr(
@@ -48,3 +70,17 @@ def test_shards_grow_only_on_request_and_to_a_bounded_size(spark):
     sizes = [0, 10**6, 10**7, 10**8, 10**9]
     assert [shards.shard_count(spark, values, 36) for values in sizes] == [1, 7, 36, 36, 200]
     assert [shards.shard_count(spark, values) for values in sizes] == [1, 7, 67, 667, 6667]
+
+
+@pytest.mark.parametrize(("name", "shard_count"), [("cnn", 4)])
+def test_a_pass_fetches_one_average_and_learns_the_same(
+    spark, fetched, monkeypatch, tmp_path, name, shard_count
+):
+    network, options = signal_network(name), {"shard_count": shard_count, "averagings": 1}
+    on_executors = train_on_waves(spark, network, tmp_path / "remote", **options)
+    assert max(fetched) < one_state(network)
+    monkeypatch.setattr(shards, "FETCHED_VALUES", 10**9)
+    after_fetching = train_on_waves(spark, network, tmp_path / "local", **options)
+    assert max(fetched) > 3 * one_state(network)
+    assert (on_executors.last.parameters == after_fetching.last.parameters).all()
+    assert rows_of(on_executors.history) == rows_of(after_fetching.history)
