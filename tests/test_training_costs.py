@@ -7,8 +7,9 @@ import pyarrow as pa
 import pytest
 
 from cohortflow.learning import shards
+from cohortflow.neural import histories
 from cohortflow.neural.layers import Pass
-from cohortflow.neural.networks import signal_network
+from cohortflow.neural.networks import signal_network, visit_network
 from cohortflow.neural.training import train_network
 from cohortflow.schemas import SIGNAL_LENGTH
 from tests.support import rows_of, settings
@@ -84,3 +85,24 @@ def test_a_pass_fetches_one_average_and_learns_the_same(
     assert max(fetched) > 3 * one_state(network)
     assert (on_executors.last.parameters == after_fetching.last.parameters).all()
     assert rows_of(on_executors.history) == rows_of(after_fetching.history)
+
+
+@pytest.fixture
+def visits_in_shards(spark):
+    """The pieces and outcomes of forty made-up subjects, who fill several shards."""
+    stays = spark.range(40).selectExpr(
+        *(f"id AS {name}" for name in ("subject_id", "hadm_id", "row_id")),
+        "'train' AS data_split",
+        "CAST(NULL AS timestamp_ntz) AS admittime",
+        "array(id) AS hot_idxs",
+        "int(id % 2) AS mortality",
+    )
+    with settings(spark, {shards.SHARD_VALUES_SETTING: 200}):
+        yield histories.cut_histories(stays), stays
+
+
+def test_each_tuned_setting_fetches_one_average_a_pass(visits_in_shards, fetched, tmp_path):
+    network = visit_network(900)
+    tuned = {f"{tmp_path}/{size}": network.tuned(size, None) for size in (4, 8)}
+    histories.tune_on_histories(tuned, *visits_in_shards, epochs=1, seed=1)
+    assert len(fetched) == 4 and max(fetched) < one_state(network)
