@@ -106,3 +106,10 @@ def test_each_tuned_setting_fetches_one_average_a_pass(visits_in_shards, fetched
     tuned = {f"{tmp_path}/{size}": network.tuned(size, None) for size in (4, 8)}
     histories.tune_on_histories(tuned, *visits_in_shards, epochs=1, seed=1)
     assert len(fetched) == 4 and max(fetched) < one_state(network)
+
+
+def test_a_visit_network_fetches_one_average_a_pass(visits_in_shards, fetched, tmp_path):
+    network, folder = visit_network(900), str(tmp_path)
+    trained = histories.train_on_histories(network, *visits_in_shards, folder, epochs=1, seed=1)
+    assert len(fetched) == 2 and max(fetched) < one_state(network)
+    assert [row[:3] for row in rows_of(trained.history)] == [(0, "train", 40)]
