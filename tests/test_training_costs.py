@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from cohortflow.jobs import networks as jobs
 from cohortflow.learning import shards
 from cohortflow.neural import histories
 from cohortflow.neural.layers import Pass
 from cohortflow.neural.networks import signal_network, visit_network
 from cohortflow.neural.training import train_network
 from cohortflow.schemas import SIGNAL_LENGTH
-from tests.support import rows_of, settings
+from tests.support import rows_of, settings, write_visit_folder
 
 
 @pytest.fixture
@@ -113,3 +114,18 @@ def test_a_visit_network_fetches_one_average_a_pass(visits_in_shards, fetched, t
     trained = histories.train_on_histories(network, *visits_in_shards, folder, epochs=1, seed=1)
     assert len(fetched) == 2 and max(fetched) < one_state(network)
     assert [row[:3] for row in rows_of(trained.history)] == [(0, "train", 40)]
+
+
+@pytest.fixture
+def visit_folder(spark, monkeypatch, tmp_path):
+    """A folder with two codes that fills several shards, and whose tiny network counts as large."""
+    monkeypatch.setattr(shards, "FETCHED_VALUES", 0)
+    with settings(spark, {shards.SHARD_VALUES_SETTING: 200}):
+        yield write_visit_folder(tmp_path / "in", ["0101", "V20"])
+
+
+def test_a_network_averaged_on_the_executors_can_be_served(spark, visit_folder, fetched, tmp_path):
+    jobs.visit_gru_train(spark, visit_folder, f"{tmp_path}/model", epochs=1)
+    scored = jobs.apply_visit_network(spark, f"{tmp_path}/model", visit_folder, f"{tmp_path}/out")
+    assert scored.where("probability BETWEEN 0 AND 1").count() == 24
+    assert len(fetched) == 2 and max(fetched) < one_state(visit_network(2))
