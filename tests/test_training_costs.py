@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cohortflow.jobs import networks as jobs
+from cohortflow.jobs.sequences import sequence_dataset
 from cohortflow.learning import shards
 from cohortflow.neural import histories
 from cohortflow.neural.layers import Pass
@@ -129,3 +130,9 @@ def test_a_network_averaged_on_the_executors_can_be_served(spark, visit_folder,
     scored = jobs.apply_visit_network(spark, f"{tmp_path}/model", visit_folder, f"{tmp_path}/out")
     assert scored.where("probability BETWEEN 0 AND 1").count() == 24
     assert len(fetched) == 2 and max(fetched) < one_state(visit_network(2))
+
+
+def test_stored_sequences_fetch_one_average_a_pass(spark, visit_folder, fetched, tmp_path):
+    sequence_dataset(spark, visit_folder, f"{tmp_path}/dataset")
+    jobs.train_from_sequences(spark, f"{tmp_path}/dataset", f"{tmp_path}/model", epochs=1)
+    assert len(fetched) == 2 and max(fetched) < one_state(visit_network(2))
