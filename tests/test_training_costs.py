@@ -75,7 +75,7 @@ def test_shards_grow_only_on_request_and_to_a_bounded_size(spark):
     assert [shards.shard_count(spark, values) for values in sizes] == [1, 7, 67, 667, 6667]
 
 
-@pytest.mark.parametrize(("name", "shard_count"), [("cnn", 4), ("mlp", 8)])
+@pytest.mark.parametrize(("name", "shard_count"), [("cnn", 4), ("mlp", 8), ("baseline", 32)])
 def test_a_pass_fetches_one_average_and_learns_the_same(
     spark, fetched, monkeypatch, tmp_path, name, shard_count
 ):
