@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.functions.fingerprints import content_fingerprint
 from cohortflow.learning import linear, sgd
 from cohortflow.learning.classifiers import fit_classifier
-from cohortflow.learning.ordered_sgd import LEGS_IN_FLIGHT, ordered_ensemble
+from cohortflow.learning.ordered_sgd import ordered_ensemble
 from cohortflow.operators import features
 from cohortflow.operators.metrics import classification_metrics
 from cohortflow.operators.roc import roc_curve
@@ -83,7 +83,7 @@ def _build_samples(spark: SparkSession, input_folder: str, output: str, seed: in
     )
 
 
-def _train_members(spark: SparkSession, output: str, seed: int, legs_in_flight: int) -> None:
+def _train_members(spark: SparkSession, output: str, seed: int, legs_in_flight: int | None) -> None:
     width = spark.read.parquet(f"{output}/feature_maxima").count()
     training = spark.read.parquet(f"{output}/samples").where("data_split = 'train'")
     bagged = bag_samples(training, seed=seed)
@@ -108,13 +108,14 @@ def events_to_ensemble(
     output: str,
     *,
     seed: int = SEED,
-    legs_in_flight: int = LEGS_IN_FLIGHT,
+    legs_in_flight: int | None = None,
 ) -> DataFrame:
     """Build count features, train a bagged ensemble on a random 80%, and score every patient.
 
     ``output`` receives ``vocabulary``, ``training``, ``testing``, ``bags``, ``model``, ``scores``,
     ``roc_curve`` and ``roc_auc``. A rerun with the same output skips the stages that finished,
-    and is refused if the events or deaths have changed.
+    and is refused if the events or deaths have changed. By default ``legs_in_flight``, which
+    changes only the speed, suits the cluster's cores.
     """
     markers = f"{output}/_stages"
     tables = open_event_log(spark, input_folder)

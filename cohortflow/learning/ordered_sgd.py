@@ -24,7 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.functions.fingerprints import content_fingerprint
@@ -32,7 +32,7 @@ from cohortflow.learning.arrays import SparseRows, check_model_size
 from cohortflow.learning.linear import models_from_matrix
 from cohortflow.learning.progress import Progress
 from cohortflow.learning.sgd import UpdateRule
-from cohortflow.learning.shards import SAMPLE_SIZE_SQL, settle_worker, shard_values
+from cohortflow.learning.shards import SAMPLE_SIZE_SQL, settle_worker, shard_count
 from cohortflow.operators.sampling import explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
 from cohortflow.sources.models import LinearModels
@@ -40,6 +40,8 @@ from cohortflow.sources.tables import from_arrays
 from cohortflow.workspace import ScratchScope, cached, materialize, scratch_folder
 
 LEGS_IN_FLIGHT = 32
+# Legs grow only once there are so many, so that a stop loses a small share of the work.
+ENOUGH_LEGS = 8
 SETTLED = 1e-11
 # Errors pile up along a wave, so a response is exact in so many directions for each leg of it. That
 # is limited both in directions and in numbers.
@@ -250,6 +252,16 @@ def _open_progress(samples: DataFrame, folder: str | None, settings: dict) -> Pr
     return Progress(spark, f"{folder or scratch_folder(spark)}/{name}", settings)
 
 
+def suitable_legs_in_flight(spark: SparkSession, members: int) -> int:
+    """Return a whole wave if the cluster can run all its tasks at once, or else a single leg.
+
+    The sweeps and responses of a wave cost some tens of plain passes. Only spare cores make up for
+    that, whereas a single leg starts from exact weights and runs once.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return LEGS_IN_FLIGHT if cores >= members * LEGS_IN_FLIGHT else 1
+
+
 def ordered_ensemble(
     bagged: DataFrame,
     members: int,
@@ -257,16 +269,19 @@ def ordered_ensemble(
     width: int = FEATURE_WIDTH,
     *,
     leg_values: int | None = None,
-    legs_in_flight: int = LEGS_IN_FLIGHT,
+    legs_in_flight: int | None = LEGS_IN_FLIGHT,
     progress_folder: str | None = None,
 ) -> LinearModels:
     """Train each member from zero on its bag.
 
-    A leg has about ``leg_values`` feature values before bagging, by default as many as a shard. A
-    sweep has ``members * legs_in_flight`` tasks, so that product should be near the number of
-    cores. Whenever legs settle, their weights are saved in ``progress_folder``, and a later call
-    with the same samples, bags and rule goes on from there, even with other sizes.
+    A leg has about ``leg_values`` feature values before bagging, by default as many as a shard that
+    grows with the data. A sweep has ``members * legs_in_flight`` tasks, so that product should be
+    near the number of cores; ``None`` stands for :func:`suitable_legs_in_flight`. Whenever legs
+    settle, their weights are saved in ``progress_folder``, and a later call with the same samples,
+    bags and rule goes on from there, even with other sizes.
     """
+    if legs_in_flight is None:
+        legs_in_flight = suitable_legs_in_flight(bagged.sparkSession, members)
     if legs_in_flight < 1:
         raise ValueError("at least one leg must be in flight")
     check_model_size(members * width)
@@ -283,6 +298,7 @@ def ordered_ensemble(
             samples = samples.where(still_due & (F.size("model_ids") > 0))
             weights, values = saved["weights"], samples.agg(size).first()[0]
         if values and width:
-            legs = math.ceil(values / (leg_values or shard_values(spark)))
+            by_default = shard_count(spark, values, max(legs_in_flight, ENOUGH_LEGS))
+            legs = math.ceil(values / leg_values) if leg_values else by_default
             weights = _run_legs(samples, legs, legs_in_flight, rule, weights, progress)
     return models_from_matrix(spark, weights)

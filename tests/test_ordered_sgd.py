@@ -9,16 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortflow import schemas
+from cohortflow.jobs.risk import events_to_ensemble
 from cohortflow.learning import arrays, ordered_sgd
 from cohortflow.learning.arrays import SparseRows
 from cohortflow.learning.sgd import UpdateRule
-from cohortflow.learning.shards import SHARD_VALUES
+from cohortflow.learning.shards import SHARD_VALUES, SHARD_VALUES_SETTING
 from cohortflow.operators.sampling import bag_samples
 from cohortflow.sources.tables import from_records
 from cohortflow.workspace import materialize
 from tests import brute_force
 from tests.brute_force import SAMPLE_SCHEMA, replay
-from tests.support import Stopped, rows_of, stop_before_publishing
+from tests.support import Stopped, rows_of, settings, stop_before_publishing
 
 WIDTH = 12
 SAMPLES = brute_force.made_up_samples(300, WIDTH)
@@ -137,3 +138,19 @@ def test_a_sweep_ships_only_starts_so_more_legs_need_no_larger_model(bagged, mon
 
 def test_members_without_samples_stay_zero(bagged):
     assert not weights_of(ordered_sgd.ordered_ensemble(bagged.limit(0), 2, RULE, WIDTH)).any()
+
+
+@pytest.fixture
+def forty_cores(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 40)
+
+
+def test_a_wave_needs_a_core_for_each_of_its_tasks(spark, forty_cores):
+    assert [ordered_sgd.suitable_legs_in_flight(spark, members) for members in (1, 5)] == [32, 1]
+
+
+def test_without_spare_cores_each_leg_runs_once(spark, data_root, forty_cores, sweeps, tmp_path):
+    with settings(spark, {SHARD_VALUES_SETTING: 1500}):
+        events_to_ensemble(spark, str(data_root / "sf0.001"), str(tmp_path))
+    assert sweeps.call_count > 1
+    assert {call.args[-1] for call in sweeps.call_args_list} == {range(1)}
