@@ -1,7 +1,8 @@
 """From event and death files to labelled SVMLight samples, keeping each stage for inspection.
 
 Samples always ascend by patient. The stage folders do so only with ``sort_stages``, because that
-costs further shuffles of the whole event log.
+costs further shuffles of the whole event log. As plain text they are many times as large as the log
+is in Parquet, so they are gzipped from a million events on, unless ``gzip_stages`` says otherwise.
 """
 
 from functools import partial
@@ -16,7 +17,12 @@ from cohortflow.operators.quality import check_feature_map
 from cohortflow.operators.sampling import SEED, TEST_SHARE, train_test_split
 from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 from cohortflow.sources import exports
-from cohortflow.sources.delimited import read_events, read_mortality, write_delimited
+from cohortflow.sources.delimited import (
+    read_events,
+    read_mortality,
+    worth_gzipping,
+    write_delimited,
+)
 from cohortflow.sources.extracts import open_event_log, open_feature_map
 from cohortflow.sources.svmlight import (
     SampleFolder,
@@ -39,6 +45,7 @@ def count_samples(
     test_share: float = TEST_SHARE,
     seed: int = SEED,
     sort_stages: bool = False,
+    gzip_stages: bool | None = None,
 ) -> DataFrame:
     """Build count-profile samples from headerless CSV and split them for training and testing.
 
@@ -49,6 +56,7 @@ def count_samples(
     notices = read_mortality(spark, deaths)
     with ScratchScope(spark) as scratch:
         event_log = materialize(project_events(read_events(spark, events)))
+        gzip = worth_gzipping(event_log) if gzip_stages is None else gzip_stages
         labelled = scratch.keep(timeline.label_events(event_log, notices, gap_days, reused=True))
     observed = usable_events(timeline.observation_window(labelled, window_days))
     counts = materialize(features.count_events(observed))
@@ -68,7 +76,7 @@ def count_samples(
     def write_stage(name: str) -> None:
         order = stages[name].columns[:2] if sort_stages else ()
         by = [column for column in stages[name].columns if column == "cohort"]
-        write_delimited(stages[name], f"{output}/{name}", order_by=order, by=by)
+        write_delimited(stages[name], f"{output}/{name}", order_by=order, by=by, gzip=gzip)
 
     sample_folders = [SampleFolder(f"{output}/samples"), *exports.split_folders(output)]
     run_together(
