@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortflow.learning import linear, sgd
-from cohortflow.learning.ordered_sgd import LEGS_IN_FLIGHT, ordered_ensemble
+from cohortflow.learning.ordered_sgd import ordered_ensemble
 from cohortflow.operators.roc import roc_curve
 from cohortflow.operators.sampling import BAG_RATIO, MEMBERS, SEED, bag_samples, explode_bags
 from cohortflow.schemas import FEATURE_WIDTH
@@ -68,7 +68,7 @@ def sgd_ensemble(
     step_size: float = 0.01,
     penalty: float = 0.0,
     penalty_form: str = "l2",
-    legs_in_flight: int = LEGS_IN_FLIGHT,
+    legs_in_flight: int | None = None,
     leg_values: int | None = None,
     seed: int = SEED,
     with_ids: bool = False,
@@ -78,8 +78,8 @@ def sgd_ensemble(
 
     A member equals a replay of its bag by ascending patient. Patients are taken in ranges of
     ``leg_values`` feature values, ``legs_in_flight`` of them at a time, which changes only the
-    speed. After a stop, a rerun on the same samples goes on from the last patient that was
-    settled. Returns ``model_id, idx, weight, bag_size``.
+    speed; the defaults suit the data and the cluster. After a stop, a rerun on the same samples
+    goes on from the last patient that was settled. Returns ``model_id, idx, weight, bag_size``.
     """
     rule = sgd.UpdateRule(step_size, penalty, penalty_form)
     bagged = bag_samples(load_samples(spark, samples, with_ids, num_features), members, ratio, seed)

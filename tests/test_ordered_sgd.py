@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortflow import schemas
 from cohortflow.jobs.risk import events_to_ensemble
+from cohortflow.jobs.sgd import sgd_ensemble
 from cohortflow.learning import arrays, ordered_sgd
 from cohortflow.learning.arrays import SparseRows
 from cohortflow.learning.sgd import UpdateRule
@@ -19,7 +20,7 @@ from cohortflow.sources.tables import from_records
 from cohortflow.workspace import materialize
 from tests import brute_force
 from tests.brute_force import SAMPLE_SCHEMA, replay
-from tests.support import Stopped, rows_of, settings, stop_before_publishing
+from tests.support import Stopped, rows_of, settings, stop_before_publishing, write_lines
 
 WIDTH = 12
 SAMPLES = brute_force.made_up_samples(300, WIDTH)
@@ -154,3 +155,18 @@ def test_without_spare_cores_each_leg_runs_once(spark, data_root, forty_cores, s
         events_to_ensemble(spark, str(data_root / "sf0.001"), str(tmp_path))
     assert sweeps.call_count > 1
     assert {call.args[-1] for call in sweeps.call_args_list} == {range(1)}
+
+
+def test_legs_grow_with_the_samples_and_give_the_replay(
+    spark, bagged, forty_cores, sweeps, tmp_path
+):
+    lines = (
+        " ".join([f"{patient} {label}", *map("{}:{}".format, idxs, vals)])
+        for patient, label, idxs, vals in SAMPLES
+    )
+    path, options = write_lines(tmp_path / "in", lines), {"with_ids": True, "num_features": WIDTH}
+    with settings(spark, {SHARD_VALUES_SETTING: 10}):
+        trained = sgd_ensemble(spark, path, f"{tmp_path}/out", members=2, **options)
+    assert [call.args[-1] for call in sweeps.call_args_list] == [range(1)] * 8
+    weights = np.reshape([row[2] for row in rows_of(trained)], (2, WIDTH))
+    np.testing.assert_allclose(weights, replays_of(bagged, 2, WIDTH), rtol=0, atol=1e-11)
