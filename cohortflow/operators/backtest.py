@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cohortflow.operators import features
 from cohortflow.operators.cohorts import death_registry
 from cohortflow.operators.events import usable_events
+from cohortflow.operators.sums import bounded_sums
 from cohortflow.operators.timeline import GAP_DAYS, WINDOW_DAYS
 
 
@@ -31,22 +32,24 @@ def values_as_of(
 
     The log is read once for all cutoffs. An event counts for an unbroken span of them, and events
     are added up per span before they are repeated per cutoff or meet the death notices. That also
-    bounds the busiest patient by the numbers of features and cutoffs.
+    bounds the busiest patient by the numbers of features and cutoffs. A large log is shuffled once,
+    by patient, into tasks of bounded size.
     """
     if not cutoffs:
         raise ValueError("a backtest needs at least one cutoff")
     days = [f"DATE '{cutoff.isoformat()}'" for cutoff in sorted(set(cutoffs))]
     too_early = " + ".join(f"int({day} < known)" for day in days)
     not_too_late = " + ".join(f"int(datediff({day}, event_date) <= {window_days})" for day in days)
-    spans = (
-        features.typed_amounts(usable_events(events), feature_map)
-        .where("patient_id IS NOT NULL AND event_date IS NOT NULL AND loaded_at IS NOT NULL")
+    identified = events.where("patient_id IS NOT NULL")
+    amounts = (
+        features.typed_amounts(usable_events(identified), feature_map)
+        .where("event_date IS NOT NULL AND loaded_at IS NOT NULL")
         .withColumn("known", F.expr("greatest(event_date, date(loaded_at))"))
         .withColumns({"start": F.expr(too_early), "stop": F.expr(not_too_late)})
         .where("start < stop")
-        .groupBy("patient_id", "idx", "start", "stop")
-        .agg(F.sum("amount").alias("amount"))
+        .select("patient_id", "idx", "start", "stop", "amount")
     )
+    spans = bounded_sums(amounts, "amount", ["patient_id"], source=identified)
     notices = death_registry(deaths).withColumn("listed", F.lit(True))
     spanned = f"explode(slice(array({', '.join(days)}), start + 1, stop - start))"
     label = f"int((datediff(death_date, cutoff) <= {days_ahead}) IS TRUE) AS label"

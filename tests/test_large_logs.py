@@ -1,10 +1,16 @@
 """Large event logs take less disk and memory, and give the same rows."""
 
+import datetime
+
 import pytest
+from pyspark.sql import functions as F
 
 from cohortflow.jobs import samples
+from cohortflow.operators.backtest import values_as_of
+from cohortflow.operators.sums import TASK_ROWS_SETTING, bounded_sums
 from cohortflow.sources import delimited
-from tests.support import lines_in, rows_of, write_lines
+from cohortflow.sources.tables import load_event_log, load_table
+from tests.support import assert_same_rows, lines_in, rows_of, settings, write_lines
 
 # These patients are made up for the tests.
 EVENTS = ["1,DIAG1,cough,2020-01-01,1.0", "2,DIAG1,cough,2020-01-01,1.0", "2,DIAG1,,2020-02-01,3.0"]
@@ -31,3 +37,28 @@ def test_the_count_stages_of_a_large_log_are_gzipped(spark, three_events_are_man
     assert gzipped_lines(spark, out / "indexed_features") == ["1,0,1", "2,0,2"]
     assert gzipped_lines(spark, out / "scaled_features") == ["1,0,0.5", "2,0,1.0"]
     assert lines_in(out / "samples") == ["1 0:0.500000", "0 0:1.000000"]
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    with settings(spark, {TASK_ROWS_SETTING: 5000}):
+        yield
+
+
+def test_bounded_sums_keep_null_keys_and_add_up_hot_keys_first(spark, small_tasks, capsys):
+    key = "CASE WHEN id % 3 = 0 THEN 7 WHEN id % 3 = 1 THEN NULL ELSE id END AS key"
+    rows = spark.range(60_000).selectExpr(key, "id % 2 AS part", "id AS amount")
+    sums = bounded_sums(rows, "amount", ["key"], source=rows)
+    sums.explain()
+    assert "LeftSemi" in capsys.readouterr().out
+    assert_same_rows(sums, rows.groupBy("key", "part").agg(F.sum("amount").alias("amount")))
+
+
+def test_a_backtest_takes_more_tasks_for_more_events(spark, data_dir, small_tasks):
+    tables = *load_event_log(spark, data_dir), load_table(spark, data_dir, "event_feature_map")
+    cutoffs = [datetime.date(year, 12, 1) for year in (2018, 2020)]
+    spread = values_as_of(*tables, cutoffs)
+    assert spread.rdd.getNumPartitions() >= tables[0].count() // 5000
+    with settings(spark, {TASK_ROWS_SETTING: 10**9}):
+        assert_same_rows(spread, values_as_of(*tables, cutoffs))
