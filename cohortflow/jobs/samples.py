@@ -99,6 +99,7 @@ def typed_samples(
     gap_days: int = GAP_DAYS,
     window_days: int = WINDOW_DAYS,
     sort_stages: bool = False,
+    gzip_stages: bool | None = None,
 ) -> DataFrame:
     """Build typed-profile samples under a supplied feature map.
 
@@ -110,6 +111,7 @@ def typed_samples(
     check_feature_map(feature_map)
     with ScratchScope(spark) as scratch:
         events = materialize(project_events(raw_events))
+        gzip = worth_gzipping(events) if gzip_stages is None else gzip_stages
         index = scratch.keep(materialize(timeline.index_dates(events, deaths, gap_days)))
         attached = scratch.keep(timeline.attach_index_date(events, index, reused=True))
     windowed = timeline.observation_window(attached, window_days)
@@ -125,7 +127,7 @@ def typed_samples(
         [
             partial(write_both_forms, lines, f"{output}/samples", f"{output}/samples_with_ids"),
             *(
-                partial(write, f"{output}/{name}", ordered=sort_stages)
+                partial(write, f"{output}/{name}", ordered=sort_stages, gzip=gzip)
                 for name, write in stages.items()
             ),
         ],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cohortflow.jobs import samples
 from cohortflow.operators.backtest import values_as_of
 from cohortflow.operators.sums import TASK_ROWS_SETTING, bounded_sums
-from cohortflow.sources import delimited
+from cohortflow.sources import delimited, extracts
 from cohortflow.sources.tables import load_event_log, load_table
 from tests.support import assert_same_rows, lines_in, rows_of, settings, write_lines
 
@@ -39,6 +39,19 @@ def test_the_count_stages_of_a_large_log_are_gzipped(spark, three_events_are_man
     assert lines_in(out / "samples") == ["1 0:0.500000", "0 0:1.000000"]
 
 
+def test_the_typed_stages_of_a_large_log_are_gzipped(spark, three_events_are_many, tmp_path):
+    folder, out = tmp_path / "in", tmp_path / "out"
+    header = "patient_id,event_id,event_description,timestamp,value"
+    write_lines(folder / extracts.EVENTS_FILE, [header, *EVENTS])
+    write_lines(folder / extracts.DEATHS_FILE, ["patient_id,timestamp,label", *DEATHS])
+    write_lines(folder / extracts.FEATURE_MAP_FILE, ["idx,event_id", "1,DIAG1"])
+    samples.typed_samples(spark, str(folder), str(out))
+    assert gzipped_lines(spark, out / "index_dates") == ["1,2020-01-31", "2,2020-02-01"]
+    assert len(gzipped_lines(spark, out / "filtered_events")) == 3
+    assert gzipped_lines(spark, out / "features") == ["1,1,0.25", "2,1,1.0"]
+    assert lines_in(out / "samples") == ["1 1:0.250000", "0 1:1.000000"]
+
+
 @pytest.fixture
 def small_tasks(spark, monkeypatch):
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
