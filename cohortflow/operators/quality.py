@@ -8,6 +8,7 @@ from cohortflow.functions.numbers import is_finite
 from cohortflow.operators.cohorts import death_registry
 from cohortflow.operators.joins import lookup_join
 from cohortflow.operators.ordering import number_rows
+from cohortflow.operators.sums import bounded_sums
 from cohortflow.operators.visits import STAY, SUBJECT
 from cohortflow.sources.deliveries import FEEDS, REJECTIONS, line_verdicts
 from cohortflow.workspace import materialize
@@ -19,12 +20,14 @@ def event_quality_report(events: DataFrame, deaths: DataFrame) -> DataFrame:
     Rows that agree in everything else have their descriptions compared by a 64-bit hash, which
     keeps long texts out of the shuffle.
     """
-    digested = events.withColumn("event_description", F.xxhash64("event_description"))
-    distinct_rows = (
-        lookup_join(digested, death_registry(deaths), "patient_id", "left")
-        .groupBy("patient_id", "event_id", "event_description", "event_date", "event_value")
-        .agg(F.expr("count(*) AS copies"), F.expr("count_if(event_date > death_date) AS late"))
+    # Grouping normalises doubles, so rows can be spread by a value's hash but not by the value.
+    hashes = {"event_description": F.xxhash64("event_description"), "_hash": F.hash("event_value")}
+    digested = events.withColumns(hashes)
+    content = ["patient_id", "event_id", "event_description", "event_date", "_hash"]
+    rows = lookup_join(digested, death_registry(deaths), "patient_id", "left").selectExpr(
+        *content, "event_value", "event_date > death_date AS late", "1L AS copies"
     )
+    distinct_rows = bounded_sums(rows, "copies", content, source=digested)
     uncategorised = F.expr("if(event_id IS NULL, 'missing', 'other')")
     return (
         distinct_rows.withColumn("valued", is_finite(F.col("event_value")))
@@ -34,7 +37,7 @@ def event_quality_report(events: DataFrame, deaths: DataFrame) -> DataFrame:
             F.expr("sum(if(patient_id IS NULL, copies, 0)) AS null_patient"),
             F.expr("sum(if(event_date IS NULL, copies, 0)) AS null_date"),
             F.expr("sum(if(valued, 0, copies)) AS missing_value"),
-            F.expr("sum(late) AS after_death"),
+            F.expr("sum(if(late, copies, 0)) AS after_death"),
             F.expr("sum(copies - 1) AS repeated"),
         )
     )

@@ -1,12 +1,14 @@
 """Large event logs take less disk and memory, and give the same rows."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortflow.jobs import samples
 from cohortflow.operators.backtest import values_as_of
+from cohortflow.operators.quality import event_quality_report
 from cohortflow.operators.sums import TASK_ROWS_SETTING, bounded_sums
 from cohortflow.sources import delimited, extracts
 from cohortflow.sources.tables import load_event_log, load_table
@@ -75,3 +77,19 @@ def test_a_backtest_takes_more_tasks_for_more_events(spark, data_dir, small_task
     assert spread.rdd.getNumPartitions() >= tables[0].count() // 5000
     with settings(spark, {TASK_ROWS_SETTING: 10**9}):
         assert_same_rows(spread, values_as_of(*tables, cutoffs))
+
+
+def test_repeated_events_are_counted_in_bounded_tasks(spark, small_tasks, capsys):
+    events = spark.range(60_000).selectExpr(
+        "nullif(id % 1000, 0) AS patient_id",
+        "'LAB1' AS event_id",
+        "string(NULL) AS event_description",
+        "date_add(DATE '2020-01-02', int(id % 2)) AS event_date",
+        "double(array('0.0', '-0.0', 'NaN', NULL)[int(id DIV 1000 % 4)]) AS event_value",
+    )
+    deaths = spark.range(2).selectExpr("1L AS patient_id", "DATE '2020-01-01' AS death_date")
+    report = event_quality_report(events.localCheckpoint(), deaths)
+    report.explain()
+    shuffles = re.findall(r"hashpartitioning\(.*event_date.*, (\d+)\)", capsys.readouterr().out)
+    assert shuffles == ["12"]
+    assert rows_of(report) == [("LAB", 60_000, 60, 0, 30_000, 60, 57_000)]
