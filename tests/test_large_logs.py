@@ -2,6 +2,7 @@
 
 import datetime
 import re
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cohortflow.jobs import samples
 from cohortflow.operators.backtest import values_as_of
 from cohortflow.operators.quality import event_quality_report
 from cohortflow.operators.sums import TASK_ROWS_SETTING, bounded_sums
-from cohortflow.sources import delimited, extracts
+from cohortflow.sources import delimited, extracts, stored
 from cohortflow.sources.tables import load_event_log, load_table
 from tests.support import assert_same_rows, lines_in, rows_of, settings, write_lines
 
@@ -93,3 +94,15 @@ def test_repeated_events_are_counted_in_bounded_tasks(spark, small_tasks, capsys
     shuffles = re.findall(r"hashpartitioning\(.*event_date.*, (\d+)\)", capsys.readouterr().out)
     assert shuffles == ["12"]
     assert rows_of(report) == [("LAB", 60_000, 60, 0, 30_000, 60, 57_000)]
+
+
+def test_compaction_packs_files_without_a_shuffle(spark, tmp_path, capsys):
+    store = stored.BatchLog(spark, str(tmp_path))
+    for batch in range(3):
+        store.commit(batch, events=spark.range(0, 100, 1, 4))
+    before = rows_of(store.read("events"))
+    with patch.object(stored, "write_folder", wraps=stored.write_folder) as write:
+        store.compact()
+    write.call_args.args[0].explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(store.read("events")) == before and len(store.read("events").inputFiles()) == 1
