@@ -57,8 +57,8 @@ def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([typed(columns[field.name], field.type) for field in schema], schema)
 
 
-def _hand_back_memory() -> None:
-    """Return freed memory to the system, or an idle worker keeps its peak in later stages."""
+def hand_back_memory() -> None:
+    """Return freed memory to the system, or an idle process keeps its peak in later stages."""
     pa.default_memory_pool().release_unused()
     pa.system_memory_pool().release_unused()
 
@@ -74,7 +74,7 @@ def per_row(
         for batch in batches:
             for piece in _pieces(pa.RecordBatch.from_struct_array(batch), piece_bytes):
                 yield as_batch(compute(*piece.columns), arrow_fields).to_struct_array()
-        _hand_back_memory()
+        hand_back_memory()
 
     arguments = F.struct(*(column.alias(f"_{at}") for at, column in enumerate(inputs)))
     # The mark keeps the optimizer from evaluating it again for a filter on its result.
@@ -91,7 +91,7 @@ def expand_rows(
         for batch in batches:
             for piece in _pieces(batch, piece_bytes):
                 yield as_batch(compute(*piece.columns), fields)
-        _hand_back_memory()
+        hand_back_memory()
 
     return rows.mapInArrow(evaluate, schema)
 
@@ -130,7 +130,7 @@ def map_groups(
         for groups in _whole_groups(batches, key, rows_at_once):
             for columns in compute(groups):
                 yield as_batch(columns, fields)
-        _hand_back_memory()
+        hand_back_memory()
 
     return rows.repartition(key).sortWithinPartitions(key).mapInArrow(evaluate, schema)
 

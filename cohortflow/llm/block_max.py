@@ -6,8 +6,10 @@ maxima bound what a block can still add for a query. A query scores the blocks w
 bounds first, and then only those that can reach its k-th best score.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 
@@ -19,10 +21,13 @@ FREQUENT_ONE_IN = 16
 # Each term takes eight bytes, and so does each pair of a frequent term and a row.
 MAX_CELLS = 20_000_000
 SCORES_AT_ONCE = 1 << 20
+ENTRIES_AT_ONCE = 1 << 16
 NO_ROW = -1
 # Scores are rounded so that equal vectors tie whatever the order of summation.
 SCORE_DECIMALS = 12
 
+Weigh = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class SparseVectors:
@@ -41,53 +46,125 @@ class SparseVectors:
         entries = ranges(self.offsets[rows], sizes)
         return SparseVectors(offsets_of(sizes), self.terms[entries], self.weights[entries])
 
+    def where(self, chosen: np.ndarray) -> "SparseVectors":
+        """Return the rows that a mask has ``chosen``, without numbering their entries."""
+        sizes = np.diff(self.offsets)
+        entries = np.repeat(chosen, sizes)
+        return SparseVectors(offsets_of(sizes[chosen]), self.terms[entries], self.weights[entries])
+
+    def pieces(self) -> Iterator[tuple[slice, "SparseVectors"]]:
+        """Yield stretches of rows with about ``ENTRIES_AT_ONCE`` entries, and a view of each."""
+        cuts = np.flatnonzero(np.diff(self.offsets[:-1] // ENTRIES_AT_ONCE, prepend=-1))
+        for start, stop in pairwise([*cuts, len(self)]):
+            own = slice(self.offsets[start], self.offsets[stop])
+            offsets = self.offsets[start : stop + 1] - own.start
+            yield slice(start, stop), SparseVectors(offsets, self.terms[own], self.weights[own])
+
+    def rows_by_term(self, n_terms: int) -> np.ndarray:
+        """Count the rows that have each term."""
+        counts = np.zeros(n_terms, np.int64)
+        for _, piece in self.pieces():
+            np.add.at(counts, piece.terms, 1)
+        return counts
+
+
+def _along_main_axis(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    centred = matrix[rows]
+    centred -= centred.mean(axis=0)
+    blocks = np.split(centred, range(BLOCK_ROWS, len(rows), BLOCK_ROWS))
+    places = np.concatenate([np.linalg.norm(block, axis=1) for block in blocks])
+    for _ in range(8):
+        places = centred @ (places @ centred) / (np.linalg.norm(places) or 1)
+    return rows[np.argsort(places)]
+
 
 def _similar_together(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     """Order rows by halving them along their main axis of variation, which keeps bounds tight."""
     if len(rows) <= BLOCK_ROWS:
         return rows
-    centred = matrix[rows] - matrix[rows].mean(axis=0)
-    places = np.linalg.norm(centred, axis=1)
-    for _ in range(8):
-        places = centred @ (places @ centred) / (np.linalg.norm(places) or 1)
-    halves = np.split(rows[np.argsort(places)], [-(-len(rows) // (2 * BLOCK_ROWS)) * BLOCK_ROWS])
+    middle = -(-len(rows) // (2 * BLOCK_ROWS)) * BLOCK_ROWS
+    halves = np.split(_along_main_axis(rows, matrix), [middle])
     return np.concatenate([_similar_together(half, matrix) for half in halves])
 
 
+def _as_given(rows: np.ndarray, terms: np.ndarray, values: np.ndarray) -> np.ndarray:
+    return values
+
+
 class BlockMaxIndex:
-    """Postings by term, and for frequent terms by block, with the largest weight of each block."""
+    """Postings by term, and for frequent terms by block, with the largest weight of each block.
+
+    ``vectors`` may hold small values, such as counts, that ``weigh(rows, terms, values)`` turns
+    into weights. The index travels with the values, and weighs them where it is first searched.
+    """
 
-    def __init__(self, vectors: SparseVectors, n_terms: int):
-        self.n_blocks = len(vectors) // BLOCK_ROWS + 1
-        slots, owners = self.n_blocks * BLOCK_ROWS, owners_of(vectors.offsets)
-        frequent = np.flatnonzero(np.bincount(vectors.terms) * FREQUENT_ONE_IN >= slots)
-        if n_terms + len(frequent) * slots > MAX_CELLS:
+    def __init__(self, vectors: SparseVectors, n_terms: int, weigh: Weigh = _as_given):
+        self.n_blocks, self._weigh = len(vectors) // BLOCK_ROWS + 1, weigh
+        slots, lengths = self.n_blocks * BLOCK_ROWS, vectors.rows_by_term(n_terms)
+        self._frequent = np.flatnonzero(lengths * FREQUENT_ONE_IN >= slots)
+        if n_terms + len(self._frequent) * slots > MAX_CELLS:
             raise ValueError(f"an index of {n_terms} terms and {len(vectors)} rows is too large")
         self.columns = np.full(n_terms, -1, np.int32)
-        self.columns[frequent] = np.arange(len(frequent))
+        self.columns[self._frequent] = np.arange(len(self._frequent))
 
-        dense = self._frequent_part(vectors)
-        placed = _similar_together(np.arange(len(vectors)), dense)
+        placed = self._arrange(vectors)
         self.rows = np.append(placed, np.full(slots - len(placed), NO_ROW))
-        padded = np.vstack([dense, np.zeros((1, len(frequent)))])[self.rows]
-        blocks = padded.reshape(self.n_blocks, BLOCK_ROWS, len(frequent))
-        self.maxima = blocks.max(axis=1)
-        self._packed = [(np.packbits(block > 0), block[block > 0]) for block in blocks]
-
-        rare = np.flatnonzero(self.columns[vectors.terms] < 0)
-        rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
-        self.starts = offsets_of(np.bincount(vectors.terms[rare], minlength=n_terms))
-        self.slots = np.argsort(placed).astype(np.min_scalar_type(slots))[owners[rare]]
-        self.weights = vectors.weights[rare]
+        self._packed = []
+        for start in range(0, slots, BLOCK_ROWS):
+            block = self._frequent_part(vectors.take(placed[start : start + BLOCK_ROWS]))
+            values = block[block > 0].astype(vectors.weights.dtype)
+            self._packed.append((np.packbits(block > 0), values))
+        self.maxima = np.stack([self._block(n).max(axis=0) for n in range(self.n_blocks)])
+
+        lengths[self._frequent] = 0
+        self.starts = offsets_of(lengths)
+        self._post_rare_terms(vectors, np.argsort(placed).astype(np.min_scalar_type(slots)))
+
+    def _arrange(self, vectors: SparseVectors) -> np.ndarray:
+        dense = np.empty((len(vectors), len(self._frequent)))
+        for rows, piece in vectors.pieces():
+            weights = self._weigh(rows.start + owners_of(piece.offsets), piece.terms, piece.weights)
+            dense[rows] = self._frequent_part(replace(piece, weights=weights))
+        return _similar_together(np.arange(len(vectors)), dense)
+
+    def _post_rare_terms(self, vectors: SparseVectors, slots: np.ndarray) -> None:
+        """Fill the lists piece by piece; sorting them at once takes several times their memory."""
+        self.slots = np.empty(self.starts[-1], slots.dtype)
+        self._values = np.empty(self.starts[-1], vectors.weights.dtype)
+        ends = self.starts[:-1].copy()
+        for rows, piece in vectors.pieces():
+            rare = np.flatnonzero(self.columns[piece.terms] < 0)
+            rare = rare[np.argsort(piece.terms[rare], kind="stable")]
+            terms, sizes = np.unique(piece.terms[rare], return_counts=True)
+            postings = ranges(ends[terms], sizes)
+            self.slots[postings] = slots[rows][owners_of(piece.offsets)[rare]]
+            self._values[postings] = piece.weights[rare]
+            ends[terms] += sizes
+
+    def _block(self, number: int) -> np.ndarray:
+        (present, values), width = self._packed[number], len(self._frequent)
+        places, columns = np.divmod(np.flatnonzero(np.unpackbits(present)), width)
+        block, rows = np.zeros((BLOCK_ROWS, width)), self.rows[number * BLOCK_ROWS + places]
+        block[places, columns] = self._weigh(rows, self._frequent[columns], values)
+        return block
 
     @cached_property
     def blocks(self) -> np.ndarray:
         """Return the frequent terms' weights by block, row and term. They travel without zeros."""
-        blocks = np.zeros((self.n_blocks, BLOCK_ROWS, self.maxima.shape[1]))
-        for block, (present, weights) in zip(blocks, self._packed):
-            block.ravel()[np.unpackbits(present, count=block.size).view(bool)] = weights
+        blocks = np.empty((self.n_blocks, BLOCK_ROWS, len(self._frequent)))
+        for number in range(self.n_blocks):
+            blocks[number] = self._block(number)
         return blocks
 
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Return the weight of each posting of a rare term."""
+        by_term = SparseVectors(self.starts, self.slots, self._values.astype(np.float64))
+        for some, lists in by_term.pieces():
+            rows, terms = self.rows[lists.terms], some.start + owners_of(lists.offsets)
+            lists.weights[:] = self._weigh(rows, terms, lists.weights)
+        return by_term.weights
+
     def _frequent_part(self, vectors: SparseVectors) -> np.ndarray:
         dense = np.zeros((len(vectors), self.columns.max(initial=-1) + 2))
         dense[owners_of(vectors.offsets), self.columns[vectors.terms]] = vectors.weights

@@ -22,7 +22,15 @@ from pyspark.sql import functions as F
 from cohortflow.functions.barriers import computed_once
 from cohortflow.functions.draws import uniform_draw
 from cohortflow.llm import frames, near_copies, text
-from cohortflow.llm.batches import Columns, as_lists, expand_rows, offsets_of, owners_of, per_row
+from cohortflow.llm.batches import (
+    Columns,
+    as_lists,
+    expand_rows,
+    hand_back_memory,
+    offsets_of,
+    owners_of,
+    per_row,
+)
 from cohortflow.llm.block_max import NO_ROW, BlockMaxIndex, SparseVectors
 from cohortflow.operators.joins import lookup_join
 from cohortflow.workspace import ScratchScope
@@ -100,12 +108,26 @@ def _term_counts(texts: pa.Array, vocabulary: Vocabulary) -> SparseVectors:
     return SparseVectors(offsets_of(np.bincount(owners, minlength=len(texts))), terms, counts)
 
 
+class _TfIdf:
+    """Weighs terms by ``1 + ln count`` times their own weight, and scales rows to unit length."""
+
+    def __init__(self, counts: SparseVectors, term_weights: np.ndarray):
+        self._term_weights, squares = term_weights, np.zeros(len(counts))
+        for rows, piece in counts.pieces():
+            weights = self._unscaled(piece.terms, piece.weights)
+            squares[rows] = np.bincount(owners_of(piece.offsets), weights**2, len(piece))
+        self._lengths = np.sqrt(np.where(squares > 0, squares, 1))
+
+    def _unscaled(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (1 + np.log(counts, dtype=np.float64)) * self._term_weights[terms]
+
+    def __call__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return self._unscaled(terms, counts) / self._lengths[rows]
+
+
 def _tf_idf(counts: SparseVectors, term_weights: np.ndarray) -> SparseVectors:
-    """Weigh terms by ``1 + ln count`` times their own weight, and scale rows to unit length."""
-    weights = (1 + np.log(counts.weights)) * term_weights[counts.terms]
-    lengths = np.sqrt(np.bincount(owners_of(counts.offsets), weights**2, len(counts)))
-    weights /= np.repeat(np.where(lengths > 0, lengths, 1), np.diff(counts.offsets))
-    return replace(counts, weights=weights)
+    weigh = _TfIdf(counts, term_weights)
+    return replace(counts, weights=weigh(owners_of(counts.offsets), counts.terms, counts.weights))
 
 
 def _sigmoid(values: np.ndarray) -> np.ndarray:
@@ -259,11 +281,13 @@ def _toxic_lean(
 
     Also tell which terms these examples have at all.
     """
-    cells = 2 * counts.terms + np.repeat(labels, np.diff(counts.offsets))
-    clean, toxic = np.bincount(cells, minlength=2 * n_terms).reshape(-1, 2).T
-    evidence = _g_statistic(toxic, clean, labels.sum(), len(labels) - labels.sum())
+    in_all, in_toxic = counts.rows_by_term(n_terms), counts.where(labels == 1).rows_by_term(n_terms)
+    lean, rated = np.zeros(n_terms), in_toxic > 0
+    toxic, both = in_toxic[rated], in_all[rated]
+    evidence = _g_statistic(toxic, both - toxic, labels.sum(), len(labels) - labels.sum())
     certainty = evidence**4 / (evidence**4 + midpoint**4)
-    return certainty * (toxic / np.maximum(toxic + clean, 1)) ** 2, toxic + clean > 0
+    lean[rated] = certainty * (toxic / both) ** 2
+    return lean, in_all > 0
 
 
 def _inverse_frequencies(documents: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
@@ -294,8 +318,9 @@ def _fetch_examples(examples: DataFrame, vocabulary: Vocabulary) -> tuple[pa.Tab
         raise ValueError("the index is too large to ship; lower max_examples")
     table = counted.toArrow().sort_by("doc_id")
     offsets = offsets_of(pc.list_value_length(table["terms"]).to_numpy())
-    flat = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
-    return table, SparseVectors(offsets, *flat)
+    terms, repeats = (pc.list_flatten(table[name]).to_numpy() for name in ("terms", "counts"))
+    narrow = repeats.astype(np.min_scalar_type(repeats.max(initial=0)))
+    return table.drop_columns(["terms", "counts"]), SparseVectors(offsets, terms, narrow)
 
 
 def fit_toxicity_model(
@@ -322,20 +347,24 @@ def fit_toxicity_model(
     with ScratchScope(documents.sparkSession):
         examples = _sample_examples(documents, frames.clean_labels(labels, label), max_examples)
         vocabulary = _vocabulary(examples, evidence_midpoint / 2)
+        hand_back_memory()
         table, counts = _fetch_examples(examples, vocabulary)
+        hand_back_memory()
     idf = _inverse_frequencies(documents, vocabulary)
     ids, truth, spare = (table[name].to_numpy() for name in ("doc_id", "label", "spare"))
 
     def model_of(own: SparseVectors, rows: np.ndarray | slice) -> ToxicityModel:
         lean, seen = _toxic_lean(own, truth[rows], len(idf), evidence_midpoint)
         weights, telling = seen * idf * (1 + emphasis * lean), lean >= TELLING_LEAN
-        index = BlockMaxIndex(_tf_idf(own, weights), len(idf))
+        hand_back_memory()
+        index = BlockMaxIndex(own, len(idf), _TfIdf(own, weights))
+        hand_back_memory()
         named = ids[rows], truth[rows]
         return ToxicityModel(vocabulary, weights, telling, index, *named, neighbours)
 
     def held_back_votes() -> np.ndarray:
-        trial = model_of(counts.take(np.flatnonzero(~spare)), ~spare)
-        unseen = _tf_idf(counts.take(np.flatnonzero(spare)), trial.term_weights)
+        trial = model_of(counts.where(~spare), ~spare)
+        unseen = _tf_idf(counts.where(spare), trial.term_weights)
         return trial.vote(*trial.index.search(unseen, neighbours))
 
     slope, intercept = _platt_scaling(held_back_votes(), truth[spare])
@@ -351,6 +380,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     alike and an empty table stays empty. The new columns replace any of the same names.
     """
     scores = per_row(model.score, SCORES, frames.whole_text(), piece_bytes=SCORING_BYTES)
+    hand_back_memory()
     return frames.with_fields(documents, scores)
 
 
