@@ -1,6 +1,7 @@
 """Context-tree weighting and the word baseline against their definitions."""
 
 import math
+import re
 import zlib
 from collections import Counter
 from itertools import product
@@ -148,6 +149,23 @@ def test_hot_words_that_are_long_or_unseen_are_salted(spark, monkeypatch):
         assert (row.n_tokens, row.n_known, row.base_score) == word_scores(row.text, counts)
 
 
+def test_a_large_group_of_copies_sends_tokens_through_one_join_only(spark, monkeypatch, capsys):
+    texts = [f"{prose('copied', 10)} unseen"] * 200 + [prose(n, 10) for n in range(50)]
+    model = unigram.fit_unigram_model(documents_of(spark, enumerate(texts[-20:])))
+    documents = documents_of(spark, enumerate(texts))
+    monkeypatch.setattr(tokens, "PROBED_TEXTS", 1.0)
+    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
+    table = model.counts.selectExpr("*", "1D AS n_known")
+    sums = tokens.sum_token_values(documents, unigram._tokenize, table, {"n_known": 0.0}, 1)
+    sums.explain()
+    (join,) = re.findall(r"\w+Join .*", capsys.readouterr().out)
+    assert "_salt" in join
+    rows, counts = with_text_facts(documents, sums).collect(), word_counts(texts[-20:])
+    assert len(rows) == len(texts)
+    for row in rows:
+        assert (row.n_tokens, row.n_known) == word_scores(row.text, counts)[:2]
+
+
 def test_scores_of_the_sample_corpus(spark, data_root):
     tables = str(data_root / "sf0.001")
     texts = {row["doc_id"]: row["text"] for row in table_rows(tables, "documents")}

@@ -16,7 +16,7 @@ from cohortflow.operators.joins import BROADCAST_ROWS_SETTING, lookup_join
 from cohortflow.operators.ordering import number_in_file_order, number_rows, sort_rows
 from cohortflow.plans import cohorts, features, samples, scoring
 from cohortflow.sources import files
-from cohortflow.sources.tables import load_event_log
+from cohortflow.sources.tables import from_arrays, load_event_log
 from cohortflow.workspace import (
     ScratchScope,
     frees_scratch,
@@ -72,6 +72,15 @@ def test_salted_join_splits_a_hot_key(spark, skewed, without_broadcasts, without
     assert largest_share(lookup_join(skewed, lookup, "key")) < 0.25
 
 
+@pytest.mark.parametrize("n_hot", [0, 1, 3, joins.HOT_KEYS])
+def test_each_hot_key_keeps_its_own_number_of_salts(spark, n_hot):
+    keys = [-(2**63), 2**63 - 1, *range(-5, joins.HOT_KEYS)]
+    hot = {key: 2 + at * 1022 % 3375 for at, key in enumerate(keys[:n_hot])}
+    found = from_arrays(spark, _key=keys).repartition(2)
+    found = found.selectExpr("_key", f"{joins._number_of_salts(hot)} AS salts")
+    assert dict(found.collect()) == {key: hot.get(key, 1) for key in keys}
+
+
 def test_a_lookup_is_broadcast_only_within_the_row_limit(spark, skewed, capsys):
     def lookup_is_broadcast():
         lookup = spark.range(10).selectExpr("id AS key", "id AS payload")
